@@ -1,0 +1,14 @@
+"""Parting checked rows by their ``status``, which is ``ok`` or the reason to set a row aside."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+OK = "ok"
+
+
+def accepted(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("status") == OK)
+
+
+def rejected(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("status") != OK)

@@ -1,0 +1,70 @@
+"""Intermediate results in the shared folder that ``spark.checkpoint.dir`` names.
+
+Every executor can reach that folder, so what is written there outlives the loss of any of them.
+"""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from fundtally.sources.storage import OwnFolder
+
+_made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return root
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="fundtally-"))
+    return context.getCheckpointDir()
+
+
+def scratch_dir(spark: SparkSession) -> str:
+    """A new shared folder that lasts until the enclosing ``scratch_scope``, or else the application, ends."""
+    folder = OwnFolder(spark, _shared_root(spark), "fundtally")
+    folder.remove_on_exit()
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder.path
+
+
+def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """Where a job writes ``name``: in ``out_dir``, or in a scratch folder for a trial run without one."""
+    return f"{out_dir or scratch_dir(spark)}/{name}"
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block, so that a long-running job does not pile them up."""
+    made: list[OwnFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once, into a scratch table, and cut their lineage.
+
+    Unlike a checkpoint, a table lets later plans prune columns and choose joins by its true size.
+    """
+    path = f"{scratch_dir(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+    """``materialize``, also counting the rows that meet a condition while they are written."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.count_if(condition).alias("n")))
+    return stored, seen.get["n"]
