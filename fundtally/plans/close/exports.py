@@ -21,12 +21,12 @@ def formatted_report_export(
     Numbers are rounded from their exact values, since a double can fall on the wrong side of a half cent.
     """
     books = Books(spark, data_dir, period)
-    base = books.unmasked_base().withColumn("coefficient", rounded_ratio("project_revenue", "project_budget"))
+    base = books.unmasked_base().withColumn("rounded", rounded_ratio("project_revenue", "project_budget"))
     calculated = STANDARD_RULES.apply(report.mask_project_totals(base), report.REPORT_FIGURES)
     in_cents = dict(zip(AMOUNTS, STANDARD_RULES.amounts(report.REPORT_FIGURES.rounded())))
     rows = (
         report.filter_reportable(calculated)
-        .withColumns(in_cents)
+        .withColumns({**in_cents, "coefficient": F.col("rounded")})
         .select(
             *report.ROW_KEY,
             *("expense_budget", "project_budget", *MAIN_SOURCES, "project_revenue", "coefficient"),

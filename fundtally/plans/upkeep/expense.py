@@ -63,7 +63,16 @@ def daily_expense_refresh(
 
 
 def publish_monthly_expense(
-    spark: SparkSession, data_dir: str, period: Period, table: str, path: str | None = None
-) -> bool:
-    """Replace a catalog table with the year's expense per month and cost centre, unless the year has none."""
-    return replace_table(ledger.monthly_expense(Books(spark, data_dir).ledger, period.year), table, path)
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = DEFAULT_PERIOD,
+    out_dir: str | None = None,
+    table: str = "monthly_expense",
+) -> DataFrame:
+    """Replace a catalog table with the year's expense per month and cost centre, and return the table.
+
+    A year without expense leaves the table as it was. Without ``out_dir`` it is stored in the warehouse.
+    """
+    rows = ledger.monthly_expense(Books(spark, data_dir).ledger, period.year)
+    replace_table(rows, table, out_dir and f"{out_dir}/{table}")
+    return spark.table(table) if spark.catalog.tableExists(table) else rows.limit(0)

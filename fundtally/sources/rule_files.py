@@ -20,7 +20,7 @@ def read_rules_csv(spark: SparkSession, path: str, allow_repeats: bool = False)
     A missing file or a broken line is an error. So is a project listed twice, unless ``allow_repeats``,
     because each listing adds the project's budget to the report once more.
     """
-    options = {"header": True, "encoding": "UTF-8", "escape": '"', "mode": "FAILFAST"}
+    options = {"header": True, "encoding": "UTF-8", "escape": '"', "multiLine": True, "mode": "FAILFAST"}
     rules = spark.read.schema(RULE_FILE_SCHEMA).options(**options).csv(path)
     if not allow_repeats:
         repeated = rules.dropna(subset="project").groupBy("project").count().where(F.col("count") > 1).first()

@@ -44,5 +44,5 @@ def assert_same_rows(found: DataFrame | pa.Table, expected: DataFrame | pa.Table
     assert found.num_rows == expected.num_rows, f"found {found.num_rows} rows, expected {expected.num_rows}"
 
 
-def assert_as_defined(found: DataFrame, name: str, data_dir: str) -> None:
+def assert_as_defined(found: DataFrame | pa.Table, name: str, data_dir: str) -> None:
     assert_same_rows(found, run_sql(data_dir, definition(name)))
