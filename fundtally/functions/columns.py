@@ -1,4 +1,4 @@
-"""Small helpers for naming and ordering columns."""
+"""Small helpers for naming, computing and ordering columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,14 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def computed_once(**columns: Column) -> Column:
+    """A generator that adds the named columns to each row, for expressions that are costly to evaluate.
+
+    The optimizer copies a projected expression into every later filter that mentions it, but not a generator.
+    """
+    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+
+
 def sort_key(*names: str) -> Column:
     """A struct that orders like the named columns, ascending with nulls last.
 

@@ -4,7 +4,6 @@ Timestamps carry no time zone, and nothing here depends on the session's.
 """
 
 import re
-from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -44,9 +43,16 @@ def label_names_month(label: ColumnOrName, month: int) -> Column:
     return as_column(label).cast("string").rlike(f"(?i)/{MONTH_LABELS[month]}")
 
 
-def label_months(label: ColumnOrName, months: Iterable[int] = MONTHS) -> Column:
-    """Those of ``months`` that a snapshot label names, as an array in the order given."""
-    return F.array_compact(F.array(*(F.when(label_names_month(label, month), month) for month in months)))
+def months_named(label: ColumnOrName) -> Column:
+    """The distinct month abbreviations that follow a slash in a snapshot label, in lower case."""
+    pattern = f"/({'|'.join(MONTH_LABELS.values())})".lower()
+    return F.array_distinct(F.regexp_extract_all(F.lower(label), F.lit(pattern)))
+
+
+def month_number(abbreviation: Column) -> Column:
+    """The number of a lower-case month abbreviation; null for any other text."""
+    abbreviations = [label.lower() for label in MONTH_LABELS.values()]
+    return F.try_element_at(F.map_from_arrays(F.lit(abbreviations), F.lit(list(MONTHS))), abbreviation)
 
 
 def every_month() -> Column:

@@ -47,13 +47,13 @@ def safe_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
 def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """The exact quotient of two decimals to two places, halves away from zero; null for a denominator of 0.
 
-    Decimal division rounds to six places by itself, which would turn 0.0049999 into a half. So the numerator
-    is first moved to the nearest value that divides into whole hundredths, which takes only a remainder.
+    Decimal division itself rounds to six places, which can lift 0.0049999 to a half and so to the next
+    hundredth. Multiplying back shows exactly whether that has happened.
     """
     numerator, denominator = as_column(numerator), as_column(denominator)
-    size = F.abs(denominator)
-    raised = F.abs(numerator) + size * Decimal("0.005")
-    magnitude = F.try_divide(raised - F.try_mod(raised, size * Decimal("0.01")), size)
+    nearest = F.try_divide(F.abs(numerator), F.abs(denominator)).cast(TOTAL)
+    too_high = (nearest - Decimal("0.005")) * F.abs(denominator) > F.abs(numerator)
+    magnitude = nearest - too_high.cast("int") * Decimal("0.01")
     return (magnitude * F.when((numerator < 0) == (denominator < 0), 1).otherwise(-1)).cast(TOTAL)
 
 

@@ -6,18 +6,33 @@ surprise of its traits (Goldstein and Dengel, "Histogram-based Outlier Score", 2
 explained by the trait that contributed most.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundtally.functions.codes import account_nature, path_prefix
+from fundtally.functions.codes import account_nature, code_suffix, path_prefix
+from fundtally.functions.money import or_zero
+from fundtally.operators.groups import with_group_totals
 from fundtally.operators.hierarchy import is_active_leaf
 from fundtally.operators.joins import lookup
 from fundtally.operators.ledger import expenses, once_per_entry
 from fundtally.period import DEFAULT_PERIOD, Period
 from fundtally.plans.books import Books
+from fundtally.session import run_together
 from fundtally.sources.scratch import materialize
 
-_SHOWN = ("entry_id", "posted_at", "account_code", "amount")
+_SHOWN = ("posted_at", "account_code", "amount")
+
+# Each trait, and the columns in which postings must agree to be compared on it.
+_TRAITS = {
+    "size": ("nature",),
+    "nature": ("project_code",),
+    "center_state": (),
+    "time_of_day": (),
+    "load_delay": (),
+    "memo_length": ("nature",),
+}
 
 
 def _magnitude(number: Column) -> Column:
@@ -25,58 +40,58 @@ def _magnitude(number: Column) -> Column:
     return (F.signum(number) * F.ceil(F.log2(F.abs(number) + 1))).cast("int")
 
 
-def _traits() -> dict[str, tuple[Column, Column]]:
-    """For each trait, what makes postings comparable and the value that is judged among them."""
-    nature, everywhere = account_nature("account_code"), F.lit("")
-    at_midnight = F.col("posted_at") == F.col("posted_at").cast("date").cast("timestamp_ntz")
-    return {
-        "amount": (nature, _magnitude(F.col("amount"))),
-        "nature": (path_prefix("cost_center", 1), nature),
-        "center": (everywhere, F.col("center_is_live")),
-        "time_of_day": (everywhere, at_midnight),
-        "load_delay": (everywhere, _magnitude(F.datediff("loaded_at", "posted_at"))),
-        "memo": (nature, _magnitude(F.floor(F.col("memo_length") / 16))),
+def _with_traits(postings: DataFrame, master: DataFrame) -> DataFrame:
+    own_traits = {
+        "size": _magnitude(F.col("amount").cast("double")),
+        "nature": account_nature("account_code"),
+        "time_of_day": F.hour("posted_at") + F.minute("posted_at") > 0,
+        "project_code": path_prefix("cost_center", 1),
+    }
+    load_traits = {
+        "load_delay": _magnitude(F.datediff("loaded_at", "posted_at")),
+        "memo_length": _magnitude(F.floor(F.octet_length("memo") / 16)),
     }
+    centers = master.groupBy(F.col("code").alias("cost_center")).agg((F.count_if(is_active_leaf()) > 0).alias("center_state"))
+    entries = once_per_entry(postings.withColumns(load_traits), *_SHOWN, *load_traits)
+    entries = lookup(entries.withColumn("cost_center", code_suffix("account_code")), centers, ["cost_center"])
+    return entries.withColumns(own_traits).drop("cost_center")
+
+
+def _surprises(entries: DataFrame, trait: str) -> DataFrame:
+    """The surprise of each value of a trait, in hundredths of a bit. Values that are no surprise are left out."""
+    counts = entries.groupBy("fiscal_year", *_TRAITS[trait], trait).count()
+    counts = with_group_totals(counts, ["fiscal_year", *_TRAITS[trait]], commonest=F.max("count"))
+    surprise = F.floor(100 * F.log2(F.col("commonest") / F.col("count")))
+    return materialize(counts.where(surprise > 0).withColumn(f"{trait}_surprise", surprise).drop("count", "commonest"))
 
 
 def score_postings(postings: DataFrame, master: DataFrame) -> DataFrame:
-    """Give each entry a ``score`` in bits and its ``main_reason``, which is null if nothing about it is unusual."""
-    centers = master.groupBy(F.col("code").alias("cost_center")).agg((F.count_if(is_active_leaf()) > 0).alias("center_is_live"))
-    traits = _traits()
-    cells = {name: F.xxhash64(F.lit(name), among, F.isnull(among), value) for name, (among, value) in traits.items()}
-    entries = once_per_entry(postings.withColumn("memo_length", F.length("memo")), *_SHOWN[1:], "cost_center", "loaded_at", "memo_length")
-    entries = materialize(lookup(entries, centers, ["cost_center"]))
-
-    observations = [
-        F.struct(F.lit(name).alias("trait"), among.alias("among"), cells[name].alias("cell"))
-        for name, (among, _) in traits.items()
-    ]
-    counts = entries.select(F.inline(F.array(*observations))).groupBy("trait", "among", "cell").count()
-    commonest = F.max("count").over(Window.partitionBy("trait", "among"))
-    surprises = materialize(counts.select("trait", "cell", F.log2(commonest / F.col("count")).alias("bits")))
-
-    for name, cell in cells.items():
-        of_trait = surprises.where(F.col("trait") == name).select("cell", F.col("bits").alias(f"{name}_bits"))
-        entries = lookup(entries.withColumn("cell", cell), of_trait, ["cell"])
-    strongest = F.greatest(*(F.struct(F.col(f"{name}_bits").alias("bits"), F.lit(name).alias("trait")) for name in traits))
-    return entries.select(
-        *_SHOWN,
-        F.round(sum(F.col(f"{name}_bits") for name in traits), 2).alias("score"),
-        F.when(strongest["bits"] > 0, strongest["trait"]).alias("main_reason"),
-    )
+    """Give each entry a ``score`` in bits among the entries of its year, and the ``main_reason`` for it."""
+    entries = materialize(_with_traits(postings, master).withColumn("fiscal_year", F.year("posted_at")))
+    histograms = run_together(postings.sparkSession, *(partial(_surprises, entries, trait) for trait in _TRAITS))
+    for (trait, among), histogram in zip(_TRAITS.items(), histograms):
+        entries = lookup(entries, histogram, ["fiscal_year", *among, trait], match_nulls=True)
+    surprises = {trait: or_zero(f"{trait}_surprise") for trait in _TRAITS}
+    strongest = F.nullif(F.greatest(*surprises.values()), F.lit(0))
+    reason = F.coalesce(*(F.when(surprise == strongest, trait) for trait, surprise in surprises.items()))
+    return entries.select("entry_id", *_SHOWN, (sum(surprises.values()) / 100).alias("score"), reason.alias("main_reason"))
 
 
-def posting_anomaly_scores(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Score the year's expense postings by amount, account, timing and memo, and rank them, most unusual first.
+def posting_anomaly_scores(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, min_score: float = 10.0
+) -> DataFrame:
+    """Score all of the year's expense postings by amount, account, timing and memo, and rank the unusual ones.
 
-    Equal scores share a ``rank_no``. It is counted on the few thousand distinct scores, not on the postings.
+    Ten bits mark a posting about a thousand times rarer than the most ordinary. Equal scores share a ``rank_no``,
+    which is counted on the few thousand distinct scores and not on the postings.
     """
     books = Books(spark, data_dir, period)
-    scored = materialize(score_postings(expenses(books.ledger, period.year), books.master))
+    scored = score_postings(expenses(books.ledger, period.year), books.master)
+    unusual = materialize(scored.where(F.col("score") >= min_score))
     from_top = Window.partitionBy("fiscal_year").orderBy(F.desc("score"))
     ranks = (
-        scored.groupBy(F.year("posted_at").alias("fiscal_year"), "score")
+        unusual.groupBy(F.year("posted_at").alias("fiscal_year"), "score")
         .count()
         .select("score", (F.sum("count").over(from_top) - F.col("count") + 1).alias("rank_no"))
     )
-    return lookup(scored, ranks, ["score"], "inner")
+    return lookup(unusual, ranks, ["score"], "inner")

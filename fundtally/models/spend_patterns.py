@@ -17,7 +17,7 @@ from fundtally.operators.ledger import expenses
 from fundtally.period import DEFAULT_PERIOD, Period
 from fundtally.plans.books import Books
 from fundtally.session import run_together
-from fundtally.sources.scratch import materialize, materialize_counting
+from fundtally.sources.scratch import materialize
 
 # A prior belief weighs as much as this many postings.
 _PRIOR_POSTINGS = 8
@@ -92,17 +92,16 @@ def spend_profile_clusters(
     books = Books(spark, data_dir, period)
     amount = F.col("amount")
     shares = [safe_ratio(total_or_zero(F.when(F.col("month_no") == month, amount)), total(amount)) for month in MONTHS]
-    profiles, n_profiles = materialize_counting(
+    profiles = materialize(
         _project_months(expenses(books.ledger, period.year).where(amount > 0), books.master)
         .groupBy("project")
         .agg(F.sum("n_rows").alias("n_rows"), F.array(*shares).alias("shares"))
-        .where(F.col("n_rows") >= min_postings),
-        F.lit(True),
+        .where(F.col("n_rows") >= min_postings)
     )
-    if not n_profiles:
+    if profiles.isEmpty():
         return profiles.select("project", "n_rows", F.lit(0).alias("cluster_no"))
     vectors = profiles.withColumn("features", array_to_vector("shares"))
     starts = [KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster_no") for seed in _KMEANS_SEEDS]
     models = run_together(spark, *(partial(start.fit, vectors) for start in starts))
-    tightest = min(models, key=lambda model: round(model.summary.trainingCost / n_profiles, 9))
+    tightest = min(models, key=lambda model: round(model.summary.trainingCost, 6))
     return tightest.transform(vectors).select("project", "n_rows", "cluster_no")

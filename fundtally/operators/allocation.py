@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fundtally.functions.money import or_zero, rounded_ratio, safe_ratio, total
 from fundtally.operators.groups import with_group_totals
 from fundtally.operators.joins import lookup
-from fundtally.operators.ordered import with_running_totals
+from fundtally.operators.ordered import OrderedGroups
 
 
 def prorate_to_the_cent(
@@ -39,10 +39,8 @@ def allocate_with_caps(
     factor, the rest of the pot over the rest of the weight. A wrong guess can only give too small a factor, so
     the largest one is right and nothing has to be iterated.
     """
-    ordered = with_running_totals(
-        rows.withColumn("fills_at", safe_ratio(cap, weight)), keys, ["fills_at", row_id], caps=cap, weights=weight
-    )
-    stored = ordered.select(rows.columns)
+    in_order = OrderedGroups.by_ranges(rows.withColumn("fills_at", safe_ratio(cap, weight)), keys, ["fills_at", row_id])
+    stored, ordered = in_order.rows.select(rows.columns), in_order.with_running_totals(caps=cap, weights=weight)
     groups = stored.groupBy(*keys).agg(total(weight).alias("all_weights")).join(pots, list(keys), "left")
     rest_of_pot = or_zero("pot") - (F.col("caps") - F.col(cap))
     rest_of_weight = F.col("all_weights") - (F.col("weights") - F.col(weight))

@@ -13,6 +13,9 @@ from fundtally.operators.sets import union_by_name
 from fundtally.sources.feed import DELETE
 
 ENTRY_STATE = ("posted_at", "account_code", "kind", "amount")
+VERSION_SCHEMA = """
+    entry_id bigint, posted_at timestamp_ntz, account_code string, kind string, amount decimal(18,2),
+    last_feed_id bigint, deleted boolean"""
 
 
 def booked_versions(ledger: DataFrame) -> DataFrame:
@@ -31,12 +34,10 @@ def _version() -> Column:
     return F.struct("last_feed_id", "deleted", *ENTRY_STATE)
 
 
-def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The deciding version of every entry. Entries that no change has ever touched are passed on, not ranked."""
-    as_booked = F.isnull("last_feed_id")
-    contenders = union_by_name([stored.where(~as_booked), changes])
-    winners = contenders.groupBy("entry_id").agg(F.max(_version()).alias("version")).select("entry_id", "version.*")
-    untouched = stored.where(as_booked).join(changes.select("entry_id").distinct(), "entry_id", "anti")
+def apply_changes(booked: DataFrame, changes: DataFrame) -> DataFrame:
+    """The deciding version of every entry. Booked entries that no change touches are passed on, not ranked."""
+    winners = changes.groupBy("entry_id").agg(F.max(_version()).alias("version")).select("entry_id", "version.*")
+    untouched = booked.join(changes.select("entry_id").distinct(), "entry_id", "anti")
     return union_by_name([untouched, winners])
 
 

@@ -11,7 +11,8 @@ from fundtally.functions.money import safe_ratio, total
 from fundtally.operators.filters import with_values
 from fundtally.operators.joins import lookup
 
-MEASURES = ("revenue_budget", "revenue_actual", "expense_budget", "expense_planned", "expense_actual_csn")
+REVENUE_MEASURES = ("revenue_budget", "revenue_actual")
+MEASURES = (*REVENUE_MEASURES, "expense_budget", "expense_planned", "expense_actual_csn")
 REVENUE_GRAIN = ("snapshot_label", "project", "nature_code", "nature")
 EXPENSE_GRAIN = ("snapshot_label", "project", "action_name")
 

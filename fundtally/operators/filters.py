@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from fundtally.functions.dates import MONTHS, label_equals, label_months, label_names_month, parse_timestamp
+from fundtally.functions.dates import MONTHS, label_equals, label_names_month, month_number, months_named, parse_timestamp
 from fundtally.operators.joins import lookup
 
 
@@ -29,7 +29,8 @@ def filter_snapshot_month(rows: DataFrame, month: int, column: str = "snapshot_l
 
 def per_snapshot_month(rows: DataFrame, months: Iterable[int] = MONTHS) -> DataFrame:
     """``filter_snapshot_month`` for several months in one pass, told apart by a new ``month_no``."""
-    return rows.withColumn("month_no", F.explode(label_months("snapshot_label", months)))
+    named = rows.withColumn("month_no", F.explode(months_named("snapshot_label")))
+    return named.withColumn("month_no", month_number(F.col("month_no"))).where(F.col("month_no").isin(*months))
 
 
 def filter_date_month(rows: DataFrame, month: int, column: str = "posted_at") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fundtally.operators.filters import with_values
 from fundtally.operators.joins import lookup
 from fundtally.operators.sets import union_by_name
-from fundtally.sources.scratch import materialize, materialize_counting
+from fundtally.sources.scratch import materialize
 
 RESOLVED, DEAD_END, LOOP = "resolved", "dead_end", "loop"
 
@@ -21,13 +21,12 @@ def ancestor_pairs(tree: DataFrame, node: str, parent: str) -> DataFrame:
     """Each ``node`` paired with itself and with every ``ancestor`` above it, once each even if links loop."""
     distance = F.col("distance")
     nearest = tree.select(F.col(node).alias("node"), F.posexplode(F.array(node, parent)).alias("distance", "ancestor"))
-    pairs, reach, at_full_reach = with_values(nearest, "ancestor"), 1, True
-    while at_full_reach:
+    pairs, reach = with_values(nearest, "ancestor"), 1
+    while reach == 1 or not pairs.where(distance == reach).isEmpty():
         farthest = pairs.where(distance == reach).select("node", F.col("ancestor").alias("via"))
         beyond = farthest.join(pairs.withColumnRenamed("node", "via"), "via").withColumn("distance", distance + reach)
         shortest = union_by_name([pairs, beyond]).groupBy("node", "ancestor").agg(F.min(distance).alias("distance"))
-        reach *= 2
-        pairs, at_full_reach = materialize_counting(shortest, distance == reach)
+        pairs, reach = materialize(shortest), 2 * reach
     return pairs.drop("distance")
 
 
@@ -41,11 +40,11 @@ def follow_chains(nodes: DataFrame, scope: Sequence[str], node: str, link: str,
     stops = nodes.select(*scope, F.col(node).alias("at"), is_goal.eqNullSafe(True).alias("is_goal"))
     outcome = F.when(F.isnull("is_goal"), DEAD_END).when(F.col("is_goal"), RESOLVED)
     first_hop = lookup(starts, stops, keys).withColumns({"hops": F.lit(1).cast("bigint"), "outcome": outcome})
-    paths, n_under_way = materialize_counting(first_hop.drop("is_goal"), under_way)
+    paths = materialize(first_hop.drop("is_goal"))
 
     # While any path still leads to an end, each pass ends one. Once a pass ends none, the rest run in circles.
     ended, n_before = [], None
-    while n_under_way and n_under_way != n_before:
+    while (n_under_way := paths.where(under_way).count()) not in (0, n_before):
         onward = union_by_name([*ended, paths]).select(
             *scope, F.col(node).alias("at"), F.col("at").alias("next_at"), F.col("hops").alias("more"), "outcome"
         )
@@ -53,8 +52,7 @@ def follow_chains(nodes: DataFrame, scope: Sequence[str], node: str, link: str,
             *scope, node, F.col("next_at").alias("at"), (F.col("hops") + F.col("more")).alias("hops"), "outcome"
         )
         ended.append(paths.where(~under_way))
-        n_before = n_under_way
-        paths, n_under_way = materialize_counting(jumped, under_way)
+        paths, n_before = materialize(jumped), n_under_way
 
     resolved = F.col("outcome") == RESOLVED
     return union_by_name([*ended, paths]).select(

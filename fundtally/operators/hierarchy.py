@@ -28,7 +28,7 @@ def with_ancestors(leaves: DataFrame, master: DataFrame) -> DataFrame:
     """
 
     def with_level(rows: DataFrame, depth: int, **columns: str) -> DataFrame:
-        level = master.where(path_depth("code") <= depth).select(
+        level = master.where(path_prefix("code", depth) == F.col("code")).select(
             "company_id", F.col("code").alias("ancestor"), *(F.col(old).alias(new) for new, old in columns.items())
         )
         rows = rows.withColumn("ancestor", path_prefix("code", depth))
@@ -37,7 +37,8 @@ def with_ancestors(leaves: DataFrame, master: DataFrame) -> DataFrame:
     return with_level(with_level(leaves, 1, project="caption"), 2, cost_center_l2="code", action_name="caption")
 
 
-def _leaf_paths(master: DataFrame) -> DataFrame:
+def leaf_paths(master: DataFrame) -> DataFrame:
+    """The active cost centres with their unit, action and project, once for each company that has them."""
     return with_ancestors(active_leaves(master), master).select(
         F.col("code").alias("cost_center"),
         "cost_center_l2",
@@ -52,12 +53,12 @@ def cost_centers(master: DataFrame) -> DataFrame:
 
     The ledger knows no company, so none is kept: a code that two companies caption differently appears twice.
     """
-    return _leaf_paths(master).distinct()
+    return leaf_paths(master).distinct()
 
 
 def centers_of(master: DataFrame, *owner: str) -> DataFrame:
     """Each ``cost_center`` once per owner, which is ``project`` or that and ``action_name``."""
-    return with_values(_leaf_paths(master), *owner).select(*owner, "cost_center").distinct()
+    return with_values(leaf_paths(master), *owner).select(*owner, "cost_center").distinct()
 
 
 def with_own_spend(nodes: DataFrame, spend: DataFrame, name: str) -> DataFrame:

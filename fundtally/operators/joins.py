@@ -45,5 +45,7 @@ def expand(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> Data
     Spark cannot split the outer join's optional side, so the matches and the childless are found apart.
     """
     matched = lookup(children, parents, keys, "inner")
-    childless = lookup(parents, children.select(*keys).distinct(), keys, "anti")
+    # Counting keeps the children's plan the same as in the join above, so that Spark computes it only once.
+    with_children = children.groupBy(*keys).count().where(F.col("count") > 0)
+    childless = lookup(parents, with_children, keys, "anti")
     return union_by_name([childless, matched])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundtally.functions.codes import code_suffix
 from fundtally.functions.dates import in_year
-from fundtally.functions.money import total, total_or_zero
+from fundtally.functions.money import row_total, total, total_or_zero
 from fundtally.operators.filters import with_values
 
 # The kinds of posting, as the ledger spells them.
@@ -70,16 +70,20 @@ def spend_by_cost_center(ledger: DataFrame, year: int, month: int) -> DataFrame:
 
 def spend_by_closing_month(ledger: DataFrame, year: int, months: Sequence[int]) -> DataFrame:
     """``spend_by_cost_center`` for several months, told apart by ``month_no``, from one pass over the ledger."""
-    posted_in, month_no = F.col("posted_in"), F.col("month_no")
+    in_month = {month: f"in_{month}" for month in range(1, max(months) + 1)}
+    closes = [
+        F.struct(
+            F.lit(month).alias("month_no"),
+            F.col(in_month[month]).alias("spent_month"),
+            row_total(in_month[earlier] for earlier in range(1, month + 1)).alias("spent_ytd"),
+        )
+        for month in months
+    ]
     return (
         with_values(expenses(ledger, year, max(months)), "account_code")
-        .groupBy("cost_center", F.month("posted_at").alias("posted_in"))
+        .groupBy("cost_center", F.month("posted_at").alias("month_no"))
         .agg(total("amount").alias("amount"))
-        .withColumn("month_no", F.explode(F.lit(list(months))))
-        .where(posted_in <= month_no)
-        .groupBy("month_no", "cost_center")
-        .agg(
-            total_or_zero(F.when(posted_in == month_no, F.col("amount"))).alias("spent_month"),
-            total_or_zero("amount").alias("spent_ytd"),
-        )
+        .groupBy("cost_center")
+        .agg(*(total_or_zero(F.when(F.col("month_no") == m, F.col("amount"))).alias(in_month[m]) for m in in_month))
+        .select("cost_center", F.inline(F.array(*closes)))
     )

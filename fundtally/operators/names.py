@@ -7,7 +7,7 @@ from fundtally.functions.text import normalize_text
 from fundtally.operators.joins import lookup
 from fundtally.operators.rules import DEFAULT_LABEL, one_rule_per_project
 from fundtally.operators.sets import union_by_name
-from fundtally.sources.scratch import materialize, materialize_counting
+from fundtally.sources.scratch import materialize
 
 
 def _into_finer_buckets(rows: DataFrame, max_edits: int) -> DataFrame:
@@ -54,14 +54,15 @@ def near_matches(names: DataFrame, candidates: DataFrame, max_edits: int, crowd:
 
     is_candidate, crowded = F.col("is_candidate"), F.col("crowded")
     smaller_side = F.least(F.count_if(is_candidate), F.count_if(~is_candidate))
-    can_split = F.max("width") > max_edits
-    comparable, n_crowded = [], None
-    while n_crowded != 0:
+    must_split = (smaller_side > crowd) & (F.max("width") > max_edits)
+    comparable = []
+    while True:
         rows = _into_finer_buckets(rows, max_edits)
-        buckets = rows.groupBy("bucket").agg(F.when(smaller_side > 0, (smaller_side > crowd) & can_split).alias("crowded"))
-        two_sided = lookup(rows, buckets.where(crowded.isNotNull()), ["bucket"], "inner")
-        rows, n_crowded = materialize_counting(two_sided, crowded)
+        buckets = rows.groupBy("bucket").agg(smaller_side.alias("n"), must_split.alias("crowded"))
+        rows = materialize(lookup(rows, buckets.where(F.col("n") > 0).drop("n"), ["bucket"], "inner"))
         comparable.append(rows.where(~crowded))
+        if rows.where(crowded).isEmpty():
+            break
         rows = rows.where(crowded).distinct()
 
     settled = union_by_name(comparable)

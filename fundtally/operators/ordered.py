@@ -1,55 +1,78 @@
 """Running totals and previous values over groups of any size.
 
-An ordered window sorts each group in one task. Here the rows are first cut into slices of about equal size
-along the order, so that a large group spans many of them. A window then runs within each slice, and what the
-earlier slices hand on comes from one summary row per group and slice.
+An ordered window sorts each group in one task. Here the rows are first cut into slices along their order, so
+that a large group spans many of them. A window then runs within each slice, and what the earlier slices hand on
+comes from one summary row per group and slice.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundtally.functions.money import or_zero
-from fundtally.operators.joins import lookup
 from fundtally.sources.scratch import materialize
 
-_SLICE = "_slice"
-
-
-def _over_earlier_rows(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    values: Mapping[str, Column],
-    aggregate: Callable[[Column], Column],
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    """Add the ``aggregate`` of each named value over the group's earlier rows; ``combine`` merges two of them."""
-    # Range bounds are sampled anew by each action, so the slice numbers are written down before they are used.
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
-    earlier_slices = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    earlier_in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    handed_on = (
-        sliced.groupBy(*keys, _SLICE)
-        .agg(*(aggregate(value).alias(name) for name, value in values.items()))
-        .withColumns({name: aggregate(F.col(name)).over(earlier_slices) for name in values})
-        .dropna(how="all", subset=list(values))
-    )
-    combined = {name: combine(F.col(name), aggregate(value).over(earlier_in_slice)) for name, value in values.items()}
-    return lookup(sliced, handed_on, [*keys, _SLICE], match_nulls=True).withColumns(combined).drop(_SLICE)
-
-
-def with_running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **amounts: str) -> DataFrame:
-    """Add, under each keyword, the group's total of an amount column up to and including the row.
-
-    ``order`` must tell a group's rows apart.
+# Dropping 16 bits at a time, a block holds at most 65,536 ids or smaller blocks, however the ids are spread.
+_ID_BLOCK_SHIFTS = (48, 32, 16)
+
+
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Rows in groups by non-null ``keys``, whose ``order`` tells a group's rows apart.
+
+    ``slices`` names columns, from coarse to fine, that cut each group into consecutive stretches.
     """
-    values = {name: F.col(amount) for name, amount in amounts.items()}
-    earlier = _over_earlier_rows(rows, keys, order, values, F.sum, lambda a, b: or_zero(a) + or_zero(b))
-    return earlier.withColumns({name: F.col(name) + or_zero(amount) for name, amount in amounts.items()})
 
+    rows: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+    slices: Sequence[str]
+
+    @classmethod
+    def by_ranges(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+        """Cut any order into slices of about equal size.
+
+        Spark samples range bounds anew for each action, so the sliced rows are stored before they are used.
+        """
+        sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+        return cls(materialize(sliced), keys, order, ["_slice"])
+
+    @classmethod
+    def by_id(cls, rows: DataFrame, keys: Sequence[str], unique_id: str) -> "OrderedGroups":
+        """Cut the order of a unique, non-null integer into nested blocks, which needs no sample and no storage."""
+        # Without null filters that differ from level to level, all levels share one shuffle of the rows.
+        number = or_zero(F.col(unique_id).cast("bigint"))
+        blocks = {f"_block_{bits}": F.shiftright(number, bits) for bits in _ID_BLOCK_SHIFTS}
+        return cls(rows.withColumns(blocks), keys, [unique_id], list(blocks))
+
+    def with_running_totals(self, **amounts: str) -> DataFrame:
+        """Add, under each keyword, the group's total of an amount column up to and including the row."""
+        values = {name: F.col(amount) for name, amount in amounts.items()}
+        return self._accumulate(values, F.sum, lambda a, b: or_zero(a) + or_zero(b), through=0).drop(*self.slices)
+
+    def with_previous_row(self, *columns: str) -> DataFrame:
+        """Add ``previous``, a struct with the named columns of the group's preceding row; null on its first."""
+        values = {"previous": F.struct(*self.order, *columns)}
+        return self._accumulate(values, F.max, F.greatest, through=-1).drop(*self.slices)
 
-def with_previous_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *columns: str) -> DataFrame:
-    """Add ``previous``, a struct with the named columns of the group's preceding row; null on its first."""
-    return _over_earlier_rows(rows, keys, order, {"previous": F.struct(*order, *columns)}, F.max, F.greatest)
+    def _accumulate(
+        self,
+        values: Mapping[str, Column],
+        aggregate: Callable[[Column], Column],
+        combine: Callable[[Column, Column], Column],
+        through: int,
+    ) -> DataFrame:
+        """Aggregate each value from a group's first row to the offset ``through``; ``combine`` merges two results."""
+        scope = [*self.keys, *self.slices]
+        frame = Window.partitionBy(*scope).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, through)
+        in_slice = {name: aggregate(value).over(frame) for name, value in values.items()}
+        if not self.slices:
+            return self.rows.withColumns(in_slice)
+        carried = {name: f"{name}{self.slices[-1]}" for name in values}
+        summaries = self.rows.groupBy(*scope).agg(*(aggregate(values[name]).alias(carried[name]) for name in values))
+        coarser = OrderedGroups(summaries, self.keys, self.slices[-1:], self.slices[:-1])
+        handed_on = coarser._accumulate({name: F.col(name) for name in carried.values()}, aggregate, combine, -1)
+        combined = {name: combine(F.col(carried[name]), in_slice[name]) for name in values}
+        return self.rows.join(handed_on, scope).withColumns(combined).drop(*carried.values())

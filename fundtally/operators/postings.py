@@ -11,7 +11,7 @@ from fundtally.operators.filters import with_values
 from fundtally.operators.groups import group_median
 from fundtally.operators.joins import lookup
 from fundtally.operators.ledger import EXPENSE, REVENUE, TRANSFER, once_per_entry
-from fundtally.operators.ordered import with_running_totals
+from fundtally.operators.ordered import OrderedGroups
 from fundtally.sources.quarantine import OK
 from fundtally.sources.scratch import materialize
 
@@ -64,7 +64,7 @@ def match_reversals(postings: DataFrame, within_days: int) -> DataFrame:
     entries = with_values(postings, "posted_at", "account_code").select(
         "entry_id", "account_code", "amount", F.abs(amount).alias("size"), F.col("posted_at").cast("date").alias("day")
     )
-    reversals = entries.where(amount < 0).distinct()
+    reversals = materialize(entries.where(amount < 0).distinct())
     so_far = Window.partitionBy(*twins).orderBy("day")
     originals = (
         lookup(entries, reversals.select(*twins).distinct(), twins, "semi")
@@ -110,13 +110,15 @@ def monetary_unit_sample(postings: DataFrame, interval: Decimal, start: Decimal)
         raise ValueError("The first selection point must lie within the first interval")
 
     def points_through(running_total: Column) -> Column:
-        return F.call_function("div", running_total + (interval - start), F.lit(interval))
+        # At this precision Spark keeps enough places of the quotient for its floor to be exact.
+        return F.floor((running_total + (interval - start)).cast("decimal(24,2)") / interval).cast("bigint")
 
     positive = postings.where(F.col("amount") > 0).withColumn("fiscal_year", F.year("posted_at"))
     entries = once_per_entry(positive, "fiscal_year", "account_code", "amount")
     running = F.col("running_total")
     return (
-        with_running_totals(entries, ["fiscal_year"], ["entry_id"], running_total="amount")
+        OrderedGroups.by_id(entries, ["fiscal_year"], "entry_id")
+        .with_running_totals(running_total="amount")
         .withColumn("n_points", points_through(running) - points_through(running - F.col("amount")))
         .where(F.col("n_points") > 0)
         .select("entry_id", "account_code", "amount", running.cast(TOTAL), "n_points")

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fundtally.functions.money import or_zero, safe_ratio, total
 from fundtally.operators.filters import with_values
-from fundtally.operators.hierarchy import centers_of
+from fundtally.operators.hierarchy import leaf_paths
 from fundtally.operators.joins import lookup
-from fundtally.operators.report import funding
 from fundtally.operators.rules import AMOUNTS, classify_projects, one_rule_per_project
 
 ACTION_KEY = ("project", "action_name")
@@ -25,11 +25,22 @@ def action_budgets(plan: DataFrame) -> DataFrame:
 
 
 def project_plans(plan: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The ``budget``, ``revenue`` and ``coefficient`` of each project that has an expense budget."""
-    keys = [*by, "project"]
-    budgets = _budget_rows(plan).groupBy(*keys).agg(total("expense_budget").alias("budget"))
-    revenues = funding(plan, by).groupBy(*keys).agg(total("revenue_budget").alias("revenue"))
-    return budgets.join(revenues, keys, "left").withColumn("coefficient", safe_ratio("revenue", "budget"))
+    """The ``budget``, ``revenue`` and ``coefficient`` of each project that has an expense budget, in one scan.
+
+    Revenue is first totalled per cell, because only cells above 0 count. Budget needs no such detail.
+    """
+    budget = F.when(F.isnotnull("action_name"), F.col("expense_budget"))
+    revenue = F.when(F.isnotnull("nature"), F.col("revenue_budget"))
+    cell = [F.when(revenue.isNotNull(), F.col(name)) for name in ("snapshot_label", "nature_code", "nature")]
+    return (
+        plan.where(F.isnotnull("project") & (budget.isNotNull() | revenue.isNotNull()))
+        .groupBy(*by, "project", *cell)
+        .agg(total(budget).alias("budget"), total(revenue).alias("revenue"))
+        .groupBy(*by, "project")
+        .agg(total("budget").alias("budget"), total(F.when(F.col("revenue") > 0, F.col("revenue"))).alias("revenue"))
+        .where(F.isnotnull("budget"))
+        .withColumn("coefficient", safe_ratio("revenue", "budget"))
+    )
 
 
 def with_single_rule(projects: DataFrame, rules: DataFrame) -> DataFrame:
@@ -40,8 +51,8 @@ def with_single_rule(projects: DataFrame, rules: DataFrame) -> DataFrame:
 def budgeted_centers(plan: DataFrame, master: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each project's distinct cost centres under the actions that it has a budget for."""
     actions = _budget_rows(plan).select(*by, *ACTION_KEY).distinct()
-    centers = lookup(centers_of(master, *ACTION_KEY), actions, ACTION_KEY, "inner")
-    return centers.drop("action_name").distinct()
+    centers = lookup(leaf_paths(master), actions, ACTION_KEY, "inner")
+    return centers.select(*by, "project", "cost_center").distinct()
 
 
 def spend_by_owner(centers: DataFrame, spend: DataFrame) -> DataFrame:

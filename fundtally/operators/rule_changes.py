@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundtally.operators.ordered import with_previous_row, with_running_totals
+from fundtally.operators.ordered import OrderedGroups
 
 
 def _last_label(*order: str) -> Column:
@@ -32,11 +32,12 @@ def rule_periods(lines: DataFrame) -> DataFrame:
     """One numbered row per stretch of time in which a project's submitted label stayed the same."""
     moments = lines.groupBy("project", F.col("received_at").alias("valid_from")).agg(_last_label("file_id", "line_no"))
     starts = (
-        with_previous_row(moments, ["project"], ["valid_from"], "rule_label")
+        OrderedGroups.by_ranges(moments, ["project"], ["valid_from"])
+        .with_previous_row("rule_label")
         .where(F.isnull("previous") | ~F.col("previous.rule_label").eqNullSafe(F.col("rule_label")))
         .select(*moments.columns, F.lit(1).alias("one"))
     )
-    numbered = with_running_totals(starts, ["project"], ["valid_from"], version_no="one")
+    numbered = OrderedGroups.by_ranges(starts, ["project"], ["valid_from"]).with_running_totals(version_no="one")
     ends = numbered.select("project", (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to"))
     return numbered.join(ends, ["project", "version_no"], "left").select(
         "project", F.col("version_no").cast("int"), "rule_label", "valid_from", "valid_to"

@@ -1,9 +1,10 @@
-"""Appending tables."""
+"""Making and appending tables."""
 
 from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -12,6 +13,12 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows written into the plan itself, so that reading them starts no Python worker."""
+    values = F.array(*(F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows))
+    return spark.range(0, 1, numPartitions=1).select(F.inline(values.cast(f"array<struct<{schema}>>")))
+
+
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name, keeping duplicates. A column that a table lacks is null on its rows."""
     return reduce(lambda done, table: done.unionByName(table, allowMissingColumns=True), tables)

@@ -52,7 +52,7 @@ def budget_execution(spark: SparkSession, data_dir: str, period: Period = DEFAUL
 
 def revenue_realization(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Budgeted against executed revenue per snapshot, project and source, unbudgeted revenue included."""
-    measures = ["revenue_budget", "revenue_actual"]
+    measures = cube.REVENUE_MEASURES
     budgeted, executed = map(F.col, measures)
     presence = F.when(executed == 0, "budget_only").when(budgeted == 0, "executed_only").otherwise("both")
     return (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundtally.functions.dates import label_equals, label_months
+from fundtally.functions.dates import label_equals, month_number, months_named
 from fundtally.functions.money import safe_ratio, total
 from fundtally.operators.filters import with_values
 from fundtally.operators.versions import plan_versions
@@ -19,7 +19,7 @@ def budgeted_snapshots(spark: SparkSession, data_dir: str, period: Period = DEFA
         .groupBy("snapshot_label")
         .agg(F.count_distinct("project").alias("n_projects"), total("expense_budget").alias("expense_budget"))
     )
-    month_no = F.array_min(label_months("snapshot_label")).alias("month_no")
+    month_no = F.array_min(F.transform(months_named("snapshot_label"), month_number)).alias("month_no")
     listed = books.snapshots.join(budgets, "snapshot_label")
     return listed.select("snapshot_label", "taken_on", month_no, "n_projects", "expense_budget")
 

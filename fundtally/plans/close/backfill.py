@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -57,10 +57,10 @@ def appropriation_backfill(
     if pending := [month for month in folders if rerun or _FINISHED not in contents[month]]:
         reports = monthly_reports(Books(spark, data_dir, period), pending)
         rows = reports.withColumn("fiscal_year", F.lit(period.year)).select(schema.names)
-        written = Observation()
-        replace_partitions(rows.observe(written, F.collect_set("month_no").alias("months")), table, _PARTITIONS)
+        replace_partitions(rows, table, _PARTITIONS)
         for month in pending:
-            if contents[month] and month not in written.get["months"]:
+            # A month that has no rows now was not replaced above, and must not keep its earlier ones.
+            if contents[month] and contents[month] == Location(spark, folders[month]).names():
                 write_dataset(rows.drop(*_PARTITIONS).limit(0), folders[month])
             Location(spark, f"{folders[month]}/{_FINISHED}").create_text("")
     return read_dataset(spark, table, schema).where(F.col("fiscal_year") == period.year).drop("fiscal_year")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fundtally.functions.dates import every_month
 from fundtally.operators import cube, ledger
 from fundtally.operators.filters import per_snapshot_month
-from fundtally.operators.sets import no_rows, union_by_name
+from fundtally.operators.sets import literal_rows, no_rows, union_by_name
 from fundtally.period import DEFAULT_PERIOD, Period
 from fundtally.plans.books import Books
 from fundtally.sources import catalog
@@ -46,7 +46,7 @@ def load_named_datasets(
     known = source_catalog(Books(spark, data_dir, period))
     loaded = catalog.load_datasets(known, names)
     resolved = {name: None if rows is None else catalog.resolve_name(name, known) for name, rows in loaded.items()}
-    requests = spark.createDataFrame(list(resolved.items()), "requested_name string, dataset_name string")
+    requests = literal_rows(spark, resolved.items(), "requested_name string, dataset_name string")
     if found := {resolved[name]: rows for name, rows in loaded.items() if rows is not None}:
         sizes = catalog.profile_datasets(found)
     else:
@@ -61,7 +61,7 @@ def source_table_sizes(spark: SparkSession, data_dir: str, tables: Sequence[str]
 
 def source_column_profile(spark: SparkSession, data_dir: str, tables: Sequence[str] = PROFILED_TABLES) -> DataFrame:
     """Rows, nulls, distinct values and text size of every column of the raw tables."""
-    return union_by_name(catalog.profile_columns(name, read_table(spark, data_dir, name)) for name in tables)
+    return catalog.profile_columns({name: read_table(spark, data_dir, name) for name in tables})
 
 
 def required_inputs(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -81,7 +81,7 @@ def _months_served(rows: DataFrame) -> DataFrame:
 def close_readiness(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """For every month, how many rows each required dataset has, and whether the month can be closed."""
     datasets = required_datasets(Books(spark, data_dir, period))
-    names = spark.range(1).select(F.explode(F.lit(list(datasets))).alias("dataset_name"))
+    names = literal_rows(spark, zip(datasets), "dataset_name string")
     zeros = names.select("dataset_name", every_month().alias("month_no"), F.lit(0).alias("count"))
     counts = [_months_served(rows).withColumn("dataset_name", F.lit(name)) for name, rows in datasets.items()]
     return (

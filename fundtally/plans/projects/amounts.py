@@ -10,7 +10,7 @@ from fundtally.operators.joins import lookup
 from fundtally.operators.ledger import spend_by_closing_month
 from fundtally.operators.projects import PROJECT_COLUMNS, project_figures
 from fundtally.operators.rules import AMOUNTS, STANDARD_RULES, Figures
-from fundtally.operators.sets import union_by_name
+from fundtally.operators.sets import literal_rows, union_by_name
 from fundtally.period import DEFAULT_PERIOD, Period
 from fundtally.plans.books import Books
 from fundtally.sources.scratch import output_path
@@ -50,7 +50,7 @@ def appropriation_totals(spark: SparkSession, data_dir: str, period: Period = DE
         .otherwise("rule")
     )
     # A rollup of no rows has no grand total. This row, which counts for nothing, makes sure there is one.
-    placeholder = spark.range(1).select(F.lit(None).cast("string").alias("project"))
+    placeholder = literal_rows(spark, [(None,)], "project string")
     totals = (
         union_by_name([_every_entity(Books(spark, data_dir, period)), placeholder])
         .rollup(*levels)

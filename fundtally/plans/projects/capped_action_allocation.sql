@@ -5,7 +5,7 @@ WITH actions AS (
 ), pots AS (
     SELECT project, sum(revenue_budget) AS revenue
     FROM budgeted_revenue WHERE nature IS NOT NULL AND lower(snapshot_label) = '30/jun' GROUP BY ALL
-), judged AS (
+), marked AS (
     SELECT
         a.*, coalesce(revenue, 0) AS pot,
         (
@@ -21,5 +21,5 @@ SELECT
         spent::DOUBLE * (pot - sum(if(is_full, budget, 0)) OVER of_project)::DOUBLE
             / nullif(sum(if(is_full, 0, spent)) OVER of_project, 0)::DOUBLE
     ) AS allocated
-FROM judged
+FROM marked
 WINDOW of_project AS (PARTITION BY project)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundtally.functions.money import or_zero, safe_ratio, total
+from fundtally.functions.money import safe_ratio, total
 from fundtally.operators import cube, ledger, projects
 from fundtally.operators.allocation import allocate_with_caps, prorate_to_the_cent
 from fundtally.operators.filters import with_values
@@ -20,7 +20,7 @@ from fundtally.sources.scratch import materialize
 def appropriation_by_source(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Each project's amounts split over its funding sources, and what is left to book after executed revenue."""
     books = Books(spark, data_dir, period)
-    measures = ["revenue_budget", "revenue_actual"]
+    measures = cube.REVENUE_MEASURES
     sources = (
         cube.nonempty_cells(with_values(books.month_plan, "project", "nature"), cube.REVENUE_GRAIN, measures)
         .groupBy("project", "nature")

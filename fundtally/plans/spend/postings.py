@@ -23,7 +23,7 @@ def reversal_matching(spark: SparkSession, data_dir: str, within_days: int = 60)
 def spend_outliers(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, min_entries: int = 20, deviations: int = 10
 ) -> DataFrame:
-    """The year's postings that are far larger than usual for a cost centre with enough entries to judge by."""
+    """The year's postings that are far larger than usual for a cost centre that has enough entries to go by."""
     return postings.find_outliers(expenses(Books(spark, data_dir).ledger, period.year), min_entries, deviations)
 
 

@@ -3,23 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundtally.operators import corrections
+from fundtally.operators.corrections import ENTRY_STATE
 from fundtally.operators.filters import filter_date_month
 from fundtally.operators.sets import union_by_name
 from fundtally.period import DEFAULT_PERIOD, Period
 from fundtally.session import run_together
 from fundtally.sources.feed import parse_feed
 from fundtally.sources.quarantine import accepted, rejected
-from fundtally.sources.scratch import output_path
-from fundtally.sources.sinks import cached, write_dataset
-from fundtally.sources.stored_table import StoredTable
+from fundtally.sources.scratch import materialize, output_path
+from fundtally.sources.sinks import write_dataset
+from fundtally.sources.stored_ledger import StoredLedger
 from fundtally.sources.tables import read_table
 
-TYPED_COLUMNS = ("feed_id", "change_type", "entry_id", *corrections.ENTRY_STATE, "status")
-
-# Neighbouring ids share a part of the stored ledger, since corrections mostly concern recent entries.
-_IDS_PER_BLOCK_BITS = 26
-_LEDGER_PARTS = 1024
+TYPED_COLUMNS = ("feed_id", "change_type", "entry_id", *ENTRY_STATE, "status")
 
 
 def text_date_month_filter(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -35,14 +31,14 @@ def ledger_feed_validate(spark: SparkSession, data_dir: str, out_dir: str | None
     With ``strict``, a bad date stops the job before anything is written.
     """
     folder = output_path(spark, out_dir, "ledger_feed")
-    with cached(parse_feed(read_table(spark, data_dir, "ledger_feed"))) as parsed:
-        if strict and (bad := parsed.where(F.col("status") == "bad_date").first()):
-            raise ValueError(f"Change {bad.feed_id} has the unreadable date {bad.posted_text!r}")
-        written = run_together(
-            spark,
-            lambda: write_dataset(accepted(parsed).select(*TYPED_COLUMNS), f"{folder}/accepted"),
-            lambda: write_dataset(rejected(parsed), f"{folder}/quarantine"),
-        )
+    parsed = materialize(parse_feed(read_table(spark, data_dir, "ledger_feed")))
+    if strict and (bad := parsed.where(F.col("status") == "bad_date").first()):
+        raise ValueError(f"Change {bad.feed_id} has the unreadable date {bad.posted_text!r}")
+    written = run_together(
+        spark,
+        lambda: write_dataset(accepted(parsed).select(*TYPED_COLUMNS), f"{folder}/accepted"),
+        lambda: write_dataset(rejected(parsed), f"{folder}/quarantine"),
+    )
     return union_by_name(written).select(*TYPED_COLUMNS)
 
 
@@ -52,13 +48,12 @@ def ledger_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     The change with the highest feed id decides, so applying a feed again changes nothing.
     """
     folder = output_path(spark, out_dir, "merged_ledger")
-    part = F.pmod(F.shiftright("entry_id", _IDS_PER_BLOCK_BITS), F.lit(_LEDGER_PARTS))
-    table = StoredTable(spark, f"{folder}/entries", part)
-    parsed = parse_feed(read_table(spark, data_dir, "ledger_feed"))
-    run_together(
+    stored, parsed = run_together(
         spark,
-        lambda: table.create(corrections.booked_versions(read_table(spark, data_dir, "ledger_entries")), step=0),
-        lambda: write_dataset(rejected(parsed), f"{folder}/quarantine"),
+        lambda: StoredLedger.create(read_table(spark, data_dir, "ledger_entries"), f"{folder}/ledger"),
+        lambda: materialize(parse_feed(read_table(spark, data_dir, "ledger_feed"))),
+    )
+    run_together(
+        spark, lambda: stored.merge(accepted(parsed)), lambda: write_dataset(rejected(parsed), f"{folder}/quarantine")
     )
-    table.merge(corrections.changed_versions(accepted(parsed)), corrections.apply_changes, table.step + 1)
-    return corrections.live_entries(table.read())
+    return stored.read()

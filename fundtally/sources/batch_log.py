@@ -1,7 +1,6 @@
-"""Running a stream batch by batch, and remembering what earlier batches brought."""
+"""Append-only tables that remember what earlier batches brought."""
 
 import operator
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,31 +8,12 @@ from pyspark.sql import functions as F
 
 from fundtally.operators.joins import lookup
 from fundtally.operators.sets import no_rows
-from fundtally.sources.scratch import scratch_scope
-from fundtally.sources.sinks import write_once
+from fundtally.sources.sinks import is_written, write_once
 from fundtally.sources.storage import Location
 
-# The step at which a stored table stands before the first batch, which has number 0.
-BEFORE_FIRST_BATCH = -1
-
 _ID_RANGES = 32
 
 
-def drain(stream: DataFrame, handle: Callable[[DataFrame, int], object], folder: str, mode: str = "append") -> None:
-    """Pass everything that has arrived to ``handle(batch, batch_id)``, recording progress under ``folder``."""
-
-    def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope():
-            handle(batch, batch_id)
-
-    writer = stream.writeStream.foreachBatch(handle_in_scope).outputMode(mode).trigger(availableNow=True)
-    query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
 def recall(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of ``history`` whose integer ``key`` occurs in ``batch``.
 
@@ -50,31 +30,38 @@ def recall(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 
 class BatchLog:
-    """An append-only Parquet table with a folder per micro-batch, each written once. It has the columns of ``like``."""
+    """A Parquet table with the columns of ``like`` and a folder per batch, numbered from 0 and written once."""
 
     def __init__(self, path: str, like: DataFrame):
         self._spark, self._path, self._schema = like.sparkSession, path, like.schema
 
+    def next_batch_id(self) -> int:
+        """The number of the first batch that has not been written in full."""
+        begun = sum(name.startswith("batch_id=") for name in Location(self._spark, self._path).names())
+        return begun if begun == 0 or is_written(self._spark, self._folder(begun - 1)) else begun - 1
+
     def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those numbered below ``before``."""
-        if before == 0 or not Location(self._spark, self._path).exists():
+        """The rows of all finished batches, or of those numbered below ``before``."""
+        if before is None:
+            before = self.next_batch_id()
+        if before == 0:
             return no_rows(self._spark, self._schema)
         rows = self._spark.read.schema(f"{self._schema.toDDL()}, batch_id bigint").parquet(self._path)
-        return (rows if before is None else rows.where(F.col("batch_id") < before)).drop("batch_id")
+        return rows.where(F.col("batch_id") < before).drop("batch_id")
 
     def recall(self, batch: DataFrame, key: str, batch_id: int) -> DataFrame:
         """The rows of earlier batches whose ``key`` occurs in this one."""
         earlier = self.read(before=batch_id)
         return recall(earlier, batch, key) if batch_id else earlier
 
-    def unseen(self, batch: DataFrame, key: str, batch_id: int) -> DataFrame:
-        """The rows of a batch whose ``key`` no earlier batch has brought."""
-        return lookup(batch, self.recall(batch, key, batch_id).select(key), [key], "anti")
-
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's rows and return them as stored."""
-        return write_once(rows.select(self._schema.names), f"{self._path}/batch_id={batch_id}")
+        """Store a batch's rows and return them as stored. Appending a batch again changes nothing."""
+        return write_once(rows.select(self._schema.names), self._folder(batch_id))
 
     def append_new(self, rows: DataFrame, key: str, batch_id: int) -> DataFrame:
         """``append`` the rows that are not copies, by ``key``, of a row in this or an earlier batch."""
-        return self.append(self.unseen(rows.select(self._schema.names), key, batch_id).distinct(), batch_id)
+        unseen = lookup(rows.select(self._schema.names), self.recall(rows, key, batch_id).select(key), [key], "anti")
+        return self.append(unseen.distinct(), batch_id)
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self._path}/batch_id={batch_id}"

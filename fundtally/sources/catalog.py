@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField
 
 from fundtally.functions.columns import quoted
-from fundtally.operators.sets import union_by_name
+from fundtally.operators.sets import literal_rows, union_by_name
 from fundtally.sources.jdbc import QueryFailed
 
 log = logging.getLogger(__name__)
@@ -81,20 +81,36 @@ def check_required_inputs(datasets: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def profile_columns(name: str, rows: DataFrame) -> DataFrame:
-    """One row per column with its rows, nulls, exact distinct values and, for text, UTF-8 bytes."""
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table and column with its rows, nulls, exact distinct values and, for text, UTF-8 bytes.
 
-    def profile(column: StructField) -> Column:
-        value = quoted(column.name)
-        is_text = isinstance(column.dataType, StringType)
-        text_bytes = F.coalesce(F.sum(F.octet_length(value)), F.lit(0)) if is_text else F.lit(None)
-        return F.struct(
-            F.lit(name).alias("table_name"),
-            F.lit(column.name).alias("column_name"),
-            F.count("*").alias("n_rows"),
-            (F.count("*") - F.count(value)).alias("n_null"),
-            F.count_distinct(value).alias("n_distinct"),
-            text_bytes.cast("bigint").alias("text_bytes"),
+    Every column is scanned by itself into one long list of values, with a slot for each data type. The values
+    are counted before they are shuffled, and all columns share that shuffle.
+    """
+    columns = [(name, column) for name, rows in tables.items() for column in rows.schema]
+    types = dict.fromkeys([StringType(), *(column.dataType for _, column in columns)])
+    slots = {data_type: f"slot_{at}" for at, data_type in enumerate(types)}
+    values = union_by_name(
+        tables[name].select(F.lit(at).alias("column_no"), quoted(column.name).alias(slots[column.dataType]))
+        for at, (name, column) in enumerate(columns)
+    )
+    count, is_null = F.col("count"), reduce(operator.and_, map(F.isnull, slots.values()))
+    figures = (
+        values.groupBy(values.columns)
+        .count()
+        .groupBy("column_no")
+        .agg(
+            F.sum(count).alias("n_rows"),
+            F.sum(F.when(is_null, count)).alias("n_null"),
+            F.count_if(~is_null).alias("n_distinct"),
+            F.sum(count * F.octet_length(slots[StringType()])).alias("text_bytes"),
         )
-
-    return rows.agg(F.array(*map(profile, rows.schema)).alias("profiles")).select(F.inline("profiles"))
+    )
+    described = [(at, name, column.name, column.dataType == StringType()) for at, (name, column) in enumerate(columns)]
+    return (
+        literal_rows(values.sparkSession, described, "column_no int, table_name string, column_name string, is_text boolean")
+        .join(figures, "column_no", "left")
+        .fillna(0)
+        .withColumn("text_bytes", F.when(F.col("is_text"), F.col("text_bytes")))
+        .drop("column_no", "is_text")
+    )

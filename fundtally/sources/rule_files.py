@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from fundtally.functions.columns import computed_once
 from fundtally.operators.joins import lookup
 from fundtally.sources.quarantine import OK, accepted
 
@@ -40,17 +41,16 @@ def parse_rule_lines(lines: DataFrame) -> DataFrame:
     Headers and empty lines are skipped. The status is ``malformed``, ``no_project`` or ``ok``. Spark's CSV
     reader would silently mend an unclosed quote, so each line is held to the exact form of a record instead.
     """
-    record, well_formed = F.col("record"), F.col("well_formed")
-    fields = RULE_FILE_SCHEMA.fields
+    record, fields = F.col("record"), RULE_FILE_SCHEMA.fields
+    texts = {field.name: F.regexp_extract(record, _RECORD, at) for at, field in enumerate(fields, start=1)}
+    status = F.when(F.isnotnull("project"), OK).when(record.rlike(_RECORD), "no_project").otherwise("malformed")
     return (
-        lines.where(F.col("line_no") != 1)
-        .withColumn("record", F.regexp_replace("line_text", r"\r\z", ""))
-        .where(record != "")
-        .withColumn("well_formed", record.rlike(_RECORD))
-        .withColumns({field.name: F.regexp_extract(record, _RECORD, at) for at, field in enumerate(fields, 1)})
+        lines.where((F.col("line_no") != 1) & ~F.col("line_text").isin("", "\r"))
+        .select("*", computed_once(record=F.regexp_replace("line_text", r"\r\z", "")))
+        .select("*", computed_once(**texts))
         .withColumns({field.name: _unquoted(F.col(field.name)).cast(field.dataType) for field in fields})
-        .withColumn("status", F.when(~well_formed, "malformed").when(F.isnull("project"), "no_project").otherwise(OK))
-        .drop("record", "well_formed")
+        .withColumn("status", status)
+        .drop("record")
     )
 
 

@@ -1,12 +1,12 @@
 """Writing results as Parquet, as CSV and as named tables."""
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fundtally.sources.scratch import materialize, scratch_scope
 from fundtally.sources.storage import Location
 
 log = logging.getLogger(__name__)
@@ -21,25 +21,17 @@ _CSV = {
 }
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for several actions. Their lineage stays, so a lost executor's share is computed again."""
-    if rows.is_cached:
-        yield rows
-        return
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def write_unless_empty(rows: DataFrame, write: Callable[[DataFrame], object]) -> bool:
-    """Call ``write`` only if there are rows, computing them once. Returns whether it was called."""
-    with cached(rows):
-        if rows.isEmpty():
+    """Call ``write`` only if there are rows, and return whether it was called.
+
+    The rows are computed in full first, so a result that fails to compute also leaves the target as it was.
+    """
+    with scratch_scope():
+        stored = materialize(rows)
+        if stored.isEmpty():
             log.warning("The result has no rows; nothing is written")
             return False
-        write(rows)
+        write(stored)
         return True
 
 
@@ -59,9 +51,14 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
     _write_parquet(rows, path, partition_by, "dynamic")
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to this folder ran to its end."""
+    return Location(spark, f"{path}/_SUCCESS").exists()
+
+
 def write_once(rows: DataFrame, path: str) -> DataFrame:
     """Write a dataset unless an earlier attempt finished it, and return what is stored."""
-    if Location(rows.sparkSession, f"{path}/_SUCCESS").exists():
+    if is_written(rows.sparkSession, path):
         return read_dataset(rows.sparkSession, path, rows.schema)
     return write_dataset(rows, path)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundtally.operators.sets import no_rows
-from fundtally.sources.sinks import cached
+from fundtally.sources.scratch import materialize, scratch_scope
 from fundtally.sources.storage import Location, OwnFolder
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -63,16 +63,20 @@ class StoredTable:
             self.replace(rows, step)
 
     def merge(self, changes: DataFrame, combine: Combine, step: int | str) -> None:
-        """Replace the touched parts by ``combine(their stored rows, changes)``, unless ``step`` was reached."""
+        """Replace the touched parts by ``combine(their stored rows, changes)``, unless ``step`` was reached.
+
+        If there is no table yet, the changes become its first rows.
+        """
         commit = self._last_commit()
         if commit is None:
-            self.create(combine(changes.limit(0), changes), step)
+            self.replace(changes, step)
         elif commit["step"] >= step:
             return
         elif self._part is None:
             self._rewrite(commit, set(commit["parts"]), changes, combine, step)
         else:
-            with cached(changes):
+            with scratch_scope():
+                changes = materialize(changes)
                 touched = {str(part) for (part,) in changes.select(self._part).distinct().collect()}
                 self._rewrite(commit, touched, changes, combine, step)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundtally.functions.money import or_zero, total
@@ -10,16 +10,17 @@ from fundtally.operators.filters import with_values
 from fundtally.operators.hierarchy import centers_of
 from fundtally.operators.joins import lookup
 from fundtally.operators.ledger import expenses
-from fundtally.operators.ordered import with_running_totals
+from fundtally.operators.ordered import OrderedGroups
 from fundtally.operators.projects import ACTION_KEY, action_budgets
 from fundtally.operators.sets import no_rows
 from fundtally.period import DEFAULT_PERIOD, Period
 from fundtally.plans.books import Books
+from fundtally.sources.batch_log import BatchLog
 from fundtally.sources.scratch import materialize
 from fundtally.sources.sinks import write_once
 from fundtally.sources.stored_table import StoredTable
 from fundtally.sources.tables import stream_table
-from fundtally.streaming.batches import BatchLog, drain
+from fundtally.streaming.runner import drain
 
 THRESHOLDS = (80, 100)
 
@@ -28,32 +29,44 @@ _ALERT_SCHEMA = """
     loaded_at timestamp_ntz, running_spent decimal(38,2)"""
 _SPENT_SCHEMA = "project string, action_name string, spent decimal(38,2)"
 _ALERT_KEY = [*ACTION_KEY, "threshold_percent"]
+_STRETCH_KEY = [*ACTION_KEY, "load_month"]
 
 
 def _reaches_threshold(spent: Column) -> Column:
     return spent * 100 >= F.col("budget") * F.col("threshold_percent")
 
 
-def _within_reach(movements: DataFrame, spent: DataFrame, raised: DataFrame, thresholds: Sequence[int]) -> DataFrame:
-    """The alerts not yet raised that a batch would reach if none of its reversals came first."""
+def _monthly_movements(entries: DataFrame, centers: DataFrame) -> DataFrame:
+    """What each action ``spent`` per month of loading, and its ``rise``: the same without the reversals."""
+    sums = [total("amount").alias("spent"), total(F.greatest("amount", F.lit(0))).alias("rise")]
+    by_center = entries.groupBy("cost_center", "load_month").agg(*sums)
+    by_action = lookup(centers, by_center, ["cost_center"], "inner").groupBy(*_STRETCH_KEY, "budget")
+    return by_action.agg(total("spent").alias("spent"), total("rise").alias("rise"))
+
+
+def _months_to_search(movements: DataFrame, spent: DataFrame, raised: DataFrame, thresholds: Sequence[int]) -> DataFrame:
+    """For each alert not yet raised, the months that start below its threshold and could rise to it."""
+    earlier_months = Window.partitionBy(*ACTION_KEY).orderBy("load_month").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("spent_before")
     return (
-        movements.select(*ACTION_KEY, "budget", "rise")
-        .join(spent, list(ACTION_KEY), "left")
-        .withColumn("spent_before", or_zero("spent"))
+        movements.join(spent.withColumnRenamed("spent", "carried"), list(ACTION_KEY), "left")
+        .withColumn("spent_before", or_zero("carried") + or_zero(F.sum("spent").over(earlier_months)))
         .withColumn("threshold_percent", F.explode(F.lit(list(thresholds))))
-        .where(_reaches_threshold(F.col("spent_before") + F.col("rise")))
+        .where(~_reaches_threshold(before) & _reaches_threshold(before + F.col("rise")))
         .join(raised, _ALERT_KEY, "anti")
-        .select(*_ALERT_KEY, "budget", "spent_before")
+        .select(*_STRETCH_KEY, "threshold_percent", "budget", "spent_before")
     )
 
 
-def _first_crossings(postings: DataFrame, pending: DataFrame) -> DataFrame:
-    """For each pending alert, the first posting in load order that takes its action to the threshold."""
-    concerned = lookup(postings, pending.select(*ACTION_KEY), ACTION_KEY, "semi")
-    running = with_running_totals(concerned, ACTION_KEY, ["loaded_at", "entry_id"], in_batch="amount")
+def _first_crossings(entries: DataFrame, centers: DataFrame, months: DataFrame) -> DataFrame:
+    """Go through those months posting by posting, and keep the first that takes an action to each threshold."""
+    wanted = lookup(centers.drop("budget"), months.select(*_STRETCH_KEY).distinct(), ACTION_KEY, "inner")
+    postings = lookup(entries, wanted, ["cost_center", "load_month"], "inner").drop("cost_center")
     return (
-        lookup(running, pending, ACTION_KEY, "inner")
-        .withColumn("running_spent", F.col("spent_before") + F.col("in_batch"))
+        OrderedGroups.by_ranges(postings, _STRETCH_KEY, ["loaded_at", "entry_id"])
+        .with_running_totals(in_month="amount")
+        .transform(lookup, months, _STRETCH_KEY, "inner")
+        .withColumn("running_spent", F.col("spent_before") + F.col("in_month"))
         .where(_reaches_threshold(F.col("running_spent")))
         .groupBy(*_ALERT_KEY, "budget")
         .agg(F.min(F.struct("loaded_at", "entry_id", "running_spent")).alias("first"))
@@ -61,8 +74,8 @@ def _first_crossings(postings: DataFrame, pending: DataFrame) -> DataFrame:
     )
 
 
-def _add_spent(stored: DataFrame, added: DataFrame) -> DataFrame:
-    return stored.unionByName(added).groupBy(*ACTION_KEY).agg(total("spent").alias("spent"))
+def _action_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*ACTION_KEY).agg(total("spent").alias("spent"))
 
 
 def stream_budget_alerts(
@@ -93,12 +106,11 @@ def stream_budget_alerts(
         # The running totals are committed last, so until then a replay sees the state from before the batch.
         if spent.has_reached(batch_id):
             return
-        postings = lookup(counted.append_new(batch, "entry_id", batch_id), watched, ["cost_center"], "inner")
-        sums = [total("amount").alias("spent"), total(F.greatest("amount", F.lit(0))).alias("rise")]
-        movements = materialize(postings.groupBy(*ACTION_KEY, "budget").agg(*sums))
-        pending = _within_reach(movements, spent.read(_SPENT_SCHEMA), alerts.read(before=batch_id), thresholds)
-        alerts.append(_first_crossings(postings.drop("cost_center", "budget"), pending), batch_id)
-        spent.merge(movements.select(*ACTION_KEY, "spent"), _add_spent, batch_id)
+        entries = counted.append_new(batch, "entry_id", batch_id).withColumn("load_month", F.trunc("loaded_at", "month"))
+        movements = materialize(_monthly_movements(entries, watched))
+        months = _months_to_search(movements, spent.read(_SPENT_SCHEMA), alerts.read(before=batch_id), thresholds)
+        alerts.append(_first_crossings(entries, watched, materialize(months)), batch_id)
+        spent.merge(_action_totals(movements), lambda stored, new: _action_totals(stored.unionByName(new)), batch_id)
 
     drain(stream, check, folder)
     return alerts.read()

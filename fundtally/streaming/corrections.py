@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtally.functions.money import total_or_zero
-from fundtally.operators import corrections, ledger
+from fundtally.operators import ledger
 from fundtally.operators.joins import lookup
 from fundtally.operators.sets import union_by_name
 from fundtally.period import DEFAULT_PERIOD, Period
 from fundtally.session import run_together
+from fundtally.sources.batch_log import BatchLog
 from fundtally.sources.feed import DELETE, UPDATE, parse_feed
 from fundtally.sources.quarantine import accepted, rejected
-from fundtally.sources.scratch import output_path
-from fundtally.sources.sinks import write_once
+from fundtally.sources.scratch import materialize, output_path
+from fundtally.sources.stored_ledger import StoredLedger
 from fundtally.sources.stored_table import StoredTable
 from fundtally.sources.tables import read_table, stream_table
-from fundtally.streaming.batches import BEFORE_FIRST_BATCH, BatchLog, drain, recall
+from fundtally.streaming.runner import BEFORE_FIRST_BATCH, drain
 
 
 def _month_totals(signed_entries: DataFrame, year: int) -> DataFrame:
@@ -38,10 +39,6 @@ def _add_month_totals(stored: DataFrame, added: DataFrame) -> DataFrame:
     )
 
 
-def _corrected_folder(spark: SparkSession, out_dir: str | None, year: int) -> str:
-    return output_path(spark, out_dir, f"corrected_expense/{year}")
-
-
 def stream_corrected_expense(
     spark: SparkSession,
     data_dir: str,
@@ -51,41 +48,32 @@ def stream_corrected_expense(
 ) -> DataFrame:
     """Keep the year's expense per month and cost centre right while corrections insert, move and delete postings.
 
-    The first run stores the ledger as booked. A batch adds its changes to that copy as new versions, rewriting
-    none of it, and moves the totals by the difference they make. ``read_corrected_ledger`` gives the entries.
+    The first run stores the ledger as booked. Each batch is merged into that ``StoredLedger``, and the totals
+    move by the difference it makes.
     """
-    folder = _corrected_folder(spark, out_dir, period.year)
-    booked = corrections.booked_versions(read_table(spark, data_dir, "ledger_entries"))
-    booked = write_once(booked.sortWithinPartitions("entry_id"), f"{folder}/ledger/booked")
+    folder = output_path(spark, out_dir, f"corrected_expense/{period.year}")
+    stored = StoredLedger.create(read_table(spark, data_dir, "ledger_entries"), f"{folder}/ledger")
     totals = StoredTable(spark, f"{folder}/totals", part=F.col("month_no"))
-    totals.create(_month_totals(booked.withColumn("sign", F.lit(1)), period.year), BEFORE_FIRST_BATCH)
+    totals.create(_month_totals(stored.booked.withColumn("sign", F.lit(1)), period.year), BEFORE_FIRST_BATCH)
     feed = stream_table(spark, data_dir, "ledger_feed", files_per_batch)
-    changed = BatchLog(f"{folder}/ledger/changed", booked)
     quarantine = BatchLog(f"{folder}/quarantine", parse_feed(feed))
 
-    def merge(parsed: DataFrame, batch_id: int) -> None:
-        changes = changed.append(corrections.changed_versions(accepted(parsed)), batch_id)
-        stored = recall(booked.unionByName(changed.read(before=batch_id)), changes, "entry_id")
-        totals.merge(_month_totals(corrections.net_effect(stored, changes), period.year), _add_month_totals, batch_id)
+    def merge(changes: DataFrame, batch_id: int) -> None:
+        effect = stored.effect_of(stored.merge(changes, batch_id), batch_id)
+        totals.merge(_month_totals(effect, period.year), _add_month_totals, batch_id)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_feed(batch)
+        parsed = materialize(parse_feed(batch))
         run_together(
-            spark, lambda: merge(parsed, batch_id), lambda: quarantine.append_new(rejected(parsed), "feed_id", batch_id)
+            spark,
+            lambda: merge(accepted(parsed), batch_id),
+            lambda: quarantine.append_new(rejected(parsed), "feed_id", batch_id),
         )
 
     drain(feed, apply, folder)
     return totals.read()
 
 
-def read_corrected_ledger(spark: SparkSession, out_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """The current entries of the ledger that ``stream_corrected_expense`` keeps in ``out_dir``."""
-    folder = _corrected_folder(spark, out_dir, period.year)
-    booked = spark.read.parquet(f"{folder}/ledger/booked")
-    changed = BatchLog(f"{folder}/ledger/changed", booked).read()
-    return corrections.live_entries(corrections.apply_changes(booked, changed))
-
-
 def _quick_pairs(changes: DataFrame, entries: DataFrame, within: timedelta) -> DataFrame:
     delay = F.col("received_at") - F.col("loaded_at")
     return (

@@ -7,11 +7,12 @@ from fundtally.functions.dates import closing_time
 from fundtally.functions.money import total_or_zero
 from fundtally.operators.postings import check_postings
 from fundtally.session import run_together
+from fundtally.sources.batch_log import BatchLog
 from fundtally.sources.quarantine import accepted, rejected
 from fundtally.sources.scratch import output_path
 from fundtally.sources.stored_table import StoredTable
 from fundtally.sources.tables import stream_table
-from fundtally.streaming.batches import BatchLog, drain
+from fundtally.streaming.runner import drain
 
 # Windows are counted from 1 January 1970, a Thursday.
 _TO_FIRST_MONDAY = "4 days"

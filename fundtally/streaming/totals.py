@@ -13,14 +13,13 @@ from fundtally.sources.scratch import output_path
 from fundtally.sources.sinks import write_once
 from fundtally.sources.stored_table import StoredTable
 from fundtally.sources.tables import stream_table
-from fundtally.streaming.batches import BEFORE_FIRST_BATCH, drain
+from fundtally.streaming.runner import BEFORE_FIRST_BATCH, drain
 
 _SPENT = ("spent_month", "spent_ytd")
 
 
-def _day_totals(stored: DataFrame, postings: DataFrame) -> DataFrame:
-    days = stored.unionByName(postings).groupBy("posted_on", "cost_center")
-    return days.agg(total("amount").alias("amount"), F.sum("n_rows").alias("n_rows"))
+def _day_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("posted_on", "cost_center").agg(total("amount").alias("amount"), F.sum("n_rows").alias("n_rows"))
 
 
 def stream_daily_expense(
@@ -33,14 +32,15 @@ def stream_daily_expense(
     """Keep the year's expense per day and cost centre current. A batch rewrites only the months it touches."""
     folder = output_path(spark, out_dir, f"live_daily_expense/{period.year}")
     postings = ledger.expenses(stream_table(spark, data_dir, "ledger_entries", files_per_batch), period.year).select(
-        F.col("posted_at").cast("date").alias("posted_on"),
-        "cost_center",
-        F.col("amount").cast(TOTAL),
-        F.lit(1).cast("bigint").alias("n_rows"),
+        F.col("posted_at").cast("date").alias("posted_on"), "cost_center", "amount", F.lit(1).alias("n_rows")
     )
     table = StoredTable(spark, f"{folder}/totals", part=F.month("posted_on"))
-    drain(postings, lambda batch, batch_id: table.merge(batch, _day_totals, batch_id), folder)
-    return table.read(schema_if_absent=postings.schema)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.merge(_day_totals(batch), lambda stored, new: _day_totals(stored.unionByName(new)), batch_id)
+
+    drain(postings, add, folder)
+    return table.read(schema_if_absent=_day_totals(postings).schema)
 
 
 def _with_amounts(figures: DataFrame) -> DataFrame:

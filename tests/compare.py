@@ -46,3 +46,8 @@ def assert_same_rows(found: DataFrame | pa.Table, expected: DataFrame | pa.Table
 
 def assert_as_defined(found: DataFrame | pa.Table, name: str, data_dir: str) -> None:
     assert_same_rows(found, run_sql(data_dir, definition(name)))
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan as text; after an action on ``rows``, as adaptive execution finally ran it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
