@@ -15,6 +15,7 @@ from fundtally.functions.columns import ColumnOrName, as_column
 
 AMOUNT = "decimal(18,2)"
 TOTAL = "decimal(38,2)"
+CENT = Decimal("0.01")
 
 _AMOUNT_TEXT = r"\A-?\d{1,16}(\.\d{1,2})?\z"
 
@@ -52,8 +53,8 @@ def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """
     numerator, denominator = as_column(numerator), as_column(denominator)
     nearest = F.try_divide(F.abs(numerator), F.abs(denominator)).cast(TOTAL)
-    too_high = (nearest - Decimal("0.005")) * F.abs(denominator) > F.abs(numerator)
-    magnitude = nearest - too_high.cast("int") * Decimal("0.01")
+    too_high = (nearest - CENT / 2) * F.abs(denominator) > F.abs(numerator)
+    magnitude = nearest - too_high.cast("int") * CENT
     return (magnitude * F.when((numerator < 0) == (denominator < 0), 1).otherwise(-1)).cast(TOTAL)
 
 

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from fundtally.functions.codes import account_nature, code_suffix, path_prefix
 from fundtally.functions.money import or_zero
 from fundtally.operators.groups import with_group_totals
-from fundtally.operators.hierarchy import is_active_leaf
+from fundtally.operators.hierarchy import known_codes
 from fundtally.operators.joins import lookup
 from fundtally.operators.ledger import expenses, once_per_entry
 from fundtally.period import DEFAULT_PERIOD, Period
 from fundtally.plans.books import Books
+from fundtally.scratch import materialize
 from fundtally.session import run_together
-from fundtally.sources.scratch import materialize
 
 _SHOWN = ("posted_at", "account_code", "amount")
 
@@ -51,7 +51,7 @@ def _with_traits(postings: DataFrame, master: DataFrame) -> DataFrame:
         "load_delay": _magnitude(F.datediff("loaded_at", "posted_at")),
         "memo_length": _magnitude(F.floor(F.octet_length("memo") / 16)),
     }
-    centers = master.groupBy(F.col("code").alias("cost_center")).agg((F.count_if(is_active_leaf()) > 0).alias("center_state"))
+    centers = known_codes(master).withColumnRenamed("is_live", "center_state")
     entries = once_per_entry(postings.withColumns(load_traits), *_SHOWN, *load_traits)
     entries = lookup(entries.withColumn("cost_center", code_suffix("account_code")), centers, ["cost_center"])
     return entries.withColumns(own_traits).drop("cost_center")
@@ -74,7 +74,8 @@ def score_postings(postings: DataFrame, master: DataFrame) -> DataFrame:
     surprises = {trait: or_zero(f"{trait}_surprise") for trait in _TRAITS}
     strongest = F.nullif(F.greatest(*surprises.values()), F.lit(0))
     reason = F.coalesce(*(F.when(surprise == strongest, trait) for trait, surprise in surprises.items()))
-    return entries.select("entry_id", *_SHOWN, (sum(surprises.values()) / 100).alias("score"), reason.alias("main_reason"))
+    score = sum(surprises.values()) / 100
+    return entries.select("entry_id", *_SHOWN, score.alias("score"), reason.alias("main_reason"))
 
 
 def posting_anomaly_scores(

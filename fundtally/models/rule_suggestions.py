@@ -10,7 +10,7 @@ from fundtally.operators.filters import with_values
 from fundtally.operators.rules import KNOWN_LABELS
 from fundtally.period import DEFAULT_PERIOD, Period
 from fundtally.plans.books import Books
-from fundtally.sources.scratch import materialize
+from fundtally.scratch import materialize
 
 # This many of the commonest revenue natures are features of their own; all rarer ones share a further one.
 _OWN_FEATURES = 64
@@ -39,9 +39,8 @@ def _usable_labels(rules: DataFrame) -> DataFrame:
 
 def _with_chances(projects: DataFrame) -> DataFrame:
     """Add the ``chances`` of each known label, learned from the training projects; equal if there are none."""
-    labelled = projects.withColumns(
-        {"features": array_to_vector("mix"), "label": F.array_position(F.lit(list(KNOWN_LABELS)), F.col("known_label")) - 1}
-    )
+    label_no = F.array_position(F.lit(list(KNOWN_LABELS)), F.col("known_label")) - 1
+    labelled = projects.withColumns({"features": array_to_vector("mix"), "label": label_no})
     training = labelled.where(F.col("data_role") == "train")
     if training.isEmpty():
         return projects.withColumn("chances", F.lit([1 / len(KNOWN_LABELS)] * len(KNOWN_LABELS)))

@@ -16,8 +16,8 @@ from fundtally.operators.joins import lookup
 from fundtally.operators.ledger import expenses
 from fundtally.period import DEFAULT_PERIOD, Period
 from fundtally.plans.books import Books
+from fundtally.scratch import materialize
 from fundtally.session import run_together
-from fundtally.sources.scratch import materialize
 
 # A prior belief weighs as much as this many postings.
 _PRIOR_POSTINGS = 8
@@ -74,10 +74,12 @@ def forecast_rest_of_year_spend(spark: SparkSession, data_dir: str, period: Peri
         return _shrunk(or_zero(F.sum(F.when(then > 0, count))), F.sum(then), prior)
 
     even_pace = (len(MONTHS) - period.month) / period.month
-    projects = with_group_totals(materialize(history), ["peers"], growth=peer_ratio(now, 1), pace=peer_ratio(after, even_pace))
+    peer_ratios = {"growth": peer_ratio(now, 1), "pace": peer_ratio(after, even_pace)}
+    projects = with_group_totals(materialize(history), ["peers"], **peer_ratios)
+    growth, pace = map(F.col, peer_ratios)
     # Two years of counts, brought to this year's level, say more about a project's size than one.
-    level = (now + then * F.col("growth")) / 2
-    n_to_come = F.when(then > 0, level * _shrunk(after, level / F.col("growth"), F.col("pace"))).otherwise(now * F.col("pace"))
+    level = (now + then * growth) / 2
+    n_to_come = F.when(then > 0, level * _shrunk(after, level / growth, pace)).otherwise(now * pace)
     forecast = F.greatest(n_to_come * F.col("mean_posting"), F.lit(0.0))
     return projects.select("project", "spent_ytd", "actual_rest", forecast.alias("forecast_rest"))
 

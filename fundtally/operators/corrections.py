@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from fundtally.operators.ledger import once_per_entry
 from fundtally.operators.sets import union_by_name
-from fundtally.sources.feed import DELETE
+
+# The types of change, as the feed spells them.
+INSERT, UPDATE, DELETE = "I", "U", "D"
 
 ENTRY_STATE = ("posted_at", "account_code", "kind", "amount")
 VERSION_SCHEMA = """

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from fundtally.functions.dates import MONTHS, label_equals, label_names_month, month_number, months_named, parse_timestamp
+from fundtally.functions import dates
 from fundtally.operators.joins import lookup
 
 
@@ -19,24 +19,24 @@ def with_values(rows: DataFrame, *columns: str) -> DataFrame:
 
 def filter_snapshot(rows: DataFrame, label: str) -> DataFrame:
     """The rows of one plan snapshot, whatever the case of its label."""
-    return rows.where(label_equals("snapshot_label", label))
+    return rows.where(dates.label_equals("snapshot_label", label))
 
 
 def filter_snapshot_month(rows: DataFrame, month: int, column: str = "snapshot_label") -> DataFrame:
     """The rows of every snapshot whose label names the month; none for a month outside 1 to 12."""
-    return rows.where(label_names_month(column, month))
+    return rows.where(dates.label_names_month(column, month))
 
 
-def per_snapshot_month(rows: DataFrame, months: Iterable[int] = MONTHS) -> DataFrame:
+def per_snapshot_month(rows: DataFrame, months: Iterable[int] = dates.MONTHS) -> DataFrame:
     """``filter_snapshot_month`` for several months in one pass, told apart by a new ``month_no``."""
-    named = rows.withColumn("month_no", F.explode(months_named("snapshot_label")))
-    return named.withColumn("month_no", month_number(F.col("month_no"))).where(F.col("month_no").isin(*months))
+    named = rows.withColumn("month_no", F.explode(dates.months_named("snapshot_label")))
+    return named.withColumn("month_no", dates.month_number(F.col("month_no"))).where(F.col("month_no").isin(*months))
 
 
 def filter_date_month(rows: DataFrame, month: int, column: str = "posted_at") -> DataFrame:
     """The rows dated in one month of any year. A text column is parsed, and unreadable dates drop out."""
     if isinstance(rows.schema[column].dataType, StringType):
-        rows = rows.withColumn(column, parse_timestamp(column))
+        rows = rows.withColumn(column, dates.parse_timestamp(column))
     return rows.where(F.month(column) == month)
 
 

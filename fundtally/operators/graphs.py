@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fundtally.operators.filters import with_values
 from fundtally.operators.joins import lookup
 from fundtally.operators.sets import union_by_name
-from fundtally.sources.scratch import materialize
+from fundtally.scratch import materialize
 
 RESOLVED, DEAD_END, LOOP = "resolved", "dead_end", "loop"
 

@@ -21,6 +21,12 @@ def active_leaves(master: DataFrame, length: int = CENTER_CODE_LENGTH) -> DataFr
     return master.where(is_active_leaf(length))
 
 
+def known_codes(master: DataFrame) -> DataFrame:
+    """Every code of the master as a ``cost_center``, and whether it ``is_live`` as one in some company."""
+    codes = master.groupBy(F.col("code").alias("cost_center"))
+    return codes.agg((F.count_if(is_active_leaf()) > 0).alias("is_live"))
+
+
 def with_ancestors(leaves: DataFrame, master: DataFrame) -> DataFrame:
     """Add the ``project``, ``cost_center_l2`` and ``action_name`` above each row, within its company.
 

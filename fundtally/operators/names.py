@@ -7,7 +7,7 @@ from fundtally.functions.text import normalize_text
 from fundtally.operators.joins import lookup
 from fundtally.operators.rules import DEFAULT_LABEL, one_rule_per_project
 from fundtally.operators.sets import union_by_name
-from fundtally.sources.scratch import materialize
+from fundtally.scratch import materialize
 
 
 def _into_finer_buckets(rows: DataFrame, max_edits: int) -> DataFrame:

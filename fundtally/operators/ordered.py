@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundtally.functions.money import or_zero
-from fundtally.sources.scratch import materialize
+from fundtally.scratch import materialize
 
 # Dropping 16 bits at a time, a block holds at most 65,536 ids or smaller blocks, however the ids are spread.
 _ID_BLOCK_SHIFTS = (48, 32, 16)

@@ -12,8 +12,8 @@ from fundtally.operators.groups import group_median
 from fundtally.operators.joins import lookup
 from fundtally.operators.ledger import EXPENSE, REVENUE, TRANSFER, once_per_entry
 from fundtally.operators.ordered import OrderedGroups
-from fundtally.sources.quarantine import OK
-from fundtally.sources.scratch import materialize
+from fundtally.operators.quarantine import OK
+from fundtally.scratch import materialize
 
 _DIGEST_LENGTH = 64
 
@@ -92,11 +92,10 @@ def find_outliers(postings: DataFrame, min_entries: int, deviations: int) -> Dat
     center, amount = ["cost_center"], F.col("amount")
     positive = with_values(postings, "account_code").where(amount > 0)
     counts = materialize(once_per_entry(positive, *center, "amount").groupBy(*center, "amount").count())
-    medians = group_median(counts, center, "amount", min_entries).select(*center, F.col("median").alias("median_amount"))
-    spreads = lookup(counts, medians, center, "inner").withColumn("deviation", F.abs(amount - F.col("median_amount")))
-    norms = group_median(materialize(spreads.drop("amount")), [*center, "median_amount"], "deviation").select(
-        *center, F.col("size").alias("n_entries"), "median_amount", F.col("median").cast(AMOUNT).alias("median_deviation")
-    )
+    medians = group_median(counts, center, "amount", min_entries).toDF(*center, "n_entries", "median_amount")
+    deviation = F.abs(amount - F.col("median_amount")).cast(AMOUNT)
+    spreads = materialize(lookup(counts, medians, center, "inner").withColumn("deviation", deviation).drop("amount"))
+    norms = group_median(spreads, medians.columns, "deviation").drop("size").toDF(*medians.columns, "median_deviation")
     too_large = amount > F.col("median_amount") + deviations * F.col("median_deviation")
     return lookup(positive.select("entry_id", *center, "amount"), norms, center, "inner").where(too_large).distinct()
 

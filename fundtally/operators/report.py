@@ -21,7 +21,7 @@ from fundtally.operators.filters import with_values
 from fundtally.operators.joins import expand, lookup
 from fundtally.operators.pivot import MAIN_SOURCES, pivot_revenue
 from fundtally.operators.rules import DEFAULT_LABEL, Figures, classify_projects, count_listings
-from fundtally.sources.scratch import materialize
+from fundtally.scratch import materialize
 
 ROW_KEY = ("project", "action_name", "rule_label", "cost_center", "unit_name")
 BASE_COLUMNS = (

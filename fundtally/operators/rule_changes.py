@@ -38,7 +38,7 @@ def rule_periods(lines: DataFrame) -> DataFrame:
         .select(*moments.columns, F.lit(1).alias("one"))
     )
     numbered = OrderedGroups.by_ranges(starts, ["project"], ["valid_from"]).with_running_totals(version_no="one")
-    ends = numbered.select("project", (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to"))
+    ends = numbered.select("project", F.col("version_no") - 1, "valid_from").toDF("project", "version_no", "valid_to")
     return numbered.join(ends, ["project", "version_no"], "left").select(
         "project", F.col("version_no").cast("int"), "rule_label", "valid_from", "valid_to"
     )

@@ -14,14 +14,16 @@ from fundtally.operators.ledger import yearly_spend
 from fundtally.operators.projects import ACTION_KEY, action_budgets
 from fundtally.period import DEFAULT_PERIOD, Period
 from fundtally.plans.books import Books
-from fundtally.sources.scratch import materialize
+from fundtally.scratch import materialize
 
 
 def hierarchy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per master row and flaw that it has."""
     master = Books(spark, data_dir).master
     active, caption = F.col("active"), F.col("caption")
-    parents = master.select("company_id", F.col("code").alias("parent"), active.eqNullSafe(ACTIVE).alias("parent_active"))
+    parents = master.select(
+        "company_id", F.col("code").alias("parent"), active.eqNullSafe(ACTIVE).alias("parent_active")
+    )
     disputed = master.groupBy("code").agg((F.min(caption) != F.max(caption)).alias("disputed")).where("disputed")
     issues = {
         "missing_parent": F.isnotnull("parent") & F.isnull("parent_active"),
@@ -76,9 +78,12 @@ def closed_center_rerouting(spark: SparkSession, data_dir: str, period: Period =
 def shared_center_groups(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Groups of projects that are linked through shared cost centre codes, whose spend counts more than once."""
     books = Books(spark, data_dir, period)
-    owners = with_group_totals(centers_of(books.master, "project"), ["cost_center"], hub=F.min("project"), n=F.count("*"))
     # Linking each owner of a centre to its first owner connects them all, without listing their pairs.
-    shared = materialize(owners.where(F.col("n") > 1))
+    shared = materialize(
+        centers_of(books.master, "project")
+        .transform(with_group_totals, ["cost_center"], hub=F.min("project"), n_owners=F.count("*"))
+        .where(F.col("n_owners") > 1)
+    )
     members = connected_components(shared, "project", "hub").toDF("project", "group_name")
     exposure = (
         lookup(shared, yearly_spend(books.ledger, period.year), ["cost_center"])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fundtally.functions.money import or_zero, total, total_or_zero
 from fundtally.operators import ledger
 from fundtally.operators.anchors import best_anchor_row, on_anchor_unit
-from fundtally.operators.hierarchy import is_active_leaf
+from fundtally.operators.hierarchy import known_codes
 from fundtally.operators.joins import lookup
 from fundtally.operators.projects import project_plans, with_single_rule
 from fundtally.operators.report import REPORT_FIGURES
@@ -26,11 +26,15 @@ def report_reconciliation(spark: SparkSession, data_dir: str, period: Period = D
     reported = (
         STANDARD_RULES.apply(books.base(sources={}), REPORT_FIGURES)
         .groupBy("project", "cost_center", "spent_ytd")
-        .agg(F.count("*").alias("n_rows"), F.count_if("is_anchor").alias("n_anchors"), F.sum("appropriated_ytd").alias("ytd"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if("is_anchor").alias("n_anchors"),
+            F.sum("appropriated_ytd").alias("reported_ytd"),
+        )
         .groupBy("project")
         .agg(
             total("spent_ytd").alias("spent_ytd"),
-            or_zero(F.sum("ytd")).alias("reported_ytd"),
+            or_zero(F.sum("reported_ytd")).alias("reported_ytd"),
             F.sum("n_anchors").alias("n_anchors"),
             F.count_if(F.isnotnull("cost_center") & (F.col("n_rows") > 1)).alias("n_repeated_centers"),
         )
@@ -58,20 +62,19 @@ def ledger_reconciliation(spark: SparkSession, data_dir: str, period: Period = D
     books = Books(spark, data_dir, period)
     postings = ledger.expenses(books.ledger, period.year, period.month)
     spend = postings.groupBy("cost_center").agg(total_or_zero("amount").alias("spent_ytd"))
-    in_master = books.master.groupBy(F.col("code").alias("cost_center")).agg(F.count_if(is_active_leaf()).alias("n_leaves"))
     in_report = books.lines.groupBy("cost_center").agg(
         F.count("*").alias("n_rows"), F.bool_or(F.col("rule_label") != DEFAULT_LABEL).alias("classified")
     )
     fate = (
         F.when(F.isnull("cost_center"), "no_code")
-        .when(F.isnull("n_leaves"), "unknown")
-        .when(F.col("n_leaves") == 0, "not_active_leaf")
+        .when(F.isnull("is_live"), "unknown")
+        .when(~F.col("is_live"), "not_active_leaf")
         .when(F.isnull("n_rows"), "unbudgeted")
         .when(~F.col("classified"), "unclassified")
         .otherwise("counted")
     )
     return (
-        spend.join(in_master, "cost_center", "left")
+        spend.join(known_codes(books.master), "cost_center", "left")
         .join(in_report, "cost_center", "left")
         .select("cost_center", "spent_ytd", fate.alias("fate"), or_zero("n_rows").alias("n_base_rows"))
     )
@@ -83,7 +86,12 @@ def anchor_override_audit(spark: SparkSession, data_dir: str, period: Period = D
     marked = (
         lookup(books.lines, books.overrides, ["project"], "inner")
         .groupBy("project")
-        .agg(F.count("*").alias("n_rows"), F.count_if(on_anchor_unit()).alias("n_anchors"), best_anchor_row().alias("best"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(on_anchor_unit()).alias("n_anchors"),
+            best_anchor_row()["action_name"].alias("single_action"),
+            best_anchor_row()["cost_center"].alias("single_center"),
+        )
     )
     status = (
         F.when(F.col("n_rows") == 0, "not_in_report")
@@ -94,6 +102,6 @@ def anchor_override_audit(spark: SparkSession, data_dir: str, period: Period = D
     return (
         books.overrides.join(marked, "project", "left")
         .fillna(0)
-        .withColumns({"status": status, "single_action": F.col("best.action_name"), "single_center": F.col("best.cost_center")})
-        .drop("best")
+        .withColumn("status", status)
+        .select("project", "anchor_unit", "n_rows", "n_anchors", "status", "single_action", "single_center")
     )

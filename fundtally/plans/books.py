@@ -10,7 +10,7 @@ from fundtally.operators import cube, hierarchy, projects, report
 from fundtally.operators.filters import filter_snapshot, filter_snapshot_month
 from fundtally.operators.ledger import spend_by_cost_center
 from fundtally.period import DEFAULT_PERIOD, Period
-from fundtally.sources.scratch import output_path
+from fundtally.scratch import output_path
 from fundtally.sources.tables import read_table
 
 
@@ -102,7 +102,7 @@ class Books:
         return report.with_cost_centers(self.actions, self.centers)
 
     @cached_property
-    def projects(self) -> DataFrame:
+    def figures(self) -> DataFrame:
         """Each budgeted project's label, plan and spend on one row."""
         return projects.project_figures(self.month_plan, self.master, self.spend, self.rules)
 

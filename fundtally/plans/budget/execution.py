@@ -32,11 +32,12 @@ def budget_execution(spark: SparkSession, data_dir: str, period: Period = DEFAUL
     # The window holds one row per day of the year, however many postings an action has.
     running = F.sum("amount").over(Window.partitionBy(*action).orderBy("day"))
     budget, spent = F.col("budget"), or_zero("spent")
+    exceeded_on = F.min(F.when(F.col("running") > budget, F.col("day")))
     return (
         action_budgets(books.snapshot_plan)
         .join(action_days.withColumn("running", running), action, "left")
         .groupBy(*action, "budget")
-        .agg(total("amount").alias("spent"), F.min(F.when(F.col("running") > budget, F.col("day"))).alias("exceeded_on"))
+        .agg(total("amount").alias("spent"), exceeded_on.alias("exceeded_on"))
         .join(centers.groupBy(*action).count(), action, "left")
         .select(
             *action,

@@ -66,11 +66,12 @@ def snapshot_diff(
         for measure in ("revenue", "expense")
         for side, in_side in in_plan.items()
     }
-    unchanged = sums["old_revenue"].eqNullSafe(sums["new_revenue"]) & sums["old_expense"].eqNullSafe(sums["new_expense"])
+    same_revenue = sums["old_revenue"].eqNullSafe(sums["new_revenue"])
+    same_expense = sums["old_expense"].eqNullSafe(sums["new_expense"])
     outcome = (
         F.when(~F.bool_or(in_plan["old"]), "added")
         .when(~F.bool_or(in_plan["new"]), "removed")
-        .when(~unchanged, "changed")
+        .when(~(same_revenue & same_expense), "changed")
     )
     return (
         Books(spark, data_dir, period)

@@ -13,9 +13,9 @@ from fundtally.operators.ledger import spend_by_closing_month
 from fundtally.operators.rules import STANDARD_RULES
 from fundtally.period import DEFAULT_PERIOD, Period
 from fundtally.plans.books import Books
-from fundtally.sources.scratch import output_path
+from fundtally.scratch import output_path
 from fundtally.sources.sinks import read_dataset, replace_partitions, write_dataset
-from fundtally.sources.storage import Location
+from fundtally.storage import Location
 
 _SCHEMA = """
     fiscal_year int, month_no int, project string, action_name string, rule_label string, cost_center string,

@@ -6,7 +6,7 @@ from fundtally.operators import cube, ledger
 from fundtally.operators.groups import preview_rows
 from fundtally.period import DEFAULT_PERIOD, Period
 from fundtally.plans.books import Books
-from fundtally.sources.scratch import output_path
+from fundtally.scratch import output_path
 from fundtally.sources.sinks import write_dataset
 
 

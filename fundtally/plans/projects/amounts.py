@@ -4,22 +4,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundtally.functions.dates import MONTHS
-from fundtally.functions.money import or_zero, total_or_zero
+from fundtally.functions.money import or_zero, safe_ratio, total_or_zero
 from fundtally.operators.filters import filter_snapshot_month, per_snapshot_month, with_values
 from fundtally.operators.joins import lookup
 from fundtally.operators.ledger import spend_by_closing_month
 from fundtally.operators.projects import PROJECT_COLUMNS, project_figures
-from fundtally.operators.rules import AMOUNTS, STANDARD_RULES, Figures
+from fundtally.operators.rules import AMOUNTS, PROPORTIONAL_LABELS, STANDARD_RULES, Figures
 from fundtally.operators.sets import literal_rows, union_by_name
 from fundtally.period import DEFAULT_PERIOD, Period
 from fundtally.plans.books import Books
-from fundtally.sources.scratch import output_path
+from fundtally.scratch import output_path
 from fundtally.sources.sinks import write_dataset
 
 
 def project_appropriation(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The revenue each project may recognise, on one row, with every cost centre and rule counted once."""
-    return STANDARD_RULES.apply(Books(spark, data_dir, period).projects).select(*PROJECT_COLUMNS)
+    return STANDARD_RULES.apply(Books(spark, data_dir, period).figures).select(*PROJECT_COLUMNS)
 
 
 def _every_entity(books: Books) -> DataFrame:
@@ -86,3 +86,45 @@ def appropriation_true_up(spark: SparkSession, data_dir: str, period: Period = D
         .withColumn("to_book", F.col("ytd_amount") - or_zero(booked_before))
         .withColumn("catch_up", F.col("to_book") - F.col("month_amount"))
     )
+
+
+def appropriation_bridge(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Why each proportional project's year-to-date amount moved between one close and its next.
+
+    The change is taken apart in three steps that add up to it: the new spend at the old coefficient, then the
+    revised revenue, then the revised budget.
+    """
+    figures = ["month_no", "spent_ytd", "revenue", "budget", "coefficient", "appropriated_ytd"]
+    last_close = F.lag(F.struct(*figures)).over(Window.partitionBy("project").orderBy("month_no"))
+    before, spent = F.col("before"), F.col("spent_ytd")
+    at_old_budget = safe_ratio("revenue", before["budget"])
+    return (
+        STANDARD_RULES.apply(monthly_figures(Books(spark, data_dir, period)))
+        .where(F.col("rule_label").isin(*PROPORTIONAL_LABELS) & F.isnotnull("coefficient"))
+        .withColumn("before", last_close)
+        .where(before.isNotNull())
+        .select(
+            "project",
+            before["month_no"].alias("from_month"),
+            F.col("month_no").alias("to_month"),
+            before["appropriated_ytd"].alias("opening_ytd"),
+            ((spent - before["spent_ytd"]) * before["coefficient"]).alias("from_spend"),
+            (spent * (at_old_budget - before["coefficient"])).alias("from_revenue"),
+            (spent * (F.col("coefficient") - at_old_budget)).alias("from_budget"),
+            F.col("appropriated_ytd").alias("closing_ytd"),
+        )
+    )
+
+
+def excess_appropriation(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """The projects that would recognise more revenue than they have, to the cent.
+
+    The proportional rule has no ceiling, so this happens as soon as a project spends beyond its budget.
+    """
+    _, ytd_amount = STANDARD_RULES.amounts(Figures().rounded())
+    return (
+        Books(spark, data_dir, period)
+        .figures.select("project", "rule_label", "revenue", "budget", "spent_ytd", ytd_amount.alias("ytd_amount"))
+        .withColumn("excess", F.col("ytd_amount") - F.col("revenue"))
+        .where(F.col("excess") > 0)
+    )

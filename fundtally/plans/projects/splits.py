@@ -14,7 +14,7 @@ from fundtally.operators.rules import AMOUNTS, PROPORTIONAL_LABELS, STANDARD_RUL
 from fundtally.operators.versions import plan_versions, with_plan_in_force
 from fundtally.period import DEFAULT_PERIOD, Period
 from fundtally.plans.books import Books
-from fundtally.sources.scratch import materialize
+from fundtally.scratch import materialize
 
 
 def appropriation_by_source(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -29,7 +29,7 @@ def appropriation_by_source(spark: SparkSession, data_dir: str, period: Period =
     )
     # A source is valued by the project's rule as if it were the project's only revenue.
     figures = Figures(revenue="revenue_budget")
-    rows = lookup(sources, books.projects, ["project"], "inner")
+    rows = lookup(sources, books.figures, ["project"], "inner")
     rows = STANDARD_RULES.apply(rows.withColumn("coefficient", safe_ratio("revenue_budget", "budget")), figures)
     _, ytd_in_cents = STANDARD_RULES.amounts(figures.rounded())
     left_to_book = (ytd_in_cents - F.col("revenue_actual")).alias("left_to_book")

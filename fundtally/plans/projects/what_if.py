@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from fundtally.functions.dates import closing_time, moment
 from fundtally.operators import ledger
 from fundtally.operators.projects import project_figures
+from fundtally.operators.quarantine import accepted
 from fundtally.operators.rule_changes import deciding_lines
 from fundtally.operators.rules import DEFAULT_LABEL, STANDARD_RULES, Figures
 from fundtally.period import DEFAULT_PERIOD, Period
 from fundtally.plans.books import Books
-from fundtally.sources.quarantine import accepted
 from fundtally.sources.rule_files import parse_rule_lines
 
 
@@ -51,7 +51,7 @@ def rule_change_impact(spark: SparkSession, data_dir: str, period: Period = DEFA
         for span, amount in zip(("month", "ytd"), STANDARD_RULES.amounts(label=f"{side}_label"))
     ]
     return (
-        books.projects.withColumnRenamed("rule_label", "old_label")
+        books.figures.withColumnRenamed("rule_label", "old_label")
         .join(new_labels, "project")
         .where(F.col("old_label") != F.col("new_label"))
         .select("project", "old_label", "new_label", *amounts)

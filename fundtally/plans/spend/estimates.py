@@ -1,10 +1,12 @@
-"""Estimates from one pass over the ledger. Only sketches of a fixed size are shuffled."""
+"""Estimates from one pass over the ledger. Only sketches of a bounded size are shuffled."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundtally.functions.codes import account_nature
-from fundtally.functions.money import AMOUNT, TOTAL
+from fundtally.functions.money import AMOUNT, CENT
 from fundtally.operators.filters import with_values
 from fundtally.operators.ledger import expenses
 from fundtally.period import DEFAULT_PERIOD, Period
@@ -12,55 +14,65 @@ from fundtally.plans.books import Books
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _HLL_BITS = 14
-# A quantile's position is off by at most 1/5,000 of the rows.
-_QUANTILE_ACCURACY = 5_000
+# At this size a quantile's position is off by less than 0.04% of the rows, 99 times out of 100.
+_KLL_SIZE = 8192
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# The sketches of the input partitions are merged in this many groups first, so that no task merges them all.
 _MERGE_GROUPS = 256
 
 
+def _summarize(rows: DataFrame, keys: Sequence[str], **summaries: tuple[Column, Callable[[str], Column]]) -> DataFrame:
+    """Aggregate in two steps; each summary is an aggregate of rows and the function that merges its results.
+
+    Every input partition sends a sketch. Were they merged in one step, a common key's task would get them all.
+    """
+    return (
+        rows.groupBy(*keys, (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
+        .agg(*(build.alias(name) for name, (build, _) in summaries.items()))
+        .groupBy(*keys)
+        .agg(*(merge(name).alias(name) for name, (_, merge) in summaries.items()))
+    )
+
+
 def approx_active_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many accounts and cost centres had expense in each month, and centres in the year to date."""
+    postings = with_values(expenses(Books(spark, data_dir).ledger), "posted_at", "account_code")
+    months = _summarize(
+        postings.withColumns({"fiscal_year": F.year("posted_at"), "month_no": F.month("posted_at")}),
+        ["fiscal_year", "month_no"],
+        n_rows=(F.count("*"), F.sum),
+        accounts=(F.hll_sketch_agg("account_code", _HLL_BITS), F.hll_union_agg),
+        centers=(F.hll_sketch_agg("cost_center", _HLL_BITS), F.hll_union_agg),
+    )
     so_far = Window.partitionBy("fiscal_year").orderBy("month_no")
-    return (
-        with_values(expenses(Books(spark, data_dir).ledger), "posted_at", "account_code")
-        .groupBy(F.year("posted_at").alias("fiscal_year"), F.month("posted_at").alias("month_no"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.hll_sketch_agg("account_code", _HLL_BITS).alias("accounts"),
-            F.hll_sketch_agg("cost_center", _HLL_BITS).alias("centers"),
-        )
-        .select(
-            "fiscal_year",
-            "month_no",
-            "n_rows",
-            F.hll_sketch_estimate("accounts").alias("accounts_month"),
-            F.hll_sketch_estimate("centers").alias("centers_month"),
-            F.hll_sketch_estimate(F.hll_union_agg("centers").over(so_far)).alias("centers_ytd"),
-        )
+    return months.select(
+        "fiscal_year",
+        "month_no",
+        "n_rows",
+        F.hll_sketch_estimate("accounts").alias("accounts_month"),
+        F.hll_sketch_estimate("centers").alias("centers_month"),
+        F.hll_sketch_estimate(F.hll_union_agg("centers").over(so_far)).alias("centers_ytd"),
     )
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """The median and upper percentiles of posting size per expense nature, as limits for closer checks."""
+    """The median and upper percentiles of posting size per expense nature, as limits for closer checks.
+
+    The sketch holds whole cents, so each estimate is an amount that was really posted.
+    """
     postings = expenses(Books(spark, data_dir).ledger, period.year)
-    estimates = F.percentile_approx(F.col("amount").cast("double"), list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    # The sketch holds doubles. Beyond 15 digits they lose cents, and could fall just outside the exact range.
-    quantiles = [
-        F.least(F.greatest(F.col("estimates")[at].cast(TOTAL), "min_amount"), "max_amount").cast(AMOUNT).alias(name)
-        for at, name in enumerate(_QUANTILES)
-    ]
-    return (
-        with_values(postings.withColumn("nature_code", account_nature("account_code")), "nature_code", "amount")
-        .groupBy("nature_code")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.min("amount").alias("min_amount"),
-            F.max("amount").alias("max_amount"),
-            estimates.alias("estimates"),
-        )
-        .select("nature_code", "n_rows", "min_amount", "max_amount", *quantiles)
+    natures = _summarize(
+        with_values(postings.withColumn("nature_code", account_nature("account_code")), "nature_code", "amount"),
+        ["nature_code"],
+        n_rows=(F.count("*"), F.sum),
+        min_amount=(F.min("amount"), F.min),
+        max_amount=(F.max("amount"), F.max),
+        cents=(F.kll_sketch_agg_bigint((F.col("amount") * 100).cast("bigint"), _KLL_SIZE), F.kll_merge_agg_bigint),
     )
+    quantiles = {
+        name: (F.kll_sketch_get_quantile_bigint("cents", F.lit(share)) * CENT).cast(AMOUNT)
+        for name, share in _QUANTILES.items()
+    }
+    return natures.withColumns(quantiles).drop("cents")
 
 
 def approx_frequent_amounts(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
@@ -70,16 +82,17 @@ def approx_frequent_amounts(spark: SparkSession, data_dir: str, share: float = 0
     """
     # A count is off by at most 3.5 / tracked of the rows: less than the quarter of ``share`` left on either side.
     tracked, wanted = F.lit(int(20 / share)), F.lit(int(2 / share))
-    sketch = F.call_function("approx_top_k_accumulate", F.col("amount"), tracked)
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    summary = _summarize(
+        expenses(Books(spark, data_dir).ledger).where(F.col("amount") > 0),
+        ["kind"],
+        n_total=(F.count("*"), F.sum),
+        sketch=(
+            F.call_function("approx_top_k_accumulate", F.col("amount"), tracked),
+            lambda name: F.call_function("approx_top_k_combine", F.col(name), tracked),
+        ),
+    )
     return (
-        expenses(Books(spark, data_dir).ledger)
-        .where(F.col("amount") > 0)
-        .groupBy("kind", (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
-        .agg(sketch.alias("sketch"), F.count("*").alias("n_total"))
-        .groupBy("kind")
-        .agg(merged.alias("sketch"), F.sum("n_total").alias("n_total"))
-        .select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), wanted)), "n_total")
+        summary.select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), wanted)), "n_total")
         .toDF("amount", "n_estimated", "n_total")
         .where(F.col("n_estimated") >= 0.75 * share * F.col("n_total"))
     )

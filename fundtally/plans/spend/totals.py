@@ -20,7 +20,9 @@ def spend_by_cost_center(spark: SparkSession, data_dir: str, period: Period = DE
     return Books(spark, data_dir, period).spend
 
 
-def top_centers_per_project(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, n: int = 3) -> DataFrame:
+def top_centers_per_project(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, n: int = 3
+) -> DataFrame:
     """The cost centres that spent most in each project over the year, with their share of its spend."""
     books = Books(spark, data_dir, period)
     spend = ledger.yearly_spend(books.ledger, period.year).where(F.col("spent") > 0)

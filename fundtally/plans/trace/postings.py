@@ -19,7 +19,8 @@ def expense_postings(spark: SparkSession, data_dir: str, period: Period = DEFAUL
 def accounts_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account code in the ledger, with the nature and the cost centre that are read from it."""
     accounts = Books(spark, data_dir).ledger.groupBy("account_code").agg(F.count("*").alias("n_rows"))
-    return accounts.withColumns({"nature_code": account_nature("account_code"), "cost_center": code_suffix("account_code")})
+    code = F.col("account_code")
+    return accounts.withColumns({"nature_code": account_nature(code), "cost_center": code_suffix(code)})
 
 
 def ordered_daily_expense(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:

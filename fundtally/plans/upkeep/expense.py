@@ -11,14 +11,16 @@ from fundtally.functions.money import total
 from fundtally.operators import ledger
 from fundtally.period import DEFAULT_PERIOD, Period
 from fundtally.plans.books import Books
-from fundtally.sources.scratch import output_path
+from fundtally.scratch import output_path
 from fundtally.sources.sinks import replace_table
 from fundtally.sources.stored_table import StoredTable
 
 
 def _day_totals(rows: DataFrame) -> DataFrame:
     return rows.groupBy("posted_at", "cost_center").agg(
-        total("amount").alias("amount"), F.sum("n_rows").alias("n_rows"), F.max("last_loaded_at").alias("last_loaded_at")
+        total("amount").alias("amount"),
+        F.sum("n_rows").alias("n_rows"),
+        F.max("last_loaded_at").alias("last_loaded_at"),
     )
 
 

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from fundtally.operators.corrections import ENTRY_STATE
 from fundtally.operators.filters import filter_date_month
+from fundtally.operators.quarantine import accepted, rejected
 from fundtally.operators.sets import union_by_name
 from fundtally.period import DEFAULT_PERIOD, Period
+from fundtally.scratch import materialize, output_path
 from fundtally.session import run_together
 from fundtally.sources.feed import parse_feed
-from fundtally.sources.quarantine import accepted, rejected
-from fundtally.sources.scratch import materialize, output_path
 from fundtally.sources.sinks import write_dataset
 from fundtally.sources.stored_ledger import StoredLedger
 from fundtally.sources.tables import read_table
@@ -25,7 +25,9 @@ def text_date_month_filter(spark: SparkSession, data_dir: str, period: Period =
     return filter_date_month(dated, period.month)
 
 
-def ledger_feed_validate(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
+def ledger_feed_validate(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Write the feed's good changes as typed rows, and the bad ones to a quarantine with raw text and reason.
 
     With ``strict``, a bad date stops the job before anything is written.

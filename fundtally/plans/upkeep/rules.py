@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundtally.operators.quarantine import accepted, rejected
 from fundtally.operators.rule_changes import deciding_lines, rule_periods, upsert_rules
 from fundtally.operators.rules import one_rule_per_project
+from fundtally.scratch import output_path
 from fundtally.session import run_together
-from fundtally.sources.quarantine import accepted, rejected
 from fundtally.sources.rule_files import flag_repeated_projects, parse_rule_lines
-from fundtally.sources.scratch import output_path
 from fundtally.sources.sinks import write_dataset
 from fundtally.sources.stored_table import StoredTable
 from fundtally.sources.tables import read_table

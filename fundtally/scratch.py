@@ -10,7 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundtally.sources.storage import OwnFolder
+from fundtally.storage import OwnFolder
 
 _made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fundtally.operators.joins import lookup
 from fundtally.operators.sets import no_rows
 from fundtally.sources.sinks import is_written, write_once
-from fundtally.sources.storage import Location
+from fundtally.storage import Location
 
 _ID_RANGES = 32
 

@@ -107,8 +107,9 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
     )
     described = [(at, name, column.name, column.dataType == StringType()) for at, (name, column) in enumerate(columns)]
+    layout = "column_no int, table_name string, column_name string, is_text boolean"
     return (
-        literal_rows(values.sparkSession, described, "column_no int, table_name string, column_name string, is_text boolean")
+        literal_rows(values.sparkSession, described, layout)
         .join(figures, "column_no", "left")
         .fillna(0)
         .withColumn("text_bytes", F.when(F.col("is_text"), F.col("text_bytes")))

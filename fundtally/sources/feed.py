@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from fundtally.functions.dates import parse_timestamp
 from fundtally.functions.money import parse_amount
-from fundtally.sources.quarantine import OK
-
-INSERT, UPDATE, DELETE = "I", "U", "D"
+from fundtally.operators.corrections import DELETE, INSERT, UPDATE
+from fundtally.operators.quarantine import OK
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from fundtally.functions.columns import computed_once
 from fundtally.operators.joins import lookup
-from fundtally.sources.quarantine import OK, accepted
+from fundtally.operators.quarantine import OK, accepted
 
 RULE_FILE_SCHEMA = StructType([StructField("project", StringType()), StructField("rule_label", StringType())])
 

@@ -6,8 +6,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fundtally.sources.scratch import materialize, scratch_scope
-from fundtally.sources.storage import Location
+from fundtally.scratch import materialize, scratch_scope
+from fundtally.storage import Location
 
 log = logging.getLogger(__name__)
 
@@ -67,8 +67,8 @@ def _write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str], over
     if partition_by:
         # Small partitions get one file each, while a large one is still written by many tasks.
         rows = rows.hint("rebalance", *partition_by)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
-    writer.partitionBy(*partition_by).parquet(path)
+    options = {"partitionOverwriteMode": overwrite, "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+    rows.write.mode("overwrite").options(**options).partitionBy(*partition_by).parquet(path)
 
 
 def export_csv(rows: DataFrame, path: str) -> DataFrame:

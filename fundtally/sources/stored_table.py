@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundtally.operators.sets import no_rows
-from fundtally.sources.scratch import materialize, scratch_scope
-from fundtally.sources.storage import Location, OwnFolder
+from fundtally.scratch import materialize, scratch_scope
+from fundtally.storage import Location, OwnFolder
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -31,6 +31,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, part: Column | None = None):
         self._spark, self._path = spark, path
         self._part = None if part is None else F.coalesce(part, F.lit(0))
+        self._version = -1
         self._made: list[OwnFolder] = []
 
     @property
@@ -88,17 +89,24 @@ class StoredTable:
         untouched = {part: parts[part] for part in parts.keys() - touched}
         self._commit(combine(stored, changes), step, commit["version"] + 1, untouched)
 
+    def _commit_file(self, version: int) -> Location:
+        return Location(self._spark, f"{self._path}/_commits/{version}.json")
+
     def _last_commit(self) -> dict | None:
-        commits = [name for name in Location(self._spark, f"{self._path}/_commits").names() if name.endswith(".json")]
-        if not commits:
-            return None
-        return json.loads(Location(self._spark, f"{self._path}/_commits/{commits[-1]}").read_text())
+        """Versions have no gaps, so the last is found by probing in growing strides, without listing them all."""
+        stride = 1
+        while stride:
+            if self._commit_file(self._version + stride).exists():
+                self._version, stride = self._version + stride, 2 * stride
+            else:
+                stride //= 2
+        return json.loads(self._commit_file(self._version).read_text()) if self._version >= 0 else None
 
     def _read_parts(self, parts: Mapping[str, str], schema: StructType) -> DataFrame:
         paths = [f"{self._path}/{folder}/{_PART}={part}" for part, folder in parts.items()]
         return self._spark.read.schema(schema).parquet(*paths)
 
-    def _commit(self, rows: DataFrame, step: int | str, version: int, untouched: Mapping[str, str]) -> None:
+    def _commit(self, rows: DataFrame, step: int | str, version: int, untouched: dict[str, str]) -> None:
         folder = OwnFolder(self._spark, self._path, f"v{version}")
         self._made.append(folder)
         if self._part is None:
@@ -107,8 +115,8 @@ class StoredTable:
             writer = rows.withColumn(_PART, self._part).hint("rebalance", _PART).write
             writer.partitionBy(_PART).parquet(folder.path, mode="append")
         written = {name.partition("=")[2]: folder.name for name in folder.names() if name.startswith(f"{_PART}=")}
-        commit = {"version": version, "step": step, "schema": rows.schema.jsonValue(), "parts": {**untouched, **written}}
-        Location(self._spark, f"{self._path}/_commits/{version:012d}.json").create_text(json.dumps(commit))
+        commit = {"version": version, "step": step, "schema": rows.schema.jsonValue(), "parts": untouched | written}
+        self._commit_file(version).create_text(json.dumps(commit))
 
     def _remove_own_folders(self, keep: set[str]) -> None:
         """Free the versions that this object wrote and that later ones have wholly replaced."""

@@ -5,7 +5,7 @@ A data folder holds each table as ``<name>.parquet``, which may be one file or a
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundtally.sources.storage import Location
+from fundtally.storage import Location
 
 SCHEMAS = {
     "ledger_entries": """

@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the ledger and its corrections.
 
 A job works off the files that have arrived, returns its stored result and ends. Run again with the same
-``out_dir``, it carries on where it stopped. ``files_per_batch`` limits how much one micro-batch takes on.
+``out_dir``, it carries on where it stopped. A ``Pace`` limits its batches or keeps it running.
 
 Postings load up to months late and none may be dropped, so there are no watermarks. Instead, whatever grows
 with the ledger is kept in tables and not in executor memory, and every write is tied to its batch number, so a

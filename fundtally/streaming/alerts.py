@@ -15,12 +15,12 @@ from fundtally.operators.projects import ACTION_KEY, action_budgets
 from fundtally.operators.sets import no_rows
 from fundtally.period import DEFAULT_PERIOD, Period
 from fundtally.plans.books import Books
+from fundtally.scratch import materialize
 from fundtally.sources.batch_log import BatchLog
-from fundtally.sources.scratch import materialize
 from fundtally.sources.sinks import write_once
 from fundtally.sources.stored_table import StoredTable
 from fundtally.sources.tables import stream_table
-from fundtally.streaming.runner import drain
+from fundtally.streaming.runner import CATCH_UP, Pace, run_stream
 
 THRESHOLDS = (80, 100)
 
@@ -44,7 +44,9 @@ def _monthly_movements(entries: DataFrame, centers: DataFrame) -> DataFrame:
     return by_action.agg(total("spent").alias("spent"), total("rise").alias("rise"))
 
 
-def _months_to_search(movements: DataFrame, spent: DataFrame, raised: DataFrame, thresholds: Sequence[int]) -> DataFrame:
+def _months_to_search(
+    movements: DataFrame, spent: DataFrame, raised: DataFrame, thresholds: Sequence[int]
+) -> DataFrame:
     """For each alert not yet raised, the months that start below its threshold and could rise to it."""
     earlier_months = Window.partitionBy(*ACTION_KEY).orderBy("load_month").rowsBetween(Window.unboundedPreceding, -1)
     before = F.col("spent_before")
@@ -83,7 +85,7 @@ def stream_budget_alerts(
     data_dir: str,
     period: Period = DEFAULT_PERIOD,
     out_dir: str | None = None,
-    files_per_batch: int | None = None,
+    pace: Pace = CATCH_UP,
     thresholds: Sequence[int] = THRESHOLDS,
 ) -> DataFrame:
     """Raise an alert when postings first take an action to a percentage of its budget.
@@ -95,8 +97,9 @@ def stream_budget_alerts(
     books = Books(spark, data_dir, period)
     folder = books.period_path(out_dir, "budget_alerts")
     budgets = action_budgets(books.snapshot_plan).where(F.col("budget") > 0)
-    watched = write_once(lookup(centers_of(books.master, *ACTION_KEY), budgets, ACTION_KEY, "inner"), f"{folder}/centers")
-    stream = expenses(stream_table(spark, data_dir, "ledger_entries", files_per_batch), period.year)
+    centers = lookup(centers_of(books.master, *ACTION_KEY), budgets, ACTION_KEY, "inner")
+    watched = write_once(centers, f"{folder}/centers")
+    stream = expenses(stream_table(spark, data_dir, "ledger_entries", pace.files_per_batch), period.year)
     stream = with_values(stream, "amount").select("entry_id", "loaded_at", "cost_center", "amount")
     counted = BatchLog(f"{folder}/counted_entries", stream)
     alerts = BatchLog(f"{folder}/alerts", no_rows(spark, _ALERT_SCHEMA))
@@ -106,11 +109,12 @@ def stream_budget_alerts(
         # The running totals are committed last, so until then a replay sees the state from before the batch.
         if spent.has_reached(batch_id):
             return
-        entries = counted.append_new(batch, "entry_id", batch_id).withColumn("load_month", F.trunc("loaded_at", "month"))
+        entries = counted.append_new(batch, "entry_id", batch_id)
+        entries = entries.withColumn("load_month", F.trunc("loaded_at", "month"))
         movements = materialize(_monthly_movements(entries, watched))
         months = _months_to_search(movements, spent.read(_SPENT_SCHEMA), alerts.read(before=batch_id), thresholds)
         alerts.append(_first_crossings(entries, watched, materialize(months)), batch_id)
         spent.merge(_action_totals(movements), lambda stored, new: _action_totals(stored.unionByName(new)), batch_id)
 
-    drain(stream, check, folder)
+    run_stream(stream, check, folder, pace)
     return alerts.read()

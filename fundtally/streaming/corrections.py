@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 
 from fundtally.functions.money import total_or_zero
 from fundtally.operators import ledger
+from fundtally.operators.corrections import DELETE, UPDATE
 from fundtally.operators.joins import lookup
+from fundtally.operators.quarantine import accepted, rejected
 from fundtally.operators.sets import union_by_name
 from fundtally.period import DEFAULT_PERIOD, Period
+from fundtally.scratch import materialize, output_path
 from fundtally.session import run_together
 from fundtally.sources.batch_log import BatchLog
-from fundtally.sources.feed import DELETE, UPDATE, parse_feed
-from fundtally.sources.quarantine import accepted, rejected
-from fundtally.sources.scratch import materialize, output_path
+from fundtally.sources.feed import parse_feed
 from fundtally.sources.stored_ledger import StoredLedger
 from fundtally.sources.stored_table import StoredTable
 from fundtally.sources.tables import read_table, stream_table
-from fundtally.streaming.runner import BEFORE_FIRST_BATCH, drain
+from fundtally.streaming.runner import BEFORE_FIRST_BATCH, CATCH_UP, Pace, run_stream
 
 
 def _month_totals(signed_entries: DataFrame, year: int) -> DataFrame:
@@ -44,7 +45,7 @@ def stream_corrected_expense(
     data_dir: str,
     period: Period = DEFAULT_PERIOD,
     out_dir: str | None = None,
-    files_per_batch: int | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep the year's expense per month and cost centre right while corrections insert, move and delete postings.
 
@@ -55,7 +56,7 @@ def stream_corrected_expense(
     stored = StoredLedger.create(read_table(spark, data_dir, "ledger_entries"), f"{folder}/ledger")
     totals = StoredTable(spark, f"{folder}/totals", part=F.col("month_no"))
     totals.create(_month_totals(stored.booked.withColumn("sign", F.lit(1)), period.year), BEFORE_FIRST_BATCH)
-    feed = stream_table(spark, data_dir, "ledger_feed", files_per_batch)
+    feed = stream_table(spark, data_dir, "ledger_feed", pace.files_per_batch)
     quarantine = BatchLog(f"{folder}/quarantine", parse_feed(feed))
 
     def merge(changes: DataFrame, batch_id: int) -> None:
@@ -70,7 +71,7 @@ def stream_corrected_expense(
             lambda: quarantine.append_new(rejected(parsed), "feed_id", batch_id),
         )
 
-    drain(feed, apply, folder)
+    run_stream(feed, apply, folder, pace)
     return totals.read()
 
 
@@ -87,7 +88,7 @@ def stream_quick_corrections(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    files_per_batch: int | None = None,
+    pace: Pace = CATCH_UP,
     within_days: int = 30,
 ) -> DataFrame:
     """Pair the posting stream with the correction stream, to show postings changed soon after they were loaded.
@@ -95,10 +96,10 @@ def stream_quick_corrections(
     Either side may arrive first, and by any margin. Each pair is appended once, by the batch that completes it.
     """
     folder, within = output_path(spark, out_dir, "quick_corrections"), timedelta(days=within_days)
-    postings = stream_table(spark, data_dir, "ledger_entries", files_per_batch)
+    postings = stream_table(spark, data_dir, "ledger_entries", pace.files_per_batch)
     postings = postings.select("entry_id", "loaded_at", F.col("amount").alias("original_amount"))
     feed = (
-        stream_table(spark, data_dir, "ledger_feed", files_per_batch)
+        stream_table(spark, data_dir, "ledger_feed", pace.files_per_batch)
         .where(F.col("change_type").isin(UPDATE, DELETE) & F.isnotnull("entry_id"))
         .select("feed_id", "entry_id", "change_type", "received_at")
     )
@@ -115,5 +116,5 @@ def stream_quick_corrections(
         their_entries = new_entries.unionByName(entries.recall(new_changes, "entry_id", batch_id))
         pairs.append(_quick_pairs(open_changes, their_entries, within), batch_id)
 
-    drain(union_by_name([postings, feed]), pair_up, folder)
+    run_stream(union_by_name([postings, feed]), pair_up, folder, pace)
     return pairs.read()

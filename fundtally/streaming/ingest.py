@@ -6,27 +6,27 @@ from pyspark.sql import functions as F
 from fundtally.functions.dates import closing_time
 from fundtally.functions.money import total_or_zero
 from fundtally.operators.postings import check_postings
+from fundtally.operators.quarantine import accepted, rejected
+from fundtally.scratch import output_path
 from fundtally.session import run_together
 from fundtally.sources.batch_log import BatchLog
-from fundtally.sources.quarantine import accepted, rejected
-from fundtally.sources.scratch import output_path
 from fundtally.sources.stored_table import StoredTable
 from fundtally.sources.tables import stream_table
-from fundtally.streaming.runner import drain
+from fundtally.streaming.runner import CATCH_UP, Pace, run_stream
 
 # Windows are counted from 1 January 1970, a Thursday.
 _TO_FIRST_MONDAY = "4 days"
 
 
 def stream_ledger_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Land each entry once, however late a copy comes, and quarantine those that the close cannot use.
 
     Returns the landed and the quarantined entries together.
     """
     folder = output_path(spark, out_dir, "landed_ledger")
-    checked = check_postings(stream_table(spark, data_dir, "ledger_entries", files_per_batch))
+    checked = check_postings(stream_table(spark, data_dir, "ledger_entries", pace.files_per_batch))
     landed, quarantine = BatchLog(f"{folder}/entries", checked), BatchLog(f"{folder}/quarantine", checked)
 
     def land(batch: DataFrame, batch_id: int) -> None:
@@ -36,12 +36,12 @@ def stream_ledger_ingest(
             lambda: quarantine.append_new(rejected(batch), "entry_id", batch_id),
         )
 
-    drain(checked, land, folder)
+    run_stream(checked, land, folder, pace)
     return landed.read().unionByName(quarantine.read())
 
 
 def stream_load_monitor(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Count the postings that arrive after their month was closed, in four-week windows that start each Monday.
 
@@ -50,7 +50,7 @@ def stream_load_monitor(
     folder = output_path(spark, out_dir, "load_monitor")
     is_late = F.col("loaded_at") >= closing_time("posted_at")
     windows = (
-        stream_table(spark, data_dir, "ledger_entries", files_per_batch)
+        stream_table(spark, data_dir, "ledger_entries", pace.files_per_batch)
         .withColumn("is_late", is_late)
         .groupBy(F.window("loaded_at", "28 days", "7 days", _TO_FIRST_MONDAY))
         .agg(
@@ -63,5 +63,5 @@ def stream_load_monitor(
         .drop("window")
     )
     table = StoredTable(spark, f"{folder}/windows")
-    drain(windows, table.replace, folder, mode="complete")
+    run_stream(windows, table.replace, folder, pace, mode="complete")
     return table.read(schema_if_absent=windows.schema)

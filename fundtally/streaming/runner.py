@@ -1,23 +1,41 @@
 """Running a stream batch by batch."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from fundtally.sources.scratch import scratch_scope
+from fundtally.scratch import scratch_scope
 
 # The step at which a stored table stands before the first batch, which has number 0.
 BEFORE_FIRST_BATCH = -1
 
 
-def drain(stream: DataFrame, handle: Callable[[DataFrame, int], object], folder: str, mode: str = "append") -> None:
-    """Pass everything that has arrived to ``handle(batch, batch_id)``, recording progress under ``folder``."""
+@dataclass(frozen=True)
+class Pace:
+    """How much a micro-batch takes on, and whether the stream keeps running.
+
+    Without an ``interval``, such as ``"5 minutes"``, it works off the files that have arrived and ends.
+    """
+
+    files_per_batch: int | None = None
+    interval: str | None = None
+
+
+CATCH_UP = Pace()
+
+
+def run_stream(
+    stream: DataFrame, handle: Callable[[DataFrame, int], object], folder: str, pace: Pace, mode: str = "append"
+) -> None:
+    """Pass each micro-batch to ``handle(batch, batch_id)``, recording progress under ``folder``."""
 
     def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             handle(batch, batch_id)
 
-    writer = stream.writeStream.foreachBatch(handle_in_scope).outputMode(mode).trigger(availableNow=True)
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(handle_in_scope).outputMode(mode).trigger(**trigger)
     query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
     try:
         query.awaitTermination()

@@ -8,18 +8,19 @@ from fundtally.operators import ledger, projects
 from fundtally.operators.rules import STANDARD_RULES
 from fundtally.period import DEFAULT_PERIOD, Period
 from fundtally.plans.books import Books
+from fundtally.scratch import output_path
 from fundtally.session import run_together
-from fundtally.sources.scratch import output_path
 from fundtally.sources.sinks import write_once
 from fundtally.sources.stored_table import StoredTable
 from fundtally.sources.tables import stream_table
-from fundtally.streaming.runner import BEFORE_FIRST_BATCH, drain
+from fundtally.streaming.runner import BEFORE_FIRST_BATCH, CATCH_UP, Pace, run_stream
 
 _SPENT = ("spent_month", "spent_ytd")
 
 
 def _day_totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("posted_on", "cost_center").agg(total("amount").alias("amount"), F.sum("n_rows").alias("n_rows"))
+    days = rows.groupBy("posted_on", "cost_center")
+    return days.agg(total("amount").alias("amount"), F.sum("n_rows").alias("n_rows"))
 
 
 def stream_daily_expense(
@@ -27,11 +28,12 @@ def stream_daily_expense(
     data_dir: str,
     period: Period = DEFAULT_PERIOD,
     out_dir: str | None = None,
-    files_per_batch: int | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep the year's expense per day and cost centre current. A batch rewrites only the months it touches."""
     folder = output_path(spark, out_dir, f"live_daily_expense/{period.year}")
-    postings = ledger.expenses(stream_table(spark, data_dir, "ledger_entries", files_per_batch), period.year).select(
+    stream = stream_table(spark, data_dir, "ledger_entries", pace.files_per_batch)
+    postings = ledger.expenses(stream, period.year).select(
         F.col("posted_at").cast("date").alias("posted_on"), "cost_center", "amount", F.lit(1).alias("n_rows")
     )
     table = StoredTable(spark, f"{folder}/totals", part=F.month("posted_on"))
@@ -39,7 +41,7 @@ def stream_daily_expense(
     def add(batch: DataFrame, batch_id: int) -> None:
         table.merge(_day_totals(batch), lambda stored, new: _day_totals(stored.unionByName(new)), batch_id)
 
-    drain(postings, add, folder)
+    run_stream(postings, add, folder, pace)
     return table.read(schema_if_absent=_day_totals(postings).schema)
 
 
@@ -57,7 +59,7 @@ def stream_project_appropriation(
     data_dir: str,
     period: Period = DEFAULT_PERIOD,
     out_dir: str | None = None,
-    files_per_batch: int | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep each project's appropriated revenue current during the close.
 
@@ -78,5 +80,6 @@ def stream_project_appropriation(
         spend = ledger.spend_by_cost_center(batch, period.year, period.month)
         table.merge(projects.spend_by_owner(centers, spend), _add_spend, batch_id)
 
-    drain(stream_table(spark, data_dir, "ledger_entries", files_per_batch).drop("entry_id", "memo", "loaded_at"), add, folder)
+    postings = stream_table(spark, data_dir, "ledger_entries", pace.files_per_batch)
+    run_stream(postings.select("posted_at", "account_code", "kind", "amount"), add, folder, pace)
     return table.read()

@@ -22,9 +22,10 @@ PROJECTS = [
 ACTIONS = ["Apoio", "apoio", "Ação, 2", "Zelo"]
 UNITS = ["Sede", "Posto 1", "Posto 2", "", None]
 NATURES = [*MAIN_SOURCES.values(), "repasse nacional", "Rend. de `Aplicações`", "project", "", None]
-SNAPSHOTS = ["30/Jun"] * 6 + ["30/JUN", "15/Jun", "31/Mai", "31/Mai", "31/Jan", "2025/Dez", "1/Mar-1/jun", "Inicial", None]
+SNAPSHOTS = ["30/Jun"] * 6 + ["30/JUN", "15/Jun", "31/Mai", "31/Mai"]
+SNAPSHOTS += ["31/Jan", "2025/Dez", "1/Mar-1/jun", "Inicial", None]
 LABELS = [*KNOWN_LABELS, *KNOWN_LABELS[:3] * 3, "100% csn", "Outra Regra", None]
-AMOUNTS = ["0", "0.01", "0.03", "0.25", "1", "2", "8", "10.50", "100", "-0.01", "-8", "-100", "1234.56", "25000", "60000"]
+AMOUNTS = "0 0.01 0.03 0.25 1 2 8 10.50 100 -0.01 -8 -100 1234.56 25000 60000".split()
 DATE_TEXTS = [
     *("2025-06-01", "2025-03-09 02:30:00", "30/06/2024", " 2025-06-30 23:59:59 ", "01/02/2025", "2024-02-29") * 4,
     *("31/06/2025", "2025-02-29", "2025-6-1", "2025-06-01T00:00:00", "2025-06-01 24:00:00", "2025-06-01\n"),
@@ -80,10 +81,13 @@ def _master(random: Random) -> list[tuple]:
 
 
 def _facts(random: Random, nature_codes: list[str]) -> list[tuple]:
+    # One project has a budget of zero, one a negative budget, and a few have far less than they spend.
+    fixed_budgets = {PROJECTS[2]: Decimal(0), PROJECTS[3]: Decimal(-8), **dict.fromkeys(PROJECTS[-5:], Decimal(2))}
+
     def fact() -> tuple:
         project = random.choice([*PROJECTS, None])
         revenue = None if project == PROJECTS[1] else _amount(random)
-        expense = Decimal(0) if project == PROJECTS[2] else _amount(random)
+        expense = fixed_budgets.get(project, _amount(random))
         return (
             random.choice([26] * 8 + [1, 99, None]),
             random.choice([202501, 202506, 202507, 202512] * 3 + [202412, 202513, None]),
@@ -92,8 +96,7 @@ def _facts(random: Random, nature_codes: list[str]) -> list[tuple]:
             random.choice([*ACTIONS, None]),
             random.choice([*nature_codes, "?", None]),
             random.choice(NATURES),
-            *(revenue, _amount(random), -expense if expense and project == PROJECTS[3] else expense),
-            *(_amount(random), _amount(random)),
+            *(revenue, _amount(random), expense, _amount(random), _amount(random)),
         )
 
     return [fact() for _ in range(700)]
@@ -117,7 +120,7 @@ def _ledger(random: Random, accounts: list[str | None]) -> list[tuple]:
 
 
 def _feed(random: Random, ledger: list[tuple], accounts: list[str | None]) -> list[tuple]:
-    delays = [timedelta(0), timedelta(days=30), timedelta(seconds=1.9), timedelta(days=30, microseconds=1), -timedelta(1)]
+    delays = [timedelta(0), timedelta(30), timedelta(seconds=1.9), timedelta(30, microseconds=1), -timedelta(1)]
     rows = []
     for feed_id in range(500):
         entry = random.choice(ledger[:120])
@@ -145,7 +148,8 @@ def _cell_sets(random: Random) -> list[tuple]:
     for row_id in range(200):
         names = random.sample([*CUBE_HEADERS, *values, "[Outra]", None], random.choice([0, 4, 9, 13]))
         cells = [random.choice(values.get(name, NATURES)) for name in names] + ["sobra"]
-        rows.append((row_id, row_id % 3, [CUBE_HEADERS.get(name, name) for name in names], cells[: random.choice([-2, -1, 99])]))
+        headers = [CUBE_HEADERS.get(name, name) for name in names]
+        rows.append((row_id, row_id % 3, headers, cells[: random.choice([-2, -1, 99])]))
     return rows
 
 
@@ -163,8 +167,9 @@ def awkward_books(seed: int = 1) -> dict[str, list[tuple]]:
     accounts = [f"3.1.1.0{random.randint(1, 2)}.{code}" for _, code, *_ in master if len(code) >= 16]
     accounts += [accounts[0]] * (len(accounts) // 2) + ["0000001", "", None] * 3
     ledger = _ledger(random, accounts)
-    rules = [(project, random.choice(LABELS)) for project in [*PROJECTS[1:], *random.choices(PROJECTS, k=5), None, "Antigo"]]
-    taken = {"30/Jun": (6, 30), "30/JUN": (6, 30), "15/Jun": (6, 15), "31/Mai": (5, 31), "2025/Dez": (12, 31), "Vazio": (9, 1)}
+    listed = [*PROJECTS[1:], *random.choices(PROJECTS, k=5), None, "Antigo"]
+    rules = [(project, random.choice(LABELS)) for project in listed]
+    taken = {"30/Jun": (6, 30), "30/JUN": (6, 30), "15/Jun": (6, 15), "31/Mai": (5, 31), "2025/Dez": (12, 31)}
     return {
         "ledger_entries": with_copies(ledger),
         "budget_facts": with_copies(_facts(random, [code for code, *_ in natures])),
@@ -179,6 +184,7 @@ def awkward_books(seed: int = 1) -> dict[str, list[tuple]]:
         "budget_natures": natures,
         "plan_snapshots": [
             *((label, 2025, date(2025, *day)) for label, day in taken.items()),
+            ("Vazio", 2025, date(2025, 9, 1)),
             ("Inicial", 2025, date(2024, 12, 10)),
             ("31/Jan", 2025, date(2026, 1, 31)),
             ("30/Jun", 2024, date(2024, 6, 30)),

@@ -26,7 +26,7 @@ from fundtally.plans.close.monthly import (
 from fundtally.plans.extracts.cell_sets import revenue_mix
 from fundtally.plans.extracts.datasets import daily_expense
 from fundtally.plans.projects.amounts import project_appropriation
-from fundtally.sources.storage import Location
+from fundtally.storage import Location
 from tests.books import write_books
 from tests.compare import assert_as_defined, executed_plan
 
@@ -46,8 +46,8 @@ AGENCY = {
 }
 # Per month, the spend on each cost centre, which is named by its action and unit.
 SPEND = {
-    1: {"A1U1": 100, "O1U1": 80},
-    2: {"A1U1": 50, "A1U2": 30, "A2U1": 20, "B1U1": 40, "G1U1": 10, "D1U1": 5, "O2HQ": 40, "N1U1": 7, "Z1U1": 3, "X9U9": 9},
+    1: {"A1U1": 100, "O1U1": 80, "X9U9": 9},
+    2: {"A1U1": 50, "A1U2": 30, "A2U1": 20, "B1U1": 40, "G1U1": 10, "D1U1": 5, "O2HQ": 40, "N1U1": 7, "Z1U1": 3},
     3: {"A1U1": 999},
 }
 
@@ -122,7 +122,8 @@ def test_the_report_worked_out_by_hand(spark, closed):
 
 def test_further_natures_get_unmasked_columns(spark, closed):
     gamma = spark.read.parquet(str(closed / "report")).where(F.col("project") == "Gamma")
-    assert sorted(gamma.select("action_name", "revenue_grants", "`Rend. Próprios`").collect()) == [("G1", 250, 50), ("G2", 0, 50)]
+    sources = gamma.select("action_name", "revenue_grants", "`Rend. Próprios`")
+    assert sorted(sources.collect()) == [("G1", 250, 50), ("G2", 0, 50)]
 
 
 def test_side_extracts_are_written(spark, closed):
@@ -131,14 +132,16 @@ def test_side_extracts_are_written(spark, closed):
 
     assert read("executed_revenue").count() == 9
     assert read("watched_plans").select("project", "closing_month").collect() == [("Beta", 2)]
-    assert dict(read("rule_audit").groupBy("rule_label").count().collect()) == {"100% CSN": 7, "100% CSN Total": 1, "CI Único": 3}
+    audited = read("rule_audit").groupBy("rule_label").count()
+    assert dict(audited.collect()) == {"100% CSN": 7, "100% CSN Total": 1, "CI Único": 3}
     assert len({file.parent for file in files_in(closed / "rule_audit")}) == 3
 
 
 def test_a_single_anchor_and_a_formula_of_ones_own(spark, agency):
     rules = STANDARD_RULES.with_formula(lambda figures: (F.lit(1), F.col(figures.spent_ytd) / 2), "CCTF")
     rows = close_month(spark, agency, FEBRUARY, rules=rules, single_anchor=True).where(F.isnotnull("appropriated_ytd"))
-    assert sorted(rows.select("action_name", "appropriated_ytd").collect()) == [("A1", 160), ("B1", 500), ("G1", 5), ("O2", 30)]
+    amounts = rows.select("action_name", "appropriated_ytd")
+    assert sorted(amounts.collect()) == [("A1", 160), ("B1", 500), ("G1", 5), ("O2", 30)]
 
 
 def test_an_invalid_month_writes_nothing(spark, agency, awkward_dir, tmp_path):

@@ -49,9 +49,8 @@ def test_quantiles(spark, data_dir):
 
 
 def test_frequent_amounts(spark, data_dir):
-    counts = dict(
-        exact_rows(data_dir, "SELECT amount, count(*) FROM ledger_entries WHERE kind = 'DESPESA' AND amount > 0 GROUP BY 1")
-    )
+    statement = "SELECT amount, count(*) FROM ledger_entries WHERE kind = 'DESPESA' AND amount > 0 GROUP BY 1"
+    counts = dict(exact_rows(data_dir, statement))
     n_total = sum(counts.values())
     found = {row.amount: row for row in estimates.approx_frequent_amounts(spark, data_dir).collect()}
     assert found.keys() >= {amount for amount, n in counts.items() if n >= 0.002 * n_total} != set()

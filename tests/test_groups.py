@@ -77,14 +77,14 @@ def test_group_median_is_exact(spark):
     assert sorted(medians.collect()) == [(key, key, median_low(values)) for key, values in groups.items() if key > 1]
 
 
-@pytest.mark.parametrize("cut", ["by_ranges", "by_id"])
-def test_ordered_scans_carry_across_slices(spark, configure, cut):
+@pytest.mark.parametrize(("cut", "order"), [(OrderedGroups.by_ranges, ["id"]), (OrderedGroups.by_id, "id")])
+def test_ordered_scans_carry_across_slices(spark, configure, cut, order):
     configure(AS_IF_LARGE)
     random = Random(5)
     ids = sorted({random.randint(-(2**bits), 2**bits) for bits in (10, 18, 34, 50, 62) for _ in range(300)})
     rows = [(random.choice("aabcde"), number, random.choice([None, -7, 1, 20])) for number in ids]
     table = spark.createDataFrame(random.sample(rows, len(rows)), "key string, id long, amount long")
-    ordered = OrderedGroups.by_id(table, ["key"], "id") if cut == "by_id" else OrderedGroups.by_ranges(table, ["key"], ["id"])
+    ordered = cut(table, ["key"], order)
     assert ordered.rows.where(F.col("key") == "a").select(*ordered.slices).distinct().count() > 3
 
     groups, totals, previous = defaultdict(list), {}, {}

@@ -45,8 +45,15 @@ def test_no_near_match_is_missed_however_often_buckets_are_split(spark, max_edit
 def test_name_repair_prefers_exact_then_nearest_then_smallest(spark, tmp_path):
     projects = ["Polo Norte", "Polo Norta", "Núcleo Sul", "Rede Azul", "Trilha", "Sem Rótulo", None]
     rules = [
-        *(("Polo Norte", "CCTF"), ("Polo Norte", "100% EB"), ("NUCLEO SUL.", "CCTF"), ("Núcleo Sol", "100% CSN")),
-        *(("Rede Azuk", "CCTF"), ("Rede Azuz", "100% CSN"), ("Trilhando", "CCTF"), ("Sem Rótulo", None), (None, "CCTF")),
+        ("Polo Norte", "CCTF"),
+        ("Polo Norte", "100% EB"),
+        ("NUCLEO SUL.", "CCTF"),
+        ("Núcleo Sol", "100% CSN"),
+        ("Rede Azuk", "CCTF"),
+        ("Rede Azuz", "100% CSN"),
+        ("Trilhando", "CCTF"),
+        ("Sem Rótulo", None),
+        (None, "CCTF"),
     ]
     folder = write_books(tmp_path, budget_facts=[(1, 202401, None, name) for name in projects * 2], project_rules=rules)
     assert sorted(classify_with_name_repair(spark, folder).collect()) == [

@@ -8,9 +8,10 @@ from uuid import uuid4
 import pytest
 from pyspark.errors import AnalysisException
 
+from fundtally import scratch
 from fundtally.operators.filters import filter_watchlist
 from fundtally.plans.extracts.inspection import load_named_datasets, source_table_sizes
-from fundtally.sources import catalog, jdbc, scratch, sinks
+from fundtally.sources import catalog, jdbc, sinks
 from fundtally.sources.cell_sets import CUBE_HEADERS, rename_columns
 from fundtally.sources.rule_files import read_rules_csv
 from tests.books import awkward_books
@@ -80,7 +81,7 @@ def test_a_request_must_be_a_list_or_a_string(request_):
 def test_one_bad_dataset_does_not_stop_the_rest(spark, tmp_path):
     known = {"broken": lambda: spark.read.parquet(str(tmp_path / "missing")), "NUMBERS": lambda: spark.range(2)}
     loaded = catalog.load_datasets(known, ["broken", "unknown", " numbers "])
-    assert {name: rows is not None for name, rows in loaded.items()} == {"broken": False, "unknown": False, "numbers": True}
+    assert [name for name, rows in loaded.items() if rows is None] == ["broken", "unknown"]
     assert spark.sql("SELECT count(*) FROM numbers").first()[0] == 2
 
 
@@ -100,7 +101,8 @@ def test_named_datasets_are_loaded_and_sized(spark, awkward_dir):
 def test_table_sizes(spark, awkward_dir):
     rules = awkward_books()["project_rules"]
     size = sum(8 + len((value or "").encode()) for row in rules for value in row)
-    assert source_table_sizes(spark, awkward_dir, ["project_rules"]).collect() == [("project_rules", len(rules), 2, size)]
+    found = source_table_sizes(spark, awkward_dir, ["project_rules"])
+    assert found.collect() == [("project_rules", len(rules), 2, size)]
 
 
 def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):

@@ -9,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from fundtally.jobs import all_jobs
 from fundtally.sources.batch_log import BatchLog
-from fundtally.sources.storage import Location
+from fundtally.storage import Location
+from fundtally.streaming.runner import Pace
 from tests.books import arrow_table, awkward_books, write_books
 from tests.compare import assert_as_defined
 
@@ -55,7 +56,7 @@ def test_batches_stops_and_restarts_do_not_change_the_result(spark, tmp_path, mo
     source = Deliveries(tmp_path / "data", name)
 
     def run():
-        return STREAMS[name](spark, source.data_dir, out_dir=str(tmp_path / "out"), files_per_batch=1)
+        return STREAMS[name](spark, source.data_dir, out_dir=str(tmp_path / "out"), pace=Pace(files_per_batch=1))
 
     stops = 0
     for number, (owner, write) in enumerate([(BatchLog, "append"), (Location, "create_text")]):

@@ -9,8 +9,8 @@ from fundtally import Period
 from fundtally.plans.upkeep.expense import daily_expense_refresh, publish_monthly_expense
 from fundtally.plans.upkeep.feed import ledger_feed_validate, ledger_merge
 from fundtally.plans.upkeep.rules import rules_upsert
-from fundtally.sources.storage import Location
 from fundtally.sources.stored_table import StoredTable
+from fundtally.storage import Location
 from tests.books import awkward_books, write_books
 from tests.compare import assert_as_defined, assert_same_rows
 
