@@ -80,8 +80,8 @@ def roll_up_tree(nodes: DataFrame, amount: str, name: str) -> DataFrame:
     """
     depth = path_depth("code")
     below = (
-        nodes.where(depth > 1)
-        .withColumn("level", F.explode(F.sequence(F.lit(1), depth - 1)))
+        nodes.withColumn("level", F.explode(F.sequence(F.lit(1), depth)))
+        .where(F.col("level") < depth)
         .groupBy("company_id", path_prefix("code", F.col("level")).alias("code"))
         .agg(F.count("*").alias("n_descendants"), total(amount).alias(name))
     )

@@ -1,14 +1,15 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits an oversized join partition over many tasks, but only if both sides come straight
-from a shuffle. A side that was just aggregated on the join key is joined where it lies, which silently rules
-the split out, and that is the usual shape here: rows meet totals. Null-safe keys are hashed differently from
-plain ones, so with them both sides are shuffled and the split always applies.
+from a shuffle. A side that was just aggregated or joined on the same key is joined where it lies, which silently
+rules the split out, and that is the usual shape here: rows meet totals. So each join also matches on a salted
+hash of its keys. No earlier step is partitioned by that, both sides are shuffled, and the split always applies.
 
 Nothing is hinted to broadcast. Spark does that by itself for a side whose measured size is small enough.
 """
 
 from collections.abc import Sequence
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,10 +31,10 @@ def lookup(
     ``also`` is a further condition that a match has to meet.
     """
     theirs = {key: f"_table_{key}" for key in keys}
-    if not match_nulls:
-        for key in keys:
-            table = table.where(F.col(key).isNotNull())
-    conditions = [F.col(key).eqNullSafe(F.col(their_key)) for key, their_key in theirs.items()]
+    salt = F.lit(crc32(repr([rows.columns, table.columns]).encode()))
+    conditions = [F.hash(salt, *keys) == F.hash(salt, *theirs.values())]
+    for key, their_key in theirs.items():
+        conditions.append(F.equal_null(key, their_key) if match_nulls else F.col(key) == F.col(their_key))
     if also is not None:
         conditions.append(also)
     return rows.join(table.withColumnsRenamed(theirs), conditions, how).drop(*theirs.values())

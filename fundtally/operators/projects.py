@@ -9,7 +9,7 @@ from fundtally.functions.money import or_zero, safe_ratio, total
 from fundtally.operators.filters import with_values
 from fundtally.operators.hierarchy import leaf_paths
 from fundtally.operators.joins import lookup
-from fundtally.operators.rules import AMOUNTS, classify_projects, one_rule_per_project
+from fundtally.operators.rules import AMOUNTS, DEFAULT_LABEL, one_rule_per_project
 
 ACTION_KEY = ("project", "action_name")
 PROJECT_COLUMNS = ("project", "rule_label", "revenue", "budget", "coefficient", "spent_month", "spent_ytd", *AMOUNTS)
@@ -44,8 +44,8 @@ def project_plans(plan: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def with_single_rule(projects: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add one ``rule_label`` to each row, however often the rule list names its project."""
-    return classify_projects(projects, one_rule_per_project(rules))
+    """Add one ``rule_label`` to each project's row, however often the rule list names the project."""
+    return projects.join(one_rule_per_project(rules), "project", "left").fillna({"rule_label": DEFAULT_LABEL})
 
 
 def budgeted_centers(plan: DataFrame, master: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -10,7 +10,7 @@ from fundtally.operators import ledger
 from fundtally.operators.groups import top_of_group
 from fundtally.operators.hierarchy import centers_of, roll_up_tree, with_own_spend
 from fundtally.operators.joins import lookup
-from fundtally.operators.projects import with_single_rule
+from fundtally.operators.rules import classify_projects, one_rule_per_project
 from fundtally.period import DEFAULT_PERIOD, Period
 from fundtally.plans.books import Books
 
@@ -50,7 +50,7 @@ def unit_spend_by_rule(spark: SparkSession, data_dir: str, period: Period = DEFA
         .agg(total("amount").alias("amount"))
     )
     return (
-        with_single_rule(by_project, books.rules)
+        classify_projects(by_project, one_rule_per_project(books.rules))
         .groupBy("unit_name", "rule_label", "month_no")
         .agg(total_or_zero("amount").alias("spent"), F.count("project").alias("n_projects"))
     )

@@ -44,6 +44,13 @@ def test_the_hot_key_of_a_group_total_is_split(skewed):
     assert "skew=true" in executed_plan(totalled)
 
 
+def test_each_of_two_lookups_on_one_key_is_split(skewed):
+    sizes = skewed.groupBy("key").count()
+    twice = lookup(lookup(skewed, sizes.toDF("key", "a"), ["key"]), sizes.toDF("key", "b"), ["key"])
+    assert len(twice.collect()) == 30_000
+    assert executed_plan(twice).count("skew=true") == 2
+
+
 def test_the_children_of_a_hot_parent_are_split(spark, skewed):
     parents = spark.createDataFrame([("hot",), ("childless",), (None,)], "key string")
     expanded = expand(parents, skewed, ["key"])
