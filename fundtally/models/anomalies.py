@@ -33,6 +33,7 @@ _TRAITS = {
     "load_delay": (),
     "memo_length": ("nature",),
 }
+_UNKNOWN = -1000
 
 
 def _magnitude(number: Column) -> Column:
@@ -41,20 +42,28 @@ def _magnitude(number: Column) -> Column:
 
 
 def _with_traits(postings: DataFrame, master: DataFrame) -> DataFrame:
-    own_traits = {
+    """Each entry once, with its traits. Being unknown is a value of a trait like any other."""
+    traits = {
         "size": _magnitude(F.col("amount").cast("double")),
         "nature": account_nature("account_code"),
-        "time_of_day": F.hour("posted_at") + F.minute("posted_at") > 0,
+        "center_state": F.col("is_live").cast("int"),
+        "time_of_day": (F.hour("posted_at") + F.minute("posted_at") > 0).cast("int"),
         "project_code": path_prefix("cost_center", 1),
     }
-    load_traits = {
+    # These two are taken before the copies are dropped, so that memos are never shuffled.
+    early_traits = {
         "load_delay": _magnitude(F.datediff("loaded_at", "posted_at")),
         "memo_length": _magnitude(F.floor(F.octet_length("memo") / 16)),
     }
-    centers = known_codes(master).withColumnRenamed("is_live", "center_state")
-    entries = once_per_entry(postings.withColumns(load_traits), *_SHOWN, *load_traits)
-    entries = lookup(entries.withColumn("cost_center", code_suffix("account_code")), centers, ["cost_center"])
-    return entries.withColumns(own_traits).drop("cost_center")
+    return (
+        once_per_entry(postings.withColumns(early_traits), *_SHOWN, *early_traits)
+        .withColumn("cost_center", code_suffix("account_code"))
+        .transform(lookup, known_codes(master), ["cost_center"])
+        .withColumns(traits)
+        .fillna(_UNKNOWN, [*traits, *early_traits])
+        .fillna("", list(traits))
+        .drop("cost_center", "is_live")
+    )
 
 
 def _surprises(entries: DataFrame, trait: str) -> DataFrame:
@@ -70,12 +79,11 @@ def score_postings(postings: DataFrame, master: DataFrame) -> DataFrame:
     entries = materialize(_with_traits(postings, master).withColumn("fiscal_year", F.year("posted_at")))
     histograms = run_together(postings.sparkSession, *(partial(_surprises, entries, trait) for trait in _TRAITS))
     for (trait, among), histogram in zip(_TRAITS.items(), histograms):
-        entries = lookup(entries, histogram, ["fiscal_year", *among, trait], match_nulls=True)
-    surprises = {trait: or_zero(f"{trait}_surprise") for trait in _TRAITS}
-    strongest = F.nullif(F.greatest(*surprises.values()), F.lit(0))
-    reason = F.coalesce(*(F.when(surprise == strongest, trait) for trait, surprise in surprises.items()))
-    score = sum(surprises.values()) / 100
-    return entries.select("entry_id", *_SHOWN, score.alias("score"), reason.alias("main_reason"))
+        entries = lookup(entries, histogram, ["fiscal_year", *among, trait])
+    surprises = F.array(*(or_zero(f"{trait}_surprise") for trait in _TRAITS))
+    score = sum(or_zero(f"{trait}_surprise") for trait in _TRAITS) / 100
+    strongest = F.element_at(F.lit(list(_TRAITS)), F.array_position(surprises, F.array_max(surprises)).cast("int"))
+    return entries.select("entry_id", *_SHOWN, score.alias("score"), F.when(score > 0, strongest).alias("main_reason"))
 
 
 def posting_anomaly_scores(

@@ -13,13 +13,20 @@ from fundtally.operators.filters import with_values
 # The kinds of posting, as the ledger spells them.
 EXPENSE, REVENUE, TRANSFER = "DESPESA", "RECEITA", "TRANSFERÊNCIA"
 
+# An optional column with the yyyymm of ``posted_at``, by which a stored ledger is divided into folders.
+POSTED_MONTH = "posted_month"
+
 
 def filter_ledger_scope(
     ledger: DataFrame, year: int | None = None, through_month: int = 12, kind: str = EXPENSE
 ) -> DataFrame:
     """The postings of one kind, from January through a month of one year, or of all time for ``None``."""
     ledger = ledger.where(F.col("kind") == kind)
-    return ledger if year is None else ledger.where(in_year("posted_at", year, through_month))
+    if year is None:
+        return ledger
+    if POSTED_MONTH in ledger.columns:
+        ledger = ledger.where(F.col(POSTED_MONTH).between(year * 100 + 1, year * 100 + through_month))
+    return ledger.where(in_year("posted_at", year, through_month))
 
 
 def expenses(ledger: DataFrame, year: int | None = None, through_month: int = 12) -> DataFrame:

@@ -11,22 +11,33 @@ from fundtally.operators.sets import no_rows
 from fundtally.sources.sinks import is_written, write_once
 from fundtally.storage import Location
 
-_ID_RANGES = 32
+_ID_STRETCHES = 16
+
+
+def _covering_ranges(batch: DataFrame, key: str) -> list[tuple[int, int]]:
+    """A few ranges that hold all of a batch's ids, leaving out the wide gaps between them."""
+    bounds = [F.min(key), F.max(key)]
+    low, high = batch.agg(*bounds).first()
+    if low == high:
+        return [] if low is None else [(low, high)]
+    stretch = F.width_bucket(key, F.lit(low), F.lit(high), F.lit(_ID_STRETCHES))
+    ranges = []
+    for first, last in sorted(row[1:] for row in batch.groupBy(stretch).agg(*bounds).collect()):
+        if ranges and first - ranges[-1][1] <= (high - low) / _ID_STRETCHES:
+            first, _ = ranges.pop()
+        ranges.append((first, last))
+    return ranges
 
 
 def recall(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of ``history`` whose integer ``key`` occurs in ``batch``.
 
-    A batch's ids tend to lie close together, apart from stragglers. They are covered with a few ranges, by which
-    the scan skips the rest of the history on its Parquet statistics.
+    A batch's ids tend to lie close together, apart from stragglers. So the scan is given their ranges, by which
+    it skips the rest of the history on its Parquet statistics.
     """
-    bounds = [F.min(key), F.max(key)]
-    low, high = batch.agg(*bounds).first()
-    if low is None:
-        return history.limit(0)
-    stretch = F.width_bucket(key, F.lit(low), F.lit(high), F.lit(_ID_RANGES))
-    ranges = [F.col(key).between(first, last) for _, first, last in batch.groupBy(stretch).agg(*bounds).collect()]
-    return lookup(history.where(reduce(operator.or_, ranges)), batch.select(key).distinct(), [key], "semi")
+    in_range = [F.col(key).between(first, last) for first, last in _covering_ranges(batch, key)]
+    nearby = history.where(reduce(operator.or_, in_range, F.lit(False)))
+    return lookup(nearby, batch.select(key).distinct(), [key], "semi")
 
 
 class BatchLog:

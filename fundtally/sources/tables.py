@@ -1,10 +1,14 @@
 """The source tables and their declared schemas.
 
-A data folder holds each table as ``<name>.parquet``, which may be one file or a folder of files.
+A data folder holds each table as ``<name>.parquet``, which may be one file or a folder of files. A large plan is
+best divided into folders by ``entity_id`` and ``year_month``, and a large ledger by ``posted_month=yyyymm``: jobs
+then open only the folders of their period.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from fundtally.operators.ledger import POSTED_MONTH
 from fundtally.storage import Location
 
 SCHEMAS = {
@@ -30,9 +34,16 @@ SCHEMAS = {
 }
 
 
+def _declared_columns(rows: DataFrame, name: str) -> DataFrame:
+    """Undo what a division into folders does to a table's columns, keeping the one that scans are pruned by."""
+    declared = StructType.fromDDL(SCHEMAS[name]).names
+    kept = [*declared, POSTED_MONTH] if name == "ledger_entries" and POSTED_MONTH in rows.columns else declared
+    return rows if rows.columns == kept else rows.select(kept)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A source table, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _declared_columns(spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet"), name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -41,5 +52,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = f"{data_dir}/{name}.parquet"
-    # A file stream watches a folder or a pattern, so a lone file is named by a pattern that only it matches.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}" if Location(spark, path).is_file() else path)
+    if Location(spark, path).is_file():
+        # A file stream watches a folder or a pattern, so a lone file is named by a pattern that only it matches.
+        path = f"{data_dir}/{{{name}.parquet}}"
+    return _declared_columns(reader.parquet(path), name)

@@ -1,5 +1,6 @@
 """Readers, writers and named datasets."""
 
+import re
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -7,15 +8,20 @@ from uuid import uuid4
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from fundtally import scratch
 from fundtally.operators.filters import filter_watchlist
 from fundtally.plans.extracts.inspection import load_named_datasets, source_table_sizes
+from fundtally.plans.spend.totals import spend_by_cost_center
+from fundtally.plans.trace.plan import facts_in_scope
 from fundtally.sources import catalog, jdbc, sinks
 from fundtally.sources.cell_sets import CUBE_HEADERS, rename_columns
 from fundtally.sources.rule_files import read_rules_csv
+from fundtally.sources.tables import read_table
+from fundtally.streaming.totals import stream_daily_expense
 from tests.books import awkward_books
-from tests.compare import assert_as_defined, assert_same_rows
+from tests.compare import assert_as_defined, assert_same_rows, executed_plan
 
 
 @pytest.fixture
@@ -42,6 +48,20 @@ def test_a_failed_query_is_reported(spark, database):
         jdbc.read_query(spark, database, "SELECT * FROM missing")
 
 
+def test_tables_divided_into_folders_are_pruned(spark, awkward_dir, configure, tmp_path):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    posted_month = F.year("posted_at") * 100 + F.month("posted_at")
+    ledger = read_table(spark, awkward_dir, "ledger_entries").withColumn("posted_month", posted_month)
+    ledger.write.partitionBy("posted_month").parquet(str(tmp_path / "ledger_entries.parquet"))
+    facts = read_table(spark, awkward_dir, "budget_facts")
+    facts.write.partitionBy("entity_id", "year_month").parquet(str(tmp_path / "budget_facts.parquet"))
+    for job, last_month in [(spend_by_cost_center, 202506), (facts_in_scope, 202512)]:
+        rows = job(spark, str(tmp_path))
+        assert re.search(rf"PartitionFilters: [^\]]*<= {last_month}", executed_plan(rows))
+        assert_as_defined(rows, job.__name__, awkward_dir)
+    assert_as_defined(stream_daily_expense(spark, str(tmp_path)), "stream_daily_expense", awkward_dir)
+
+
 def test_a_table_is_created_replaced_and_spared_an_empty_result(spark, tmp_path):
     for numbers, expected in [((0, 3), [0, 1, 2]), ((7, 9), [7, 8]), ((5, 5), [7, 8])]:
         sinks.replace_table(spark.range(*numbers), "published", str(tmp_path / "published"))
