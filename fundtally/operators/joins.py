@@ -8,6 +8,7 @@ hash of its keys. No earlier step is partitioned by that, both sides are shuffle
 Nothing is hinted to broadcast. Spark does that by itself for a side whose measured size is small enough.
 """
 
+import operator
 from collections.abc import Sequence
 from zlib import crc32
 
@@ -31,10 +32,12 @@ def lookup(
     ``also`` is a further condition that a match has to meet.
     """
     theirs = {key: f"_table_{key}" for key in keys}
-    salt = F.lit(crc32(repr([rows.columns, table.columns]).encode()))
-    conditions = [F.hash(salt, *keys) == F.hash(salt, *theirs.values())]
-    for key, their_key in theirs.items():
-        conditions.append(F.equal_null(key, their_key) if match_nulls else F.col(key) == F.col(their_key))
+    equal = F.equal_null if match_nulls else operator.eq
+    conditions = [equal(F.col(key), F.col(theirs[key])) for key in keys]
+    # Equal values of different types, such as int and bigint, hash differently, so such keys stay out of the hash.
+    if hashed := [key for key in keys if rows.schema[key].dataType == table.schema[key].dataType]:
+        salt = F.lit(crc32(repr([rows.columns, table.columns]).encode()))
+        conditions.insert(0, F.hash(salt, *hashed) == F.hash(salt, *map(theirs.get, hashed)))
     if also is not None:
         conditions.append(also)
     return rows.join(table.withColumnsRenamed(theirs), conditions, how).drop(*theirs.values())

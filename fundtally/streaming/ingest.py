@@ -63,5 +63,5 @@ def stream_load_monitor(
         .drop("window")
     )
     table = StoredTable(spark, f"{folder}/windows")
-    run_stream(windows, table.replace, folder, pace, mode="complete")
+    run_stream(windows, table.replace, folder, pace, mode="complete", state_partitions=8)
     return table.read(schema_if_absent=windows.schema)

@@ -10,6 +10,8 @@ from fundtally.scratch import scratch_scope
 # The step at which a stored table stands before the first batch, which has number 0.
 BEFORE_FIRST_BATCH = -1
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -26,9 +28,17 @@ CATCH_UP = Pace()
 
 
 def run_stream(
-    stream: DataFrame, handle: Callable[[DataFrame, int], object], folder: str, pace: Pace, mode: str = "append"
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], object],
+    folder: str,
+    pace: Pace,
+    mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
-    """Pass each micro-batch to ``handle(batch, batch_id)``, recording progress under ``folder``."""
+    """Pass each micro-batch to ``handle(batch, batch_id)``, recording progress under ``folder``.
+
+    Spark keeps a state store per shuffle partition. ``state_partitions`` spares a small state that many.
+    """
 
     def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
@@ -36,7 +46,14 @@ def run_stream(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle_in_scope).outputMode(mode).trigger(**trigger)
-    query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
+    settings = stream.sparkSession.conf
+    usual_partitions = settings.get(_PARTITIONS)
+    # A stream copies the session's settings as it starts, so they can be put back at once.
+    settings.set(_PARTITIONS, state_partitions or usual_partitions)
+    try:
+        query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
+    finally:
+        settings.set(_PARTITIONS, usual_partitions)
     try:
         query.awaitTermination()
     finally:

@@ -38,6 +38,13 @@ def test_null_keys_match_only_on_request(spark):
     assert dict(lookup(rows, table, ["key"], match_nulls=True).collect()) == {"a": 1, "": None, None: 2}
 
 
+def test_keys_of_different_types_match_by_value(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 2)], "name string, year int")
+    table = spark.createDataFrame([("a", 1, True)], "name string, year bigint, found boolean")
+    assert dict(lookup(rows, table, ["name", "year"]).drop("name").collect()) == {1: True, 2: None}
+    assert lookup(rows, table, ["year"], "semi").collect() == [("a", 1)]
+
+
 def test_the_hot_key_of_a_group_total_is_split(skewed):
     totalled = with_group_totals(skewed, ["key"], size=F.count("*"))
     assert {row.size for row in totalled.collect() if row.key == "hot"} == {10_000}
