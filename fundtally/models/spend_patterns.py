@@ -103,7 +103,8 @@ def spend_profile_clusters(
     if profiles.isEmpty():
         return profiles.select("project", "n_rows", F.lit(0).alias("cluster_no"))
     vectors = profiles.withColumn("features", array_to_vector("shares"))
-    starts = [KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster_no") for seed in _KMEANS_SEEDS]
-    models = run_together(spark, *(partial(start.fit, vectors) for start in starts))
+    # The default solver fails when there are fewer distinct profiles than clusters.
+    k_means = partial(KMeans, k=clusters, maxIter=50, solver="row", predictionCol="cluster_no")
+    models = run_together(spark, *(partial(k_means(seed=seed).fit, vectors) for seed in _KMEANS_SEEDS))
     tightest = min(models, key=lambda model: round(model.summary.trainingCost, 6))
     return tightest.transform(vectors).select("project", "n_rows", "cluster_no")
