@@ -11,6 +11,7 @@ from fundtally.jobs import all_jobs
 from fundtally.period import DEFAULT_PERIOD, Period
 from fundtally.plans.close.monthly import CannotClose, close_month
 from fundtally.session import build_session
+from fundtally.sources.rule_files import read_rules_csv
 from fundtally.sources.sinks import write_dataset
 
 log = logging.getLogger(__name__)
@@ -29,6 +30,7 @@ def _parser() -> argparse.ArgumentParser:
 
     close = commands.add_parser("close", parents=[books], help="write a month's report and side extracts")
     close.add_argument("--out", required=True, help="folder to write to")
+    close.add_argument("--rules", help="CSV file of projects and rule labels, in place of the project_rules table")
     close.add_argument("--single-anchor", action="store_true", help="give every project exactly one anchor row")
 
     run = commands.add_parser("run", parents=[books], help="run one job")
@@ -40,8 +42,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def _close(spark: SparkSession, options: argparse.Namespace) -> int:
     period = Period(options.entity, options.year, options.month)
+    tables = {"project_rules": read_rules_csv(spark, options.rules)} if options.rules else None
     try:
-        close_month(spark, options.data, period, options.out, single_anchor=options.single_anchor)
+        close_month(spark, options.data, period, options.out, single_anchor=options.single_anchor, tables=tables)
     except CannotClose as reason:
         log.error("%s was not closed. %s", period, reason)
         return 1
@@ -66,8 +69,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return the exit status."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, job in all_jobs().items():
-            print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:30} {inspect.getdoc(job).splitlines()[0]}" for name, job in all_jobs().items()))
         return 0
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     return (_close if options.command == "close" else _run)(build_session(), options)

@@ -4,7 +4,7 @@ Timestamps carry no time zone, and nothing here depends on the session's.
 """
 
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -77,13 +77,23 @@ def closing_time(posted_at: ColumnOrName) -> Column:
     return F.date_add(F.last_day(posted_at), CLOSING_DAY).cast("timestamp_ntz")
 
 
-def parse_timestamp(text: ColumnOrName, strict: bool = False) -> Column:
-    """Read ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss`` or ``dd/MM/yyyy``, ignoring outer spaces.
+def _parse_with_pattern(text: Column, pattern: str) -> Column:
+    # Read in the session's zone, a time in the hour that daylight saving skips would be moved.
+    in_utc = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    return moment(datetime(1970, 1, 1)) + F.unix_micros(in_utc) * timedelta(microseconds=1)
 
-    Any other text, and an impossible date, gives null, or fails the job if ``strict``. Null stays null.
+
+def parse_timestamp(text: ColumnOrName, strict: bool = False, pattern: str | None = None) -> Column:
+    """Read ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss`` or ``dd/MM/yyyy``, or else a given Spark datetime pattern.
+
+    Outer spaces are ignored. Any other text, and an impossible date, gives null, or fails the job if ``strict``.
+    Null stays null.
     """
-    year_first = F.regexp_replace(F.trim(text), _DAY_FIRST, "$3-$2-$1")
-    parsed = F.regexp_extract(year_first, _YEAR_FIRST, 0).try_cast("timestamp_ntz")
+    if pattern:
+        parsed = _parse_with_pattern(F.trim(text), pattern)
+    else:
+        year_first = F.regexp_replace(F.trim(text), _DAY_FIRST, "$3-$2-$1")
+        parsed = F.regexp_extract(year_first, _YEAR_FIRST, 0).try_cast("timestamp_ntz")
     if not strict:
         return parsed
     failure = F.raise_error(F.concat(F.lit("Unreadable date: "), text))

@@ -10,7 +10,7 @@ amounts with everything counted once.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtally.functions.columns import quoted
@@ -43,6 +43,7 @@ BASE_COLUMNS = (
     "is_anchor",
 )
 MASKED_COLUMNS = ("project_budget", "project_revenue", "project_spent_month", "project_spent_ytd", *MAIN_SOURCES)
+# Names in use while the report is put together, which a column for a revenue nature must not take.
 WORKING_COLUMNS = ("listings", "anchor_row", "anchor_unit")
 REPORT_FIGURES = Figures("project_spent_month", "project_spent_ytd", "project_revenue", "project_budget")
 
@@ -132,11 +133,6 @@ def mask_project_totals(rows: DataFrame) -> DataFrame:
     return mask_repeated_totals(rows, MASKED_COLUMNS)
 
 
-def is_reportable() -> Column:
-    """Whether a row is classified and its year-to-date amount is anything but 0, which includes having none."""
-    return (F.col("rule_label") != DEFAULT_LABEL) & ~F.col("appropriated_ytd").eqNullSafe(0)
-
-
 def filter_reportable(rows: DataFrame) -> DataFrame:
-    """The rows that the report shows."""
-    return rows.where(is_reportable())
+    """Drop unclassified rows and rows whose year-to-date amount is 0. Rows without an amount stay."""
+    return rows.where((F.col("rule_label") != DEFAULT_LABEL) & ~F.col("appropriated_ytd").eqNullSafe(0))

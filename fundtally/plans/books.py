@@ -1,6 +1,7 @@
 """The source tables of a data folder, seen for one period."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,18 +12,24 @@ from fundtally.operators.filters import filter_snapshot, filter_snapshot_month
 from fundtally.operators.ledger import spend_by_cost_center
 from fundtally.period import DEFAULT_PERIOD, Period
 from fundtally.scratch import output_path
-from fundtally.sources.tables import read_table
+from fundtally.sources.tables import conform, read_table
 
 
 @dataclass
 class Books:
-    """Names the tables and the intermediate results that many jobs start from."""
+    """Names the tables and the intermediate results that many jobs start from.
+
+    Tables that are ``given`` take the place of the data folder's.
+    """
 
     spark: SparkSession
     data_dir: str
     period: Period = DEFAULT_PERIOD
+    given: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
+        if name in self.given:
+            return conform(self.given[name], name)
         return read_table(self.spark, self.data_dir, name)
 
     def period_path(self, out_dir: str | None, name: str) -> str:

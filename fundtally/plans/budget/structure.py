@@ -31,7 +31,7 @@ def revenue_pivot(
     wide = write_dataset(pivot_revenue(books.revenue, columns), books.period_path(out_dir, "revenue_pivot"))
     by_nature = {nature: quoted(name) for name, nature in columns.items()}
     n_natures = F.size(F.array_remove(F.array(F.lit(0), *by_nature.values()), 0))
-    main = {name: by_nature.pop(nature, F.lit(0)) for name, nature in MAIN_SOURCES.items()}
+    main = {name: by_nature.get(nature, F.lit(0)) for name, nature in MAIN_SOURCES.items()}
     return wide.select(
         "project",
         *(row_total([amount]).alias(name) for name, amount in main.items()),

@@ -5,9 +5,11 @@ best divided into folders by ``entity_id`` and ``year_month``, and a large ledge
 then open only the folders of their period.
 """
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
+from fundtally.functions.dates import parse_timestamp
 from fundtally.operators.ledger import POSTED_MONTH
 from fundtally.storage import Location
 
@@ -46,6 +48,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _declared_columns(spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet"), name)
 
 
+def conform(rows: DataFrame, name: str) -> DataFrame:
+    """Give rows from elsewhere, such as a database, the types that a source table declares.
+
+    They need only the columns that the job uses. Timestamps may come as text; an unreadable one fails the job.
+    """
+
+    def typed(column: StructField) -> Column:
+        if column.dataType == TimestampNTZType() and rows.schema[column.name].dataType == StringType():
+            return parse_timestamp(column.name, strict=True)
+        return F.col(column.name).cast(column.dataType)
+
+    declared = [column for column in StructType.fromDDL(SCHEMAS[name]) if column.name in rows.columns]
+    return rows.select(*(typed(column).alias(column.name) for column in declared))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A source table as a stream of its files, taken in the order in which they were written."""
     reader = spark.readStream.schema(SCHEMAS[name])

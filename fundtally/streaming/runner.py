@@ -1,17 +1,16 @@
 """Running a stream batch by batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fundtally.scratch import scratch_scope
 
 # The step at which a stored table stands before the first batch, which has number 0.
 BEFORE_FIRST_BATCH = -1
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -27,6 +26,17 @@ class Pace:
 CATCH_UP = Pace()
 
 
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, number: int) -> Iterator[None]:
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, number)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def run_stream(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], object],
@@ -46,14 +56,9 @@ def run_stream(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle_in_scope).outputMode(mode).trigger(**trigger)
-    settings = stream.sparkSession.conf
-    usual_partitions = settings.get(_PARTITIONS)
     # A stream copies the session's settings as it starts, so they can be put back at once.
-    settings.set(_PARTITIONS, state_partitions or usual_partitions)
-    try:
+    with _shuffle_partitions(stream.sparkSession, state_partitions) if state_partitions else nullcontext():
         query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
-    finally:
-        settings.set(_PARTITIONS, usual_partitions)
     try:
         query.awaitTermination()
     finally:

@@ -1,10 +1,12 @@
 import os
 from collections.abc import Callable, Iterator
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
 
 from fundtally import build_session
+from fundtally.sources import jdbc
 from tests.books import awkward_books, write_books
 
 
@@ -43,6 +45,12 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def database() -> jdbc.Connection:
+    """An in-memory database inside the test's own JVM."""
+    return jdbc.Connection(f"jdbc:derby:memory:{uuid4().hex};create=true")
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

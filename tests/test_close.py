@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +27,8 @@ from fundtally.plans.close.monthly import (
 from fundtally.plans.extracts.cell_sets import revenue_mix
 from fundtally.plans.extracts.datasets import daily_expense
 from fundtally.plans.projects.amounts import project_appropriation
+from fundtally.sources import jdbc
+from fundtally.sources.rule_files import read_rules_csv
 from fundtally.storage import Location
 from tests.books import write_books
 from tests.compare import assert_as_defined, executed_plan
@@ -134,7 +137,8 @@ def test_side_extracts_are_written(spark, closed):
     assert read("watched_plans").select("project", "closing_month").collect() == [("Beta", 2)]
     audited = read("rule_audit").groupBy("rule_label").count()
     assert dict(audited.collect()) == {"100% CSN": 7, "100% CSN Total": 1, "CI Único": 3}
-    assert len({file.parent for file in files_in(closed / "rule_audit")}) == 3
+    folders = {file.parent.name for file in files_in(closed / "rule_audit")}
+    assert folders == {"rule=100_CSN", "rule=100_CSN_Total", "rule=CI_Unico"}
 
 
 def test_a_single_anchor_and_a_formula_of_ones_own(spark, agency):
@@ -144,6 +148,32 @@ def test_a_single_anchor_and_a_formula_of_ones_own(spark, agency):
     assert sorted(amounts.collect()) == [("A1", 160), ("B1", 500), ("G1", 5), ("O2", 30)]
 
 
+def test_the_ledger_from_a_database_and_the_rules_from_a_csv_file(spark, agency, database, configure, tmp_path):
+    configure({"spark.sql.session.timeZone": spark._jvm.java.util.TimeZone.getDefault().getID()})
+    ledger = Books(spark, agency).ledger.withColumn("amount", F.col("amount") * 10)
+    text_types = {"createTableColumnTypes": "account_code VARCHAR(30), kind VARCHAR(20)"}
+    jdbc.replace_database_table(ledger, jdbc.Connection(database.url, text_types), "postings")
+    query = 'SELECT "posted_at", "account_code", "kind", "amount" FROM postings'
+    (tmp_path / "rules.csv").write_text("project,rule\nAlpha,100% CSN\n")
+    tables = {
+        "ledger_entries": jdbc.read_query(spark, database, query, split_by='"posted_at"', splits=3),
+        "project_rules": read_rules_csv(spark, str(tmp_path / "rules.csv")),
+    }
+    report = close_month(spark, agency, FEBRUARY, tables=tables)
+    assert report.select("project", "appropriated_ytd").collect() == [("Alpha", 1600)]
+
+
+def test_given_dates_may_be_text_but_must_be_readable(spark, agency):
+    def spend(posted_at):
+        columns = ["posted_at", "account_code", "kind", "amount"]
+        ledger = spark.createDataFrame([(posted_at, "a", "DESPESA", 5)], columns)
+        return Books(spark, agency, FEBRUARY, {"ledger_entries": ledger}).spend.collect()
+
+    assert spend("28/02/2025") == [("a", 5, 5)]
+    with pytest.raises(PySparkException, match="Unreadable date: 30/02/2025"):
+        spend("30/02/2025")
+
+
 def test_an_invalid_month_writes_nothing(spark, agency, awkward_dir, tmp_path):
     assert cli.main(["close", "--data", agency, "--month", "13", "--out", str(tmp_path)]) == 1
     assert appropriation_report(spark, agency, Period(month=0), str(tmp_path)).isEmpty()

@@ -64,6 +64,11 @@ def test_parse_timestamp_takes_three_exact_forms(spark):
     assert_maps(spark, dates.parse_timestamp, readable | dict.fromkeys(unreadable))
 
 
+def test_parse_timestamp_with_a_pattern(spark):
+    cases = {"09.03.2025 02h30": datetime(2025, 3, 9, 2, 30), "31.06.2025 00h00": None, "2025-03-09": None}
+    assert_maps(spark, lambda text: dates.parse_timestamp(text, pattern="dd.MM.yyyy HH'h'mm"), cases)
+
+
 def test_strict_parsing_fails_on_a_bad_date_but_not_on_null(spark):
     def strictly(text):
         return dates.parse_timestamp(text, strict=True)

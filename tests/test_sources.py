@@ -4,7 +4,6 @@ import re
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
-from uuid import uuid4
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -24,12 +23,6 @@ from tests.books import awkward_books
 from tests.compare import assert_as_defined, assert_same_rows, executed_plan
 
 
-@pytest.fixture
-def database() -> jdbc.Connection:
-    """An in-memory database inside the test's own JVM."""
-    return jdbc.Connection(f"jdbc:derby:memory:{uuid4().hex};create=true")
-
-
 @pytest.mark.parametrize("split_by", [None, '"id"', '"day"'])
 def test_a_database_round_trip_keeps_names_types_and_values(spark, database, split_by):
     rows = [(1, 'Ação "A"  ', Decimal("-1.50"), date(2025, 6, 30)), (90, "x" * 40_000, None, date(2024, 1, 1))]
