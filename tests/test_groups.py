@@ -45,7 +45,9 @@ def test_keys_of_different_types_match_by_value(spark):
     assert lookup(rows, table, ["year"], "semi").collect() == [("a", 1)]
 
 
-def test_the_hot_key_of_a_group_total_is_split(skewed):
+@pytest.mark.parametrize("partitions", ["64", "2001"])
+def test_the_hot_key_of_a_group_total_is_split(skewed, configure, partitions):
+    configure({"spark.sql.shuffle.partitions": partitions})
     totalled = with_group_totals(skewed, ["key"], size=F.count("*"))
     assert {row.size for row in totalled.collect() if row.key == "hot"} == {10_000}
     assert "skew=true" in executed_plan(totalled)
