@@ -53,7 +53,8 @@ def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """
     numerator, denominator = as_column(numerator), as_column(denominator)
     nearest = F.try_divide(F.abs(numerator), F.abs(denominator)).cast(TOTAL)
-    too_high = (nearest - CENT / 2) * F.abs(denominator) > F.abs(numerator)
+    # A difference keeps every place, while comparing wide decimals directly would cut both to the shorter scale.
+    too_high = F.signum((nearest - CENT / 2) * F.abs(denominator) - F.abs(numerator)) > 0
     magnitude = nearest - too_high.cast("int") * CENT
     return (magnitude * F.when((numerator < 0) == (denominator < 0), 1).otherwise(-1)).cast(TOTAL)
 

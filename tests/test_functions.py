@@ -93,6 +93,7 @@ def test_rounded_ratio_agrees_with_exact_fractions(spark):
     cents = [[random.randint(-size, size) for _ in range(3)] for size in (10, 10**3, 10**15) for _ in range(300)]
     # Exact halves, and values that only the seventh place or a later one keeps from being halves.
     cents += [[sign * (10**12 + off), 1, 2 * 10**12] for sign in (1, -1) for off in (-1, 0, 1)]
+    cents += [[10**12, 1, sign * (2 * 10**12 + off)] for sign in (1, -1) for off in (-1, 1)]
     amounts = [[Decimal(n).scaleb(-2) for n in row] for row in cents]
     rows = spark.createDataFrame(amounts, "a decimal(38,2), b decimal(38,2), c decimal(38,2)")
     for a, b, c, found in rows.withColumn("found", money.rounded_ratio(F.col("a") * F.col("b"), "c")).collect():
@@ -104,6 +105,13 @@ def test_rounded_ratio_agrees_with_exact_fractions(spark):
         assert Fraction(found) == (nearest if exact > 0 else -nearest)
 
 
+def test_rounded_ratio_sees_a_shortfall_of_less_than_a_cent(spark):
+    def of_125(denominator):
+        return money.rounded_ratio(F.lit(125).cast(money.TOTAL), denominator)
+
+    assert_maps(spark, of_125, {Decimal("25000.00"): money.CENT, Decimal("25000.01"): 0}, money.TOTAL)
+
+
 def test_money_format(spark):
     cases = {"1234.5": "1,234.50", "-0.065": "-0.07", "0.125": "0.13", "-0.004": "0.00", "-1000000": "-1,000,000.00"}
     assert_maps(spark, money.format_money, {Decimal(value): text for value, text in cases.items()}, "decimal(18,3)")
