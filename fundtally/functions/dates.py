@@ -65,11 +65,11 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def in_year(posted_at: ColumnOrName, year: int, through_month: int = 12) -> Column:
-    """Whether a timestamp lies between 1 January and the end of a month, as a range a source can prune by."""
-    end = datetime(year + through_month // 12, through_month % 12 + 1, 1)
+def in_years(posted_at: ColumnOrName, first: int, last: int, through_month: int = 12) -> Column:
+    """Whether a timestamp lies from January of one year through a month of another, as a range for the source."""
+    end = datetime(last + through_month // 12, through_month % 12 + 1, 1)
     posted_at = as_column(posted_at)
-    return (posted_at >= moment(datetime(year, 1, 1))) & (posted_at < moment(end))
+    return (posted_at >= moment(datetime(first, 1, 1))) & (posted_at < moment(end))
 
 
 def closing_time(posted_at: ColumnOrName) -> Column:

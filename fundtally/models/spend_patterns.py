@@ -7,13 +7,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundtally.functions.dates import MONTHS, in_year
+from fundtally.functions.dates import MONTHS
 from fundtally.functions.money import or_zero, safe_ratio, total, total_or_zero
 from fundtally.operators.filters import with_values
 from fundtally.operators.groups import with_group_totals
 from fundtally.operators.hierarchy import centers_of
 from fundtally.operators.joins import lookup
-from fundtally.operators.ledger import expenses
+from fundtally.operators.ledger import expenses, posted_in
 from fundtally.period import DEFAULT_PERIOD, Period
 from fundtally.plans.books import Books
 from fundtally.scratch import materialize
@@ -50,12 +50,12 @@ def forecast_rest_of_year_spend(spark: SparkSession, data_dir: str, period: Peri
     A small or new project takes its ratio from peers whose postings lean as early or as late as its own.
     """
     books = Books(spark, data_dir, period)
-    in_scope = in_year("posted_at", period.year - 1) | in_year("posted_at", period.year)
+    postings = with_values(expenses(posted_in(books.ledger, period.year - 1, period.year)), "amount")
     this_year, to_date = F.col("year") == period.year, F.col("month_no") <= period.month
     known, amount = ~this_year | to_date, F.col("amount")
     lean = _shrunk(_postings_where(to_date, F.col("month_no")), _postings_where(to_date), (period.month + 1) / 2)
     history = (
-        _project_months(with_values(expenses(books.ledger), "amount").where(in_scope), books.master)
+        _project_months(postings, books.master)
         .groupBy("project")
         .agg(
             total_or_zero(F.when(this_year & to_date, amount)).alias("spent_ytd"),

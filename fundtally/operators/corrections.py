@@ -44,6 +44,7 @@ def apply_changes(booked: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def live_entries(versions: DataFrame) -> DataFrame:
+    """The versions that are not deletions, as plain entries."""
     return versions.where(~F.col("deleted")).drop("deleted")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtally.functions.codes import code_suffix
-from fundtally.functions.dates import in_year
+from fundtally.functions.dates import in_years
 from fundtally.functions.money import row_total, total, total_or_zero
 from fundtally.operators.filters import with_values
 
@@ -17,16 +17,19 @@ EXPENSE, REVENUE, TRANSFER = "DESPESA", "RECEITA", "TRANSFERÊNCIA"
 POSTED_MONTH = "posted_month"
 
 
+def posted_in(ledger: DataFrame, first_year: int, last_year: int, through_month: int = 12) -> DataFrame:
+    """The postings from January of one year through a month of another, opening only those months' folders."""
+    if POSTED_MONTH in ledger.columns:
+        ledger = ledger.where(F.col(POSTED_MONTH).between(first_year * 100 + 1, last_year * 100 + through_month))
+    return ledger.where(in_years("posted_at", first_year, last_year, through_month))
+
+
 def filter_ledger_scope(
     ledger: DataFrame, year: int | None = None, through_month: int = 12, kind: str = EXPENSE
 ) -> DataFrame:
     """The postings of one kind, from January through a month of one year, or of all time for ``None``."""
     ledger = ledger.where(F.col("kind") == kind)
-    if year is None:
-        return ledger
-    if POSTED_MONTH in ledger.columns:
-        ledger = ledger.where(F.col(POSTED_MONTH).between(year * 100 + 1, year * 100 + through_month))
-    return ledger.where(in_year("posted_at", year, through_month))
+    return ledger if year is None else posted_in(ledger, year, year, through_month)
 
 
 def expenses(ledger: DataFrame, year: int | None = None, through_month: int = 12) -> DataFrame:

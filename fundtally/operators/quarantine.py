@@ -7,8 +7,10 @@ OK = "ok"
 
 
 def accepted(checked: DataFrame) -> DataFrame:
+    """The rows that passed their checks."""
     return checked.where(F.col("status") == OK)
 
 
 def rejected(checked: DataFrame) -> DataFrame:
+    """The rows that belong in a quarantine."""
     return checked.where(F.col("status") != OK)

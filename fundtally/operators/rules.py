@@ -53,6 +53,7 @@ class Figures:
     in_cents: bool = False
 
     def rounded(self) -> "Figures":
+        """The same columns, giving amounts in cents."""
         return replace(self, in_cents=True)
 
     def funded(self, spent: str) -> Column:
@@ -93,16 +94,19 @@ class RuleBook:
         return [*self.formulas, *self.table_rules]
 
     def without(self, *labels: str) -> "RuleBook":
+        """A copy in which these labels pass through."""
         return RuleBook(
             {label: rule for label, rule in self.formulas.items() if label not in labels},
             {label: rule for label, rule in self.table_rules.items() if label not in labels},
         )
 
     def with_formula(self, formula: Formula, *labels: str) -> "RuleBook":
+        """A copy in which these labels follow a formula, whatever rule they had."""
         rest = self.without(*labels)
         return replace(rest, formulas={**rest.formulas, **dict.fromkeys(labels, formula)})
 
     def with_table_rule(self, rule: TableRule, *labels: str) -> "RuleBook":
+        """A copy in which the rows of each of these labels go through a table rule."""
         rest = self.without(*labels)
         return replace(rest, table_rules={**rest.table_rules, **dict.fromkeys(labels, rule)})
 

@@ -5,7 +5,11 @@ WITH RECURSIVE walk(company_id, code, seen, next_code, outcome) AS (
     UNION ALL
     SELECT
         w.company_id, w.code, list_append(seen, m.code), m.successor_code,
-        CASE WHEN m.code IS NULL THEN 'dead_end' WHEN m.active = 't' THEN 'resolved' WHEN list_contains(seen, m.code) THEN 'loop' END
+        CASE
+            WHEN m.code IS NULL THEN 'dead_end'
+            WHEN m.active = 't' THEN 'resolved'
+            WHEN list_contains(seen, m.code) THEN 'loop'
+        END
     FROM walk w LEFT JOIN cost_center_master m ON m.company_id = w.company_id AND m.code = next_code
     WHERE outcome IS NULL
 )

@@ -1,5 +1,6 @@
 WITH mentions AS (
-    SELECT DISTINCT project, false AS is_rule, NULL AS rule_label FROM budget_facts WHERE year_month BETWEEN 202501 AND 202512
+    SELECT DISTINCT project, false AS is_rule, NULL AS rule_label
+    FROM budget_facts WHERE year_month BETWEEN 202501 AND 202512
     UNION ALL
     SELECT project, true, rule_label FROM project_rules
 )
@@ -12,7 +13,8 @@ SELECT
         WHEN len(rule_labels) > 1 THEN 'conflict'
         WHEN n_rule_rows > 1 THEN 'repeated'
         WHEN len(rule_labels) = 0 THEN 'no_label'
-        WHEN rule_labels[1] NOT IN ('100% CSN', 'CI Único', '100% CSN Total', 'CCTF', '100% CONV', '100% EB') THEN 'unknown_label'
+        WHEN rule_labels[1] NOT IN ('100% CSN', 'CI Único', '100% CSN Total', 'CCTF', '100% CONV', '100% EB')
+            THEN 'unknown_label'
         ELSE 'ok'
     END AS status
 FROM mentions

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundtally.functions.dates import every_month, in_year
+from fundtally.functions.dates import every_month
 from fundtally.functions.money import or_zero, safe_ratio, total
 from fundtally.operators import cube, ledger
 from fundtally.operators.filters import with_values
@@ -70,12 +70,11 @@ def plan_versus_spend_by_month(spark: SparkSession, data_dir: str, period: Perio
     """Each project's planned expense against its spend, by month and cumulated, beside the year before."""
     books = Books(spark, data_dir, period)
     keys = ["project", "month_no"]
-    years = {"spent": in_year("posted_at", period.year), "spent_prior_year": in_year("posted_at", period.year - 1)}
+    years = {"spent": period.year, "spent_prior_year": period.year - 1}
     center_months = (
-        ledger.expenses(books.ledger)
-        .where(years["spent"] | years["spent_prior_year"])
+        ledger.expenses(ledger.posted_in(books.ledger, period.year - 1, period.year))
         .groupBy("cost_center", F.month("posted_at").alias("month_no"))
-        .agg(*(total(F.when(in_scope, F.col("amount"))).alias(name) for name, in_scope in years.items()))
+        .agg(*(total(F.when(F.year("posted_at") == years[name], F.col("amount"))).alias(name) for name in years))
     )
     spent = (
         lookup(centers_of(books.master, "project"), center_months, ["cost_center"], "inner")

@@ -7,8 +7,10 @@ WITH planned AS (
 ), booked AS (
     SELECT
         project, month(posted_at)::INT AS month_no,
-        sum(amount) FILTER (year(posted_at) = 2025) AS this_year, sum(amount) FILTER (year(posted_at) = 2024) AS last_year
-    FROM ledger_entries JOIN (SELECT DISTINCT project, cost_center FROM cost_centers) ON cost_center = right(account_code, 16)
+        sum(amount) FILTER (year(posted_at) = 2025) AS this_year, sum(amount) FILTER (year(posted_at) = 2024)
+            AS last_year
+    FROM ledger_entries
+    JOIN (SELECT DISTINCT project, cost_center FROM cost_centers) ON cost_center = right(account_code, 16)
     WHERE kind = 'DESPESA'
     GROUP BY ALL
 )

@@ -5,7 +5,8 @@ SELECT
     sum(budget) OVER in_month AS summed_budget,
     sum(revenue) OVER in_month AS summed_revenue,
     summed_revenue::DOUBLE / nullif(summed_budget, 0)::DOUBLE AS summed_coefficient,
-    snapshot_label AS latest_label, budget AS latest_budget, revenue AS latest_revenue, coefficient AS latest_coefficient
+    snapshot_label AS latest_label, budget AS latest_budget, revenue AS latest_revenue, coefficient
+        AS latest_coefficient
 FROM plan_revision_history
 WHERE year(taken_on) = 2025
 WINDOW in_month AS (PARTITION BY project, month(taken_on))

@@ -3,7 +3,8 @@
 WITH cents AS (
     SELECT snapshot_label, project, month_no, (COLUMNS('expense|revenue') * 100)::HUGEINT FROM monthly_plan_ratio
 ), numbers AS (
-    SELECT *, (20000 * revenue_budget + sign(revenue_budget) * abs(expense_planned)) // nullif(2 * expense_planned, 0) AS p
+    SELECT *, (20000 * revenue_budget + sign(revenue_budget) * abs(expense_planned))
+        // nullif(2 * expense_planned, 0) AS p
     FROM cents
 )
 SELECT

@@ -4,7 +4,8 @@ WITH cells AS (
     UNION ALL SELECT 'budget_facts', *
     FROM (SELECT COLUMNS(*)::VARCHAR FROM budget_facts) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL SELECT 'cost_center_master', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM cost_center_master) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM cost_center_master)
+        UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL SELECT 'project_rules', *
     FROM (SELECT COLUMNS(*)::VARCHAR FROM project_rules) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 )

@@ -8,12 +8,14 @@ WITH cents AS (
     JOIN project_appropriation p USING (project)
     WHERE rule_label IN ('100% CSN', 'CI Único') AND coefficient IS NOT NULL
 ), shares AS (
-    SELECT *, (2 * s * r + sign(s) * abs(b)) // (2 * b) AS part, (2 * whole * r + sign(whole) * abs(b)) // (2 * b) AS due
+    SELECT *, (2 * s * r + sign(s) * abs(b)) // (2 * b) AS part, (2 * whole * r + sign(whole) * abs(b)) // (2 * b)
+        AS due
     FROM cents
 ), settled AS (
     SELECT
         *,
-        if(row_number() OVER (of_project ORDER BY abs(s) DESC, cost_center) = 1, due - sum(part) OVER of_project, 0) AS rest
+        if(row_number() OVER (of_project ORDER BY abs(s) DESC, cost_center) = 1, due - sum(part) OVER of_project, 0)
+            AS rest
     FROM shares
     WINDOW of_project AS (PARTITION BY project)
 )

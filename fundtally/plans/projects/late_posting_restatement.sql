@@ -10,7 +10,8 @@ SELECT
     project, rule_label,
     spent_month - coalesce(in_month, 0) AS late_month,
     spent_ytd - coalesce(in_year, 0) AS late_ytd,
-    if(rule_label IN ('100% CSN', 'CI Único'), coalesce(in_year, 0)::DOUBLE * coefficient, appropriated_ytd) AS closed_ytd,
+    if(rule_label IN ('100% CSN', 'CI Único'), coalesce(in_year, 0)::DOUBLE * coefficient, appropriated_ytd)
+        AS closed_ytd,
     appropriated_ytd AS current_ytd
 FROM project_appropriation LEFT JOIN closed USING (project)
 WHERE late_month <> 0 OR late_ytd <> 0

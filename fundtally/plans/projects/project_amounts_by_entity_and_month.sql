@@ -16,7 +16,8 @@ WITH facts AS (
     GROUP BY ALL
 ), spend AS (
     SELECT entity_id, month_no, project, sum(spent_month) AS in_month, sum(spent_ytd) AS in_year
-    FROM (SELECT DISTINCT entity_id, month_no, project, cost_center FROM expense JOIN cost_centers USING (project, action_name))
+    FROM (SELECT DISTINCT entity_id, month_no, project, cost_center
+        FROM expense JOIN cost_centers USING (project, action_name))
     JOIN center_spend_by_closing_month USING (month_no, cost_center)
     GROUP BY ALL
 ), figures AS (

@@ -2,7 +2,8 @@
 SELECT
     posted_text, n_rows,
     CASE WHEN year(moment) > 0
-        AND trim(posted_text, ' ') IN (strftime(moment, '%Y-%m-%d'), strftime(moment, '%Y-%m-%d %H:%M:%S'), strftime(moment, '%d/%m/%Y'))
+        AND trim(posted_text, ' ')
+            IN (strftime(moment, '%Y-%m-%d'), strftime(moment, '%Y-%m-%d %H:%M:%S'), strftime(moment, '%d/%m/%Y'))
         THEN moment
     END AS posted_at
 FROM (

@@ -1,9 +1,9 @@
 """Stored expense totals."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fundtally.functions.dates import moment
@@ -24,18 +24,12 @@ def _day_totals(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_load(table: StoredTable, postings: DataFrame, cutoff: datetime) -> None:
-    """Merge in the postings loaded since the table's last cutoff and before this one.
-
-    The cutoff is recorded in the same commit as the totals, so no posting is ever added twice. This takes for
-    granted that postings do not reach the ledger with a ``loaded_at`` that has already been passed.
-    """
+def _pending_loads(entries: DataFrame, cutoffs: Sequence[datetime]) -> list[Row]:
+    """The span of load times and of entry ids in each stretch between two cutoffs that has entries."""
     loaded_at = F.col("loaded_at")
-    if (reached := table.step) is not None:
-        postings = postings.where(loaded_at >= moment(datetime.fromisoformat(reached)))
-    load = postings.where(loaded_at < moment(cutoff)).withColumns({"n_rows": F.lit(1), "last_loaded_at": loaded_at})
-    step = cutoff.isoformat(timespec="microseconds")
-    table.merge(_day_totals(load), lambda stored, new: _day_totals(stored.unionByName(new)), step)
+    stretch = sum(((loaded_at >= moment(cutoff)).cast("int") for cutoff in cutoffs), F.lit(0)).alias("stretch")
+    spans = entries.groupBy(stretch).agg(F.min(loaded_at), F.max(loaded_at), F.min("entry_id"), F.max("entry_id"))
+    return sorted(spans.drop("stretch").collect())
 
 
 def daily_expense_refresh(
@@ -50,18 +44,27 @@ def daily_expense_refresh(
     Only the months that a load touches are rewritten. A backlog is worked off in steps, one per cutoff and one
     for the rest, so that a stop loses at most one of them. By default the first half year is one step and the
     third quarter another.
+
+    The last load time is recorded in the same commit as the totals, so no posting is added twice. This takes for
+    granted that no posting reaches the ledger later with a ``loaded_at`` that has already been recorded.
     """
-    postings = ledger.expenses(Books(spark, data_dir).ledger, period.year)
-    path = output_path(spark, out_dir, f"refreshed_expense/{period.year}")
-    table = StoredTable(spark, path, part=F.month("posted_at"))
     if cutoffs is None:
         cutoffs = [datetime(period.year, 7, 1), datetime(period.year, 10, 1)]
-    (newest,) = postings.agg(F.max("loaded_at")).first()
-    # A cutoff beyond the newest load would be recorded as reached, and hide the loads still to come before it.
-    end = (newest or datetime.min) + timedelta(microseconds=1)
-    for cutoff in sorted({min(cutoff, end) for cutoff in [*cutoffs, end]}):
-        merge_load(table, postings, cutoff)
-    return table.read()
+    table = StoredTable(spark, output_path(spark, out_dir, f"refreshed_expense/{period.year}"), F.month("posted_at"))
+    loaded_at = F.col("loaded_at")
+    entries = Books(spark, data_dir).ledger
+    if (reached := table.step) is not None:
+        entries = entries.where(loaded_at > moment(datetime.fromisoformat(reached)))
+    postings = ledger.expenses(entries, period.year).withColumns({"n_rows": F.lit(1), "last_loaded_at": loaded_at})
+    for oldest, newest, first_id, last_id in _pending_loads(entries, cutoffs):
+        # The ids select nothing further, but Spark can skip Parquet row groups by them, and not by load times.
+        in_load = loaded_at.between(moment(oldest), moment(newest)) & F.col("entry_id").between(first_id, last_id)
+        table.merge(
+            _day_totals(postings.where(in_load)),
+            lambda stored, new: _day_totals(stored.unionByName(new)),
+            step=newest.isoformat(timespec="microseconds"),
+        )
+    return table.read(schema_if_absent=_day_totals(postings).schema)
 
 
 def publish_monthly_expense(

@@ -1,7 +1,9 @@
 -- uses: feed_dates
 SELECT DISTINCT
     feed_id, change_type, entry_id, posted_at, account_code, kind,
-    CASE WHEN regexp_full_match(amount_text, ' *-?[0-9]{1,16}(\.[0-9]{1,2})? *') THEN amount_text::DECIMAL(18, 2) END AS amount,
+    CASE
+        WHEN regexp_full_match(amount_text, ' *-?[0-9]{1,16}(\.[0-9]{1,2})? *') THEN amount_text::DECIMAL(18, 2)
+    END AS amount,
     CASE
         WHEN coalesce(change_type, '') NOT IN ('I', 'U', 'D') THEN 'bad_type'
         WHEN entry_id IS NULL THEN 'no_entry'

@@ -13,7 +13,11 @@ WITH records AS (
         file_id, line_no, received_at,
         nullif(concat(replace(parts.quoted_project, '""', '"'), parts.bare_project), '') AS project,
         nullif(concat(replace(parts.quoted_label, '""', '"'), parts.bare_label), '') AS rule_label,
-        CASE WHEN parts.whole IS DISTINCT FROM record THEN 'malformed' WHEN project IS NULL THEN 'no_project' ELSE 'ok' END AS status
+        CASE
+            WHEN parts.whole IS DISTINCT FROM record THEN 'malformed'
+            WHEN project IS NULL THEN 'no_project'
+            ELSE 'ok'
+        END AS status
     FROM records
 )
 SELECT *, count(project) OVER (PARTITION BY file_id, project) > 1 AS is_repeated FROM fields

@@ -8,6 +8,12 @@ WITH listed AS (
     SELECT project, if(status IS NULL, previous_label, rule_label) AS rule_label, previous_label
     FROM listed FULL JOIN submitted USING (project)
 )
-SELECT *, CASE WHEN previous_label IS NULL THEN 'inserted' WHEN rule_label <> previous_label THEN 'updated' ELSE 'kept' END AS outcome
+SELECT
+    *,
+    CASE
+        WHEN previous_label IS NULL THEN 'inserted'
+        WHEN rule_label <> previous_label THEN 'updated'
+        ELSE 'kept'
+    END AS outcome
 FROM merged
 WHERE rule_label IS NOT NULL
