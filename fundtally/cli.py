@@ -13,6 +13,7 @@ from fundtally.plans.close.monthly import CannotClose, close_month
 from fundtally.session import build_session
 from fundtally.sources.rule_files import read_rules_csv
 from fundtally.sources.sinks import write_dataset
+from fundtally.streaming.runner import Pace
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +37,8 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[books], help="run one job")
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("--snapshot", help="plan version, for jobs that use a single one")
+    run.add_argument("--files-per-batch", type=int, help="for streams: the most files in one micro-batch")
+    run.add_argument("--interval", help="for streams: keep running, with a batch at this interval, such as '5 minutes'")
     run.add_argument("--out", help="folder to write to; without it, the first rows are printed")
     return parser
 
@@ -53,7 +56,11 @@ def _close(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     job = all_jobs()[options.job]
-    offered = {"period": Period(options.entity, options.year, options.month, options.snapshot), "out_dir": options.out}
+    offered = {
+        "period": Period(options.entity, options.year, options.month, options.snapshot),
+        "out_dir": options.out,
+        "pace": Pace(options.files_per_batch, options.interval),
+    }
     taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
     result = job(spark, options.data, **taken)
     if not isinstance(result, DataFrame):

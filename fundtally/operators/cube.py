@@ -33,6 +33,11 @@ def with_month_no(facts: DataFrame) -> DataFrame:
     return facts.withColumn("month_no", F.col("year_month") % 100)
 
 
+def projects_in(facts: DataFrame) -> DataFrame:
+    """The distinct projects that the facts name."""
+    return with_values(facts, "project").select("project").distinct()
+
+
 def cube_slice(facts: DataFrame, dimensions: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Sum the measures for every combination of members that occurs; null is a member of its own."""
     return facts.groupBy(*dimensions).agg(*(total(measure).alias(measure) for measure in measures))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fundtally.functions.codes import CENTER_CODE_LENGTH, code_length, path_depth, path_prefix
 from fundtally.functions.money import or_zero, total
 from fundtally.operators.filters import with_values
+from fundtally.operators.graphs import follow_chains
 from fundtally.operators.joins import lookup
 
 ACTIVE, CLOSED = "t", "f"
@@ -67,6 +68,14 @@ def centers_of(master: DataFrame, *owner: str) -> DataFrame:
     return with_values(leaf_paths(master), *owner).select(*owner, "cost_center").distinct()
 
 
+def live_successors(master: DataFrame) -> DataFrame:
+    """Each closed cost centre with the ``outcome`` of following its successors, their ``final_code`` and ``hops``."""
+    keys = ["company_id", "code"]
+    routes = follow_chains(master, ["company_id"], "code", "successor_code", F.col("active") == ACTIVE)
+    closed = master.where((F.col("active") == CLOSED) & (F.length("code") == CENTER_CODE_LENGTH)).select(keys)
+    return closed.join(routes, keys).withColumnRenamed("goal", "final_code")
+
+
 def with_own_spend(nodes: DataFrame, spend: DataFrame, name: str) -> DataFrame:
     """Add ``name`` to master rows: what was ``spent`` on exactly their code, 0 without any."""
     by_code = spend.withColumnsRenamed({"cost_center": "code", "spent": name})

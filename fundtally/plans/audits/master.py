@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from fundtally.functions.codes import CENTER_CODE_LENGTH, parent_path, path_depth
 from fundtally.functions.money import or_zero, total_or_zero
 from fundtally.operators.filters import filter_snapshot
-from fundtally.operators.graphs import connected_components, follow_chains
+from fundtally.operators.graphs import connected_components
 from fundtally.operators.groups import with_group_totals
-from fundtally.operators.hierarchy import ACTIVE, CLOSED, centers_of, with_own_spend
+from fundtally.operators.hierarchy import ACTIVE, CLOSED, centers_of, live_successors, with_own_spend
 from fundtally.operators.joins import lookup
 from fundtally.operators.ledger import yearly_spend
 from fundtally.operators.projects import ACTION_KEY, action_budgets
@@ -68,11 +68,7 @@ def plan_master_mismatches(spark: SparkSession, data_dir: str, period: Period =
 def closed_center_rerouting(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Each closed cost centre with the live successor that its ``stranded`` spend could be moved to."""
     books = Books(spark, data_dir, period)
-    keys = ["company_id", "code"]
-    routes = follow_chains(books.master, ["company_id"], "code", "successor_code", F.col("active") == ACTIVE)
-    closed = books.master.where((F.col("active") == CLOSED) & (F.length("code") == CENTER_CODE_LENGTH)).select(keys)
-    rerouted = closed.join(routes, keys).withColumnRenamed("goal", "final_code")
-    return with_own_spend(rerouted, yearly_spend(books.ledger, period.year), "stranded")
+    return with_own_spend(live_successors(books.master), yearly_spend(books.ledger, period.year), "stranded")
 
 
 def shared_center_groups(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fundtally.functions.money import or_zero
 from fundtally.functions.text import normalize_text
+from fundtally.operators.cube import projects_in
 from fundtally.operators.filters import with_values
 from fundtally.operators.names import match_rules
 from fundtally.operators.rules import KNOWN_LABELS
@@ -13,10 +14,6 @@ from fundtally.period import DEFAULT_PERIOD, Period
 from fundtally.plans.books import Books
 
 
-def _projects_in(facts: DataFrame) -> DataFrame:
-    return with_values(facts, "project").select("project").distinct()
-
-
 def rule_table_audit(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The rule list held against the year's plan, for missing, stale, repeated, conflicting and unknown rules."""
     books = Books(spark, data_dir, period)
@@ -25,7 +22,7 @@ def rule_table_audit(spark: SparkSession, data_dir: str, period: Period = DEFAUL
         .groupBy("project")
         .agg(F.count("*").alias("n_rule_rows"), F.sort_array(F.collect_set("rule_label")).alias("rule_labels"))
     )
-    projects = _projects_in(books.all_plans).withColumn("in_plan", F.lit(True)).join(listed, "project", "full")
+    projects = projects_in(books.all_plans).withColumn("in_plan", F.lit(True)).join(listed, "project", "full")
     n_rows, n_labels = F.col("n_rule_rows"), F.size("rule_labels")
     status = (
         F.when(n_rows == 0, "unlisted")
@@ -55,4 +52,4 @@ def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_with_name_repair(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
     """Each planned project's rule, recovered by cleaned name or near match where the list misspells it."""
     books = Books(spark, data_dir)
-    return match_rules(_projects_in(books.facts), books.rules, max_edits)
+    return match_rules(projects_in(books.facts), books.rules, max_edits)

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtally.functions.dates import closing_time, moment
+from fundtally.functions.money import total
 from fundtally.operators import ledger
+from fundtally.operators.cube import projects_in
+from fundtally.operators.filters import with_values
+from fundtally.operators.hierarchy import known_codes, live_successors
+from fundtally.operators.names import match_rules
 from fundtally.operators.projects import project_figures
 from fundtally.operators.quarantine import accepted
 from fundtally.operators.rule_changes import deciding_lines
@@ -40,19 +45,61 @@ def late_posting_restatement(spark: SparkSession, data_dir: str, period: Period
     )
 
 
-def rule_change_impact(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """What the submitted rule files would do to each project's revenue, without applying them."""
-    books = Books(spark, data_dir, period)
-    decisions = deciding_lines(accepted(parse_rule_lines(books.table("rule_file_lines"))))
-    new_labels = decisions.select("project", F.coalesce("rule_label", F.lit(DEFAULT_LABEL)).alias("new_label"))
+def _under_new_labels(figures: DataFrame, labels: DataFrame) -> DataFrame:
+    """The projects to which ``labels`` gives another ``rule_label``, with their amounts under both."""
+    new_labels = labels.select("project", F.coalesce("rule_label", F.lit(DEFAULT_LABEL)).alias("new_label"))
     amounts = [
         amount.alias(f"{side}_{span}")
         for side in ("old", "new")
         for span, amount in zip(("month", "ytd"), STANDARD_RULES.amounts(label=f"{side}_label"))
     ]
     return (
-        books.figures.withColumnRenamed("rule_label", "old_label")
+        figures.withColumnRenamed("rule_label", "old_label")
         .join(new_labels, "project")
         .where(F.col("old_label") != F.col("new_label"))
         .select("project", "old_label", "new_label", *amounts)
     )
+
+
+def rule_change_impact(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """What the submitted rule files would do to each project's revenue, without applying them."""
+    books = Books(spark, data_dir, period)
+    return _under_new_labels(books.figures, deciding_lines(accepted(parse_rule_lines(books.table("rule_file_lines")))))
+
+
+def name_repair_impact(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, max_edits: int = 2
+) -> DataFrame:
+    """The revenue that projects would recognise if their misspelt names in the rule list were put right."""
+    books = Books(spark, data_dir, period)
+    return _under_new_labels(books.figures, match_rules(projects_in(books.facts), books.rules, max_edits))
+
+
+def rerouting_impact(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """The spend and revenue that projects would gain if closed cost centres' spend moved to their live successors.
+
+    A code that is live in another company counts already, and stays. A code that several companies have closed
+    follows the first of them that has a live successor.
+    """
+    books = Books(spark, data_dir, period)
+    routes = (
+        with_values(live_successors(books.master), "final_code")
+        .groupBy(F.col("code").alias("cost_center"))
+        .agg(F.min_by("final_code", "company_id").alias("successor"))
+        .join(known_codes(books.master).where("is_live"), "cost_center", "anti")
+    )
+    moved = F.when(F.isnotnull("successor"), F.col("spent_ytd"))
+    spend = (
+        books.spend.join(routes, "cost_center", "left")
+        .groupBy(F.coalesce("successor", "cost_center").alias("cost_center"))
+        .agg(*(total(name).alias(name) for name in ("spent_month", "spent_ytd")), total(moved).alias("moved_ytd"))
+    )
+    _, current_ytd = STANDARD_RULES.amounts(Figures(spent_ytd="own_ytd"))
+    _, rerouted_ytd = STANDARD_RULES.amounts()
+    return (
+        project_figures(books.month_plan, books.master, spend, books.rules)
+        .where(F.col("moved_ytd") != 0)
+        .withColumn("own_ytd", F.col("spent_ytd") - F.col("moved_ytd"))
+        .withColumns({"current_ytd": current_ytd, "rerouted_ytd": rerouted_ytd})
+        .select("project", "rule_label", "own_ytd", "moved_ytd", "current_ytd", "rerouted_ytd")
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fundtally.operators.joins import lookup
 from fundtally.operators.sets import no_rows
 from fundtally.sources.sinks import is_written, write_once
-from fundtally.storage import Location
+from fundtally.storage import first_missing
 
 _ID_STRETCHES = 16
 
@@ -48,8 +48,7 @@ class BatchLog:
 
     def next_batch_id(self) -> int:
         """The number of the first batch that has not been written in full."""
-        begun = sum(name.startswith("batch_id=") for name in Location(self._spark, self._path).names())
-        return begun if begun == 0 or is_written(self._spark, self._folder(begun - 1)) else begun - 1
+        return first_missing(lambda batch_id: is_written(self._spark, self._folder(batch_id)))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all finished batches, or of those numbered below ``before``."""

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from fundtally.operators.sets import no_rows
 from fundtally.scratch import materialize, scratch_scope
-from fundtally.storage import Location, OwnFolder
+from fundtally.storage import Location, OwnFolder, first_missing
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -31,7 +31,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, part: Column | None = None):
         self._spark, self._path = spark, path
         self._part = None if part is None else F.coalesce(part, F.lit(0))
-        self._version = -1
+        self._versions = 0
         self._made: list[OwnFolder] = []
 
     @property
@@ -93,14 +93,8 @@ class StoredTable:
         return Location(self._spark, f"{self._path}/_commits/{version}.json")
 
     def _last_commit(self) -> dict | None:
-        """Versions have no gaps, so the last is found by probing in growing strides, without listing them all."""
-        stride = 1
-        while stride:
-            if self._commit_file(self._version + stride).exists():
-                self._version, stride = self._version + stride, 2 * stride
-            else:
-                stride //= 2
-        return json.loads(self._commit_file(self._version).read_text()) if self._version >= 0 else None
+        self._versions = first_missing(lambda version: self._commit_file(version).exists(), self._versions)
+        return json.loads(self._commit_file(self._versions - 1).read_text()) if self._versions else None
 
     def _read_parts(self, parts: Mapping[str, str], schema: StructType) -> DataFrame:
         paths = [f"{self._path}/{folder}/{_PART}={part}" for part, folder in parts.items()]

@@ -1,10 +1,22 @@
 """Markers and other small files, on whatever file system Spark itself writes to."""
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def first_missing(is_there: Callable[[int], bool], start: int = 0) -> int:
+    """Where a series of numbered files without gaps ends, found in growing strides and not by listing them all."""
+    number, stride = start, 1
+    while stride:
+        if is_there(number + stride - 1):
+            number, stride = number + stride, 2 * stride
+        else:
+            stride //= 2
+    return number
+
+
 class Location:
     """A path on a Hadoop-compatible file system."""
 

@@ -27,6 +27,7 @@ from fundtally.plans.close.monthly import (
 from fundtally.plans.extracts.cell_sets import revenue_mix
 from fundtally.plans.extracts.datasets import daily_expense
 from fundtally.plans.projects.amounts import project_appropriation
+from fundtally.plans.projects.what_if import name_repair_impact
 from fundtally.sources import jdbc
 from fundtally.sources.rule_files import read_rules_csv
 from fundtally.storage import Location
@@ -94,9 +95,11 @@ def agency(spark, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def closed(spark, agency, tmp_path_factory) -> Path:
-    """The output folder after February has been closed twice."""
+    """The output folder after February has been closed with a draft rule list, and again with the agency's."""
     out = tmp_path_factory.mktemp("closed")
-    assert cli.main(["close", "--data", agency, "--month", "2", "--out", str(out)]) == 0
+    (rules := out / "rules.csv").write_text("project,rule\nDelta,100% CSN\n")
+    assert cli.main(["close", "--data", agency, "--month", "2", "--rules", str(rules), "--out", str(out)]) == 0
+    assert spark.read.parquet(str(out / "report")).select("project").collect() == [("Delta",)]
     assert appropriation_report(spark, agency, FEBRUARY, str(out)).schema == StructType.fromDDL(REPORT_SCHEMA)
     return out
 
@@ -174,6 +177,15 @@ def test_given_dates_may_be_text_but_must_be_readable(spark, agency):
         spend("30/02/2025")
 
 
+def test_repairing_a_name_recovers_its_revenue(spark, tmp_path):
+    rules = [("ALPHA.", "100% CSN"), ("Omeda", "CI Único"), ("Gamma", "CCTF"), ("Unrelated", "100% CSN"), (None, None)]
+    folder = write_books(tmp_path, **{**agency_tables(), "project_rules": rules})
+    assert sorted(name_repair_impact(spark, folder, FEBRUARY).collect()) == [
+        ("Alpha", "Outra Regra", "100% CSN", None, None, 80, 160),
+        ("Omega", "Outra Regra", "CI Único", None, None, 10, 30),
+    ]
+
+
 def test_an_invalid_month_writes_nothing(spark, agency, awkward_dir, tmp_path):
     assert cli.main(["close", "--data", agency, "--month", "13", "--out", str(tmp_path)]) == 1
     assert appropriation_report(spark, agency, Period(month=0), str(tmp_path)).isEmpty()

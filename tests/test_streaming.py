@@ -1,6 +1,8 @@
 """Streams give the same result however their input is cut into batches, stopped and resumed."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -36,9 +38,10 @@ class Deliveries:
     def deliver(self, number: int) -> None:
         for name, rows in self._rows.items():
             share = rows[len(rows) * number // FILES : len(rows) * (number + 1) // FILES]
-            path = self._folder / f"{name}.parquet" / f"{number}.parquet"
-            pq.write_table(arrow_table(name, share), path)
-            os.utime(path, (number + 1, number + 1))
+            draft = self._folder / "draft"
+            pq.write_table(arrow_table(name, share), draft)
+            os.utime(draft, (number + 1, number + 1))
+            draft.rename(self._folder / f"{name}.parquet" / f"{number}.parquet")
 
 
 def stop_after(write):
@@ -76,3 +79,21 @@ def test_batches_stops_and_restarts_do_not_change_the_result(spark, tmp_path, mo
 @pytest.mark.parametrize("name", ["stream_daily_expense", "stream_load_monitor", "stream_ledger_ingest"])
 def test_a_stream_can_start_before_any_file_has_arrived(spark, tmp_path, name):
     assert STREAMS[name](spark, Deliveries(tmp_path / "data", name).data_dir).isEmpty()
+
+
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tmp_path):
+    name = "stream_load_monitor"
+    source = Deliveries(tmp_path / "data", name)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(STREAMS[name], spark, source.data_dir, pace=Pace(interval="100 milliseconds"))
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            for number in range(FILES):
+                source.deliver(number)
+                query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_as_defined(job.result(), name, source.data_dir)

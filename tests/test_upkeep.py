@@ -10,7 +10,7 @@ from fundtally.plans.upkeep.expense import daily_expense_refresh, publish_monthl
 from fundtally.plans.upkeep.feed import ledger_feed_validate, ledger_merge
 from fundtally.plans.upkeep.rules import rules_upsert
 from fundtally.sources.stored_table import StoredTable
-from fundtally.storage import Location
+from fundtally.storage import Location, first_missing
 from tests.books import awkward_books, write_books
 from tests.compare import assert_as_defined, assert_same_rows
 
@@ -41,6 +41,10 @@ def test_a_merge_rewrites_only_touched_parts_and_counts_once(spark, tmp_path, mo
     assert sorted(folder.name[:2] for folder in tmp_path.glob("v*")) == ["v0", "v2", "v3"]
 
 
+def test_the_end_of_a_numbered_series_is_found_from_any_start():
+    assert all(first_missing(range(end).__contains__, start) == end for end in range(70) for start in range(end + 1))
+
+
 def test_a_commit_is_never_overwritten(spark, tmp_path):
     commit = Location(spark, str(tmp_path / "commit"))
     commit.create_text("primeiro")
