@@ -14,6 +14,7 @@ from fundtally.operators.filters import filter_watchlist
 from fundtally.plans.extracts.inspection import load_named_datasets, source_table_sizes
 from fundtally.plans.spend.totals import spend_by_cost_center
 from fundtally.plans.trace.plan import facts_in_scope
+from fundtally.session import run_together
 from fundtally.sources import catalog, jdbc, sinks
 from fundtally.sources.cell_sets import CUBE_HEADERS, rename_columns
 from fundtally.sources.rule_files import read_rules_csv
@@ -124,7 +125,7 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spar
 
     outer = local(scratch.scratch_dir(spark))
     with scratch.scratch_scope():
-        inner = local(scratch.scratch_dir(spark))
+        [inner] = run_together(spark, lambda: local(scratch.scratch_dir(spark)))
         assert inner.is_dir()
     assert outer.is_dir() and not inner.exists()
     assert outer.parent == local(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
