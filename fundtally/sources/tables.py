@@ -65,7 +65,8 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A source table as a stream of its files, taken in the order in which they were written."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark silently skips a file that was written over a week before the newest one it has seen.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = f"{data_dir}/{name}.parquet"

@@ -35,12 +35,12 @@ class Deliveries:
             (folder / f"{name}.parquet").mkdir(parents=True)
         self.data_dir = write_books(folder, **books)
 
-    def deliver(self, number: int) -> None:
+    def deliver(self, number: int, written_at: int = 1) -> None:
         for name, rows in self._rows.items():
             share = rows[len(rows) * number // FILES : len(rows) * (number + 1) // FILES]
             draft = self._folder / "draft"
             pq.write_table(arrow_table(name, share), draft)
-            os.utime(draft, (number + 1, number + 1))
+            os.utime(draft, (written_at + number,) * 2)
             draft.rename(self._folder / f"{name}.parquet" / f"{number}.parquet")
 
 
@@ -81,6 +81,15 @@ def test_a_stream_can_start_before_any_file_has_arrived(spark, tmp_path, name):
     assert STREAMS[name](spark, Deliveries(tmp_path / "data", name).data_dir).isEmpty()
 
 
+def test_a_file_written_long_before_it_arrives_is_not_skipped(spark, tmp_path):
+    name, a_year = "stream_daily_expense", 365 * 24 * 3600
+    source = Deliveries(tmp_path / "data", name)
+    for number in range(FILES):
+        source.deliver(number, written_at=(FILES - number) * a_year)
+        totals = STREAMS[name](spark, source.data_dir, out_dir=str(tmp_path / "out"))
+    assert_as_defined(totals, name, source.data_dir)
+
+
 def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tmp_path):
     name = "stream_load_monitor"
     source = Deliveries(tmp_path / "data", name)
