@@ -32,6 +32,14 @@ def _pending_loads(entries: DataFrame, cutoffs: Sequence[datetime]) -> list[Row]
     return sorted(spans.drop("stretch").collect())
 
 
+def _repair_months(table: StoredTable, merged: DataFrame) -> None:
+    """Total afresh the months in which ``merged``, all postings that the table should hold, outnumber its own."""
+    month = F.month("posted_at").alias("month_no")
+    counts = merged.select(month, "n_rows").union(table.read().select(month, -F.col("n_rows")))
+    if months := [month_no for month_no, missed in counts.groupBy("month_no").sum("n_rows").collect() if missed]:
+        table.update(_day_totals(merged.where(F.month("posted_at").isin(months))), lambda _, fresh: fresh)
+
+
 def daily_expense_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -45,18 +53,20 @@ def daily_expense_refresh(
     for the rest, so that a stop loses at most one of them. By default the first half year is one step and the
     third quarter another.
 
-    The last load time is recorded in the same commit as the totals, so no posting is added twice. This takes for
-    granted that no posting reaches the ledger later with a ``loaded_at`` that has already been recorded.
+    The last load time is recorded in the same commit as the totals, so no posting is added twice. A posting
+    that turns up afterwards with an earlier load time shows in the row counts, and its month is totalled afresh.
     """
     if cutoffs is None:
         cutoffs = [datetime(period.year, 7, 1), datetime(period.year, 10, 1)]
     table = StoredTable(spark, output_path(spark, out_dir, f"refreshed_expense/{period.year}"), F.month("posted_at"))
     loaded_at = F.col("loaded_at")
-    entries = Books(spark, data_dir).ledger
-    if (reached := table.step) is not None:
-        entries = entries.where(loaded_at > moment(datetime.fromisoformat(reached)))
-    postings = ledger.expenses(entries, period.year).withColumns({"n_rows": F.lit(1), "last_loaded_at": loaded_at})
-    for oldest, newest, first_id, last_id in _pending_loads(entries, cutoffs):
+    postings = ledger.expenses(Books(spark, data_dir).ledger, period.year)
+    postings = postings.withColumns({"n_rows": F.lit(1), "last_loaded_at": loaded_at})
+    if (step := table.step) is not None:
+        reached = moment(datetime.fromisoformat(step))
+        _repair_months(table, postings.where(loaded_at <= reached))
+        postings = postings.where(loaded_at > reached)
+    for oldest, newest, first_id, last_id in _pending_loads(postings, cutoffs):
         # The ids select nothing further, but Spark can skip Parquet row groups by them, and not by load times.
         in_load = loaded_at.between(moment(oldest), moment(newest)) & F.col("entry_id").between(first_id, last_id)
         table.merge(

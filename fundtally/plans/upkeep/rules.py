@@ -38,7 +38,7 @@ def rules_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         lambda: table.create(one_rule_per_project(read_table(spark, data_dir, "project_rules")), step=0),
         lambda: _quarantine(lines, out_dir),
     )
-    table.merge(deciding_lines(accepted(lines)), upsert_rules, table.step + 1)
+    table.update(deciding_lines(accepted(lines)), upsert_rules)
     return table.read()
 
 

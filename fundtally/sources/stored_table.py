@@ -64,30 +64,32 @@ class StoredTable:
             self.replace(rows, step)
 
     def merge(self, changes: DataFrame, combine: Combine, step: int | str) -> None:
-        """Replace the touched parts by ``combine(their stored rows, changes)``, unless ``step`` was reached.
+        """``update`` the table and record ``step``, unless it was reached before.
 
         If there is no table yet, the changes become its first rows.
         """
-        commit = self._last_commit()
-        if commit is None:
+        if self._last_commit() is None:
             self.replace(changes, step)
-        elif commit["step"] >= step:
-            return
-        elif self._part is None:
-            self._rewrite(commit, set(commit["parts"]), changes, combine, step)
-        else:
-            with scratch_scope():
-                changes = materialize(changes)
-                touched = {str(part) for (part,) in changes.select(self._part).distinct().collect()}
-                self._rewrite(commit, touched, changes, combine, step)
+        elif not self.has_reached(step):
+            self.update(changes, combine, step)
 
-    def _rewrite(self, commit: dict, touched: set[str], changes: DataFrame, combine: Combine, step: int | str) -> None:
+    def update(self, changes: DataFrame, combine: Combine, step: int | str | None = None) -> None:
+        """Replace the touched parts by ``combine(their stored rows, changes)``.
+
+        Without a ``step`` the recorded one stays, which suits changes that do no harm when applied twice.
+        """
+        commit = self._last_commit()
         parts = commit["parts"]
         self._remove_own_folders(keep=set(parts.values()))
-        schema = StructType.fromJson(commit["schema"])
-        stored = self._read_parts({part: parts[part] for part in parts.keys() & touched}, schema)
-        untouched = {part: parts[part] for part in parts.keys() - touched}
-        self._commit(combine(stored, changes), step, commit["version"] + 1, untouched)
+        with scratch_scope():
+            touched = set(parts)
+            if self._part is not None:
+                changes = materialize(changes)
+                touched &= {str(part) for (part,) in changes.select(self._part).distinct().collect()}
+            stored = self._read_parts({part: parts[part] for part in touched}, StructType.fromJson(commit["schema"]))
+            untouched = {part: parts[part] for part in parts.keys() - touched}
+            reached = commit["step"] if step is None else step
+            self._commit(combine(stored, changes), reached, commit["version"] + 1, untouched)
 
     def _commit_file(self, version: int) -> Location:
         return Location(self._spark, f"{self._path}/_commits/{version}.json")

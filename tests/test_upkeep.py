@@ -53,10 +53,12 @@ def test_a_commit_is_never_overwritten(spark, tmp_path):
     assert commit.read_text() == "primeiro"
 
 
-def test_the_refresh_resumes_where_loading_got_to(spark, awkward_dir, tmp_path):
+def test_the_refresh_resumes_where_loading_got_to_and_finds_stragglers(spark, awkward_dir, tmp_path):
     early = [row for row in awkward_books()["ledger_entries"] if row[-1] < datetime(2025, 4, 1)]
-    out = str(tmp_path / "out")
-    daily_expense_refresh(spark, write_books(tmp_path / "early", ledger_entries=early), out_dir=out)
+    # Three of the early entries turn up only after the first run.
+    stragglers = [row for row in early if row[3] == "DESPESA" and row[1] and row[1].year == 2025][:3]
+    out, on_time = str(tmp_path / "out"), [row for row in early if row not in stragglers]
+    daily_expense_refresh(spark, write_books(tmp_path / "early", ledger_entries=on_time), out_dir=out)
     for _ in range(2):
         assert_as_defined(daily_expense_refresh(spark, awkward_dir, out_dir=out), "daily_expense_refresh", awkward_dir)
 
