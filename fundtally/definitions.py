@@ -1,6 +1,6 @@
 """Plain SQL definitions of what the jobs return.
 
-A job with an exact result has a ``.sql`` file of its own name beside its code. The file states the result for
+Most jobs have a ``.sql`` file of their own name beside their code. The file states the result for
 the default period in DuckDB's dialect, with no regard for speed. Finance staff can read it, and the tests
 hold the Spark code to it. A ``-- uses:`` line names the other definitions that it builds on.
 """

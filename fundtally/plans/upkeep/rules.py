@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundtally.operators.quarantine import accepted, rejected
 from fundtally.operators.rule_changes import deciding_lines, rule_periods, upsert_rules
 from fundtally.operators.rules import one_rule_per_project
-from fundtally.scratch import output_path
+from fundtally.scratch import materialize, output_path
 from fundtally.session import run_together
 from fundtally.sources.rule_files import flag_repeated_projects, parse_rule_lines
 from fundtally.sources.sinks import write_dataset
@@ -24,14 +24,14 @@ def _quarantine(lines: DataFrame, out_dir: str | None) -> None:
 
 def rules_csv_read(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the lines of the submitted files, and set bad ones aside with their raw text and the reason."""
-    lines = _submitted_lines(spark, data_dir)
+    lines = materialize(_submitted_lines(spark, data_dir))
     _quarantine(lines, out_dir)
     return flag_repeated_projects(lines.drop("line_text"))
 
 
 def rules_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the submitted files into a stored table with one rule per project, started from the rule list."""
-    lines = _submitted_lines(spark, data_dir)
+    lines = materialize(_submitted_lines(spark, data_dir))
     table = StoredTable(spark, output_path(spark, out_dir, "rules/current"))
     run_together(
         spark,
