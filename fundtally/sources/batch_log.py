@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fundtally.operators.joins import lookup
 from fundtally.operators.sets import no_rows
+from fundtally.scratch import materialize, scratch_scope
 from fundtally.sources.sinks import is_written, write_once
 from fundtally.storage import first_missing
 
@@ -70,8 +71,13 @@ class BatchLog:
 
     def append_new(self, rows: DataFrame, key: str, batch_id: int) -> DataFrame:
         """``append`` the rows that are not copies, by ``key``, of a row in this or an earlier batch."""
-        unseen = lookup(rows.select(self._schema.names), self.recall(rows, key, batch_id).select(key), [key], "anti")
-        return self.append(unseen.distinct(), batch_id)
+        distinct = rows.select(self._schema.names).distinct()
+        if batch_id == 0:
+            return self.append(distinct, batch_id)
+        with scratch_scope():
+            # Looking a batch up reads it several times, and with its size known Spark need not shuffle the history.
+            batch = materialize(distinct)
+            return self.append(batch.join(self.recall(batch, key, batch_id), key, "anti"), batch_id)
 
     def _folder(self, batch_id: int) -> str:
         return f"{self._path}/batch_id={batch_id}"
