@@ -24,7 +24,8 @@ def ancestor_pairs(tree: DataFrame, node: str, parent: str) -> DataFrame:
     pairs, reach = with_values(nearest, "ancestor"), 1
     while reach == 1 or not pairs.where(distance == reach).isEmpty():
         farthest = pairs.where(distance == reach).select("node", F.col("ancestor").alias("via"))
-        beyond = farthest.join(pairs.withColumnRenamed("node", "via"), "via").withColumn("distance", distance + reach)
+        onward = lookup(farthest, pairs.withColumnRenamed("node", "via"), ["via"], "inner")
+        beyond = onward.withColumn("distance", distance + reach)
         shortest = union_by_name([pairs, beyond]).groupBy("node", "ancestor").agg(F.min(distance).alias("distance"))
         pairs, reach = materialize(shortest), 2 * reach
     return pairs.drop("distance")

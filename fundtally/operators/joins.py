@@ -5,7 +5,7 @@ from a shuffle. A side that was just aggregated or joined on the same key is joi
 rules the split out, and that is the usual shape here: rows meet totals. So each join also matches on a salted
 hash of its keys. No earlier step is partitioned by that, both sides are shuffled, and the split always applies.
 
-Nothing is hinted to broadcast. Spark does that by itself for a side whose measured size is small enough.
+A side is broadcast only by its measured size: by Spark itself, or by ``broadcast_if_small``.
 """
 
 import operator
@@ -17,6 +17,21 @@ from pyspark.sql import functions as F
 
 from fundtally.operators.sets import union_by_name
 
+BROADCAST_LIMIT = "spark.fundtally.broadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 32 << 20
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a stored table of flat columns, and hint to broadcast it if it is within ``BROADCAST_LIMIT``.
+
+    Adaptive execution learns a side's size only once the other side's shuffle is under way. Where that other side
+    is wide, measuring first saves the shuffle. A larger table is returned as it is, and joined by a shuffle.
+    """
+    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES)))
+    lengths = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary")]
+    n_bytes = table.agg(F.sum(sum(lengths, F.lit(16 + 8 * len(table.columns))))).first()[0] or 0
+    return F.broadcast(table) if n_bytes <= limit else table
+
 
 def lookup(
     rows: DataFrame,

@@ -4,9 +4,10 @@ Every executor can reach that folder, so what is written there outlives the loss
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,11 +53,26 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a scratch table, and cut their lineage.
 
     Unlike a checkpoint, a table lets later plans prune columns and choose joins by its true size.
     """
-    path = f"{scratch_dir(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_dir(rows.sparkSession))
+
+
+def materialized(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator store its result and then remove the scratch tables that led to it."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        folder = scratch_dir(rows.sparkSession)
+        with scratch_scope():
+            return _store(operator(rows, *arguments, **options), folder)
+
+    return run
