@@ -2,7 +2,8 @@
 
 A feature says whether a hashed n-gram occurs anywhere in a text. It is scaled by its naive Bayes log-count ratio,
 and a logistic regression weighs the scaled features (Wang and Manning, "Baselines and Bigrams", 2012). A ratio that
-chance could explain is set to 0, so the thousands of neutral n-grams of a long text cannot add up to a verdict.
+is small, or that chance could explain, is set to 0. So the thousands of neutral n-grams of a long text cannot add up to
+a verdict, and the training vectors stay sparse.
 """
 
 import math
@@ -28,6 +29,8 @@ from fundtally.scratch import materialize, scratch_scope
 
 # The G statistic that two equal rates exceed once in a thousand times.
 _SIGNIFICANT = 10.83
+# With many examples even the slight leaning of a common n-gram is significant, so rates must also differ threefold.
+_LEAST_RATIO = math.log(3)
 _FEATURES_PER_SLICE = 1 << 14
 _PUNCTUATION_TO_SPACE = bytes.maketrans(NOT_ALPHANUMERIC, b" " * len(NOT_ALPHANUMERIC))
 
@@ -110,7 +113,8 @@ def _log_count_ratios(counts: np.ndarray, n_texts: np.ndarray) -> np.ndarray:
 
     g = 2 * (log_likelihood(counts, n_texts).sum(axis=0) - log_likelihood(counts.sum(axis=0), n_texts.sum()))
     clean_rate, toxic_rate = counts / n_texts + 1 / n_texts.sum()
-    return np.where(g > _SIGNIFICANT, np.log(toxic_rate / clean_rate), 0)
+    ratios = np.log(toxic_rate / clean_rate)
+    return np.where((g > _SIGNIFICANT) & (np.abs(ratios) > _LEAST_RATIO), ratios, 0)
 
 
 def _naive_bayes(examples: DataFrame, ngrams: CharacterNgrams, n_clean: int, n_toxic: int) -> pa.Table:
