@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from fundtally.llm.arrays import scramble, starts_run
 from fundtally.llm.linking import BLOCK_ROWS, connect_within_groups
+from fundtally.operators.groups import with_group_totals
 from fundtally.scratch import materialize
 
 _KEYS_AT_ONCE = 1 << 20
@@ -52,7 +53,7 @@ def _shared_keys(parcels: pa.Table) -> pa.Table:
     keys, nodes = (pc.list_flatten(parcels[name]).to_numpy() for name in ("keys", "nodes"))
     order = np.argsort(keys)
     order = order[_repeats(keys[order] >> 1)[1] | (keys[order] & 1 == 1)]
-    return pa.table({"group": keys[order] >> 1, "node": nodes[order]})
+    return pa.table({"key": keys[order] >> 1, "node": nodes[order]})
 
 
 @dataclass(frozen=True)
@@ -99,7 +100,7 @@ class MultiIndex:
 
 
 def shared_buckets(signatures: DataFrame, index: MultiIndex) -> DataFrame:
-    """Each key that several nodes share, as ``group``, with each such ``node``."""
+    """Each ``key`` that several nodes share, with each such ``node``."""
     keys_per_node = index.n_chunks * math.comb(index.chunk_symbols, index.chunk_errors)
     n_partitions = int(signatures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_routes = max(4 * n_partitions, signatures.count() * keys_per_node // _KEYS_AT_ONCE)
@@ -111,7 +112,16 @@ def shared_buckets(signatures: DataFrame, index: MultiIndex) -> DataFrame:
             yield _parcels(keys.ravel(), np.repeat(rows["node"].to_numpy(), keys_per_node), n_routes)
 
     parcels = signatures.select("node", "signature").mapInArrow(send, _PARCELS)
-    return parcels.groupBy("route").applyInArrow(_shared_keys, "group bigint, node bigint")
+    return parcels.groupBy("route").applyInArrow(_shared_keys, "key bigint, node bigint")
+
+
+def _merged(buckets: DataFrame) -> DataFrame:
+    """Groups that each hold whole buckets. Near copies share most of their keys, and need not meet under every one.
+
+    Buckets are merged if the same member has the lowest hash in them, which is the likelier the more they overlap.
+    """
+    named = with_group_totals(buckets, ["key"], group=F.min(F.xxhash64("node")))
+    return named.select("group", "node").distinct()
 
 
 def hamming_clusters(signatures: DataFrame, index: MultiIndex, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -119,6 +129,7 @@ def hamming_clusters(signatures: DataFrame, index: MultiIndex, block_rows: int =
 
     A node that is near no other is left out.
     """
-    members = materialize(shared_buckets(signatures, index)).withColumn("n_bytes", F.lit(index.n_bytes))
+    buckets = materialize(shared_buckets(signatures, index))
+    members = materialize(_merged(buckets)).withColumn("n_bytes", F.lit(index.n_bytes))
     payloads = signatures.select("node", F.col("signature").alias("payload"))
     return connect_within_groups(members, payloads, index.within_radius, block_rows)

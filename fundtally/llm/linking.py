@@ -17,15 +17,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtally.operators.graphs import connected_components
+from fundtally.operators.groups import with_group_totals
 from fundtally.operators.joins import lookup
 from fundtally.scratch import materialize, materialized
 
 # Made from the payloads of a tile's rows; tells which of the other rows one row is related to.
 Relation = Callable[[list[bytes]], Callable[[int, np.ndarray], np.ndarray]]
 
-BLOCK_ROWS = 512
+BLOCK_ROWS = 1024
 _BLOCK_BYTES = 8 << 20
-_ONE_VISITOR_IN = 16
+# The first pass only has to catch what is plainly alike, so its blocks are smaller, and spread over more tasks.
+_FIRST_BLOCK_BYTES = _BLOCK_BYTES // 8
+_ONE_VISITOR_IN = 8
 _LINKS_PER_TASK = 1 << 20
 _LINKS = "node bigint, component bigint"
 
@@ -48,15 +51,19 @@ def _search_tile(n_rows: int, related: Callable[[int, np.ndarray], np.ndarray])
 
 
 def _links_in_tiles(tiles: DataFrame, payloads: DataFrame, relation: Relation) -> DataFrame:
-    """Links that span the components of each tile. ``tiles`` has ``group``, ``node`` and the array ``visits``."""
+    """Links that span the components of each tile, between the components that its nodes are already known to be in.
+
+    ``tiles`` has each member's ``group``, ``node``, known ``component``, and the tiles that it ``visits``.
+    """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         links: set[tuple[int, int]] = set()
         for _, tile in groupby(rows, itemgetter(0, 1)):
-            _, _, nodes, contents = zip(*tile)
-            for first, *others in _search_tile(len(nodes), relation(list(contents))):
-                links.update((nodes[other], nodes[first]) for other in others)
+            _, _, known, contents = zip(*tile)
+            for found in _search_tile(len(known), relation(list(contents))):
+                first, *others = sorted({known[row] for row in found})
+                links.update((other, first) for other in others)
             if len(links) >= _LINKS_PER_TASK // 16:
                 yield _link_batch(*zip(*links))
                 links.clear()
@@ -64,8 +71,8 @@ def _links_in_tiles(tiles: DataFrame, payloads: DataFrame, relation: Relation) -
             yield _link_batch(*zip(*links))
 
     loaded = lookup(tiles, payloads, ["node"], "inner")
-    rows = loaded.select("group", F.explode("visits").alias("tile"), "node", "payload")
-    return rows.repartition("group", "tile").sortWithinPartitions("group", "tile", "node").mapInArrow(search, _LINKS)
+    rows = loaded.select("group", F.explode("visits").alias("tile"), "component", "payload")
+    return rows.repartition("group", "tile").sortWithinPartitions("group", "tile").mapInArrow(search, _LINKS)
 
 
 def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,24 +107,12 @@ def _components(links: DataFrame) -> DataFrame:
     return materialize(connected_components(gathered.mapInArrow(_as_stars, _LINKS), "node", "component"))
 
 
-def _n_blocks(weight: Column | str) -> Column:
-    return F.ceil(F.zeroifnull(F.sum(weight)) / _BLOCK_BYTES)
-
-
 def _drawn(among: Column | str | int, seed: int = 0) -> Column:
     return F.pmod(F.xxhash64("group", "node", F.lit(seed)), among)
 
 
-def _sized(members: DataFrame) -> DataFrame:
-    """The members with their group's ``n_blocks``. Of groups that have the same members, only one is needed."""
-    roster = [F.bit_xor(F.xxhash64("node", F.lit(seed))).alias(f"roster_{seed}") for seed in range(2)]
-    groups = members.groupBy("group").agg(*roster, _n_blocks("weight").alias("n_blocks"))
-    needed = groups.groupBy("roster_0", "roster_1", "n_blocks").agg(F.min("group").alias("group"))
-    return lookup(members, needed.select("group", "n_blocks"), ["group"], "inner")
-
-
 def _stray_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Tiles in which each block of a group's strays meets every other block of the group."""
+    """Tiles in which each block of a group's strays meets every other block of the group, and so itself as well."""
     component = F.coalesce("component", "node").alias("component")
     placed = lookup(members, components, ["node"]).select("group", "node", "weight", component)
     parts = placed.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
@@ -134,7 +129,7 @@ def _stray_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
     visits = F.transform(
         F.array_remove(met, block), lambda other: F.shiftleft(F.least(block, other), 32) + F.greatest(block, other)
     )
-    return dealt.select("group", "node", visits.alias("visits"))
+    return dealt.select("group", "node", "component", visits.alias("visits"))
 
 
 @materialized
@@ -147,10 +142,10 @@ def connect_within_groups(
     has one binary ``payload`` per node. Both are stored tables. The relation must be symmetric.
     """
     weighed = members.select("group", "node", F.greatest("n_bytes", F.lit(_BLOCK_BYTES // block_rows)).alias("weight"))
-    sized = materialize(_sized(weighed))
+    sized = materialize(with_group_totals(weighed, ["group"], n_blocks=F.ceil(F.sum("weight") / _FIRST_BLOCK_BYTES)))
     home = _drawn("n_blocks")
     away = F.when(_drawn(_ONE_VISITOR_IN, seed=1) == 0, _drawn("n_blocks", seed=2)).otherwise(home)
-    blocks = sized.select("group", "node", F.array_distinct(F.array(home, away)).alias("visits"))
+    blocks = sized.withColumns({"component": F.col("node"), "visits": F.array_distinct(F.array(home, away))})
     components = _components(_links_in_tiles(blocks, payloads, relation))
 
     divided = sized.where(F.col("n_blocks") > 1)
