@@ -32,6 +32,7 @@ _SIGNIFICANT = 10.83
 # With many examples even the slight leaning of a common n-gram is significant, so rates must also differ threefold.
 _LEAST_RATIO = math.log(3)
 _FEATURES_PER_SLICE = 1 << 14
+_VECTORS_PER_TASK = 25_000
 _PUNCTUATION_TO_SPACE = bytes.maketrans(NOT_ALPHANUMERIC, b" " * len(NOT_ALPHANUMERIC))
 
 
@@ -177,7 +178,8 @@ def train_toxicity(
         features, ratios = telling["feature"].to_numpy(), telling["ratio"].to_numpy()
         vectors = materialize(_scaled_vectors(examples, ToxicityModel(ngrams, features, ratios, prior)))
         regression = LogisticRegression(regParam=penalty / (n_clean + n_toxic), standardization=False, maxIter=60)
-        fitted = regression.fit(vectors)
+        # Every iteration is a job, and sparse vectors are so little work that more tasks would only slow it down.
+        fitted = regression.fit(vectors.coalesce(math.ceil((n_clean + n_toxic) / _VECTORS_PER_TASK)))
     return ToxicityModel(ngrams, features, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
 
