@@ -1,30 +1,38 @@
 """Suggesting a funding rule from the mix of a project's funding sources."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import StringIndexer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fundtally.functions.money import safe_ratio, total, total_or_zero
+from fundtally.functions.money import safe_ratio, total
 from fundtally.operators.filters import with_values
 from fundtally.operators.rules import KNOWN_LABELS
 from fundtally.period import DEFAULT_PERIOD, Period
 from fundtally.plans.books import Books
 from fundtally.scratch import materialize
 
-# This many of the commonest revenue natures are features of their own; all rarer ones share a further one.
-_OWN_FEATURES = 64
 _HOLD_OUT_ONE_IN = 5
 
 
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that makes a sparse vector, but it reads one from JSON."""
+    fields = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
+    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+
+
 def _funding_mix(revenue: DataFrame) -> DataFrame:
-    """Each project's ``mix``: the square roots of its revenue shares, which give small sources a say."""
-    nature, amount = F.coalesce("nature_code", F.lit("")), F.col("revenue_budget")
-    counts = revenue.groupBy(nature.alias("code")).count()
-    common = [row.code for row in counts.orderBy(F.desc("count"), "code").take(_OWN_FEATURES)]
-    sources = [*(nature == code for code in common), ~nature.isin(common)]
-    shares = [safe_ratio(total_or_zero(F.when(source, amount)), total(amount)) for source in sources]
-    return revenue.groupBy("project").agg(F.array(*map(F.sqrt, shares)).alias("mix"))
+    """Each project's ``features``: the square root of its share of every nature, which gives small sources a say."""
+    by_nature = revenue.groupBy("project", F.coalesce("nature_code", F.lit("")).alias("code"))
+    amounts = materialize(by_nature.agg(total("revenue_budget").alias("amount")))
+    natures = StringIndexer(inputCol="code", outputCol="index", stringOrderType="alphabetAsc").fit(amounts)
+    parts = F.sort_array(F.collect_list(F.struct(F.col("index").cast("int").alias("index"), "amount")))
+    projects = natures.transform(amounts).groupBy("project").agg(parts.alias("parts"), total("amount").alias("revenue"))
+    roots = F.transform("parts.amount", lambda amount: F.sqrt(safe_ratio(amount, "revenue")))
+    return projects.select("project", _sparse_vector(len(natures.labels), F.col("parts.index"), roots).alias("features"))
 
 
 def _usable_labels(rules: DataFrame) -> DataFrame:
@@ -40,7 +48,7 @@ def _usable_labels(rules: DataFrame) -> DataFrame:
 def _with_chances(projects: DataFrame) -> DataFrame:
     """Add the ``chances`` of each known label, learned from the training projects; equal if there are none."""
     label_no = F.array_position(F.lit(list(KNOWN_LABELS)), F.col("known_label")) - 1
-    labelled = projects.withColumns({"features": array_to_vector("mix"), "label": label_no})
+    labelled = projects.withColumn("label", label_no)
     training = labelled.where(F.col("data_role") == "train")
     if training.isEmpty():
         return projects.withColumn("chances", F.lit([1 / len(KNOWN_LABELS)] * len(KNOWN_LABELS)))

@@ -13,7 +13,7 @@ from fundtally.operators.filters import with_values
 from fundtally.operators.groups import with_group_totals
 from fundtally.operators.hierarchy import centers_of
 from fundtally.operators.joins import lookup
-from fundtally.operators.ledger import expenses, posted_in
+from fundtally.operators.ledger import expenses
 from fundtally.period import DEFAULT_PERIOD, Period
 from fundtally.plans.books import Books
 from fundtally.scratch import materialize
@@ -45,12 +45,12 @@ def _shrunk(observed: Column, exposure: Column, prior: Column | float) -> Column
 def forecast_rest_of_year_spend(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Forecast each project's expense after the closing month from its postings up to it, beside the actual.
 
-    The forecast is the project's mean posting, times its number of postings so far, times last year's ratio of
-    postings after the month to postings up to it. Counts are used because they are far steadier than amounts.
+    The forecast is the project's mean posting, times its number of postings so far, times the ratio, over all earlier
+    years, of postings after the month to postings up to it. Counts are used because they are far steadier than amounts.
     A small or new project takes its ratio from peers whose postings lean as early or as late as its own.
     """
     books = Books(spark, data_dir, period)
-    postings = with_values(expenses(posted_in(books.ledger, period.year - 1, period.year)), "amount")
+    postings = with_values(expenses(books.ledger), "amount").where(F.year("posted_at") <= period.year)
     this_year, to_date = F.col("year") == period.year, F.col("month_no") <= period.month
     known, amount = ~this_year | to_date, F.col("amount")
     lean = _shrunk(_postings_where(to_date, F.col("month_no")), _postings_where(to_date), (period.month + 1) / 2)
@@ -64,22 +64,23 @@ def forecast_rest_of_year_spend(spark: SparkSession, data_dir: str, period: Peri
             _postings_where(this_year & to_date).alias("n_now"),
             _postings_where(~this_year & to_date).alias("n_then"),
             _postings_where(~this_year & ~to_date).alias("n_after"),
+            F.size(F.collect_set(F.when(~this_year, F.col("year")))).alias("n_years"),
             F.floor(lean * _PEER_GROUPS_PER_MONTH).alias("peers"),
         )
         .where(F.col("n_now") > 0)
     )
-    now, then, after = map(F.col, ("n_now", "n_then", "n_after"))
+    now, then, after, years = map(F.col, ("n_now", "n_then", "n_after", "n_years"))
 
     def peer_ratio(count: Column, prior: float) -> Column:
         return _shrunk(or_zero(F.sum(F.when(then > 0, count))), F.sum(then), prior)
 
     even_pace = (len(MONTHS) - period.month) / period.month
-    peer_ratios = {"growth": peer_ratio(now, 1), "pace": peer_ratio(after, even_pace)}
+    peer_ratios = {"growth": peer_ratio(now * years, 1), "pace": peer_ratio(after, even_pace)}
     projects = with_group_totals(materialize(history), ["peers"], **peer_ratios)
     growth, pace = map(F.col, peer_ratios)
-    # Two years of counts, brought to this year's level, say more about a project's size than one.
-    level = (now + then * growth) / 2
-    n_to_come = F.when(then > 0, level * _shrunk(after, level / growth, pace)).otherwise(now * pace)
+    # The counts of all years, brought to this year's level, say more about a project's size than one.
+    level = (now + then * growth) / (years + 1)
+    n_to_come = F.when(then > 0, level * _shrunk(after, years * level / growth, pace)).otherwise(now * pace)
     forecast = F.greatest(n_to_come * F.col("mean_posting"), F.lit(0.0))
     return projects.select("project", "spent_ytd", "actual_rest", forecast.alias("forecast_rest"))
 
