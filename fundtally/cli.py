@@ -8,9 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fundtally.jobs import all_jobs
+from fundtally.operators.sets import union_by_name
 from fundtally.period import DEFAULT_PERIOD, Period
+from fundtally.plans.books import NoSnapshot
 from fundtally.plans.close.monthly import CannotClose, close_month
+from fundtally.plans.close.other_sources import AccountingDatabase, publish_report
 from fundtally.session import build_session
+from fundtally.sources.cell_sets import as_plan_facts, read_cell_set
+from fundtally.sources.jdbc import Connection, QueryFailed
 from fundtally.sources.rule_files import read_rules_csv
 from fundtally.sources.sinks import write_dataset
 from fundtally.streaming.runner import Pace
@@ -25,58 +30,87 @@ def _parser() -> argparse.ArgumentParser:
     books.add_argument("--year", type=int, default=DEFAULT_PERIOD.year)
     books.add_argument("--month", type=int, default=DEFAULT_PERIOD.month)
 
-    parser = argparse.ArgumentParser(prog="fundtally", description="Budget analytics and revenue appropriation.")
+    parser = argparse.ArgumentParser(
+        prog="fundtally",
+        description="Budget analytics and revenue appropriation.",
+        epilog="@FILE reads further arguments from a file, one to a line, which keeps passwords off the command line.",
+        fromfile_prefix_chars="@",
+    )
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe every job")
 
-    close = commands.add_parser("close", parents=[books], help="write a month's report and side extracts")
-    close.add_argument("--out", required=True, help="folder to write to")
+    close = commands.add_parser("close", parents=[books], help="write a month's report, its CSV and its side extracts")
+    close.add_argument("--out", help="folder to write to")
     close.add_argument("--rules", help="CSV file of projects and rule labels, in place of the project_rules table")
     close.add_argument("--single-anchor", action="store_true", help="give every project exactly one anchor row")
+    close.add_argument("--cell-sets", nargs="+", help="CSV files exported from the cube, in place of budget_facts")
+    close.add_argument("--source", type=Connection, help="JDBC URL to read the cost centre master and the ledger from")
+    close.add_argument("--master-table", default=AccountingDatabase.master_table)
+    close.add_argument("--ledger-table", default=AccountingDatabase.ledger_table)
+    close.add_argument("--target", type=Connection, help="JDBC URL to publish the report to")
+    close.add_argument("--report-table", default="appropriation_report")
 
     run = commands.add_parser("run", parents=[books], help="run one job")
     run.add_argument("job", choices=all_jobs(), metavar="job")
-    run.add_argument("--snapshot", help="plan version, for jobs that use a single one")
+    run.add_argument("--snapshot", help="plan version, for jobs that use a single one; by default the month's last")
+    run.add_argument("--previous-snapshot", help="plan version to compare with; by default the last before the month")
     run.add_argument("--files-per-batch", type=int, help="for streams: the most files in one micro-batch")
     run.add_argument("--interval", help="for streams: keep running, with a batch at this interval, such as '5 minutes'")
+    run.add_argument("--repair", action="store_true", help="for the expense refresh: total the whole year afresh")
     run.add_argument("--out", help="folder to write to; without it, the first rows are printed")
     return parser
 
 
-def _close(spark: SparkSession, options: argparse.Namespace) -> int:
-    period = Period(options.entity, options.year, options.month)
-    tables = {"project_rules": read_rules_csv(spark, options.rules)} if options.rules else None
-    try:
-        close_month(spark, options.data, period, options.out, single_anchor=options.single_anchor, tables=tables)
-    except CannotClose as reason:
-        log.error("%s was not closed. %s", period, reason)
-        return 1
-    return 0
+def _close(spark: SparkSession, options: argparse.Namespace) -> None:
+    period, tables = Period(options.entity, options.year, options.month), {}
+    if options.rules:
+        tables["project_rules"] = read_rules_csv(spark, options.rules)
+    if options.cell_sets:
+        cell_sets = union_by_name(read_cell_set(spark, path) for path in options.cell_sets)
+        tables["budget_facts"] = as_plan_facts(cell_sets, period.entity, period.year)
+    if options.source:
+        tables |= AccountingDatabase(options.source, options.master_table, options.ledger_table).tables(spark, period.year)
+    # Cell sets have no planned expense by month, and so no plan ratios to extract.
+    extras = {"csv": bool(options.out), "watched_plans": bool(options.out) and not options.cell_sets}
+    report = close_month(
+        spark, options.data, period, options.out, single_anchor=options.single_anchor, tables=tables, **extras
+    )
+    if options.target and report is not None:
+        publish_report(report, options.target, options.report_table)
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> int:
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job = all_jobs()[options.job]
     offered = {
-        "period": Period(options.entity, options.year, options.month, options.snapshot),
+        "period": Period(options.entity, options.year, options.month, options.snapshot, options.previous_snapshot),
         "out_dir": options.out,
         "pace": Pace(options.files_per_batch, options.interval),
+        "repair": options.repair,
+        "must_close": True,
     }
     taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
     result = job(spark, options.data, **taken)
     if not isinstance(result, DataFrame):
-        return 0
+        return
     if options.out is None:
         result.show(truncate=False)
     elif "out_dir" not in taken:
         write_dataset(result, f"{options.out}/{options.job}")
-    return 0
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return the exit status."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     if options.command == "list":
         print("\n".join(f"{name:30} {inspect.getdoc(job).splitlines()[0]}" for name, job in all_jobs().items()))
         return 0
+    if options.command == "close" and not (options.out or options.target):
+        parser.error("close needs --out, --target or both")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    return (_close if options.command == "close" else _run)(build_session(), options)
+    try:
+        (_close if options.command == "close" else _run)(build_session(), options)
+    except (CannotClose, NoSnapshot, QueryFailed) as reason:
+        log.error("Stopped. %s", reason)
+        return 1
+    return 0

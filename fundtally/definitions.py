@@ -2,7 +2,8 @@
 
 Most jobs have a ``.sql`` file of their own name beside their code. The file states the result for
 the default period in DuckDB's dialect, with no regard for speed. Finance staff can read it, and the tests
-hold the Spark code to it. A ``-- uses:`` line names the other definitions that it builds on.
+hold the Spark code to it. A ``-- uses:`` line names the other definitions that it builds on. A
+``-- swaps: old = new`` line has all of those read ``new`` where they name ``old``, which states a variant of a job.
 """
 
 import re
@@ -10,6 +11,7 @@ from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_SWAPS = re.compile(r"^-- swaps: (\w+) = (\w+)$", re.MULTILINE)
 
 
 @cache
@@ -17,10 +19,13 @@ def _texts() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.rglob("*.sql")}
 
 
-def _prerequisites(name: str) -> list[str]:
-    """Every definition that ``name`` builds on, each after its own prerequisites."""
-    direct = [used.strip() for line in _USES.findall(_texts()[name]) for used in line.split(",")]
-    return list(dict.fromkeys(step for used in direct for step in [*_prerequisites(used), used]))
+def _prerequisites(text: str, swaps: dict[str, str]) -> dict[str, str]:
+    """Every definition that a text builds on, with the swaps made, each after its own prerequisites."""
+    steps = {}
+    for name in [used.strip() for line in _USES.findall(text) for used in line.split(",")]:
+        swapped = re.sub(r"\w+", lambda word: swaps.get(word[0], word[0]), _texts()[name])
+        steps |= {**_prerequisites(swapped, swaps), name: swapped}
+    return steps
 
 
 def has_definition(name: str) -> bool:
@@ -29,5 +34,9 @@ def has_definition(name: str) -> bool:
 
 def definition(name: str) -> str:
     """One self-contained statement over the source tables."""
-    steps = ",\n".join(f"{used} AS (\n{_texts()[used]})" for used in _prerequisites(name))
+    swaps = dict(_SWAPS.findall(_texts()[name]))
+    # What stands in for a source table is itself made from the true tables.
+    stand_ins = "".join(f"-- uses: {new}\n" for old, new in swaps.items() if not has_definition(old))
+    texts = _prerequisites(stand_ins, {}) | _prerequisites(_texts()[name], swaps)
+    steps = ",\n".join(f"{step} AS (\n{text})" for step, text in texts.items())
     return f"WITH {steps}\nSELECT * FROM (\n{_texts()[name]})" if steps else _texts()[name]

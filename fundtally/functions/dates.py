@@ -65,11 +65,9 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def in_years(posted_at: ColumnOrName, first: int, last: int, through_month: int = 12) -> Column:
-    """Whether a timestamp lies from January of one year through a month of another, as a range for the source."""
-    end = datetime(last + through_month // 12, through_month % 12 + 1, 1)
-    posted_at = as_column(posted_at)
-    return (posted_at >= moment(datetime(first, 1, 1))) & (posted_at < moment(end))
+def month_start(year: int, month: int) -> datetime:
+    """When a month begins. Month numbers outside 1 to 12 run on into other years."""
+    return datetime(year + (month - 1) // 12, (month - 1) % 12 + 1, 1)
 
 
 def closing_time(posted_at: ColumnOrName) -> Column:

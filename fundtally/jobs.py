@@ -9,12 +9,13 @@ from fundtally import models, plans, streaming
 
 
 def _is_job(name: str, function: Callable, module_name: str) -> bool:
-    takes_a_folder = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    parameters = inspect.signature(function).parameters.values()
+    takes_a_folder = [each.name for each in parameters if each.default is each.empty] == ["spark", "data_dir"]
     return takes_a_folder and function.__module__ == module_name and not name.startswith("_")
 
 
 def all_jobs() -> dict[str, Callable]:
-    """Every public function of the job packages that takes a session and a data folder."""
+    """Every public function of the job packages that needs only a session and a data folder."""
     jobs = {}
     for package in (plans, streaming, models):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):

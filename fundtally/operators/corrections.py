@@ -8,7 +8,9 @@ version is kept, so that an older change that arrives late cannot bring the entr
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundtally.operators.joins import lookup
 from fundtally.operators.ledger import once_per_entry
+from fundtally.operators.ordered import OrderedGroups
 from fundtally.operators.sets import union_by_name
 
 # The types of change, as the feed spells them.
@@ -21,9 +23,9 @@ VERSION_SCHEMA = """
 
 
 def booked_versions(ledger: DataFrame) -> DataFrame:
-    """Each booked entry once, as a version that any change outranks."""
+    """Booked entries as versions, which any change outranks."""
     unchanged = {"last_feed_id": F.lit(None).cast("bigint"), "deleted": F.lit(False)}
-    return once_per_entry(ledger, *ENTRY_STATE).withColumns(unchanged)
+    return ledger.select("entry_id", *ENTRY_STATE).withColumns(unchanged)
 
 
 def changed_versions(changes: DataFrame) -> DataFrame:
@@ -36,11 +38,22 @@ def _version() -> Column:
     return F.struct("last_feed_id", "deleted", *ENTRY_STATE)
 
 
-def apply_changes(booked: DataFrame, changes: DataFrame) -> DataFrame:
-    """The deciding version of every entry. Booked entries that no change touches are passed on, not ranked."""
-    winners = changes.groupBy("entry_id").agg(F.max(_version()).alias("version")).select("entry_id", "version.*")
-    untouched = booked.join(changes.select("entry_id").distinct(), "entry_id", "anti")
-    return union_by_name([untouched, winners])
+def deciding_versions(versions: DataFrame) -> DataFrame:
+    """The highest version of each entry."""
+    highest = versions.groupBy("entry_id").agg(F.max(_version()).alias("version"))
+    return highest.select("entry_id", "version.*").select(versions.columns)
+
+
+def outranking(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The offered versions whose entry is new or is stored in a lower version. Each side has one per entry."""
+    held = stored.select("entry_id", F.struct("last_feed_id").alias("held"))
+    return lookup(offered, held, ["entry_id"], "anti", also=F.col("held") >= F.struct("last_feed_id"))
+
+
+def apply_changes(stored: DataFrame, newer: DataFrame) -> DataFrame:
+    """The deciding version of every entry. Stored ones that have no newer version are passed on, not ranked."""
+    untouched = stored.join(newer.select("entry_id").distinct(), "entry_id", "anti")
+    return union_by_name([untouched, deciding_versions(newer)])
 
 
 def live_entries(versions: DataFrame) -> DataFrame:
@@ -48,15 +61,28 @@ def live_entries(versions: DataFrame) -> DataFrame:
     return versions.where(~F.col("deleted")).drop("deleted")
 
 
-def net_effect(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """What changes do to the ledger: states that leave it with ``sign`` -1, and states that enter it with +1."""
-    versions = union_by_name([stored.withColumn("is_stored", F.lit(True)), changes])
-    before, after = F.max(F.when(F.col("is_stored"), _version())), F.max(_version())
+def net_effect(replaced: DataFrame, replacing: DataFrame) -> DataFrame:
+    """What new versions do to the ledger: states that leave it with ``sign`` -1, and states that enter it with +1."""
+    return live_entries(union_by_name([replaced.withColumn("sign", F.lit(-1)), replacing.withColumn("sign", F.lit(1))]))
+
+
+def journal_lines(ledger: DataFrame, changes: DataFrame) -> DataFrame:
+    """For each accepted change that alters its entry, a ``side`` that reverses the old state and one that books the new.
+
+    Changes apply in the order of their feed ids. An entry that is absent before or after a change has no line there.
+    """
+    state = F.struct(*ENTRY_STATE)
+    after = F.when(F.col("change_type") != DELETE, state).alias("after")
+    steps = OrderedGroups.by_id(changes.select("feed_id", "entry_id", "received_at", after), ["entry_id"], "feed_id")
+    touched = lookup(ledger, changes.select("entry_id").distinct(), ["entry_id"], "semi")
+    booked = once_per_entry(touched, *ENTRY_STATE).select("entry_id", state.alias("booked"))
+    sides = F.explode(F.create_map(F.lit("reverse"), "before", F.lit("book"), "after")).alias("side", "state")
     return (
-        versions.groupBy("entry_id")
-        .agg(before.alias("before"), after.alias("after"))
+        lookup(steps.with_previous_row("after"), booked, ["entry_id"])
+        .withColumn("before", F.when(F.isnull("previous"), F.col("booked")).otherwise(F.col("previous.after")))
         .where(~F.col("before").eqNullSafe(F.col("after")))
-        .select(F.explode(F.create_map(F.lit(-1), "before", F.lit(1), "after")).alias("sign", "version"))
-        .select("sign", "version.*")
-        .transform(live_entries)
+        .select("feed_id", sides, "entry_id", "received_at")
+        .where(F.isnotnull("state"))
+        .select("feed_id", "side", "entry_id", "received_at", "state.*")
+        .withColumn("amount", F.when(F.col("side") == "book", F.col("amount")).otherwise(-F.col("amount")))
     )

@@ -61,9 +61,9 @@ def nonempty_members(members: DataFrame, facts: DataFrame, key: str, measure: st
     return lookup(members, with_values(facts, measure).select(key).distinct(), [key], "semi")
 
 
-def budgeted_revenue(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Positive budgeted revenue by snapshot, project and nature, within the further keys ``by``."""
-    return positive_cells(facts, [*by, *REVENUE_GRAIN], "revenue_budget")
+def budgeted_revenue(facts: DataFrame) -> DataFrame:
+    """Positive budgeted revenue by snapshot, project and nature."""
+    return positive_cells(facts, REVENUE_GRAIN, "revenue_budget")
 
 
 def executed_revenue(facts: DataFrame) -> DataFrame:

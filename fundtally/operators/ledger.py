@@ -1,12 +1,13 @@
 """Expense postings and their totals by day, month and cost centre."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtally.functions.codes import code_suffix
-from fundtally.functions.dates import in_years
+from fundtally.functions.dates import moment, month_start
 from fundtally.functions.money import row_total, total, total_or_zero
 from fundtally.operators.filters import with_values
 
@@ -17,11 +18,16 @@ EXPENSE, REVENUE, TRANSFER = "DESPESA", "RECEITA", "TRANSFERÊNCIA"
 POSTED_MONTH = "posted_month"
 
 
-def posted_in(ledger: DataFrame, first_year: int, last_year: int, through_month: int = 12) -> DataFrame:
-    """The postings from January of one year through a month of another, opening only those months' folders."""
+def posted_between(ledger: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The postings from the start of one month to the start of another, opening only those months' folders."""
     if POSTED_MONTH in ledger.columns:
-        ledger = ledger.where(F.col(POSTED_MONTH).between(first_year * 100 + 1, last_year * 100 + through_month))
-    return ledger.where(in_years("posted_at", first_year, last_year, through_month))
+        ledger = ledger.where(F.col(POSTED_MONTH).between(start.year * 100 + start.month, end.year * 100 + end.month - 1))
+    return ledger.where((F.col("posted_at") >= moment(start)) & (F.col("posted_at") < moment(end)))
+
+
+def posted_in(ledger: DataFrame, first_year: int, last_year: int, through_month: int = 12) -> DataFrame:
+    """The postings from January of one year through a month of another."""
+    return posted_between(ledger, month_start(first_year, 1), month_start(last_year, through_month + 1))
 
 
 def filter_ledger_scope(

@@ -3,10 +3,10 @@
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import chain, count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtally.functions.money import total, total_or_zero
+from fundtally.functions.money import or_zero, total
 from fundtally.operators.filters import with_values
 
 # The report columns of the three main funding sources, and the revenue nature that each stands for.
@@ -38,25 +38,29 @@ def nature_columns(natures: Iterable[str], taken: Iterable[str] = ()) -> dict[st
     return columns
 
 
-def source_totals(sources: Mapping[str, str]) -> list[Column]:
-    """One aggregate of ``revenue_budget`` per column name and nature in ``sources``, with gaps as 0."""
-    return [
-        total_or_zero(F.when(F.col("nature") == nature, F.col("revenue_budget"))).alias(name)
-        for name, nature in sources.items()
-    ]
+def revenue_by_nature(revenue: DataFrame) -> DataFrame:
+    """Each project's ``revenue_budget`` per nature."""
+    cells = with_values(revenue, "project", "nature")
+    return cells.groupBy("project", "nature").agg(total("revenue_budget").alias("revenue_budget"))
 
 
-def pivot_revenue(
-    revenue: DataFrame,
-    sources: Mapping[str, str] | None = None,
-    keys: Sequence[str] = ("project",),
-    row_total: str = "revenue_total",
-) -> DataFrame:
-    """One row per project and one column per source; by default every nature found, in sorted order.
+def spread_natures(amounts: DataFrame, sources: Mapping[str, str], row_total: str = "revenue_total") -> DataFrame:
+    """Turn ``revenue_by_nature`` into one row per project and one column per source, with gaps as 0.
 
-    The row total covers all natures, also those without a column.
+    The columns are read from a map of the natures that the project has, so their number does not weigh on the
+    aggregation. The row total covers all natures, also those without a column.
     """
-    revenue = with_values(revenue, *keys, "nature")
+    by_nature = F.map_from_entries(F.collect_list(F.struct("nature", "revenue_budget"))).alias("by_nature")
+    projects = amounts.groupBy("project").agg(by_nature, total("revenue_budget").alias(row_total))
+    columns = [or_zero(F.col("by_nature")[nature]).alias(name) for name, nature in sources.items()]
+    return projects.select("project", *columns, row_total)
+
+
+def pivot_revenue(
+    revenue: DataFrame, sources: Mapping[str, str] | None = None, row_total: str = "revenue_total"
+) -> DataFrame:
+    """One row per project and one column per source; by default every nature found, in sorted order."""
+    amounts = revenue_by_nature(revenue)
     if sources is None:
-        sources = nature_columns(natures_in(revenue), taken=[*keys, row_total])
-    return revenue.groupBy(*keys).agg(*source_totals(sources), total("revenue_budget").alias(row_total))
+        sources = nature_columns(natures_in(amounts), taken=["project", row_total])
+    return spread_natures(amounts, sources, row_total)

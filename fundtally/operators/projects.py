@@ -24,20 +24,37 @@ def action_budgets(plan: DataFrame) -> DataFrame:
     return _budget_rows(plan).groupBy(*ACTION_KEY).agg(total("expense_budget").alias("budget"))
 
 
-def project_plans(plan: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The ``budget``, ``revenue`` and ``coefficient`` of each project that has an expense budget, in one scan.
+def _plan_cells(plan: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``amount`` of each action's budget, and of each revenue cell, which has no ``action_name``.
 
-    Revenue is first totalled per cell, because only cells above 0 count. Budget needs no such detail.
+    With both measures in one column, every use of the cells needs the same aggregate, and Spark computes it once.
     """
     budget = F.when(F.isnotnull("action_name"), F.col("expense_budget"))
     revenue = F.when(F.isnotnull("nature"), F.col("revenue_budget"))
-    cell = [F.when(revenue.isNotNull(), F.col(name)) for name in ("snapshot_label", "nature_code", "nature")]
+    is_revenue = F.col("measure") == 1
+    cell = [F.when(is_revenue, F.col(name)) for name in ("snapshot_label", "nature_code", "nature")]
+    return (
+        with_values(plan, "project", *by)
+        .select("*", F.posexplode(F.array(budget, revenue)).alias("measure", "amount"))
+        .where(F.isnotnull("amount"))
+        .groupBy(*by, "project", F.when(~is_revenue, F.col("action_name")).alias("action_name"), *cell)
+        .agg(total("amount").alias("amount"))
+    )
+
+
+def project_plans(plan: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``budget``, ``revenue`` and ``coefficient`` of each project that has an expense budget, in one scan.
+
+    Only revenue cells above 0 count. Facts with a null in one of the further keys ``by`` do not.
+    """
+    amount, is_budget = F.col("amount"), F.isnotnull("action_name")
     return (
-        plan.where(F.isnotnull("project") & (budget.isNotNull() | revenue.isNotNull()))
-        .groupBy(*by, "project", *cell)
-        .agg(total(budget).alias("budget"), total(revenue).alias("revenue"))
+        _plan_cells(plan, by)
         .groupBy(*by, "project")
-        .agg(total("budget").alias("budget"), total(F.when(F.col("revenue") > 0, F.col("revenue"))).alias("revenue"))
+        .agg(
+            total(F.when(is_budget, amount)).alias("budget"),
+            total(F.when(~is_budget & (amount > 0), amount)).alias("revenue"),
+        )
         .where(F.isnotnull("budget"))
         .withColumn("coefficient", safe_ratio("revenue", "budget"))
     )
@@ -50,7 +67,9 @@ def with_single_rule(projects: DataFrame, rules: DataFrame) -> DataFrame:
 
 def budgeted_centers(plan: DataFrame, master: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each project's distinct cost centres under the actions that it has a budget for."""
-    actions = _budget_rows(plan).select(*by, *ACTION_KEY).distinct()
+    # A key that depends on the amount keeps the join's null filter above the aggregate that ``project_plans`` shares.
+    action = F.when(F.isnotnull("amount"), F.col("action_name")).alias("action_name")
+    actions = _plan_cells(plan, by).select(*by, "project", action)
     centers = lookup(leaf_paths(master), actions, ACTION_KEY, "inner")
     return centers.select(*by, "project", "cost_center").distinct()
 

@@ -4,8 +4,7 @@ The report shows its sources as they are. A project that the rule list names twi
 counted twice, and a cost centre with two captions has its spend counted twice. ``projects`` gives the same
 amounts with everything counted once.
 
-``plan`` always means the facts of the closing month's snapshots. ``by`` names further keys of the plan, such as
-``month_no``, for computing several reports at once.
+``plan`` always means the facts of the closing month's snapshots.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,13 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtally.functions.columns import quoted
-from fundtally.functions.money import TOTAL, or_zero, safe_ratio, total
+from fundtally.functions.money import TOTAL, or_zero, rounded_ratio, safe_ratio, total
 from fundtally.operators import cube
 from fundtally.operators.anchors import find_anchors, flag_anchor_rows, mask_repeated_totals
 from fundtally.operators.filters import with_values
+from fundtally.operators.formatting import format_report_columns
+from fundtally.operators.groups import with_group_totals
 from fundtally.operators.joins import expand, lookup
 from fundtally.operators.pivot import MAIN_SOURCES, pivot_revenue
-from fundtally.operators.rules import DEFAULT_LABEL, Figures, classify_projects, count_listings
+from fundtally.operators.rules import AMOUNTS, DEFAULT_LABEL, Figures, RuleBook, classify_projects, count_listings
 from fundtally.scratch import materialize
 
 ROW_KEY = ("project", "action_name", "rule_label", "cost_center", "unit_name")
@@ -43,21 +44,27 @@ BASE_COLUMNS = (
     "is_anchor",
 )
 MASKED_COLUMNS = ("project_budget", "project_revenue", "project_spent_month", "project_spent_ytd", *MAIN_SOURCES)
+ROUNDED_COEFFICIENT = "rounded_coefficient"
 # Names in use while the report is put together, which a column for a revenue nature must not take.
-WORKING_COLUMNS = ("listings", "anchor_row", "anchor_unit")
+WORKING_COLUMNS = ("listings", "anchor_row", "anchor_unit", ROUNDED_COEFFICIENT, "rule")
+FORMATTED_COLUMNS = (
+    *ROW_KEY,
+    *("expense_budget", "project_budget", *MAIN_SOURCES, "project_revenue", "coefficient"),
+    *("spent_month", "spent_ytd", "project_spent_month", "project_spent_ytd", *AMOUNTS),
+)
 REPORT_FIGURES = Figures("project_spent_month", "project_spent_ytd", "project_revenue", "project_budget")
 
 
-def funding(plan: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def funding(plan: DataFrame) -> DataFrame:
     """The budgeted revenue that funds projects: positive cells with a project and a nature."""
-    return cube.budgeted_revenue(with_values(plan, "project", "nature"), by)
+    return cube.budgeted_revenue(with_values(plan, "project", "nature"))
 
 
-def budget_by_action(plan: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def budget_by_action(plan: DataFrame) -> DataFrame:
     """Each action's ``expense_budget`` over all the snapshots given, and the smallest of their labels."""
     return (
         with_values(plan, "project", "action_name", "expense_budget")
-        .groupBy(*by, "project", "action_name")
+        .groupBy("project", "action_name")
         .agg(total("expense_budget").alias("expense_budget"), F.min("snapshot_label").alias("snapshot_label"))
     )
 
@@ -73,12 +80,10 @@ def classify_actions(actions: DataFrame, rules: DataFrame) -> DataFrame:
     return _once_per_listing(classify_projects(actions, count_listings(rules)), ["expense_budget"])
 
 
-def project_revenues(
-    revenue: DataFrame, rules: DataFrame, sources: Mapping[str, str] = MAIN_SOURCES, by: Sequence[str] = ()
-) -> DataFrame:
+def project_revenues(revenue: DataFrame, rules: DataFrame, sources: Mapping[str, str] = MAIN_SOURCES) -> DataFrame:
     """Each project's revenue by source and in all, as ``project_revenue``, counted once per listing."""
     listings = rules.groupBy("project").agg(F.count("*").alias("listings"))
-    revenues = pivot_revenue(revenue, sources, [*by, "project"], "project_revenue")
+    revenues = pivot_revenue(revenue, sources, "project_revenue")
     return _once_per_listing(revenues.join(listings, "project", "left"), [*sources, "project_revenue"])
 
 
@@ -87,45 +92,41 @@ def with_cost_centers(actions: DataFrame, centers: DataFrame) -> DataFrame:
     return expand(actions, centers, ["project", "action_name"])
 
 
-def with_spend(lines: DataFrame, spend: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def with_spend(lines: DataFrame, spend: DataFrame) -> DataFrame:
     """Add the cost centre's ``spent_month`` and ``spent_ytd``, 0 without any."""
-    spent = lookup(lines, spend, [*by, "cost_center"])
+    spent = lookup(lines, spend, ["cost_center"])
     return spent.withColumns({name: or_zero(name) for name in ("spent_month", "spent_ytd")})
 
 
+def report_lines(plan: DataFrame, centers: DataFrame, spend: DataFrame, rules: DataFrame) -> DataFrame:
+    """The report's rows with their budgets and spend, stored because the other project totals read them again.
+
+    An action's budget repeats on each of its cost centres, so ``project_budget`` is totalled before these are added.
+    """
+    actions = classify_actions(budget_by_action(plan), rules)
+    actions = with_group_totals(actions, ["project"], project_budget=total("expense_budget"))
+    return materialize(with_spend(with_cost_centers(actions, centers), spend))
+
+
 def with_project_totals(
     lines: DataFrame,
     revenue: DataFrame,
     rules: DataFrame,
     overrides: DataFrame,
     sources: Mapping[str, str] = MAIN_SOURCES,
-    by: Sequence[str] = (),
     single_anchor: bool = False,
 ) -> DataFrame:
-    """Add the project's budget, revenue, spend and coefficient to every line, and ``is_anchor``.
+    """Add the project's revenue, spend and coefficient to each of the ``report_lines``, and ``is_anchor``.
 
     All of it is gathered on one row per project first, so that the lines are joined only once.
     """
-    keys = [*by, "project"]
     spent = [total(name).alias(f"project_{name}") for name in ("spent_month", "spent_ytd")]
-    # An action's budget repeats on each of its cost centres, but counts once.
-    actions = lines.select(*keys, "action_name", "rule_label", "expense_budget").distinct()
-    budgets = actions.groupBy(*keys).agg(total("expense_budget").alias("project_budget"))
-    projects = (
-        find_anchors(lines, overrides, keys, single_anchor, spent)
-        .join(budgets, keys, "left")
-        .join(project_revenues(revenue, rules, sources, by), keys, "left")
+    anchors = find_anchors(lines, overrides, single_anchor=single_anchor, totals=spent)
+    return (
+        flag_anchor_rows(lines, anchors.join(project_revenues(revenue, rules, sources), "project", "left"))
         .withColumn("coefficient", safe_ratio("project_revenue", "project_budget"))
+        .select(*BASE_COLUMNS, *map(quoted, sources))
     )
-    return flag_anchor_rows(lines, projects, keys).select(*by, *BASE_COLUMNS, *map(quoted, sources))
-
-
-def report_lines(
-    plan: DataFrame, centers: DataFrame, spend: DataFrame, rules: DataFrame, by: Sequence[str] = ()
-) -> DataFrame:
-    """The report's rows with their own budget and spend, stored because the project totals read them again."""
-    lines = with_cost_centers(classify_actions(budget_by_action(plan, by), rules), centers)
-    return materialize(with_spend(lines, spend, by))
 
 
 def mask_project_totals(rows: DataFrame) -> DataFrame:
@@ -133,6 +134,23 @@ def mask_project_totals(rows: DataFrame) -> DataFrame:
     return mask_repeated_totals(rows, MASKED_COLUMNS)
 
 
+def calculate(unmasked: DataFrame, rules: RuleBook) -> DataFrame:
+    """Mask the project totals and apply the rules. ``ROUNDED_COEFFICIENT`` is added while every row still has its terms."""
+    rows = unmasked.withColumn(ROUNDED_COEFFICIENT, rounded_ratio("project_revenue", "project_budget"))
+    return rules.apply(mask_project_totals(rows), REPORT_FIGURES)
+
+
+def format_report(calculated: DataFrame, rules: RuleBook) -> DataFrame:
+    """The rows of ``calculate`` as finance staff read them, with every number in the money format.
+
+    Formulas are rounded from their exact values, since a double can fall on the wrong side of a half cent. A table
+    rule's amounts are rounded as it gave them.
+    """
+    exact = {**dict(zip(AMOUNTS, rules.amounts(REPORT_FIGURES.rounded()))), "coefficient": F.col(ROUNDED_COEFFICIENT)}
+    in_cents = {name: F.coalesce(value, F.col(name).cast(TOTAL)) for name, value in exact.items()}
+    return format_report_columns(calculated.withColumns(in_cents).select(*FORMATTED_COLUMNS))
+
+
 def filter_reportable(rows: DataFrame) -> DataFrame:
     """Drop unclassified rows and rows whose year-to-date amount is 0. Rows without an amount stay."""
     return rows.where((F.col("rule_label") != DEFAULT_LABEL) & ~F.col("appropriated_ytd").eqNullSafe(0))

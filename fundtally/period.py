@@ -1,6 +1,5 @@
 """The entity, fiscal year and month that a job works on."""
 
-import calendar
 from dataclasses import dataclass
 
 from fundtally.functions.dates import MONTH_LABELS
@@ -10,33 +9,19 @@ from fundtally.functions.dates import MONTH_LABELS
 class Period:
     """Whose books are being closed, and for when.
 
-    ``snapshot`` names the plan version for the jobs that work from a single one. Without it they use the
-    version labelled with the month's last day, such as ``30/Jun``.
+    Some jobs work from a single plan version, the ``snapshot``, or compare it with the ``previous_snapshot``. A label
+    that is not given is looked up: the fiscal year's last snapshot taken in the month, and its last one before that.
     """
 
     entity: int = 26
     year: int = 2025
     month: int = 6
     snapshot: str | None = None
+    previous_snapshot: str | None = None
 
     @property
     def has_valid_month(self) -> bool:
         return self.month in MONTH_LABELS
 
-    @property
-    def plan_label(self) -> str:
-        """The label of the single plan version that the period is measured against."""
-        return self.snapshot or month_end_label(self.year, self.month)
-
-    @property
-    def previous_plan_label(self) -> str:
-        """The label of the plan version taken on the last day of the month before."""
-        return month_end_label(self.year, self.month - 1 or 12)
-
-
-DEFAULT_PERIOD = Period()
-
 
-def month_end_label(year: int, month: int) -> str:
-    """The label of a snapshot taken on the last day of a month."""
-    return f"{calendar.monthrange(year, month)[1]}/{MONTH_LABELS[month]}"
+DEFAULT_PERIOD = Period(snapshot="30/Jun", previous_snapshot="31/Mai")

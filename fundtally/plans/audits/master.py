@@ -48,7 +48,7 @@ def plan_master_mismatches(spark: SparkSession, data_dir: str, period: Period =
     ``project_known`` tells a misspelt action, whose project the other side does have, from a missing project.
     """
     books = Books(spark, data_dir, period)
-    budgets = action_budgets(filter_snapshot(books.all_plans, period.plan_label))
+    budgets = action_budgets(filter_snapshot(books.all_plans, books.plan_label))
     centers = centers_of(books.master, *ACTION_KEY).groupBy(*ACTION_KEY).count()
     in_plan, in_master = F.isnotnull("budget"), F.isnotnull("count")
     actions = budgets.join(centers, list(ACTION_KEY), "full")

@@ -15,6 +15,10 @@ from fundtally.scratch import output_path
 from fundtally.sources.tables import conform, read_table
 
 
+class NoSnapshot(LookupError):
+    """A job needs a plan version of a month in which none was taken."""
+
+
 @dataclass
 class Books:
     """Names the tables and the intermediate results that many jobs start from.
@@ -63,6 +67,23 @@ class Books:
         """The plan versions of the year, with the dates they were taken on."""
         return self.table("plan_snapshots").where(F.col("fiscal_year") == self.period.year).drop("fiscal_year")
 
+    def _last_snapshot(self, when: str) -> str:
+        taken, month = F.year("taken_on") * 100 + F.month("taken_on"), self.period.year * 100 + self.period.month
+        candidates = self.snapshots.where({"in": taken == month, "before": taken < month}[when])
+        if last := candidates.orderBy(F.desc("taken_on"), F.desc("snapshot_label")).first():
+            return last.snapshot_label
+        raise NoSnapshot(f"No snapshot of the plan for {self.period.year} was taken {when} month {self.period.month}")
+
+    @cached_property
+    def plan_label(self) -> str:
+        """The label of the single plan version that the period is measured against."""
+        return self.period.snapshot or self._last_snapshot("in")
+
+    @cached_property
+    def previous_plan_label(self) -> str:
+        """The label of the plan version that stood when the month began."""
+        return self.period.previous_snapshot or self._last_snapshot("before")
+
     @cached_property
     def all_plans(self) -> DataFrame:
         """The facts of the year, of every entity."""
@@ -81,7 +102,7 @@ class Books:
     @cached_property
     def snapshot_plan(self) -> DataFrame:
         """The plan in the period's single snapshot."""
-        return filter_snapshot(self.plan, self.period.plan_label)
+        return filter_snapshot(self.plan, self.plan_label)
 
     @cached_property
     def revenue(self) -> DataFrame:

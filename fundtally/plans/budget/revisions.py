@@ -50,16 +50,12 @@ def snapshot_overlap_audit(spark: SparkSession, data_dir: str, period: Period =
     )
 
 
-def snapshot_diff(
-    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, since: str | None = None
-) -> DataFrame:
-    """The budget lines of all entities that were added, removed or changed between two snapshots.
-
-    The period's snapshot is compared with the one labelled ``since``, by default the previous month's last.
-    """
+def snapshot_diff(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """The budget lines of all entities that were added, removed or changed since the period's previous snapshot."""
+    books = Books(spark, data_dir, period)
     in_plan = {
-        "old": label_equals("snapshot_label", since or period.previous_plan_label),
-        "new": label_equals("snapshot_label", period.plan_label),
+        "old": label_equals("snapshot_label", books.previous_plan_label),
+        "new": label_equals("snapshot_label", books.plan_label),
     }
     sums = {
         f"{side}_{measure}": total(F.when(in_side, F.col(f"{measure}_budget")))
@@ -74,8 +70,7 @@ def snapshot_diff(
         .when(~(same_revenue & same_expense), "changed")
     )
     return (
-        Books(spark, data_dir, period)
-        .all_plans.where(in_plan["old"] | in_plan["new"])
+        books.all_plans.where(in_plan["old"] | in_plan["new"])
         .groupBy("entity_id", "project", "action_name", "nature_code")
         .agg(outcome.alias("outcome"), *(amount.alias(name) for name, amount in sums.items()))
         .where(F.isnotnull("outcome"))

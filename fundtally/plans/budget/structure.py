@@ -10,9 +10,10 @@ from fundtally.operators.filters import filter_snapshot, with_values
 from fundtally.operators.graphs import ancestor_pairs
 from fundtally.operators.groups import percent_of_group
 from fundtally.operators.joins import lookup
-from fundtally.operators.pivot import MAIN_SOURCES, nature_columns, natures_in, pivot_revenue
+from fundtally.operators.pivot import MAIN_SOURCES, nature_columns, natures_in, revenue_by_nature, spread_natures
 from fundtally.period import DEFAULT_PERIOD, Period
 from fundtally.plans.books import Books
+from fundtally.scratch import materialize
 from fundtally.sources.sinks import write_dataset
 
 
@@ -27,8 +28,9 @@ def revenue_pivot(
 ) -> DataFrame:
     """Write each project's revenue for the month with a column per nature, and return it by main source."""
     books = Books(spark, data_dir, period)
-    columns = nature_columns(natures_in(books.revenue), taken=["project", "revenue_total"])
-    wide = write_dataset(pivot_revenue(books.revenue, columns), books.period_path(out_dir, "revenue_pivot"))
+    amounts = materialize(revenue_by_nature(books.revenue))
+    columns = nature_columns(natures_in(amounts), taken=["project", "revenue_total"])
+    wide = write_dataset(spread_natures(amounts, columns), books.period_path(out_dir, "revenue_pivot"))
     by_nature = {nature: quoted(name) for name, nature in columns.items()}
     n_natures = F.size(F.array_remove(F.array(F.lit(0), *by_nature.values()), 0))
     main = {name: by_nature.get(nature, F.lit(0)) for name, nature in MAIN_SOURCES.items()}
@@ -52,7 +54,7 @@ def nature_rollup(spark: SparkSession, data_dir: str, period: Period = DEFAULT_P
     books = Books(spark, data_dir, period)
     natures = books.table("budget_natures")
     sums = [total_or_zero(name).alias(name) for name in ("revenue_budget", "expense_budget")]
-    facts = with_values(filter_snapshot(books.all_plans, period.plan_label), "entity_id")
+    facts = with_values(filter_snapshot(books.all_plans, books.plan_label), "entity_id")
     own = facts.groupBy("entity_id", F.col("nature_code").alias("node")).agg(F.count("*").alias("n_facts"), *sums)
     rolled_up = (
         lookup(own, ancestor_pairs(natures, "nature_code", "parent_code"), ["node"], "inner")

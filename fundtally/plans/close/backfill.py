@@ -1,20 +1,22 @@
 """Closing many months into one table."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundtally.functions.dates import MONTHS
-from fundtally.operators import report
+from fundtally.operators import cube, report
 from fundtally.operators.filters import per_snapshot_month
 from fundtally.operators.ledger import spend_by_closing_month
 from fundtally.operators.rules import STANDARD_RULES
 from fundtally.period import DEFAULT_PERIOD, Period
 from fundtally.plans.books import Books
-from fundtally.scratch import output_path
-from fundtally.sources.sinks import read_dataset, replace_partitions, write_dataset
+from fundtally.scratch import materialize, output_path, scratch_scope
+from fundtally.session import run_together
+from fundtally.sources.sinks import is_written, read_dataset, write_dataset
 from fundtally.storage import Location
 
 _SCHEMA = """
@@ -23,18 +25,35 @@ _SCHEMA = """
     project_spent_month decimal(38,2), project_spent_ytd decimal(38,2), appropriated_month double,
     appropriated_ytd double"""
 _PARTITIONS = ("fiscal_year", "month_no")
+_MONTHS_AT_ONCE = 4
 
-# The marker lies inside the month's folder, so whatever replaces a month's rows also takes its marker away.
+# The marker lies inside the folder that it speaks for, so whatever replaces that folder also takes the marker away.
 _FINISHED = "_FINISHED"
 
 
-def monthly_reports(books: Books, months: Sequence[int]) -> DataFrame:
-    """The reports of several months, told apart by ``month_no``, from a single pass over the ledger."""
-    by = ["month_no"]
-    plan = per_snapshot_month(books.plan, months)
-    spend = spend_by_closing_month(books.ledger, books.period.year, months)
-    lines = report.report_lines(plan, books.centers, spend, books.rules, by)
-    base = report.with_project_totals(lines, report.funding(plan, by), books.rules, books.overrides, {}, by)
+def _marker(spark: SparkSession, folder: str) -> Location:
+    return Location(spark, f"{folder}/{_FINISHED}")
+
+
+def _spend_of_all_months(books: Books, folder: str) -> DataFrame:
+    """The result of one pass over the ledger: that of a stopped backfill if there is one, or else a new one."""
+    spend = spend_by_closing_month(books.ledger, books.period.year, MONTHS)
+    if is_written(books.spark, folder) and not _marker(books.spark, folder).exists():
+        return read_dataset(books.spark, folder, spend.schema)
+    return write_dataset(spend, folder, ["month_no"])
+
+
+def _plan_of_months(books: Books, months: Sequence[int]) -> DataFrame:
+    """The result of one pass over the facts."""
+    grain = ["month_no", "action_name", *cube.REVENUE_GRAIN]
+    cells = cube.nonempty_cells(per_snapshot_month(books.plan, months), grain, ["revenue_budget", "expense_budget"])
+    return write_dataset(cells, output_path(books.spark, None, "plan"), ["month_no"])
+
+
+def _month_report(books: Books, plan: DataFrame, centers: DataFrame, spend: DataFrame, month: int) -> DataFrame:
+    plan, spend = (rows.where(F.col("month_no") == month).drop("month_no") for rows in (plan, spend))
+    lines = report.report_lines(plan, centers, spend, books.rules)
+    base = report.with_project_totals(lines, report.funding(plan), books.rules, books.overrides, sources={})
     return report.filter_reportable(STANDARD_RULES.apply(report.mask_project_totals(base), report.REPORT_FIGURES))
 
 
@@ -48,19 +67,34 @@ def appropriation_backfill(
 ) -> DataFrame:
     """Close all months of the year into one table per entity, divided by year and month, and return the year.
 
-    Months that an earlier run finished are skipped unless ``rerun``. Months outside ``months`` are not touched.
+    The ledger is read once, and then each month is computed, written and marked by itself. After a stop, the next run
+    finishes the missing months from that same reading. With ``rerun`` it reads the ledger anew and replaces finished
+    months too. Months outside ``months`` are not touched.
     """
+    books, schema = Books(spark, data_dir, period), StructType.fromDDL(_SCHEMA)
     table = output_path(spark, out_dir, f"report_history/entity_id={period.entity}")
-    schema = StructType.fromDDL(_SCHEMA)
     folders = {month: f"{table}/fiscal_year={period.year}/month_no={month}" for month in months if month in MONTHS}
-    contents = {month: Location(spark, folder).names() for month, folder in folders.items()}
-    if pending := [month for month in folders if rerun or _FINISHED not in contents[month]]:
-        reports = monthly_reports(Books(spark, data_dir, period), pending)
-        rows = reports.withColumn("fiscal_year", F.lit(period.year)).select(schema.names)
-        replace_partitions(rows, table, _PARTITIONS)
-        for month in pending:
-            # A month that has no rows now was not replaced above, and must not keep its earlier ones.
-            if contents[month] and contents[month] == Location(spark, folders[month]).names():
-                write_dataset(rows.drop(*_PARTITIONS).limit(0), folders[month])
-            Location(spark, f"{folders[month]}/{_FINISHED}").create_text("")
+    spend_folder = f"{table}/_spend/{period.year}"
+
+    def retire_spend() -> None:
+        if is_written(spark, spend_folder) and not _marker(spark, spend_folder).exists():
+            _marker(spark, spend_folder).create_text("")
+
+    def close(inputs: Sequence[DataFrame], month: int) -> None:
+        with scratch_scope():
+            write_dataset(_month_report(books, *inputs, month).select(schema.names[len(_PARTITIONS) :]), folders[month])
+        _marker(spark, folders[month]).create_text("")
+
+    if rerun:
+        retire_spend()
+    if pending := [month for month in folders if rerun or not _marker(spark, folders[month]).exists()]:
+        with scratch_scope():
+            inputs = run_together(
+                spark,
+                lambda: _plan_of_months(books, pending),
+                lambda: materialize(books.centers),
+                lambda: _spend_of_all_months(books, spend_folder),
+            )
+            run_together(spark, *(partial(close, inputs, month) for month in pending), at_once=_MONTHS_AT_ONCE)
+    retire_spend()
     return read_dataset(spark, table, schema).where(F.col("fiscal_year") == period.year).drop("fiscal_year")

@@ -1,41 +1,6 @@
 -- The report's rows for each of the twelve closing months, with their amounts, before any is dropped.
--- uses: month_labels, budgeted_revenue, classify_projects, cost_centers, center_spend_by_closing_month
-WITH revenue AS (
-    SELECT
-        month_no, project, sum(revenue_budget) AS revenue,
-        coalesce(sum(revenue_budget) FILTER (nature = 'Repasse Nacional'), 0) AS from_national,
-        coalesce(sum(revenue_budget) FILTER (nature = 'Acordos, Doações e Apoios'), 0) AS from_grants,
-        coalesce(sum(revenue_budget) FILTER (nature = 'Empresas Atendidas'), 0) AS from_companies
-    FROM budgeted_revenue
-    LEFT JOIN project_rules USING (project)
-    JOIN month_labels ON contains(lower(snapshot_label), mark)
-    WHERE nature IS NOT NULL
-    GROUP BY ALL
-), actions AS (
-    SELECT
-        month_no, project, action_name, rule_label,
-        sum(c.expense_budget) AS expense_budget,
-        min(snapshot_label) AS snapshot_label,
-        sum(sum(c.expense_budget)) OVER (PARTITION BY month_no, project) AS budget
-    FROM classify_projects c JOIN month_labels ON contains(lower(snapshot_label), mark)
-    WHERE project IS NOT NULL AND action_name IS NOT NULL
-    GROUP BY month_no, project, action_name, rule_label
-), lines AS (
-    SELECT
-        *,
-        coalesce(sum(spent_month) OVER of_project, 0) AS all_month,
-        coalesce(sum(spent_ytd) OVER of_project, 0) AS all_ytd,
-        CASE WHEN anchor_unit IS NULL
-            THEN row_number() OVER (of_project ORDER BY action_name, rule_label, cost_center, unit_name) = 1
-            ELSE unit_name IS NOT DISTINCT FROM anchor_unit
-        END AS is_anchor
-    FROM actions
-    LEFT JOIN cost_centers USING (project, action_name)
-    LEFT JOIN center_spend_by_closing_month USING (month_no, cost_center)
-    LEFT JOIN revenue USING (month_no, project)
-    LEFT JOIN anchor_overrides USING (project)
-    WINDOW of_project AS (PARTITION BY month_no, project)
-), masked AS (
+-- uses: anchored_lines
+WITH masked AS (
     SELECT
         month_no, project, action_name, rule_label, expense_budget, snapshot_label,
         if(is_anchor, budget, 0) AS project_budget,
@@ -52,7 +17,7 @@ WITH revenue AS (
         if(is_anchor, from_companies, 0) AS revenue_companies,
         revenue AS unmasked_revenue,
         budget AS unmasked_budget
-    FROM lines
+    FROM anchored_lines
 )
 SELECT
     *,

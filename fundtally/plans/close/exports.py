@@ -1,39 +1,65 @@
 """CSV files for finance staff."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtally.functions.money import rounded_ratio
 from fundtally.operators import cube, report
 from fundtally.operators.formatting import format_report_columns
-from fundtally.operators.pivot import MAIN_SOURCES
-from fundtally.operators.rules import AMOUNTS, STANDARD_RULES
+from fundtally.operators.quarantine import accepted
+from fundtally.operators.rule_changes import deciding_lines, upsert_rules
+from fundtally.operators.rules import STANDARD_RULES, Figures, RuleBook, one_rule_per_project
+from fundtally.operators.sets import no_rows
 from fundtally.period import DEFAULT_PERIOD, Period
 from fundtally.plans.books import Books
-from fundtally.sources.sinks import export_csv
+from fundtally.plans.close.monthly import AGREED_SHARE, AGREEMENT_LABELS, close_month, report_of
+from fundtally.scratch import materialize, scratch_dir
+from fundtally.sources.rule_files import parse_rule_lines
+from fundtally.sources.sinks import export_csv, read_csv_export
+
+
+def _agreed_share(figures: Figures) -> tuple[Column, Column]:
+    return F.col(figures.spent_month) * AGREED_SHARE, F.col(figures.spent_ytd) * AGREED_SHARE
+
+
+RULES_WITH_AGREEMENTS = STANDARD_RULES.with_formula(_agreed_share, *AGREEMENT_LABELS)
 
 
 def formatted_report_export(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, out_dir: str | None = None
 ) -> DataFrame:
-    """Export the month's report as CSV, with every number in the money format.
+    """Export the month's report under the standard rules as CSV, in the money format, without closing the month."""
+    books = Books(spark, data_dir, period)
+    rows = report.filter_reportable(report.calculate(books.unmasked_base(), STANDARD_RULES))
+    return export_csv(report.format_report(rows, STANDARD_RULES), books.period_path(out_dir, "draft_report_csv"))
+
 
-    Numbers are rounded from their exact values, since a double can fall on the wrong side of a half cent.
+def close_with_formatted_report(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = DEFAULT_PERIOD,
+    out_dir: str | None = None,
+    rule_list: DataFrame | None = None,
+    rules: RuleBook = RULES_WITH_AGREEMENTS,
+    single_anchor: bool = True,
+    must_close: bool = False,
+) -> DataFrame:
+    """Close the month with a rule list, rules and anchors of one's choice, and return the CSV of that very close.
+
+    By default the list is the folder's with the submitted files applied, and agreements recognise a share of spend.
     """
-    books = Books(spark, data_dir, period)
-    base = books.unmasked_base().withColumn("rounded", rounded_ratio("project_revenue", "project_budget"))
-    calculated = STANDARD_RULES.apply(report.mask_project_totals(base), report.REPORT_FIGURES)
-    in_cents = dict(zip(AMOUNTS, STANDARD_RULES.amounts(report.REPORT_FIGURES.rounded())))
-    rows = (
-        report.filter_reportable(calculated)
-        .withColumns({**in_cents, "coefficient": F.col("rounded")})
-        .select(
-            *report.ROW_KEY,
-            *("expense_budget", "project_budget", *MAIN_SOURCES, "project_revenue", "coefficient"),
-            *("spent_month", "spent_ytd", "project_spent_month", "project_spent_ytd", *AMOUNTS),
-        )
-    )
-    return export_csv(format_report_columns(rows), books.period_path(out_dir, "report_csv"))
+    books, out_dir = Books(spark, data_dir, period), out_dir or scratch_dir(spark)
+    if rule_list is None:
+        submitted = deciding_lines(accepted(parse_rule_lines(books.table("rule_file_lines"))))
+        rule_list = materialize(upsert_rules(one_rule_per_project(books.rules), submitted))
+    choices = {"tables": {"project_rules": rule_list}, "csv": True, "watched_plans": False}
+    close = partial(close_month, spark, data_dir, period, out_dir, rules, single_anchor, **choices)
+    columns = ", ".join(f"{name} string" for name in report.FORMATTED_COLUMNS)
+    if report_of(spark, close, must_close).isEmpty():
+        return no_rows(spark, columns)
+    return read_csv_export(spark, books.period_path(out_dir, "report_csv"), columns)
 
 
 def formatted_plan_export(

@@ -43,7 +43,8 @@ def daily_expense(
     Taken in the order of their names, the files run by date ascending and then by cost centre descending.
     """
     daily = ledger.daily_expense(Books(spark, data_dir).ledger, period.year)
-    return write_dataset(daily.orderBy(ledger.export_order()), output_path(spark, out_dir, "daily_expense"))
+    path = output_path(spark, out_dir, f"daily_expense/fiscal_year={period.year}")
+    return write_dataset(daily.orderBy(ledger.export_order()), path)
 
 
 def daily_expense_preview(

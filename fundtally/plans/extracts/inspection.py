@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from fundtally.functions.dates import every_month
 from fundtally.operators import cube, ledger
-from fundtally.operators.filters import per_snapshot_month
+from fundtally.operators.filters import per_snapshot_month, with_values
+from fundtally.operators.hierarchy import active_leaves
 from fundtally.operators.sets import literal_rows, no_rows, union_by_name
 from fundtally.period import DEFAULT_PERIOD, Period
 from fundtally.plans.books import Books
+from fundtally.session import run_together
 from fundtally.sources import catalog
 from fundtally.sources.tables import read_table
 
@@ -39,6 +41,36 @@ def required_datasets(books: Books) -> dict[str, DataFrame]:
     return {name.lower(): load() for name, load in source_catalog(books).items() if name != "MONTHLY_PLAN_RATIO"}
 
 
+def _has_positive_cell(facts: DataFrame, measure: str) -> bool:
+    """The cell of any positive fact is tried first. Only if negative facts cancel it are all cells totalled."""
+    if (fact := facts.where(F.col(measure) > 0).select(*cube.REVENUE_GRAIN).first()) is None:
+        return False
+    its_cell = facts
+    for name, member in fact.asDict().items():
+        its_cell = its_cell.where(F.col(name).eqNullSafe(member))
+    return any(not cube.positive_cells(rows, cube.REVENUE_GRAIN, measure).isEmpty() for rows in (its_cell, facts))
+
+
+def check_required_inputs(books: Books, known_cells: DataFrame | None = None) -> dict[str, bool]:
+    """Whether each of the ``required_datasets`` has a row, found out without computing it.
+
+    One raw row proves a dataset that keeps all its groups. ``known_cells`` are revenue cells that are already totalled.
+    """
+
+    def has_revenue(measure: str) -> bool:
+        is_known = known_cells is not None and not known_cells.where(F.col(measure) > 0).isEmpty()
+        return is_known or _has_positive_cell(books.plan, measure)
+
+    checks = {
+        "budgeted_revenue": lambda: has_revenue("revenue_budget"),
+        "executed_revenue": lambda: has_revenue("revenue_actual"),
+        "budgeted_expense": lambda: not with_values(books.plan, "expense_budget").isEmpty(),
+        "cost_centers": lambda: not active_leaves(books.master).isEmpty(),
+        "daily_expense": lambda: not ledger.expenses(books.ledger, books.period.year).isEmpty(),
+    }
+    return dict(zip(checks, run_together(books.spark, *checks.values())))
+
+
 def load_named_datasets(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, names: str | Sequence[str] = SAMPLE_REQUEST
 ) -> DataFrame:
@@ -66,7 +98,8 @@ def source_column_profile(spark: SparkSession, data_dir: str, tables: Sequence[s
 
 def required_inputs(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Whether each dataset that the close requires has any row for the year."""
-    return catalog.check_required_inputs(required_datasets(Books(spark, data_dir, period)))
+    found = check_required_inputs(Books(spark, data_dir, period))
+    return literal_rows(spark, found.items(), "dataset_name string, ok boolean")
 
 
 def _months_served(rows: DataFrame) -> DataFrame:

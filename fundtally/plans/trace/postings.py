@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtally.functions.codes import account_nature, code_length, code_suffix, path_prefix
-from fundtally.functions.dates import parse_timestamp
+from fundtally.functions.dates import month_start, parse_timestamp
 from fundtally.operators import hierarchy, ledger
 from fundtally.operators.filters import filter_date_month, filter_year_to_date
 from fundtally.period import DEFAULT_PERIOD, Period
@@ -28,14 +28,21 @@ def ordered_daily_expense(spark: SparkSession, data_dir: str, period: Period = D
     return ledger.daily_expense(Books(spark, data_dir).ledger, period.year).orderBy(ledger.export_order())
 
 
+def _daily_expense_since(books: Books, first_month: int) -> DataFrame:
+    """Filters on the month number cannot prune a scan, so the ledger is first narrowed to a range of dates."""
+    year, last_month = books.period.year, books.period.month
+    postings = ledger.posted_between(books.ledger, month_start(year, first_month), month_start(year, last_month + 1))
+    return ledger.daily_expense(postings, year)
+
+
 def daily_expense_in_month(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The daily expense behind the report's month figures."""
-    return filter_date_month(ledger.daily_expense(Books(spark, data_dir).ledger, period.year), period.month)
+    return filter_date_month(_daily_expense_since(Books(spark, data_dir, period), period.month), period.month)
 
 
 def daily_expense_to_date(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The daily expense behind the report's year-to-date figures."""
-    return filter_year_to_date(ledger.daily_expense(Books(spark, data_dir).ledger, period.year), period.month)
+    return filter_year_to_date(_daily_expense_since(Books(spark, data_dir, period), 1), period.month)
 
 
 def monthly_expense(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Stored expense totals."""
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtally.functions.dates import moment
@@ -11,33 +12,40 @@ from fundtally.functions.money import total
 from fundtally.operators import ledger
 from fundtally.period import DEFAULT_PERIOD, Period
 from fundtally.plans.books import Books
-from fundtally.scratch import output_path
-from fundtally.sources.sinks import replace_table
+from fundtally.scratch import materialize, output_path, scratch_scope
+from fundtally.sources.arrivals import TableFiles
+from fundtally.sources.sinks import replace_table, write_dataset
 from fundtally.sources.stored_table import StoredTable
 
+log = logging.getLogger(__name__)
 
-def _day_totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("posted_at", "cost_center").agg(
+# A step is recorded as the number of a listing of files and the load time up to which these are merged, or this.
+_ALL_MERGED = "all"
+
+
+def _day_totals(rows: DataFrame, *by: str) -> DataFrame:
+    return rows.groupBy(*by, "posted_at", "cost_center").agg(
         total("amount").alias("amount"),
         F.sum("n_rows").alias("n_rows"),
         F.max("last_loaded_at").alias("last_loaded_at"),
     )
 
 
-def _pending_loads(entries: DataFrame, cutoffs: Sequence[datetime]) -> list[Row]:
-    """The span of load times and of entry ids in each stretch between two cutoffs that has entries."""
-    loaded_at = F.col("loaded_at")
-    stretch = sum(((loaded_at >= moment(cutoff)).cast("int") for cutoff in cutoffs), F.lit(0)).alias("stretch")
-    spans = entries.groupBy(stretch).agg(F.min(loaded_at), F.max(loaded_at), F.min("entry_id"), F.max("entry_id"))
-    return sorted(spans.drop("stretch").collect())
-
-
-def _repair_months(table: StoredTable, merged: DataFrame) -> None:
-    """Total afresh the months in which ``merged``, all postings that the table should hold, outnumber its own."""
-    month = F.month("posted_at").alias("month_no")
-    counts = merged.select(month, "n_rows").union(table.read().select(month, -F.col("n_rows")))
-    if months := [month_no for month_no, missed in counts.groupBy("month_no").sum("n_rows").collect() if missed]:
-        table.update(_day_totals(merged.where(F.month("posted_at").isin(months))), lambda _, fresh: fresh)
+def _merge_in_steps(
+    table: StoredTable, postings: DataFrame, listing_no: int, cutoffs: Sequence[datetime], afresh: bool = False
+) -> None:
+    """Read the postings once, and merge those loaded before each cutoff and then the rest."""
+    loaded_at, cutoffs = F.col("loaded_at"), sorted(set(cutoffs))
+    step_no = sum(((loaded_at >= moment(cutoff)).cast("int") for cutoff in cutoffs), F.lit(0))
+    rows = postings.withColumns({"n_rows": F.lit(1), "last_loaded_at": loaded_at, "step_no": step_no})
+    with scratch_scope():
+        by_step = materialize(_day_totals(rows, "step_no"))
+        for number, reached in enumerate([*map(datetime.isoformat, cutoffs), _ALL_MERGED]):
+            totals, step = by_step.where(F.col("step_no") == number).drop("step_no"), f"{listing_no:012} {reached}"
+            if afresh and number == 0:
+                table.replace(totals, step)
+            else:
+                table.merge(totals, lambda stored, new: _day_totals(stored.unionByName(new)), step)
 
 
 def daily_expense_refresh(
@@ -46,35 +54,47 @@ def daily_expense_refresh(
     period: Period = DEFAULT_PERIOD,
     out_dir: str | None = None,
     cutoffs: Sequence[datetime] | None = None,
+    repair: bool = False,
 ) -> DataFrame:
-    """Bring the stored daily expense up to date with newly loaded postings, late ones included.
+    """Bring the stored daily expense up to date with the ledger files that have arrived since the last run.
 
-    Only the months that a load touches are rewritten. A backlog is worked off in steps, one per cutoff and one
-    for the rest, so that a stop loses at most one of them. By default the first half year is one step and the
-    third quarter another.
+    Only those files are read, whatever their load times, and only the months that they touch are rewritten. How far
+    loading got is recorded in the same commit as the totals, so no posting is added twice.
 
-    The last load time is recorded in the same commit as the totals, so no posting is added twice. A posting
-    that turns up afterwards with an earlier load time shows in the row counts, and its month is totalled afresh.
+    The first load is merged in steps, one per cutoff and one for the rest. By default the first half year is one step
+    and the third quarter another. The year is loaded afresh in that way with ``repair``, or if a file that was merged
+    has since been changed or removed.
     """
     if cutoffs is None:
         cutoffs = [datetime(period.year, 7, 1), datetime(period.year, 10, 1)]
-    table = StoredTable(spark, output_path(spark, out_dir, f"refreshed_expense/{period.year}"), F.month("posted_at"))
-    loaded_at = F.col("loaded_at")
-    postings = ledger.expenses(Books(spark, data_dir).ledger, period.year)
-    postings = postings.withColumns({"n_rows": F.lit(1), "last_loaded_at": loaded_at})
-    if (step := table.step) is not None:
-        reached = moment(datetime.fromisoformat(step))
-        _repair_months(table, postings.where(loaded_at <= reached))
-        postings = postings.where(loaded_at > reached)
-    for oldest, newest, first_id, last_id in _pending_loads(postings, cutoffs):
-        # The ids select nothing further, but Spark can skip Parquet row groups by them, and not by load times.
-        in_load = loaded_at.between(moment(oldest), moment(newest)) & F.col("entry_id").between(first_id, last_id)
-        table.merge(
-            _day_totals(postings.where(in_load)),
-            lambda stored, new: _day_totals(stored.unionByName(new)),
-            step=newest.isoformat(timespec="microseconds"),
-        )
-    return table.read(schema_if_absent=_day_totals(postings).schema)
+    folder = output_path(spark, out_dir, f"refreshed_expense/{period.year}")
+    table, files = StoredTable(spark, folder, F.month("posted_at")), TableFiles(spark, data_dir, "ledger_entries")
+
+    def listing_folder(number: int) -> str:
+        # Two folders take turns, so the committed listing stays while the next one is merged.
+        return f"{folder}/_files/{number % 2}"
+
+    def postings_in(listing: DataFrame) -> DataFrame:
+        return ledger.expenses(files.read(listing), period.year)
+
+    number, reached = (table.step or f"0 {_ALL_MERGED}").split()
+    last, present, afresh = int(number), files.listing(), repair or table.step is None
+    merged = files.saved_listing(listing_folder(last))
+    if not afresh and (afresh := not merged.subtract(present).isEmpty()):
+        log.warning("Ledger files that were merged have changed or gone, so %s is totalled afresh", period.year)
+    if afresh:
+        write_dataset(present, listing_folder(last + 1))
+        _merge_in_steps(table, postings_in(present), last + 1, cutoffs, afresh=True)
+        return table.read()
+
+    if reached != _ALL_MERGED:
+        resumed = datetime.fromisoformat(reached)
+        remaining = postings_in(merged).where(F.col("loaded_at") >= moment(resumed))
+        _merge_in_steps(table, remaining, last, [cutoff for cutoff in cutoffs if cutoff > resumed])
+    if not (arrived := present.subtract(merged)).isEmpty():
+        write_dataset(present, listing_folder(last + 1))
+        _merge_in_steps(table, postings_in(arrived), last + 1, cutoffs=())
+    return table.read()
 
 
 def publish_monthly_expense(

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundtally.operators.corrections import ENTRY_STATE
+from fundtally.functions.dates import closing_time
+from fundtally.operators.corrections import ENTRY_STATE, booked_versions, changed_versions, journal_lines
 from fundtally.operators.filters import filter_date_month
 from fundtally.operators.quarantine import accepted, rejected
 from fundtally.operators.sets import union_by_name
 from fundtally.period import DEFAULT_PERIOD, Period
 from fundtally.scratch import materialize, output_path
 from fundtally.session import run_together
+from fundtally.sources.arrivals import TableFiles
 from fundtally.sources.feed import parse_feed
 from fundtally.sources.sinks import write_dataset
 from fundtally.sources.stored_ledger import StoredLedger
@@ -45,17 +47,30 @@ def ledger_feed_validate(
 
 
 def ledger_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the feed's inserts, updates and deletes to a stored copy of the ledger, made on the first run.
+    """Apply the feed's inserts, updates and deletes to a stored copy of the ledger.
 
-    The change with the highest feed id decides, so applying a feed again changes nothing.
+    Each run also takes in the ledger files that have arrived since the last. The change with the highest feed id
+    decides, so applying a feed or a file again changes nothing.
     """
-    folder = output_path(spark, out_dir, "merged_ledger")
-    stored, parsed = run_together(
-        spark,
-        lambda: StoredLedger.create(read_table(spark, data_dir, "ledger_entries"), f"{folder}/ledger"),
-        lambda: materialize(parse_feed(read_table(spark, data_dir, "ledger_feed"))),
-    )
+    folder, files = output_path(spark, out_dir, "merged_ledger"), TableFiles(spark, data_dir, "ledger_entries")
+    stored, listing = StoredLedger(spark, f"{folder}/ledger"), files.listing()
+    arrived = files.read(listing.subtract(files.saved_listing(f"{folder}/files")))
+    parsed = materialize(parse_feed(read_table(spark, data_dir, "ledger_feed")))
     run_together(
-        spark, lambda: stored.merge(accepted(parsed)), lambda: write_dataset(rejected(parsed), f"{folder}/quarantine")
+        spark,
+        lambda: stored.merge(booked_versions(arrived).unionByName(changed_versions(accepted(parsed)))),
+        lambda: write_dataset(rejected(parsed), f"{folder}/quarantine"),
     )
+    write_dataset(listing, f"{folder}/files")
     return stored.read()
+
+
+def correction_journal(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the feed's corrections as reversing and rebooking lines, and mark those that touch a closed month.
+
+    Unlike the merged ledger, the journal keeps every intermediate state. Each run replaces it as a whole.
+    """
+    changes = materialize(accepted(parse_feed(read_table(spark, data_dir, "ledger_feed"))))
+    lines = journal_lines(read_table(spark, data_dir, "ledger_entries"), changes)
+    after_close = F.coalesce(F.col("received_at") >= closing_time("posted_at"), F.lit(False))
+    return write_dataset(lines.withColumn("after_close", after_close), output_path(spark, out_dir, "correction_journal"))

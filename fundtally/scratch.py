@@ -28,7 +28,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_dir(spark: SparkSession) -> str:
     """A new shared folder that lasts until the enclosing ``scratch_scope``, or else the application, ends."""
-    folder = OwnFolder(spark, _shared_root(spark), "fundtally")
+    folder = OwnFolder.unique(spark, _shared_root(spark), "fundtally")
     folder.remove_on_exit()
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)

@@ -1,7 +1,7 @@
-"""Append-only tables that remember what earlier batches brought."""
+"""Append-only tables that remember what earlier batches brought, at a cost that follows the batch and not the history."""
 
-import operator
-from functools import reduce
+from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,74 +10,119 @@ from fundtally.operators.joins import lookup
 from fundtally.operators.sets import no_rows
 from fundtally.scratch import materialize, scratch_scope
 from fundtally.sources.sinks import is_written, write_once
-from fundtally.storage import first_missing
+from fundtally.storage import Location, OwnFolder
 
-_ID_STRETCHES = 16
+# This many folders of one size are merged into one of the next.
+FAN_IN = 4
+_SPANS = [FAN_IN**level for level in reversed(range(12))]
+# Parquet keeps the smallest and largest value of every page, so a page is the least that a lookup reads.
+PAGE_ROWS = 1024
+_MOST_RANGES = 256
+_STRETCH_BITS = range(9, 64, 6)
 
 
 def _covering_ranges(batch: DataFrame, key: str) -> list[tuple[int, int]]:
-    """A few ranges that hold all of a batch's ids, leaving out the wide gaps between them."""
-    bounds = [F.min(key), F.max(key)]
-    low, high = batch.agg(*bounds).first()
-    if low == high:
-        return [] if low is None else [(low, high)]
-    stretch = F.width_bucket(key, F.lit(low), F.lit(high), F.lit(_ID_STRETCHES))
-    ranges = []
-    for first, last in sorted(row[1:] for row in batch.groupBy(stretch).agg(*bounds).collect()):
-        if ranges and first - ranges[-1][1] <= (high - low) / _ID_STRETCHES:
-            first, _ = ranges.pop()
-        ranges.append((first, last))
-    return ranges
-
-
-def recall(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of ``history`` whose integer ``key`` occurs in ``batch``.
-
-    A batch's ids tend to lie close together, apart from stragglers. So the scan is given their ranges, by which
-    it skips the rest of the history on its Parquet statistics.
-    """
-    in_range = [F.col(key).between(first, last) for first, last in _covering_ranges(batch, key)]
-    nearby = history.where(reduce(operator.or_, in_range, F.lit(False)))
-    return lookup(nearby, batch.select(key).distinct(), [key], "semi")
+    """A bounded number of ranges that hold all of a batch's keys, leaving out the widest gaps between them."""
+    counts = batch.agg(*(F.approx_count_distinct(F.shiftright(key, bits), 0.2) for bits in _STRETCH_BITS)).first()
+    bits = next(bits for bits, count in zip(_STRETCH_BITS, counts) if count <= 16 * _MOST_RANGES)
+    by_stretch = batch.where(F.isnotnull(key)).groupBy(F.shiftright(key, bits))
+    stretches = sorted(row[1:] for row in by_stretch.agg(F.min(key), F.max(key)).collect())
+    gaps = [(last, first) for (_, last), (first, _) in pairwise(stretches) if first - last > 1 << bits]
+    edges = [edge for gap in sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1]) for edge in gap]
+    edges = stretches and [stretches[0][0], *edges, stretches[-1][1]]
+    return list(zip(edges[::2], edges[1::2]))
 
 
 class BatchLog:
-    """A Parquet table with the columns of ``like`` and a folder per batch, numbered from 0 and written once."""
+    """A Parquet table with the columns of ``like``, which grows by batches that are numbered from 0 and written once.
+
+    Each batch gets a folder, and full groups of folders are merged, so a reader opens only logarithmically many and
+    lists none. ``fold`` reduces rows as they are merged or read, for example by adding up totals.
 
-    def __init__(self, path: str, like: DataFrame):
+    Rows are stored sorted by ``order``. Its first column is the integer that ``recall`` looks rows up by.
+    """
+
+    def __init__(
+        self, path: str, like: DataFrame, order: Sequence[str] = (), fold: Callable[[DataFrame], DataFrame] | None = None
+    ):
         self._spark, self._path, self._schema = like.sparkSession, path, like.schema
+        self._order, self._fold = list(order), fold
+        self._made: dict[range, OwnFolder] = {}
 
     def next_batch_id(self) -> int:
         """The number of the first batch that has not been written in full."""
-        return first_missing(lambda batch_id: is_written(self._spark, self._folder(batch_id)))
+        return sum(map(len, self._cover(None)))
+
+    def parts(self, before: int | None = None) -> list[DataFrame]:
+        """The folders that ``read`` combines, the oldest and largest first."""
+        return [self._read([batches]) for batches in self._cover(before)]
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all finished batches, or of those numbered below ``before``."""
-        if before is None:
-            before = self.next_batch_id()
-        if before == 0:
-            return no_rows(self._spark, self._schema)
-        rows = self._spark.read.schema(f"{self._schema.toDDL()}, batch_id bigint").parquet(self._path)
-        return rows.where(F.col("batch_id") < before).drop("batch_id")
+        cover = self._cover(before)
+        return self._folded(self._read(cover)) if len(cover) > 1 else self._read(cover)
+
+    def recall(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The rows of earlier batches whose key occurs in this one, which should be stored.
 
-    def recall(self, batch: DataFrame, key: str, batch_id: int) -> DataFrame:
-        """The rows of earlier batches whose ``key`` occurs in this one."""
-        earlier = self.read(before=batch_id)
-        return recall(earlier, batch, key) if batch_id else earlier
+        The scan is given ranges of keys, by which it skips the rest of the history on its Parquet statistics.
+        """
+        earlier, key = self._read(self._cover(batch_id)), self._order[0]
+        if batch_id == 0:
+            return earlier
+        in_range = [f"{key} >= {first}L AND {key} <= {last}L" for first, last in _covering_ranges(batch, key)]
+        nearby = earlier.where(" OR ".join(in_range) or "false")
+        return self._folded(lookup(nearby, batch.select(key).distinct(), [key], "semi"))
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's rows and return them as stored. Appending a batch again changes nothing."""
-        return write_once(rows.select(self._schema.names), self._folder(batch_id))
+        """Store a batch's rows, already folded, and return them as stored. Appending a batch again changes nothing."""
+        stored = self._write(rows.select(self._schema.names), range(batch_id, batch_id + 1))
+        self._compact(before=batch_id)
+        return stored
 
-    def append_new(self, rows: DataFrame, key: str, batch_id: int) -> DataFrame:
-        """``append`` the rows that are not copies, by ``key``, of a row in this or an earlier batch."""
+    def append_new(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """``append`` the rows that are not copies, by ``order``, of a row in this or an earlier batch."""
         distinct = rows.select(self._schema.names).distinct()
         if batch_id == 0:
             return self.append(distinct, batch_id)
         with scratch_scope():
             # Looking a batch up reads it several times, and with its size known Spark need not shuffle the history.
             batch = materialize(distinct)
-            return self.append(batch.join(self.recall(batch, key, batch_id), key, "anti"), batch_id)
-
-    def _folder(self, batch_id: int) -> str:
-        return f"{self._path}/batch_id={batch_id}"
+            return self.append(batch.join(self.recall(batch, batch_id), self._order, "anti"), batch_id)
+
+    def _folder(self, batches: range) -> str:
+        return f"{self._path}/batches-{batches[0]}-{batches[-1]}"
+
+    def _cover(self, before: int | None) -> list[range]:
+        """The fewest finished folders that hold the batches from 0 on."""
+        cover, start = [], 0
+        for span in _SPANS:
+            while before is None or start + span <= before:
+                if not is_written(self._spark, self._folder(batches := range(start, start + span))):
+                    break
+                cover, start = [*cover, batches], batches.stop
+        return cover
+
+    def _read(self, cover: list[range]) -> DataFrame:
+        if not cover:
+            return no_rows(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*map(self._folder, cover))
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return self._fold(rows).select(self._schema.names) if self._fold else rows
+
+    def _write(self, rows: DataFrame, batches: range) -> DataFrame:
+        if not Location(self._spark, folder := self._folder(batches)).exists():
+            self._made[batches] = OwnFolder(self._spark, folder)
+        if self._order:
+            rows = rows.repartitionByRange(*self._order).sortWithinPartitions(*self._order)
+        return write_once(rows, folder, **{"parquet.page.row.count.limit": PAGE_ROWS})
+
+    def _compact(self, before: int) -> None:
+        """Merge the group that the previous batch completed. Its parts stay until the next batch, for open readers."""
+        cover = self._cover(before)
+        for batches in [batches for batches in self._made if batches.stop <= before and batches not in cover]:
+            self._made.pop(batches).remove()
+        start = before - next(span for span in _SPANS if before % span == 0)
+        if len(group := [batches for batches in cover if batches.start >= start]) > 1:
+            self._write(self._folded(self._read(group)), range(start, before))

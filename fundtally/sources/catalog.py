@@ -1,4 +1,4 @@
-"""Datasets known by name: loading them, sizing them, and checking that they have rows."""
+"""Datasets known by name: loading them and sizing them."""
 
 import logging
 import operator
@@ -73,14 +73,6 @@ def profile_datasets(datasets: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def check_required_inputs(datasets: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per dataset, ``ok`` if it has rows. Each check stops at the first row it finds."""
-    return union_by_name(
-        rows.limit(1).agg(F.lit(name).alias("dataset_name"), (F.count("*") > 0).alias("ok"))
-        for name, rows in datasets.items()
-    )
-
-
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table and column with its rows, nulls, exact distinct values and, for text, UTF-8 bytes.
 

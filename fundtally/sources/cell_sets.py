@@ -2,9 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundtally.functions.money import AMOUNT, parse_amount
+
 # Our name for each column, and the header under which the planning cube exports it.
 CUBE_HEADERS = {
     "snapshot_label": "[PPA].[PPA com Fotografia].[Descrição de PPA com Fotografia].[MEMBER_CAPTION]",
@@ -27,6 +29,33 @@ def rename_columns(cell_set: DataFrame, headers: Mapping[str, str] = CUBE_HEADER
     return cell_set.withColumnsRenamed({header: name for name, header in headers.items()})
 
 
+def read_cell_set(spark: SparkSession, path: str) -> DataFrame:
+    """One cell set that was saved as CSV, as text under short column names."""
+    return rename_columns(spark.read.csv(path, header=True, escape='"', multiLine=True))
+
+
+def as_plan_facts(cell_sets: DataFrame, entity: int, year: int) -> DataFrame:
+    """Cell sets, under the cube's headers or their short names, in the shape of an entity's facts for a year.
+
+    Each row is a finished cell. So revenue counts only where the row has a nature and is itself above 0, and expense
+    only where it has an action. Unreadable amounts and absent columns are null.
+    """
+    cells = rename_columns(cell_sets)
+    cells = cells.withColumns({name: F.lit(None).cast("string") for name in CUBE_HEADERS if name not in cells.columns})
+    budgeted, executed, expense = (
+        parse_amount(name) if (name, "string") in cells.dtypes else F.col(name).try_cast(AMOUNT)
+        for name in ("revenue_budget", "revenue_actual", "expense_budget")
+    )
+    return cells.select(
+        F.lit(entity).alias("entity_id"),
+        F.lit(year * 100 + 1).alias("year_month"),
+        *("snapshot_label", "project", "action_name", "nature_code", "nature"),
+        F.when(F.isnotnull("nature") & (budgeted > 0), budgeted).alias("revenue_budget"),
+        F.when(F.isnotnull("nature") & (executed > 0), executed).alias("revenue_actual"),
+        F.when(F.isnotnull("action_name"), expense).alias("expense_budget"),
+    )
+
+
 def align_cell_sets(exports: DataFrame, headers: Mapping[str, str] = CUBE_HEADERS) -> DataFrame:
     """Turn rows of ``headers`` and ``cells`` arrays, in any layout, into one text column per known header.
 

@@ -40,35 +40,25 @@ def read_dataset(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).to(schema.toNullable())
 
 
-def write_dataset(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace a whole Parquet dataset and return it as read back."""
-    _write_parquet(rows, path, partition_by, "static")
+def write_dataset(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: object) -> DataFrame:
+    """Replace a whole Parquet dataset and return it as read back. ``options`` go to Spark's writer."""
+    # Small partitions get one file each, while a large one is still written by many tasks.
+    balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
+    options |= {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+    balanced.write.mode("overwrite").options(**options).partitionBy(*partition_by).parquet(path)
     return read_dataset(rows.sparkSession, path, rows.schema)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace the partitions that ``rows`` fall in and leave the dataset's others alone."""
-    _write_parquet(rows, path, partition_by, "dynamic")
-
-
 def is_written(spark: SparkSession, path: str) -> bool:
     """Whether a write to this folder ran to its end."""
     return Location(spark, f"{path}/_SUCCESS").exists()
 
 
-def write_once(rows: DataFrame, path: str) -> DataFrame:
+def write_once(rows: DataFrame, path: str, **options: object) -> DataFrame:
     """Write a dataset unless an earlier attempt finished it, and return what is stored."""
     if is_written(rows.sparkSession, path):
         return read_dataset(rows.sparkSession, path, rows.schema)
-    return write_dataset(rows, path)
-
-
-def _write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str], overwrite: str) -> None:
-    if partition_by:
-        # Small partitions get one file each, while a large one is still written by many tasks.
-        rows = rows.hint("rebalance", *partition_by)
-    options = {"partitionOverwriteMode": overwrite, "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
-    rows.write.mode("overwrite").options(**options).partitionBy(*partition_by).parquet(path)
+    return write_dataset(rows, path, **options)
 
 
 def export_csv(rows: DataFrame, path: str) -> DataFrame:
@@ -78,9 +68,12 @@ def export_csv(rows: DataFrame, path: str) -> DataFrame:
     """
     if not write_unless_empty(rows, lambda kept: kept.write.mode("overwrite").options(**_CSV).csv(path)):
         return rows.limit(0)
+    return read_csv_export(rows.sparkSession, path, rows.schema)
+
+
+def read_csv_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     # An unquoted empty field is null whatever nullValue says; moving nullValue away keeps "" an empty text.
-    reader = rows.sparkSession.read.schema(rows.schema).options(**_CSV, multiLine=True, nullValue="\0")
-    return reader.csv(path)
+    return spark.read.schema(schema).options(**_CSV, multiLine=True, nullValue="\0").csv(path)
 
 
 def replace_table(rows: DataFrame, table: str, path: str | None = None) -> bool:

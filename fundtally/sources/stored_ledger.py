@@ -1,43 +1,45 @@
-"""A stored copy of the ledger that corrections are merged into."""
+"""A stored copy of the ledger that new postings and corrections are merged into."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fundtally.operators import corrections
-from fundtally.sources.batch_log import BatchLog, recall
-from fundtally.sources.sinks import write_once
+from fundtally.operators.sets import no_rows, union_by_name
+from fundtally.scratch import materialize, scratch_scope
+from fundtally.sources.batch_log import BatchLog
 
 
 class StoredLedger:
-    """The entries as they were booked, and the newer versions that corrections have given some of them.
+    """Versions of entries, stored by id: the entries as they were booked, and what corrections have made of them.
 
     Corrections are few but scattered, so rewriting the files they fall in would rewrite nearly the whole ledger
-    each time. A merge instead writes only the new versions, and reading lets them replace the older ones.
+    each time. A merge instead writes only the versions that outrank the stored ones. Reading lets them replace the
+    older ones, and from time to time they are folded into those.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.booked = spark.read.schema(corrections.VERSION_SCHEMA).parquet(f"{path}/booked")
-        self._changed = BatchLog(f"{path}/changed", self.booked)
+        self._nothing = no_rows(spark, corrections.VERSION_SCHEMA)
+        self._versions = BatchLog(path, self._nothing, ["entry_id"], corrections.deciding_versions)
 
-    @classmethod
-    def create(cls, ledger: DataFrame, path: str) -> "StoredLedger":
-        """Store each entry of ``ledger`` once, unless a copy is already there, and open the copy."""
-        write_once(corrections.booked_versions(ledger).sortWithinPartitions("entry_id"), f"{path}/booked")
-        return cls(ledger.sparkSession, path)
+    def merge(self, versions: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Merge versions as one batch, by default the next, and return those that took effect.
 
-    def merge(self, changes: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Merge accepted changes of the feed as one batch, by default the next, and return the versions it added.
-
-        Changes that were merged before are passed over, and a merge that was stopped is not seen by readers.
+        Versions that were merged before are passed over, and a merge that was stopped is not seen by readers.
         """
         if batch_id is None:
-            batch_id = self._changed.next_batch_id()
-        return self._changed.append_new(corrections.changed_versions(changes), "last_feed_id", batch_id)
+            batch_id = self._versions.next_batch_id()
+        offered = corrections.deciding_versions(versions)
+        if batch_id == 0:
+            return self._versions.append(offered, batch_id)
+        with scratch_scope():
+            offered = materialize(offered)
+            newer = corrections.outranking(offered, self._versions.recall(offered, batch_id))
+            return self._versions.append(newer, batch_id)
 
     def effect_of(self, versions: DataFrame, batch_id: int) -> DataFrame:
         """The entry states that a merged batch took out of the ledger and put into it, with their ``sign``."""
-        earlier = self.booked.unionByName(self._changed.read(before=batch_id))
-        return corrections.net_effect(recall(earlier, versions, "entry_id"), versions)
+        return corrections.net_effect(self._versions.recall(versions, batch_id), versions)
 
     def read(self) -> DataFrame:
         """The current entries, with the ``last_feed_id`` that decided each; null for untouched ones."""
-        return corrections.live_entries(corrections.apply_changes(self.booked, self._changed.read()))
+        oldest, *newer = self._versions.parts() or [self._nothing]
+        return corrections.live_entries(corrections.apply_changes(oldest, union_by_name(newer)) if newer else oldest)

@@ -103,7 +103,7 @@ class StoredTable:
         return self._spark.read.schema(schema).parquet(*paths)
 
     def _commit(self, rows: DataFrame, step: int | str, version: int, untouched: dict[str, str]) -> None:
-        folder = OwnFolder(self._spark, self._path, f"v{version}")
+        folder = OwnFolder.unique(self._spark, self._path, f"v{version}")
         self._made.append(folder)
         if self._part is None:
             rows.write.parquet(f"{folder.path}/{_PART}=0")

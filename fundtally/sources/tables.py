@@ -1,8 +1,8 @@
 """The source tables and their declared schemas.
 
 A data folder holds each table as ``<name>.parquet``, which may be one file or a folder of files. A large plan is
-best divided into folders by ``entity_id`` and ``year_month``, and a large ledger by ``posted_month=yyyymm``: jobs
-then open only the folders of their period.
+best divided into folders by ``entity_id``, ``snapshot_label`` and ``year_month``, and a large ledger by
+``posted_month=yyyymm``: jobs then open only the folders of their period.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,7 +36,7 @@ SCHEMAS = {
 }
 
 
-def _declared_columns(rows: DataFrame, name: str) -> DataFrame:
+def declared_columns(rows: DataFrame, name: str) -> DataFrame:
     """Undo what a division into folders does to a table's columns, keeping the one that scans are pruned by."""
     declared = StructType.fromDDL(SCHEMAS[name]).names
     kept = [*declared, POSTED_MONTH] if name == "ledger_entries" and POSTED_MONTH in rows.columns else declared
@@ -45,7 +45,7 @@ def _declared_columns(rows: DataFrame, name: str) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A source table, read with its declared schema."""
-    return _declared_columns(spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet"), name)
+    return declared_columns(spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet"), name)
 
 
 def conform(rows: DataFrame, name: str) -> DataFrame:
@@ -73,4 +73,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if Location(spark, path).is_file():
         # A file stream watches a folder or a pattern, so a lone file is named by a pattern that only it matches.
         path = f"{data_dir}/{{{name}.parquet}}"
-    return _declared_columns(reader.parquet(path), name)
+    return declared_columns(reader.parquet(path), name)

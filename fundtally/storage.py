@@ -55,14 +55,19 @@ class Location:
 
 
 class OwnFolder(Location):
-    """A uniquely named folder that this run has made, and the only kind of path the library removes."""
+    """A folder that this run has made, and the only kind of path the library removes. One that exists is refused."""
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.name = f"{prefix}-{uuid4().hex}"
-        self.path = f"{parent}/{self.name}"
-        super().__init__(spark, self.path)
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(path)
+        self.path, self.name = path, self._path.getName()
         self._files.mkdirs(self._path)
 
+    @classmethod
+    def unique(cls, spark: SparkSession, parent: str, prefix: str) -> "OwnFolder":
+        return cls(spark, f"{parent}/{prefix}-{uuid4().hex}")
+
     def remove_on_exit(self) -> None:
         self._files.deleteOnExit(self._path)
 

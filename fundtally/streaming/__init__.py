@@ -5,5 +5,6 @@ A job works off the files that have arrived, returns its stored result and ends.
 
 Postings load up to months late and none may be dropped, so there are no watermarks. Instead, whatever grows
 with the ledger is kept in tables and not in executor memory, and every write is tied to its batch number, so a
-batch that is replayed after a failure has no second effect.
+batch that is replayed after a failure has no second effect. A batch appends what it changes and looks up only the
+keys that it brings, so its cost does not grow with the history.
 """

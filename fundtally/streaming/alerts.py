@@ -1,10 +1,12 @@
 """Alerts for actions that are running out of budget."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fundtally.functions.dates import moment
 from fundtally.functions.money import or_zero, total
 from fundtally.operators.filters import with_values
 from fundtally.operators.hierarchy import centers_of
@@ -16,9 +18,9 @@ from fundtally.operators.sets import no_rows
 from fundtally.period import DEFAULT_PERIOD, Period
 from fundtally.plans.books import Books
 from fundtally.scratch import materialize
+from fundtally.session import run_together
 from fundtally.sources.batch_log import BatchLog
 from fundtally.sources.sinks import write_once
-from fundtally.sources.stored_table import StoredTable
 from fundtally.sources.tables import stream_table
 from fundtally.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -26,8 +28,8 @@ THRESHOLDS = (80, 100)
 
 _ALERT_SCHEMA = """
     project string, action_name string, threshold_percent int, budget decimal(38,2), entry_id bigint,
-    loaded_at timestamp_ntz, running_spent decimal(38,2)"""
-_SPENT_SCHEMA = "project string, action_name string, spent decimal(38,2)"
+    loaded_at timestamp_ntz, running_spent decimal(38,2), action_key bigint, sign bigint"""
+_SPENT_SCHEMA = "action_key bigint, project string, action_name string, spent decimal(38,2)"
 _ALERT_KEY = [*ACTION_KEY, "threshold_percent"]
 _STRETCH_KEY = [*ACTION_KEY, "load_month"]
 
@@ -36,12 +38,22 @@ def _reaches_threshold(spent: Column) -> Column:
     return spent * 100 >= F.col("budget") * F.col("threshold_percent")
 
 
+def _load_time(loaded_at: Column) -> Column:
+    """As an integer, by which Parquet pages can be skipped, unlike by a timestamp without a time zone."""
+    return F.timestamp_diff("microsecond", moment(datetime(1970, 1, 1)), loaded_at)
+
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("action_key", F.xxhash64(*ACTION_KEY))
+
+
 def _monthly_movements(entries: DataFrame, centers: DataFrame) -> DataFrame:
-    """What each action ``spent`` per month of loading, and its ``rise``: the same without the reversals."""
-    sums = [total("amount").alias("spent"), total(F.greatest("amount", F.lit(0))).alias("rise")]
-    by_center = entries.groupBy("cost_center", "load_month").agg(*sums)
+    """What each action ``spent`` per month of loading; its ``rise``, without reversals; and what new entries ``added``."""
+    amount = F.col("amount")
+    parts = {"spent": amount, "rise": F.greatest(amount, F.lit(0)), "added": F.when(F.col("is_new"), amount).otherwise(0)}
+    by_center = entries.groupBy("cost_center", "load_month").agg(*(total(parts[name]).alias(name) for name in parts))
     by_action = lookup(centers, by_center, ["cost_center"], "inner").groupBy(*_STRETCH_KEY, "budget")
-    return by_action.agg(total("spent").alias("spent"), total("rise").alias("rise"))
+    return _keyed(by_action.agg(*(total(name).alias(name) for name in parts)))
 
 
 def _months_to_search(
@@ -77,7 +89,12 @@ def _first_crossings(entries: DataFrame, centers: DataFrame, months: DataFrame)
 
 
 def _action_totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*ACTION_KEY).agg(total("spent").alias("spent"))
+    return rows.groupBy("action_key", *ACTION_KEY).agg(total("spent").alias("spent"))
+
+
+def _standing(alerts: DataFrame) -> DataFrame:
+    """Alerts are logged with ``sign`` 1. The same row with -1 takes one back."""
+    return alerts.groupBy(alerts.drop("sign").columns).agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)
 
 
 def stream_budget_alerts(
@@ -90,9 +107,10 @@ def stream_budget_alerts(
 ) -> DataFrame:
     """Raise an alert when postings first take an action to a percentage of its budget.
 
-    Postings count in order of ``loaded_at`` and ``entry_id``; one that only arrives in a later batch than its
-    successors counts when it arrives. A reversal never withdraws or repeats an alert. Budgets and cost centres
-    are stored on the first run and stay as they were then.
+    Postings count in order of ``loaded_at`` and ``entry_id``, in whatever batch they arrive. If one comes after its
+    successors, these are gone through again with it, and an alert that this moves is taken back and raised anew. A
+    reversal never withdraws or repeats an alert. Budgets and cost centres are stored on the first run and stay as they
+    were then.
     """
     books = Books(spark, data_dir, period)
     folder = books.period_path(out_dir, "budget_alerts")
@@ -101,20 +119,31 @@ def stream_budget_alerts(
     watched = write_once(centers, f"{folder}/centers")
     stream = expenses(stream_table(spark, data_dir, "ledger_entries", pace.files_per_batch), period.year)
     stream = with_values(stream, "amount").select("entry_id", "loaded_at", "cost_center", "amount")
-    counted = BatchLog(f"{folder}/counted_entries", stream)
-    alerts = BatchLog(f"{folder}/alerts", no_rows(spark, _ALERT_SCHEMA))
-    spent = StoredTable(spark, f"{folder}/spent")
+    stream = stream.withColumn("load_time", _load_time(F.col("loaded_at")))
+    counted = BatchLog(f"{folder}/counted_entries", stream, ["load_time", "entry_id"])
+    alerts = BatchLog(f"{folder}/alerts", no_rows(spark, _ALERT_SCHEMA), ["action_key"], _standing)
+    spent = BatchLog(f"{folder}/spent", no_rows(spark, _SPENT_SCHEMA), ["action_key"], _action_totals)
 
     def check(batch: DataFrame, batch_id: int) -> None:
-        # The running totals are committed last, so until then a replay sees the state from before the batch.
-        if spent.has_reached(batch_id):
-            return
-        entries = counted.append_new(batch, "entry_id", batch_id)
+        new = counted.append_new(batch, batch_id)
+        # Whatever was loaded before the batch's earliest entry is settled. In an orderly stream, that is everything.
+        reopened = F.lit(new.agg(F.min("load_time")).first()[0])
+        overtaken = counted.read(before=batch_id).where(F.col("load_time") >= reopened)
+        entries = new.withColumn("is_new", F.lit(True)).union(overtaken.withColumn("is_new", F.lit(False)))
         entries = entries.withColumn("load_month", F.trunc("loaded_at", "month"))
         movements = materialize(_monthly_movements(entries, watched))
-        months = _months_to_search(movements, spent.read(_SPENT_SCHEMA), alerts.read(before=batch_id), thresholds)
-        alerts.append(_first_crossings(entries, watched, materialize(months)), batch_id)
-        spent.merge(_action_totals(movements), lambda stored, new: _action_totals(stored.unionByName(new)), batch_id)
+
+        undone = movements.select("action_key", *ACTION_KEY, (F.col("added") - F.col("spent")).alias("spent"))
+        carried = _action_totals(spent.recall(movements, batch_id).unionByName(undone))
+        raised, is_settled = alerts.recall(movements, batch_id), _load_time(F.col("loaded_at")) < reopened
+        months = materialize(_months_to_search(movements, carried, raised.where(is_settled), thresholds))
+        found = _keyed(_first_crossings(entries, watched, months)).withColumn("sign", F.lit(1))
+        revised = _standing(found.unionByName(raised.where(~is_settled).withColumn("sign", F.lit(-1))))
+        run_together(
+            spark,
+            lambda: alerts.append(revised, batch_id),
+            lambda: spent.append(_action_totals(movements.withColumn("spent", F.col("added"))), batch_id),
+        )
 
     run_stream(stream, check, folder, pace)
-    return alerts.read()
+    return alerts.read().drop("action_key", "sign")

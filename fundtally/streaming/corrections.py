@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundtally.functions.money import total_or_zero
 from fundtally.operators import ledger
-from fundtally.operators.corrections import DELETE, UPDATE
+from fundtally.operators.corrections import DELETE, UPDATE, booked_versions, changed_versions
 from fundtally.operators.joins import lookup
 from fundtally.operators.quarantine import accepted, rejected
 from fundtally.operators.sets import union_by_name
@@ -17,9 +17,8 @@ from fundtally.session import run_together
 from fundtally.sources.batch_log import BatchLog
 from fundtally.sources.feed import parse_feed
 from fundtally.sources.stored_ledger import StoredLedger
-from fundtally.sources.stored_table import StoredTable
-from fundtally.sources.tables import read_table, stream_table
-from fundtally.streaming.runner import BEFORE_FIRST_BATCH, CATCH_UP, Pace, run_stream
+from fundtally.sources.tables import stream_table
+from fundtally.streaming.runner import CATCH_UP, Pace, run_stream
 
 
 def _month_totals(signed_entries: DataFrame, year: int) -> DataFrame:
@@ -31,12 +30,11 @@ def _month_totals(signed_entries: DataFrame, year: int) -> DataFrame:
     )
 
 
-def _add_month_totals(stored: DataFrame, added: DataFrame) -> DataFrame:
+def _add_month_totals(movements: DataFrame) -> DataFrame:
     return (
-        stored.unionByName(added)
-        .groupBy("month_no", "cost_center")
+        movements.groupBy("month_no", "cost_center")
         .agg(total_or_zero("amount").alias("amount"), F.sum("n_entries").alias("n_entries"))
-        .where(F.col("n_entries") > 0)
+        .where((F.col("n_entries") != 0) | (F.col("amount") != 0))
     )
 
 
@@ -49,29 +47,31 @@ def stream_corrected_expense(
 ) -> DataFrame:
     """Keep the year's expense per month and cost centre right while corrections insert, move and delete postings.
 
-    The first run stores the ledger as booked. Each batch is merged into that ``StoredLedger``, and the totals
-    move by the difference it makes.
+    Newly booked postings and corrections are merged into a ``StoredLedger`` as they arrive, in any order, and the totals
+    move by the difference that this makes.
     """
     folder = output_path(spark, out_dir, f"corrected_expense/{period.year}")
-    stored = StoredLedger.create(read_table(spark, data_dir, "ledger_entries"), f"{folder}/ledger")
-    totals = StoredTable(spark, f"{folder}/totals", part=F.col("month_no"))
-    totals.create(_month_totals(stored.booked.withColumn("sign", F.lit(1)), period.year), BEFORE_FIRST_BATCH)
+    booked = booked_versions(stream_table(spark, data_dir, "ledger_entries", pace.files_per_batch))
     feed = stream_table(spark, data_dir, "ledger_feed", pace.files_per_batch)
-    quarantine = BatchLog(f"{folder}/quarantine", parse_feed(feed))
+    stored = StoredLedger(spark, f"{folder}/ledger")
+    movements = _month_totals(booked.withColumn("sign", F.lit(1)), period.year)
+    totals = BatchLog(f"{folder}/totals", movements, fold=_add_month_totals)
+    quarantine = BatchLog(f"{folder}/quarantine", parse_feed(feed), ["feed_id"])
 
-    def merge(changes: DataFrame, batch_id: int) -> None:
-        effect = stored.effect_of(stored.merge(changes, batch_id), batch_id)
-        totals.merge(_month_totals(effect, period.year), _add_month_totals, batch_id)
+    def merge(versions: DataFrame, batch_id: int) -> None:
+        effect = stored.effect_of(stored.merge(versions, batch_id), batch_id)
+        totals.append(_month_totals(effect, period.year), batch_id)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        parsed = materialize(parse_feed(batch))
+        parsed = materialize(parse_feed(batch.where(F.isnull("deleted")).select(feed.columns)))
+        postings = batch.where(F.isnotnull("deleted")).select(booked.columns)
         run_together(
             spark,
-            lambda: merge(accepted(parsed), batch_id),
-            lambda: quarantine.append_new(rejected(parsed), "feed_id", batch_id),
+            lambda: merge(postings.unionByName(changed_versions(accepted(parsed))), batch_id),
+            lambda: quarantine.append_new(rejected(parsed), batch_id),
         )
 
-    run_stream(feed, apply, folder, pace)
+    run_stream(union_by_name([booked, feed]), apply, folder, pace)
     return totals.read()
 
 
@@ -103,17 +103,18 @@ def stream_quick_corrections(
         .where(F.col("change_type").isin(UPDATE, DELETE) & F.isnotnull("entry_id"))
         .select("feed_id", "entry_id", "change_type", "received_at")
     )
-    entries, changes = BatchLog(f"{folder}/entries", postings), BatchLog(f"{folder}/changes", feed)
+    entries = BatchLog(f"{folder}/entries", postings, ["entry_id"])
+    changes = BatchLog(f"{folder}/changes", feed, ["entry_id", "feed_id"])
     pairs = BatchLog(f"{folder}/pairs", _quick_pairs(feed, postings, within))
 
     def pair_up(batch: DataFrame, batch_id: int) -> None:
         new_entries, new_changes = run_together(
             spark,
-            lambda: entries.append_new(batch.where(F.isnull("feed_id")), "entry_id", batch_id),
-            lambda: changes.append_new(batch.where(F.isnotnull("feed_id")), "feed_id", batch_id),
+            lambda: entries.append_new(batch.where(F.isnull("feed_id")), batch_id),
+            lambda: changes.append_new(batch.where(F.isnotnull("feed_id")), batch_id),
         )
-        open_changes = new_changes.unionByName(changes.recall(new_entries, "entry_id", batch_id))
-        their_entries = new_entries.unionByName(entries.recall(new_changes, "entry_id", batch_id))
+        open_changes = new_changes.unionByName(changes.recall(new_entries, batch_id))
+        their_entries = new_entries.unionByName(entries.recall(new_changes, batch_id))
         pairs.append(_quick_pairs(open_changes, their_entries, within), batch_id)
 
     run_stream(union_by_name([postings, feed]), pair_up, folder, pace)

@@ -27,13 +27,13 @@ def stream_ledger_ingest(
     """
     folder = output_path(spark, out_dir, "landed_ledger")
     checked = check_postings(stream_table(spark, data_dir, "ledger_entries", pace.files_per_batch))
-    landed, quarantine = BatchLog(f"{folder}/entries", checked), BatchLog(f"{folder}/quarantine", checked)
+    landed, quarantine = (BatchLog(f"{folder}/{name}", checked, ["entry_id"]) for name in ("entries", "quarantine"))
 
     def land(batch: DataFrame, batch_id: int) -> None:
         run_together(
             spark,
-            lambda: landed.append_new(accepted(batch), "entry_id", batch_id),
-            lambda: quarantine.append_new(rejected(batch), "entry_id", batch_id),
+            lambda: landed.append_new(accepted(batch), batch_id),
+            lambda: quarantine.append_new(rejected(batch), batch_id),
         )
 
     run_stream(checked, land, folder, pace)

@@ -8,9 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundtally.scratch import scratch_scope
 
-# The step at which a stored table stands before the first batch, which has number 0.
-BEFORE_FIRST_BATCH = -1
-
 
 @dataclass(frozen=True)
 class Pace:

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundtally.functions.money import TOTAL, or_zero, total
+from fundtally.functions.money import TOTAL, total
 from fundtally.operators import ledger, projects
 from fundtally.operators.rules import STANDARD_RULES
 from fundtally.period import DEFAULT_PERIOD, Period
 from fundtally.plans.books import Books
-from fundtally.scratch import output_path
+from fundtally.scratch import materialize, output_path
 from fundtally.session import run_together
+from fundtally.sources.batch_log import BatchLog
 from fundtally.sources.sinks import write_once
-from fundtally.sources.stored_table import StoredTable
 from fundtally.sources.tables import stream_table
-from fundtally.streaming.runner import BEFORE_FIRST_BATCH, CATCH_UP, Pace, run_stream
+from fundtally.streaming.runner import CATCH_UP, Pace, run_stream
 
 _SPENT = ("spent_month", "spent_ytd")
 
@@ -30,28 +30,33 @@ def stream_daily_expense(
     out_dir: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Keep the year's expense per day and cost centre current. A batch rewrites only the months it touches."""
+    """Keep the year's expense per day and cost centre current. A batch writes only its own sums, however late."""
     folder = output_path(spark, out_dir, f"live_daily_expense/{period.year}")
     stream = stream_table(spark, data_dir, "ledger_entries", pace.files_per_batch)
     postings = ledger.expenses(stream, period.year).select(
         F.col("posted_at").cast("date").alias("posted_on"), "cost_center", "amount", F.lit(1).alias("n_rows")
     )
-    table = StoredTable(spark, f"{folder}/totals", part=F.month("posted_on"))
+    totals = BatchLog(f"{folder}/totals", _day_totals(postings), fold=_day_totals)
+    run_stream(postings, lambda batch, batch_id: totals.append(_day_totals(batch), batch_id), folder, pace)
+    return totals.read()
+
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("project_key", F.xxhash64("project"))
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        table.merge(_day_totals(batch), lambda stored, new: _day_totals(stored.unionByName(new)), batch_id)
 
-    run_stream(postings, add, folder, pace)
-    return table.read(schema_if_absent=_day_totals(postings).schema)
+def _revised(figures: DataFrame, revision: int) -> DataFrame:
+    amounts = STANDARD_RULES.apply(figures).select(*projects.PROJECT_COLUMNS)
+    return _keyed(amounts).withColumn("revision", F.lit(revision).cast("bigint"))
 
 
-def _with_amounts(figures: DataFrame) -> DataFrame:
-    return STANDARD_RULES.apply(figures).select(*projects.PROJECT_COLUMNS)
+def _latest(revisions: DataFrame) -> DataFrame:
+    return revisions.groupBy("project").agg(F.max_by(F.struct("*"), "revision").alias("latest")).select("latest.*")
 
 
 def _add_spend(stored: DataFrame, spend: DataFrame) -> DataFrame:
-    joined = stored.join(spend.withColumnsRenamed({name: f"new_{name}" for name in _SPENT}), "project", "left")
-    return _with_amounts(joined.withColumns({name: F.col(name) + or_zero(f"new_{name}") for name in _SPENT}))
+    joined = stored.join(spend.select("project", *(F.col(name).alias(f"new_{name}") for name in _SPENT)), "project")
+    return joined.withColumns({name: F.col(name) + F.col(f"new_{name}") for name in _SPENT})
 
 
 def stream_project_appropriation(
@@ -63,23 +68,25 @@ def stream_project_appropriation(
 ) -> DataFrame:
     """Keep each project's appropriated revenue current during the close.
 
-    Plan, cost centres and rules are stored on the first run and stay as they were then.
+    A batch writes new rows for the projects that it has postings for. Plan, cost centres and rules are stored on the
+    first run and stay as they were then.
     """
     books = Books(spark, data_dir, period)
     folder = books.period_path(out_dir, "live_appropriation")
-    table = StoredTable(spark, f"{folder}/projects")
     plans = projects.with_single_rule(projects.project_plans(books.month_plan), books.rules)
-    unspent = _with_amounts(plans.withColumns(dict.fromkeys(_SPENT, F.lit(0).cast(TOTAL))))
+    unspent = _revised(plans.withColumns(dict.fromkeys(_SPENT, F.lit(0).cast(TOTAL))), revision=0)
+    amounts = BatchLog(f"{folder}/projects", unspent, ["project_key"], _latest)
     centers, _ = run_together(
         spark,
         lambda: write_once(projects.budgeted_centers(books.month_plan, books.master), f"{folder}/centers"),
-        lambda: table.create(unspent, BEFORE_FIRST_BATCH),
+        lambda: amounts.next_batch_id() or amounts.append(unspent, 0),
     )
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        spend = ledger.spend_by_cost_center(batch, period.year, period.month)
-        table.merge(projects.spend_by_owner(centers, spend), _add_spend, batch_id)
+        by_center, revision = ledger.spend_by_cost_center(batch, period.year, period.month), batch_id + 1
+        spend = materialize(_keyed(projects.spend_by_owner(centers, by_center)))
+        amounts.append(_revised(_add_spend(amounts.recall(spend, revision), spend), revision), revision)
 
     postings = stream_table(spark, data_dir, "ledger_entries", pace.files_per_batch)
     run_stream(postings.select("posted_at", "account_code", "kind", "amount"), add, folder, pace)
-    return table.read()
+    return amounts.read().select(*projects.PROJECT_COLUMNS)
