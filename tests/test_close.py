@@ -1,5 +1,6 @@
 """The monthly close on a made-up agency that is small enough to work out by hand."""
 
+import csv
 import re
 from datetime import datetime
 from decimal import Decimal
@@ -7,6 +8,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,8 +17,9 @@ from fundtally import Period, cli
 from fundtally.operators.rules import STANDARD_RULES
 from fundtally.plans.books import Books
 from fundtally.plans.budget.structure import revenue_pivot
+from fundtally.plans.close import backfill
 from fundtally.plans.close.backfill import appropriation_backfill
-from fundtally.plans.close.exports import formatted_plan_export
+from fundtally.plans.close.exports import close_with_formatted_report, formatted_plan_export
 from fundtally.plans.close.monthly import (
     REPORT_SCHEMA,
     CannotClose,
@@ -24,14 +27,16 @@ from fundtally.plans.close.monthly import (
     close_month,
     executed_revenue_extract,
 )
+from fundtally.plans.close.other_sources import close_from_cell_sets
 from fundtally.plans.extracts.cell_sets import revenue_mix
 from fundtally.plans.extracts.datasets import daily_expense
 from fundtally.plans.projects.amounts import project_appropriation
 from fundtally.plans.projects.what_if import name_repair_impact
+from fundtally.plans.trace.postings import ordered_daily_expense
 from fundtally.sources import jdbc
+from fundtally.sources.cell_sets import CUBE_HEADERS
 from fundtally.sources.rule_files import read_rules_csv
-from fundtally.storage import Location
-from tests.books import write_books
+from tests.books import awkward_books, write_books
 from tests.compare import assert_as_defined, executed_plan
 
 FEBRUARY = Period(month=2)
@@ -100,6 +105,7 @@ def closed(spark, agency, tmp_path_factory) -> Path:
     (rules := out / "rules.csv").write_text("project,rule\nDelta,100% CSN\n")
     assert cli.main(["close", "--data", agency, "--month", "2", "--rules", str(rules), "--out", str(out)]) == 0
     assert spark.read.parquet(str(out / "report")).select("project").collect() == [("Delta",)]
+    assert csv_amounts(out) == [("D1", "5.00")]
     assert appropriation_report(spark, agency, FEBRUARY, str(out)).schema == StructType.fromDDL(REPORT_SCHEMA)
     return out
 
@@ -108,8 +114,8 @@ def files_in(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*"))
 
 
-def test_the_report_worked_out_by_hand(spark, closed):
-    rows = spark.read.parquet(str(closed / "report")).select(
+def assert_is_the_february_report(report):
+    rows = report.select(
         *("action_name", "unit_name", "project_revenue", "project_budget", "project_spent_month", "project_spent_ytd"),
         *("coefficient", "appropriated_month", "appropriated_ytd"),
     )
@@ -126,6 +132,57 @@ def test_the_report_worked_out_by_hand(spark, closed):
     ]
 
 
+def csv_amounts(out: Path) -> list[tuple[str, str]]:
+    rows = (row for file in files_in(out / "report_csv") for row in csv.DictReader(file.read_text("utf-8").splitlines()))
+    return sorted((row["action_name"], row["appropriated_ytd"]) for row in rows if row["appropriated_ytd"])
+
+
+def test_the_report_worked_out_by_hand(spark, closed):
+    assert_is_the_february_report(spark.read.parquet(str(closed / "report")))
+
+
+def test_the_csv_follows_a_later_close(closed):
+    assert csv_amounts(closed) == [("A1", "160.00"), ("B1", "500.00"), ("O2", "30.00"), ("O3", "30.00")]
+
+
+def test_a_close_with_nothing_to_report_leaves_report_audit_and_csv_together(spark, agency, closed):
+    before = [files_in(closed / name) for name in ("report", "rule_audit", "report_csv")]
+    no_rules = Books(spark, agency).rules.limit(0)
+    assert close_with_formatted_report(spark, agency, FEBRUARY, str(closed), no_rules).isEmpty()
+    assert [files_in(closed / name) for name in ("report", "rule_audit", "report_csv")] == before
+
+
+def test_the_same_report_from_exported_cell_sets(spark, tmp_path):
+    tables, names = agency_tables(), "snapshot_label project action_name nature_code nature".split()
+    headers = [CUBE_HEADERS[name] for name in (*names, "revenue_budget", "revenue_actual", "expense_budget")]
+    cells = [[None if value is None else str(value) for value in fact[2:]] for fact in tables.pop("budget_facts")]
+    cells += [["28/Fev", "Alpha", None, None, NATIONAL, amount, None, "5"] for amount in ("-100", "#ERRO")]
+    data = write_books(tmp_path / "data", **tables, cube_exports=[(n, 1, headers, row) for n, row in enumerate(cells)])
+    assert_is_the_february_report(close_from_cell_sets(spark, data, FEBRUARY))
+
+    with open(export := str(tmp_path / "cells.csv"), "w", encoding="utf-8", newline="") as file:
+        csv.writer(file).writerows([headers, *cells])
+    assert cli.main(["close", "--data", data, "--month", "2", "--out", str(tmp_path), "--cell-sets", export]) == 0
+    assert_is_the_february_report(spark.read.parquet(str(tmp_path / "report")))
+
+
+def test_the_same_report_from_and_to_a_database_on_the_command_line(spark, agency, database, tmp_path):
+    books = Books(spark, agency)
+    # The database would take this padded kind for an expense.
+    padded = books.ledger.withColumn("kind", F.lit("DESPESA "))
+    comparing = jdbc.Connection(database.url, {"createTableColumnTypes": "kind VARCHAR(20)"})
+    jdbc.replace_database_table(books.ledger.union(padded), comparing, "postings")
+    jdbc.replace_database_table(books.master, database, "cost_center_master")
+    data = write_books(tmp_path, **{**agency_tables(), "ledger_entries": [], "cost_center_master": []})
+
+    def close(month, ledger_table):
+        connections = ["--source", database.url, "--target", database.url, "--report-table", "published"]
+        return cli.main(["close", "--data", data, "--month", month, "--ledger-table", ledger_table, *connections])
+
+    assert [close("2", "postings"), close("7", "postings"), close("2", "missing")] == [0, 0, 1]
+    assert_is_the_february_report(jdbc.read_query(spark, database, "SELECT * FROM published"))
+
+
 def test_further_natures_get_unmasked_columns(spark, closed):
     gamma = spark.read.parquet(str(closed / "report")).where(F.col("project") == "Gamma")
     sources = gamma.select("action_name", "revenue_grants", "`Rend. Próprios`")
@@ -188,6 +245,7 @@ def test_repairing_a_name_recovers_its_revenue(spark, tmp_path):
 
 def test_an_invalid_month_writes_nothing(spark, agency, awkward_dir, tmp_path):
     assert cli.main(["close", "--data", agency, "--month", "13", "--out", str(tmp_path)]) == 1
+    assert cli.main(["run", "appropriation_report", "--data", agency, "--month", "13", "--out", str(tmp_path)]) == 1
     assert appropriation_report(spark, agency, Period(month=0), str(tmp_path)).isEmpty()
     assert not list(tmp_path.iterdir())
     assert executed_revenue_extract(spark, agency, Period(month=99)).isEmpty()
@@ -223,24 +281,30 @@ def test_daily_expense_files_are_in_order(spark, awkward_dir, configure, tmp_pat
     by_center = sorted(rows, key=lambda row: (row["cost_center"] is not None, row["cost_center"] or ""), reverse=True)
     assert len(files) > 1
     assert rows == sorted(by_center, key=lambda row: row["posted_at"])
+    assert rows == [row.asDict() for row in ordered_daily_expense(spark, awkward_dir).collect()]
+    daily_expense(spark, awkward_dir, Period(year=2024), str(tmp_path))
+    assert set(files) < files_in(tmp_path)
 
 
 def test_a_stopped_backfill_finishes_only_the_missing_months(spark, awkward_dir, tmp_path, monkeypatch):
     def month_files(month):
         return {file for file in files_in(tmp_path / "out") if file.parent.name == f"month_no={month}"}
 
-    out, create_text, allowed = str(tmp_path / "out"), Location.create_text, iter(range(5))
+    out, month_report = str(tmp_path / "out"), backfill._month_report
 
-    def stop_after_may(location, text):
-        next(allowed)
-        create_text(location, text)
+    def fail_from_june(*inputs):
+        rows = month_report(*inputs)
+        return rows if inputs[-1] < 6 else rows.where(F.raise_error(F.concat(F.lit("stopped at "), "project")).isNull())
 
-    with monkeypatch.context() as patch, pytest.raises(StopIteration):
-        patch.setattr(Location, "create_text", stop_after_may)
+    with monkeypatch.context() as patch, pytest.raises((PySparkException, Py4JJavaError), match="stopped at"):
+        patch.setattr(backfill, "_month_report", fail_from_june)
         appropriation_backfill(spark, awkward_dir, out_dir=out)
-    may, june = month_files(5), month_files(6)
-    assert_as_defined(appropriation_backfill(spark, awkward_dir, out_dir=out), "appropriation_backfill", awkward_dir)
-    assert month_files(5) == may and month_files(6) != june
+    may = month_files(5)
+    assert may and not month_files(6)
+    # The ledger is not read again, so the missing months come out right even without it.
+    no_ledger = write_books(tmp_path / "no_ledger", **{**awkward_books(), "ledger_entries": []})
+    assert_as_defined(appropriation_backfill(spark, no_ledger, out_dir=out), "appropriation_backfill", awkward_dir)
+    assert month_files(5) == may
 
     emptied = appropriation_backfill(spark, write_books(tmp_path / "empty"), out_dir=out, months=[6], rerun=True)
     assert {row.month_no for row in emptied.collect()} == {1, 3, 5, 12}

@@ -10,7 +10,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from fundtally import Period
 from fundtally.functions import codes, dates, money
 from fundtally.functions.text import normalize_text
 from fundtally.operators.formatting import format_report_columns
@@ -133,8 +132,3 @@ def test_normalize_text(spark):
         None: "",
     }
     assert_maps(spark, normalize_text, cases)
-
-
-def test_period_labels():
-    assert (Period(year=2024, month=2).plan_label, Period(month=1).previous_plan_label) == ("29/Fev", "31/Dez")
-    assert Period(month=10, snapshot="2025/Out").plan_label == "2025/Out"

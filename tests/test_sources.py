@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from fundtally import scratch
 from fundtally.operators.filters import filter_watchlist
 from fundtally.plans.extracts.inspection import load_named_datasets, source_table_sizes
+from fundtally.plans.projects.amounts import project_appropriation
 from fundtally.plans.spend.totals import spend_by_cost_center
 from fundtally.plans.trace.plan import facts_in_scope
+from fundtally.plans.trace.postings import daily_expense_in_month, daily_expense_to_date
 from fundtally.session import run_together
 from fundtally.sources import catalog, jdbc, sinks
 from fundtally.sources.cell_sets import CUBE_HEADERS, rename_columns
@@ -48,10 +50,17 @@ def test_tables_divided_into_folders_are_pruned(spark, awkward_dir, configure, t
     ledger = read_table(spark, awkward_dir, "ledger_entries").withColumn("posted_month", posted_month)
     ledger.write.partitionBy("posted_month").parquet(str(tmp_path / "ledger_entries.parquet"))
     facts = read_table(spark, awkward_dir, "budget_facts")
-    facts.write.partitionBy("entity_id", "year_month").parquet(str(tmp_path / "budget_facts.parquet"))
-    for job, last_month in [(spend_by_cost_center, 202506), (facts_in_scope, 202512)]:
+    facts.write.partitionBy("entity_id", "snapshot_label", "year_month").parquet(str(tmp_path / "budget_facts.parquet"))
+    pruning = {
+        spend_by_cost_center: "<= 202506",
+        facts_in_scope: "<= 202512",
+        project_appropriation: r"RLIKE\(snapshot_label",
+        daily_expense_in_month: r">= 202506.*<= 202506.*OrEqual\(posted_at,2025-06-01.*Than\(posted_at,2025-07-01",
+        daily_expense_to_date: r">= 202501.*<= 202506.*OrEqual\(posted_at,2025-01-01.*Than\(posted_at,2025-07-01",
+    }
+    for job, filters in pruning.items():
         rows = job(spark, str(tmp_path))
-        assert re.search(rf"PartitionFilters: [^\]]*<= {last_month}", executed_plan(rows))
+        assert re.search(rf"PartitionFilters: [^\]]*{filters}", executed_plan(rows))
         assert_as_defined(rows, job.__name__, awkward_dir)
     assert_as_defined(stream_daily_expense(spark, str(tmp_path)), "stream_daily_expense", awkward_dir)
 

@@ -21,16 +21,11 @@ FILES = 3
 
 
 class Deliveries:
-    """The awkward books, with the tables that a job streams arriving one file at a time."""
+    """The awkward books, with postings and corrections arriving one file at a time and in no order."""
 
-    def __init__(self, folder: Path, job: str):
+    def __init__(self, folder: Path):
         books = awkward_books()
-        if job == "stream_budget_alerts":
-            # This job takes entries in load order. Their copies come last of all.
-            entries = sorted(set(books["ledger_entries"]), key=lambda row: (row[-1], row[0]))
-            books["ledger_entries"] = entries + entries[::7]
-        streamed = ["ledger_feed"] if job == "stream_corrected_expense" else ["ledger_entries", "ledger_feed"]
-        self._folder, self._rows = folder, {name: books[name] for name in streamed}
+        self._folder, self._rows = folder, {name: books[name] for name in ("ledger_entries", "ledger_feed")}
         for name in self._rows:
             (folder / f"{name}.parquet").mkdir(parents=True)
         self.data_dir = write_books(folder, **books)
@@ -44,28 +39,31 @@ class Deliveries:
             draft.rename(self._folder / f"{name}.parquet" / f"{number}.parquet")
 
 
-def stop_after(write):
+def stop_after(write, from_batch: int | None = None):
     """The write succeeds, but the job stops before Spark can record the batch as done."""
 
     def write_and_stop(*arguments):
-        write(*arguments)
-        raise InterruptedError("stopped by the test")
+        written = write(*arguments)
+        if from_batch is None or arguments[-1] >= from_batch:
+            raise InterruptedError("stopped by the test")
+        return written
 
     return write_and_stop
 
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_batches_stops_and_restarts_do_not_change_the_result(spark, tmp_path, monkeypatch, name):
-    source = Deliveries(tmp_path / "data", name)
+    source = Deliveries(tmp_path / "data")
 
     def run():
         return STREAMS[name](spark, source.data_dir, out_dir=str(tmp_path / "out"), pace=Pace(files_per_batch=1))
 
     stops = 0
-    for number, (owner, write) in enumerate([(BatchLog, "append"), (Location, "create_text")]):
+    for number in range(FILES - 1):
         source.deliver(number)
         with monkeypatch.context() as patch:
-            patch.setattr(owner, write, stop_after(getattr(owner, write)))
+            patch.setattr(Location, "create_text", stop_after(Location.create_text))
+            patch.setattr(BatchLog, "append", stop_after(BatchLog.append, from_batch=1))
             try:
                 run()
             except StreamingQueryException as error:
@@ -78,12 +76,12 @@ def test_batches_stops_and_restarts_do_not_change_the_result(spark, tmp_path, mo
 
 @pytest.mark.parametrize("name", ["stream_daily_expense", "stream_load_monitor", "stream_ledger_ingest"])
 def test_a_stream_can_start_before_any_file_has_arrived(spark, tmp_path, name):
-    assert STREAMS[name](spark, Deliveries(tmp_path / "data", name).data_dir).isEmpty()
+    assert STREAMS[name](spark, Deliveries(tmp_path / "data").data_dir).isEmpty()
 
 
 def test_a_file_written_long_before_it_arrives_is_not_skipped(spark, tmp_path):
     name, a_year = "stream_daily_expense", 365 * 24 * 3600
-    source = Deliveries(tmp_path / "data", name)
+    source = Deliveries(tmp_path / "data")
     for number in range(FILES):
         source.deliver(number, written_at=(FILES - number) * a_year)
         totals = STREAMS[name](spark, source.data_dir, out_dir=str(tmp_path / "out"))
@@ -92,7 +90,7 @@ def test_a_file_written_long_before_it_arrives_is_not_skipped(spark, tmp_path):
 
 def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tmp_path):
     name = "stream_load_monitor"
-    source = Deliveries(tmp_path / "data", name)
+    source = Deliveries(tmp_path / "data")
     with ThreadPoolExecutor(1) as pool:
         job = pool.submit(STREAMS[name], spark, source.data_dir, pace=Pace(interval="100 milliseconds"))
         while not spark.streams.active and not job.done():

@@ -53,7 +53,7 @@ def test_a_commit_is_never_overwritten(spark, tmp_path):
     assert commit.read_text() == "primeiro"
 
 
-def test_the_refresh_resumes_where_loading_got_to_and_finds_stragglers(spark, awkward_dir, tmp_path):
+def test_the_refresh_starts_afresh_when_the_ledger_files_are_replaced(spark, awkward_dir, tmp_path):
     early = [row for row in awkward_books()["ledger_entries"] if row[-1] < datetime(2025, 4, 1)]
     # Three of the early entries turn up only after the first run.
     stragglers = [row for row in early if row[3] == "DESPESA" and row[1] and row[1].year == 2025][:3]
@@ -63,11 +63,22 @@ def test_the_refresh_resumes_where_loading_got_to_and_finds_stragglers(spark, aw
         assert_as_defined(daily_expense_refresh(spark, awkward_dir, out_dir=out), "daily_expense_refresh", awkward_dir)
 
 
-def test_the_feed_can_be_merged_in_any_order_again_and_after_a_stop(spark, awkward_dir, tmp_path):
+def test_a_first_load_that_is_stopped_between_its_steps_is_resumed(spark, awkward_dir, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "merge", stop)
+        daily_expense_refresh(spark, awkward_dir, out_dir=str(tmp_path))
+    assert StoredTable(spark, str(tmp_path / "refreshed_expense/2025")).step.endswith("2025-07-01T00:00:00")
+    for options in ({"cutoffs": [datetime(2025, 3, 1), datetime(2025, 8, 1)]}, {"repair": True}):
+        refreshed = daily_expense_refresh(spark, awkward_dir, out_dir=str(tmp_path), **options)
+        assert_as_defined(refreshed, "daily_expense_refresh", awkward_dir)
+
+
+def test_postings_and_feed_can_be_merged_in_any_order_again_and_after_a_stop(spark, awkward_dir, tmp_path):
     books, out = awkward_books(), tmp_path / "out"
     newer = [row for row in books["ledger_feed"] if row[0] >= 250]
-    ledger_merge(spark, write_books(tmp_path / "newer", **{**books, "ledger_feed": newer}), str(out))
-    unfinished = out / "merged_ledger/ledger/changed/batch_id=1"
+    first = write_books(tmp_path / "newer", ledger_entries=books["ledger_entries"][::2], ledger_feed=newer)
+    ledger_merge(spark, first, str(out))
+    unfinished = out / "merged_ledger/ledger/batches-1-1"
     unfinished.mkdir()
     (unfinished / "part-0.parquet").write_text("cut short")  # made up: what a stopped write could leave behind
     for _ in range(2):
