@@ -54,10 +54,13 @@ STAGES = [
 ]
 
 
+@materialized
+def _through(docs: DataFrame, n_stages: int, sf_dir: str) -> DataFrame:
+    """The result of the first stages, written as Parquet. That of the stages before is removed once it is written."""
+    _, last_stage = STAGES[n_stages - 1]
+    return last_stage(docs.sparkSession, _through(docs, n_stages - 1, sf_dir) if n_stages > 1 else docs, sf_dir)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read back for the next stage."""
-    run_stage = materialized(lambda docs, stage: stage(spark, docs, sf_dir))
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = run_stage(docs, stage)
-    return docs
+    """Apply all stages to the folder's documents. Each reads what the one before it wrote."""
+    return _through(read_corpus_table(spark, sf_dir, "documents"), len(STAGES), sf_dir)

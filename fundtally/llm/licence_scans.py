@@ -141,9 +141,9 @@ def find_licences(
 ) -> DataFrame:
     """For every row, ``doc_id``, ``n_words`` and its ``licences``, without a shuffle.
 
-    Each has its ``start`` and ``end`` in words from 0, the end excluded, its ``label``, the ``template``'s name, and the
-    share of that template's words that it has as ``coverage``. Matches of ``min_match`` words or more are chained over
-    at most ``max_gap`` other words, and reported from ``min_coverage`` on.
+    Each has its ``start`` and ``end`` in words from 0, the end excluded, its ``label``, the ``template``'s name, and
+    the share of that template's words that it has as ``coverage``. Matches of ``min_match`` words or more are chained
+    over at most ``max_gap`` other words, and reported from ``min_coverage`` on.
 
     A null or empty text has no words. Null ids and repeated rows get a row like any other, an empty table gives no
     rows, and other columns are ignored.

@@ -97,7 +97,8 @@ def plan_mix(
     """
     pattern = F.to_json(F.array_sort(F.array_distinct(F.coalesce(sources, F.array()).cast("array<string>"))))
     sized = docs.select(*row_key(), pattern.alias("pattern"), F.greatest(size.cast("bigint"), F.lit(0)).alias("size"))
-    rows = materialize(sized.withColumns({"draw": F.xxhash64(F.lit(seed), *ROW_KEY), "row": F.monotonically_increasing_id()}))
+    order = {"draw": F.xxhash64(F.lit(seed), *ROW_KEY), "row": F.monotonically_increasing_id()}
+    rows = materialize(sized.withColumns(order))
 
     totals = sorted(rows.groupBy("pattern").agg(F.sum("size")).take(max_patterns + 1))
     if len(totals) > max_patterns:

@@ -2,7 +2,7 @@
 
 Documents with equal sets are first reduced to one. Their b-bit MinHash signatures then go through a multi-index
 Hamming join, which connects every pair within its radius. Within the clusters that this gives, links are confirmed
-on the full shingle sets. Texts are read twice and never shuffled; only clustered documents' shingles are.
+on the full shingle sets. These are made again from the texts, so only those of clustered documents are ever stored.
 
 With the default index, 160 symbols and a radius of 63, two sets with a similarity of exactly 0.75 lie outside the
 radius with a probability of 2 in 100,000. At 0.8 it is below 1 in 100,000,000.

@@ -11,7 +11,9 @@ _INLINE = frozenset(
     samp small source span strike strong sub sup time tt u var wbr""".split()
 )
 _VOID = frozenset("area base br col embed hr input link meta param track".split())
-_UNSHOWN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSHOWN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _CONTROLS = frozenset("button input select textarea".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _LANDMARKS = frozenset("article aside footer form header main nav".split())
@@ -161,13 +163,17 @@ def _relation(number: int, node: Node, other: int, nodes: list[Node]) -> str:
 
 def _headline_and_story(nodes: list[Node], title: str) -> tuple[int, int]:
     """First guesses at the headline and at the element that it heads. Without a headline, the first is 0."""
-    headlines, prose = [], Counter()
+    headlines, prose, standing = [], Counter(), [1.0] * len(nodes)
     for number, node in enumerate(nodes):
         parent = nodes[node.parent]
+        # Prose counts for more or less by the nearest element around it that says what it is.
+        said = {node.tag} if node.tag in _LANDMARKS else {_MEANINGS[name] for name in node.names if name in _MEANINGS}
+        standing[number] = (16 if said <= {"article", "main", "body"} else 1 / 16) if said else standing[node.parent]
         if node.text and (parent.tag == "h1" or (parent.tag in _HEADINGS and title.startswith(node.text))):
             headlines.append((node.landmark in ("article", "main"), title.startswith(node.text), node.n_chars, -number))
         elif node.text:
-            prose[parent.parent if parent.tag == "p" else node.parent] += node.n_chars - node.n_linked
+            container = parent.parent if parent.tag == "p" else node.parent
+            prose[container] += standing[number] * (node.n_chars - node.n_linked)
     if not headlines:
         return 0, max(prose, key=prose.get, default=0)
     story = headline = -max(headlines)[-1]
@@ -203,14 +209,16 @@ def parse_page(html: str) -> tuple[list[Node], list[list[str]]]:
             f"{kind} size {node.n_chars.bit_length() // 2}",
         ]
         if node.text:
-            return found + ["stock phrase"] * bool(node.n_chars < _SHORT_BLOCK and _STOCK_PHRASE.search(node.text.lower()))
+            is_stock = node.n_chars < _SHORT_BLOCK and _STOCK_PHRASE.search(node.text.lower())
+            return [*found, "stock phrase"] if is_stock else found
         found += [
             f"{tag} under {nodes[node.parent].landmark}",
-            f"{tag} {kind} among {min(n_alike[node.parent, node.tag, node.names[:1]], 3)}",
-            f"{kind} share {4 * (node.n_chars - node.n_linked) // n_prose}",
+            f"{tag} {kind} among {min(n_alike[node.parent, node.tag, node.names[:1]], 3)} {to_story == 'within'}",
+            f"{kind} share {4 * (node.n_chars - node.n_linked) // n_prose} {to_story in ('before', 'after')}",
         ]
         heads = to_headline == "above" or (not headline and to_story in ("is", "above"))
         found += [f"controls {heads}"] * node.has_controls + [f"named {name}" for name in node.names]
-        return found + [f"means {meaning} {heads}" for meaning in sorted({_MEANINGS.get(name, "") for name in node.names})]
+        meanings = sorted({_MEANINGS.get(name, "") for name in node.names})
+        return found + [f"means {meaning} {heads}" for meaning in meanings]
 
     return nodes, [features(number, node) for number, node in enumerate(nodes)]

@@ -43,7 +43,9 @@ _SETTING_NAME = re.compile(
     re.VERBOSE,
 )
 _SCHEME = re.compile(r"[a-z][a-z0-9+]*$")
-_AUTHORITY = re.compile(r"://(?:(?P<login>[^\s:/@]+):(?P<password>[^\s/@]+)@)?(?P<endpoint>[a-z0-9.-]*[a-z0-9](?::\d+)?)")
+_AUTHORITY = re.compile(
+    r"://(?:(?P<login>[^\s:/@]+):(?P<password>[^\s/@]+)@)?(?P<endpoint>[a-z0-9.-]*[a-z0-9](?::\d+)?)"
+)
 _SCOPE_BREAK = re.compile(r"\n[ \t\r]*(?=\n|\[[^\]\n]{1,80}\]|---)")
 
 _MIN_ASSIGNED, _MIN_OPAQUE, _LOOK_BACK = 12, 24, 40
@@ -105,7 +107,8 @@ def _linked(parts: DataFrame, reach: int) -> DataFrame:
     complements = F.create_map(*(F.lit(x) for kind, others in COMPLEMENTS.items() for x in (kind, list(others))))
     candidates = parts.where(F.col("kind").isin(*COMPLEMENTS)).select("*", _bins(start - reach, end + reach, width))
     overlaps = (F.col("partner_end") >= start - reach) & (F.col("partner_start") <= end + reach)
-    met = candidates.join(extents, place).where(overlaps & F.array_contains(complements[F.col("kind")], F.col("partner")))
+    completes = F.array_contains(complements[F.col("kind")], F.col("partner"))
+    met = candidates.join(extents, place).where(overlaps & completes)
     return met.groupBy("row", "kind", "start", "end").agg(F.array_sort(F.collect_set("partner")).alias("linked_to"))
 
 
@@ -121,11 +124,12 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     empty table gives no rows. Other columns are ignored.
     """
     found = map_texts("text", lambda texts: [credential_parts(text) for text in texts], _PARTS)
-    scanned = materialize(docs.select("doc_id", found.alias("parts")).withColumn("row", F.monotonically_increasing_id()))
+    scanned = materialize(docs.select("doc_id", found.alias("parts"), F.monotonically_increasing_id().alias("row")))
     parts = scanned.select("row", F.inline("parts"))
     base = parts.where(F.col("kind").isin(*BASE_KINDS)).select("row", "kind", "start", "end", F.array())
 
     rank = F.array_position(F.lit(list(KINDS)), F.col("kind"))
     ranked = F.struct("start", rank.alias("rank"), F.struct("kind", "start", "end", "linked_to").alias("secret"))
-    reported = _linked(parts, reach).union(base).groupBy("row").agg(F.sort_array(F.collect_list(ranked)).alias("ranked"))
-    return scanned.join(reported, "row", "left").select("doc_id", F.coalesce("ranked.secret", F.array()).alias("secrets"))
+    by_row = _linked(parts, reach).union(base).groupBy("row")
+    reported = by_row.agg(F.sort_array(F.collect_list(ranked))["secret"].alias("secrets"))
+    return scanned.join(reported, "row", "left").select("doc_id", F.coalesce("secrets", F.array()).alias("secrets"))

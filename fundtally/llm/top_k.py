@@ -35,7 +35,7 @@ _HITS = "query_id bigint, vec_id bigint, score bigint"
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
-    """Each component times ``scale``, rounded down. Null if the vector is null or has a null or non-finite component."""
+    """Each component times ``scale``, rounded down. Null if any component is null or not finite."""
     usable = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     return F.when(usable, F.transform(vector, lambda x: F.floor(scale * x.cast("double"))))
 
@@ -67,7 +67,7 @@ def _products(queries: _Vectors, bucket: _Vectors) -> np.ndarray:
 
 
 def _by_length(queries: _Vectors, bucket: _Vectors, floors: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """Multiply with all vectors that are long enough, and keep each query's ``k`` best of those that reach its floor."""
+    """Multiply with all vectors that are long enough, and keep each query's ``k`` best from its floor up."""
     by_id = np.argsort(bucket.ids, kind="stable")
     scores = _products(queries, bucket[by_id])
     kth = np.partition(scores, -k, axis=1)[:, -k] if scores.shape[1] > k else floors
@@ -177,8 +177,8 @@ def top_inner_products(
     blocks = queries.withColumn("block", F.pmod(F.hash("vec_id", "vector"), n_blocks))
 
     def search(asking: DataFrame, first_shard: int, stop_shard: int) -> DataFrame:
-        length, floor = F.col("length"), F.col("floor")
-        worthwhile = F.filter(F.lit(list(longest)), lambda most: floor.isNull() | (most * length * (1 + _SLACK) >= floor))
+        reach, floor = F.col("length") * (1 + _SLACK), F.col("floor")
+        worthwhile = F.filter(F.lit(list(longest)), lambda most: floor.isNull() | (most * reach >= floor))
         last = F.least(F.element_at(F.lit([0, *stops]), F.size(worthwhile) + 1), F.lit(stop_shard)) - 1
         sent = asking.withColumn("shard", F.explode(F.when(last >= first_shard, F.sequence(F.lit(first_shard), last))))
         visited = shards.where(F.col("shard").between(first_shard, stop_shard - 1))

@@ -74,6 +74,6 @@ def test_the_query_meets_its_sql(spark, tmp_path):
     random = Random(3)
     items = [(item_id, prose(random, random.choice([2, 13, 30]))) for item_id in range(5, 15)]
     quotes = [text[random.randrange(20) :] for _, text in items] + [""] * 10
-    rows = [(doc_id, f" {prose(random, random.randrange(300))} ".join(random.sample(quotes, 3))) for doc_id in range(60)]
+    rows = [(n, f" {prose(random, random.randrange(300))} ".join(random.sample(quotes, 3))) for n in range(60)]
     folder = write_corpus(tmp_path, documents=rows + ODD_ROWS[:3], benchmark=items + [(1, None)])
     assert_meets_its_sql(spark, document_contamination, folder)

@@ -36,7 +36,8 @@ def test_base_phrases_are_found_wherever_their_words_stand_together(spark, tmp_p
         starts, labels = [at for at, _ in places], ",".join(sorted({label for _, label in places}))
         return doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), labels
 
-    pieces = ["GNU General", "public", "License,", "license", "CC", "by-nc", "MIT", "Apache\n", "licenseé", "the", "cc_by"]
+    pieces = ["GNU General", "public", "License,", "license", "CC", "by-nc", "MIT", "Apache\n"]
+    pieces += ["licenseé", "the", "cc_by"]
     rows = [(seed, " ".join(Random(seed).choices(pieces, k=seed % 40))) for seed in range(300)]
     rows += [*ODD_ROWS, *enumerate(NOTICES.values(), 400), (500, "x " * 600_000 + "mit license")]
     found = document_licences(spark, write_corpus(tmp_path, documents=rows)).collect()
@@ -63,5 +64,6 @@ def test_matches_are_chained_across_edits(spark):
 def test_templates_of_ones_own_and_an_empty_table(spark):
     templates = [Template("short", "own", "Least", verbatim=True), Template("brief", "own", "same row")]
     found = find_licences(table(spark, ODD_ROWS), templates).collect()
-    assert sorted((row.doc_id, row.licences[0].start) for row in found if row.licences) == [(-(2**63), 0), *[(9004, 1)] * 2]
+    starts = sorted((row.doc_id, row.licences[0].start) for row in found if row.licences)
+    assert starts == [(-(2**63), 0), (9004, 1), (9004, 1)]
     assert find_licences(table(spark, [])).isEmpty()

@@ -44,7 +44,8 @@ def model(spark) -> ContentModel:
         ("<p>a<b>b</b>\n c<br>d<p>e &amp;lt; &#233;&nbsp;&copy</div>", [("p", "ab c d"), ("p", "e &lt; é ©")]),
         ("<title>t</title><script>'</p><p>x'</script><style>p{}</style><!-- <p>y -->z", [("#page", "z")]),
         ("<head><meta><body><ul><li>a<li>b</ul>c", [("li", "a"), ("li", "b"), ("body", "c")]),
-        ("<div hidden><p>a</div><p style='display: none'>b<p>c<button>d</p><h1>e</h2>f", [("p", "c"), ("h1", "e"), ("#page", "f")]),
+        ("<div hidden><p>a</div><p style='display: none'>b<p>c<button>d</p>", [("p", "c")]),
+        ("<h1>e</h2>f", [("h1", "e"), ("#page", "f")]),
         ("<![odd]>1 < 2<svg><path/><text>x</text></svg>", [("#page", "1 < 2")]),
     ],
 )
@@ -74,7 +75,8 @@ def test_marginals_are_those_of_enumerating_all_states():
 
 
 def test_unseen_pages_and_odd_rows(spark, model):
-    cases = [(seed, "url", html, text.replace("\n", " ")) for seed in range(100, 160) for html, text in [made_up_page(seed)]]
+    unseen = enumerate(map(made_up_page, range(100, 160)), 100)
+    cases = [(page_id, "url", html, text.replace("\n", " ")) for page_id, (html, text) in unseen]
     long = prose(Random(1), 250_000)
     cases += [cases[0], (None, None, *cases[1][2:]), (1, None, None, ""), (2, "", "", ""), (3, "", "<div>" * 5000, "")]
     cases.append((4, "", f"<body><article><h1>Long</h1><div><p>{long}</div></article><footer>Not this", f"Long {long}"))

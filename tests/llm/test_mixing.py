@@ -36,7 +36,8 @@ def test_the_flow_is_the_cheapest_of_the_largest(seed):
     options = (dict(zip(patterns, used)) for used in product(*(range(3 * supplies[p] + 1) for p in patterns)))
     flow = route_tokens(supplies, quotas, max_repeats=3)
     assert worth({p: sum(flow[p].values()) for p in patterns}) == max(map(worth, filter(can_deliver, options)))
-    assert all(set(flow[p]) <= set(p) for p in patterns) and sum(map(Counter, flow.values()), Counter()) <= Counter(quotas)
+    assert all(set(flow[p]) <= set(p) for p in patterns)
+    assert sum(map(Counter, flow.values()), Counter()) <= Counter(quotas)
 
 
 def test_shared_documents_go_where_they_save_repetition(spark):
@@ -51,7 +52,8 @@ def test_shared_documents_go_where_they_save_repetition(spark):
     assert Counter(source for used in found.values() for source in used) == {"books": 225, "web": 675}
     assert [len(found[doc_id]) for doc_id in range(len(tags))] == [1] * 900 + [0] * 3
     assert all(set(found[doc_id]) <= set(names or []) for doc_id, names in enumerate(tags))
-    assert found == uses(table(spark, rows[::-1], TAGGED).coalesce(1), seed=0) != uses(table(spark, rows, TAGGED), seed=1)
+    assert found == uses(table(spark, rows[::-1], TAGGED).coalesce(1), seed=0)
+    assert found != uses(table(spark, rows, TAGGED), seed=1)
 
 
 def test_targets_worked_out_by_hand(spark, tmp_path):

@@ -72,7 +72,8 @@ def test_groups_are_those_of_all_pairs_even_where_a_crowd_is_divided(spark):
     crowd, long, chain = prose(random, 100), prose(random, 250_000), [prose(random, 80)]
     for _ in range(12):
         chain.append(edited(random, chain[-1], 2))
-    texts = [*(edited(random, crowd, random.randint(1, 5)) for _ in range(120)), *chain, long, edited(random, long, 999)]
+    texts = [edited(random, crowd, random.randint(1, 5)) for _ in range(120)]
+    texts += [*chain, long, edited(random, long, 999)]
     texts += ["a b c d e f g h", "a b c d e f g", "k l m n o p q", "k l m n o p", "A\tb  c", "a b c", "a b", "É", "é"]
     rows = [*zip(random.sample(range(1000), len(texts)), texts), *ODD_ROWS, (2000, "A row without an ID")]
     sets = [shingles(text) for _, text in rows]

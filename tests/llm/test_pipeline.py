@@ -21,12 +21,13 @@ def test_every_stage_catches_its_cases_and_leaves_the_rest(spark, tmp_path):
     labels = [(doc_id, 1, int(doc_id in toxic)) for doc_id in range(160)]
     folder = write_corpus(tmp_path, documents=rows, labels=labels, benchmark=[(1, item)])
 
-    docs, dropped = table(spark, rows, SCHEMAS["documents"]), {}
-    for name, stage in corpus_pipeline.STAGES[:-1]:
+    docs, dropped = table(spark, rows, SCHEMAS["documents"]), []
+    for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = materialize(stage(spark, docs, folder))
         assert kept.dtypes == docs.dtypes
-        docs, dropped[name] = kept, sorted(i for (i,) in (bag(docs.select("doc_id")) - bag(kept.select("doc_id"))).elements())
-    assert dropped == {"toxicity": [-1, *sorted(toxic)], "line_dedup": [], "near_dedup": [51, 9004], "decontamination": [60]}
+        dropped.append(sorted(i for (i,) in (bag(docs.select("doc_id")) - bag(kept.select("doc_id"))).elements()))
+        docs = kept
+    assert dropped == [[-1, *sorted(toxic)], [], [51, 9004], [60]]
     clean = docs.collect()
     assert all(banner not in row.text and row.n_chars == len(row.text) for row in clean if row.text)
 

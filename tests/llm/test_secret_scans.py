@@ -21,8 +21,8 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def jumble(seed: int) -> str:
-    pieces = ["token", "API_Key", "apikey", "paſswd", "toKen", "pwd", "user", "host", "=", " = ", ": '", '"', " ", "\n\n"]
-    pieces += ["AKIA", "ABCDEF0", "0123abcd", "abc", "İ😀", "-", "db://", "@", ACCESS, OPAQUE, " " * 20, "=", " "]
+    pieces = ["token", "API_Key", "apikey", "paſswd", "toKen", "pwd", "user", "host", "=", " = ", ": '", '"', " "]
+    pieces += ["AKIA", "ABCDEF0", "0123abcd", "abc", "İ😀", "-", "db://", "@", ACCESS, OPAQUE, " " * 20, "=", "\n\n"]
     return "".join(Random(seed).choices(pieces, k=120))
 
 
@@ -42,7 +42,7 @@ def test_weak_parts_are_reported_only_beside_their_complement(spark):
         f"{ACCESS},{OPAQUE}": [("access", ACCESS), ("opaque", OPAQUE)],
         "db://ann:hunter@db.example:54/x": [("login", "ann"), ("password", "hunter"), ("endpoint", "db.example:54")],
         "DB_USER=ann\nDB_PASS='hunter'": [("login", "ann"), ("password", "hunter")],
-        "endpoint = https://x.example token=abcdefghijkl": [("endpoint", "x.example"), ("assign", "token=abcdefghijkl")],
+        "host = db://x.example token=abcdefghijkl": [("endpoint", "x.example"), ("assign", "token=abcdefghijkl")],
         f"{ACCESS}{' ' * 256}{OPAQUE}": [("access", ACCESS), ("opaque", OPAQUE)],
         f"{ACCESS}{' ' * 257}{OPAQUE}": [("access", ACCESS)],
         "user: ann\n\npassword: hunter": [],

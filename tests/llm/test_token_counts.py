@@ -65,5 +65,6 @@ def test_odd_rows_and_pieces_that_span_words(spark, further_pieces):
 
 def test_sample_documents(spark, sample_dir, model_path):
     count = public_counter(UnigramTokenizer.from_sentencepiece(model_path))
-    expected = {row["doc_id"]: count(row["text"]) for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()}
+    docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
+    expected = {row["doc_id"]: count(row["text"]) for row in docs}
     assert dict(document_token_counts(spark, sample_dir).collect()) == expected

@@ -49,7 +49,8 @@ def test_pruning_spares_most_of_the_multiplication(monkeypatch, kind):
     shard = pa.table({"vec_id": range(20_000), "vector": matrix.tolist(), "length": np.linalg.norm(matrix, axis=1)})
     monkeypatch.setattr(top_k, "_products", lambda q, b: multiplied.append(len(q.ids) * len(b.ids)) or products(q, b))
     found = top_k._search_shard(shard[:50].append_column("floor", pa.nulls(50, pa.int64())), shard, 3, True)
-    assert list(zip(*found.to_pydict().values())) == [(q, row, score) for q, _, row, score in best(matrix, range(50), 3)]
+    expected = [(query, row, score) for query, _, row, score in best(matrix, range(50), 3)]
+    assert list(zip(*found.to_pydict().values())) == expected
     assert sum(multiplied) < 0.1 * 50 * 20_000
 
 

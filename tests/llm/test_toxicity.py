@@ -57,14 +57,16 @@ def test_held_out_labels_do_not_move_the_scores(spark, tmp_path):
     def scores(name, flip):
         rows = labelled_rows()
         labels = [(i, 1, toxic ^ (flip and crc32(str(i).encode()) % 5 == 0)) for i, _, toxic in rows]
-        return document_toxicity(spark, write_corpus(tmp_path / name, documents=[row[:2] for row in rows], labels=labels))
+        folder = write_corpus(tmp_path / name, documents=[row[:2] for row in rows], labels=labels)
+        return document_toxicity(spark, folder)
 
     assert_same_rows(scores("true", False), scores("flipped", True))
 
 
 def test_held_out_accuracy_on_sample_documents(spark, large_sample_dir):
     labels = pq.read_table(f"{large_sample_dir}/labels.parquet")
-    rows = document_toxicity(spark, large_sample_dir).where("held_out").toArrow().join(labels, "doc_id", join_type="inner")
+    held_out = document_toxicity(spark, large_sample_dir).where("held_out").toArrow()
+    rows = held_out.join(labels, "doc_id", join_type="inner")
     predicted, toxic = (rows[name].to_numpy() == 1 for name in ("predicted", "toxic"))
     assert toxic.sum() >= 50
     assert np.mean(predicted[toxic]) >= 0.85 and np.mean(predicted[~toxic]) <= 0.01
