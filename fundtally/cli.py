@@ -69,7 +69,8 @@ def _close(spark: SparkSession, options: argparse.Namespace) -> None:
         cell_sets = union_by_name(read_cell_set(spark, path) for path in options.cell_sets)
         tables["budget_facts"] = as_plan_facts(cell_sets, period.entity, period.year)
     if options.source:
-        tables |= AccountingDatabase(options.source, options.master_table, options.ledger_table).tables(spark, period.year)
+        database = AccountingDatabase(options.source, options.master_table, options.ledger_table)
+        tables |= database.tables(spark, period.year)
     # Cell sets have no planned expense by month, and so no plan ratios to extract.
     extras = {"csv": bool(options.out), "watched_plans": bool(options.out) and not options.cell_sets}
     report = close_month(

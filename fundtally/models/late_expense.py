@@ -15,7 +15,7 @@ from fundtally.period import DEFAULT_PERIOD, Period
 from fundtally.plans.books import Books
 from fundtally.scratch import materialize
 
-# A project's own record of lateness weighs as much as everyone's once this many late postings were to be expected of it.
+# A project's own record of lateness weighs as much as everyone's once it was due this many late postings.
 _PRIOR_LATE_POSTINGS = 3.0
 
 

@@ -20,8 +20,9 @@ _HOLD_OUT_ONE_IN = 5
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """Spark has no function that makes a sparse vector, but it reads one from JSON."""
-    fields = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
-    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
 
 
 def _funding_mix(revenue: DataFrame) -> DataFrame:
@@ -32,7 +33,8 @@ def _funding_mix(revenue: DataFrame) -> DataFrame:
     parts = F.sort_array(F.collect_list(F.struct(F.col("index").cast("int").alias("index"), "amount")))
     projects = natures.transform(amounts).groupBy("project").agg(parts.alias("parts"), total("amount").alias("revenue"))
     roots = F.transform("parts.amount", lambda amount: F.sqrt(safe_ratio(amount, "revenue")))
-    return projects.select("project", _sparse_vector(len(natures.labels), F.col("parts.index"), roots).alias("features"))
+    features = _sparse_vector(len(natures.labels), F.col("parts.index"), roots)
+    return projects.select("project", features.alias("features"))
 
 
 def _usable_labels(rules: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def net_effect(replaced: DataFrame, replacing: DataFrame) -> DataFrame:
 
 
 def journal_lines(ledger: DataFrame, changes: DataFrame) -> DataFrame:
-    """For each accepted change that alters its entry, a ``side`` that reverses the old state and one that books the new.
+    """For each change that alters its entry, a ``side`` that reverses the old state and one that books the new.
 
     Changes apply in the order of their feed ids. An entry that is absent before or after a change has no line there.
     """

@@ -21,7 +21,8 @@ POSTED_MONTH = "posted_month"
 def posted_between(ledger: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The postings from the start of one month to the start of another, opening only those months' folders."""
     if POSTED_MONTH in ledger.columns:
-        ledger = ledger.where(F.col(POSTED_MONTH).between(start.year * 100 + start.month, end.year * 100 + end.month - 1))
+        first, following = (day.year * 100 + day.month for day in (start, end))
+        ledger = ledger.where(F.col(POSTED_MONTH).between(first, following - 1))
     return ledger.where((F.col("posted_at") >= moment(start)) & (F.col("posted_at") < moment(end)))
 
 

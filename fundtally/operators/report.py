@@ -135,7 +135,7 @@ def mask_project_totals(rows: DataFrame) -> DataFrame:
 
 
 def calculate(unmasked: DataFrame, rules: RuleBook) -> DataFrame:
-    """Mask the project totals and apply the rules. ``ROUNDED_COEFFICIENT`` is added while every row still has its terms."""
+    """Add ``ROUNDED_COEFFICIENT`` while every row still has its terms, mask the totals, and apply the rules."""
     rows = unmasked.withColumn(ROUNDED_COEFFICIENT, rounded_ratio("project_revenue", "project_budget"))
     return rules.apply(mask_project_totals(rows), REPORT_FIGURES)
 

@@ -22,7 +22,8 @@ def _booked_revenue(books: Books) -> DataFrame:
     code = F.col("account_code")
     nature = F.nullif(F.left(code, F.length(code) - CENTER_CODE_LENGTH - 1), F.lit(""))
     owners = leaf_paths(books.master).groupBy("cost_center").agg(F.min("project").alias("project"))
-    return lookup(accounts.withColumns({"cost_center": code_suffix(code), "nature_code": nature}), owners, ["cost_center"])
+    decoded = accounts.withColumns({"cost_center": code_suffix(code), "nature_code": nature})
+    return lookup(decoded, owners, ["cost_center"])
 
 
 def booked_revenue_reconciliation(spark: SparkSession, data_dir: str, period: Period = Period()) -> DataFrame:

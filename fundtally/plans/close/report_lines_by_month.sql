@@ -21,7 +21,10 @@ WITH revenue AS (
     WHERE project IS NOT NULL AND action_name IS NOT NULL
     GROUP BY month_no, project, action_name, rule_label
 )
-SELECT *, coalesce(sum(spent_month) OVER of_project, 0) AS all_month, coalesce(sum(spent_ytd) OVER of_project, 0) AS all_ytd
+SELECT
+    *,
+    coalesce(sum(spent_month) OVER of_project, 0) AS all_month,
+    coalesce(sum(spent_ytd) OVER of_project, 0) AS all_ytd
 FROM actions
 LEFT JOIN cost_centers USING (project, action_name)
 LEFT JOIN center_spend_by_closing_month USING (month_no, cost_center)

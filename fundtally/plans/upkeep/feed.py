@@ -73,4 +73,5 @@ def correction_journal(spark: SparkSession, data_dir: str, out_dir: str | None =
     changes = materialize(accepted(parse_feed(read_table(spark, data_dir, "ledger_feed"))))
     lines = journal_lines(read_table(spark, data_dir, "ledger_entries"), changes)
     after_close = F.coalesce(F.col("received_at") >= closing_time("posted_at"), F.lit(False))
-    return write_dataset(lines.withColumn("after_close", after_close), output_path(spark, out_dir, "correction_journal"))
+    journal = lines.withColumn("after_close", after_close)
+    return write_dataset(journal, output_path(spark, out_dir, "correction_journal"))

@@ -15,7 +15,7 @@ _PATTERN_SIGN = re.compile(r"[\\*?\[\]{}]")
 
 @dataclass(frozen=True)
 class TableFiles:
-    """A source table file by file. A listing has each file's path, length and time, so a rewritten file is a new one."""
+    """A source table file by file. A listing has paths, lengths and times, so a rewritten file is a new one."""
 
     spark: SparkSession
     data_dir: str
@@ -40,4 +40,5 @@ class TableFiles:
         if not paths:
             return no_rows(self.spark, SCHEMAS[self.name])
         folders = {} if Location(self.spark, self._path).is_file() else {"basePath": self._path}
-        return declared_columns(self.spark.read.schema(SCHEMAS[self.name]).options(**folders).parquet(*paths), self.name)
+        rows = self.spark.read.schema(SCHEMAS[self.name]).options(**folders).parquet(*paths)
+        return declared_columns(rows, self.name)

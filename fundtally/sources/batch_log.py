@@ -1,4 +1,4 @@
-"""Append-only tables that remember what earlier batches brought, at a cost that follows the batch and not the history."""
+"""Append-only tables that remember what earlier batches brought, at a cost that does not grow with them."""
 
 from collections.abc import Callable, Sequence
 from itertools import pairwise
@@ -43,7 +43,11 @@ class BatchLog:
     """
 
     def __init__(
-        self, path: str, like: DataFrame, order: Sequence[str] = (), fold: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        path: str,
+        like: DataFrame,
+        order: Sequence[str] = (),
+        fold: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self._spark, self._path, self._schema = like.sparkSession, path, like.schema
         self._order, self._fold = list(order), fold

@@ -48,9 +48,9 @@ def _keyed(rows: DataFrame) -> DataFrame:
 
 
 def _monthly_movements(entries: DataFrame, centers: DataFrame) -> DataFrame:
-    """What each action ``spent`` per month of loading; its ``rise``, without reversals; and what new entries ``added``."""
-    amount = F.col("amount")
-    parts = {"spent": amount, "rise": F.greatest(amount, F.lit(0)), "added": F.when(F.col("is_new"), amount).otherwise(0)}
+    """Per month of loading: what each action ``spent``, its ``rise`` without reversals, and what is newly ``added``."""
+    amount, is_new = F.col("amount"), F.col("is_new")
+    parts = {"spent": amount, "rise": F.greatest(amount, F.lit(0)), "added": F.when(is_new, amount).otherwise(0)}
     by_center = entries.groupBy("cost_center", "load_month").agg(*(total(parts[name]).alias(name) for name in parts))
     by_action = lookup(centers, by_center, ["cost_center"], "inner").groupBy(*_STRETCH_KEY, "budget")
     return _keyed(by_action.agg(*(total(name).alias(name) for name in parts)))

@@ -47,8 +47,8 @@ def stream_corrected_expense(
 ) -> DataFrame:
     """Keep the year's expense per month and cost centre right while corrections insert, move and delete postings.
 
-    Newly booked postings and corrections are merged into a ``StoredLedger`` as they arrive, in any order, and the totals
-    move by the difference that this makes.
+    Newly booked postings and corrections are merged into a ``StoredLedger`` as they arrive, in any order, and the
+    totals move by the difference that this makes.
     """
     folder = output_path(spark, out_dir, f"corrected_expense/{period.year}")
     booked = booked_versions(stream_table(spark, data_dir, "ledger_entries", pace.files_per_batch))

@@ -30,4 +30,5 @@ def metered(spark: SparkSession, parent: Path) -> Iterator[Counter]:
         listener.stop()
     for line in (folder / "metered").read_text(encoding="utf-8").split("\n"):
         if line.startswith('{"Event":"SparkListenerTaskEnd"') and (metrics := json.loads(line).get("Task Metrics")):
-            rows.update(read=metrics["Input Metrics"]["Records Read"], written=metrics["Output Metrics"]["Records Written"])
+            rows.update(read=metrics["Input Metrics"]["Records Read"])
+            rows.update(written=metrics["Output Metrics"]["Records Written"])

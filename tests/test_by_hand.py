@@ -42,13 +42,16 @@ def folder(spark, tmp_path_factory) -> str:
             facts.append((26, 202501, label, "P", action, "Costs", None, None, None, Decimal(amount), Decimal(amount)))
     captions = {NORTH[:7]: "P", NORTH[:12]: "Field", OFFICE[:12]: "Desk", NORTH: "N", SOUTH: "S", OFFICE: "O"}
     submitted = [(1, 1, "CCTF"), (2, 2, "CCTF"), (3, 3, "100% EB"), (4, 3, ""), (5, 4, "CCTF")]
+    snapshots = [(label, 2025, plan[0]) for label, plan in PLANS.items()]
+    master = [(1, code, caption, "t") for code, caption in captions.items()]
+    ledger = [(n, day, code, "DESPESA", Decimal(amount), None, day) for n, (day, code, amount) in enumerate(POSTINGS)]
     return write_books(
         tmp_path_factory.mktemp("by_hand"),
         budget_facts=facts,
         budget_natures=[("All", None, "All"), *((code, "All", code) for code in ("Fees", "Grants", "Costs"))],
-        plan_snapshots=[(label, 2025, plan[0]) for label, plan in PLANS.items()] + [("31/Dez", 2024, date(2024, 12, 31))],
-        cost_center_master=[*((1, code, caption, "t") for code, caption in captions.items()), (1, CLOSED, "C", "f", OFFICE)],
-        ledger_entries=[(n, day, code, "DESPESA", Decimal(amount), None, day) for n, (day, code, amount) in enumerate(POSTINGS)],
+        plan_snapshots=[*snapshots, ("31/Dez", 2024, date(2024, 12, 31))],
+        cost_center_master=[*master, (1, CLOSED, "C", "f", OFFICE)],
+        ledger_entries=ledger,
         project_rules=[("P", "100% CSN")],
         rule_file_lines=[(file_id, 2, datetime(2025, month, 1), f"P,{label}") for file_id, month, label in submitted],
     )
@@ -101,7 +104,9 @@ def test_snapshot_diff(run, period, expected):
     assert run("snapshot_diff", period, "action_name old_expense new_expense", "action_name IS NOT NULL") == expected
 
 
-@pytest.mark.parametrize("period, expected", [(JANUARY, [(80, 0), (100, 1)]), (OCTOBER, [(80, 2)]), (NOVEMBER, [(80, 1), (100, 2)])])
+@pytest.mark.parametrize(
+    "period, expected", [(JANUARY, [(80, 0), (100, 1)]), (OCTOBER, [(80, 2)]), (NOVEMBER, [(80, 1), (100, 2)])]
+)
 def test_budget_alerts(run, period, expected):
     assert run("stream_budget_alerts", period, "threshold_percent entry_id", "action_name = 'Field'") == expected
 
@@ -123,7 +128,8 @@ def test_the_cent_that_rounding_leaves_goes_to_the_largest_centre(run):
 
 def test_sources_share_the_amounts_by_their_revenue(run):
     expected = [("Fees", 20, 36, 21), ("Grants", 13.333333, 24, 9)]
-    assert run("appropriation_by_source", OCTOBER, "nature appropriated_month appropriated_ytd left_to_book") == expected
+    columns = "nature appropriated_month appropriated_ytd left_to_book"
+    assert run("appropriation_by_source", OCTOBER, columns) == expected
 
 
 def test_true_up(run):
@@ -138,7 +144,8 @@ def test_bridge(run):
 
 
 def test_postings_take_the_plan_of_their_day(run):
-    expected = [(0, "Proposta", 16), (1, "10/Set", 8), (2, "10/Set", 28), (3, "2025/Out", 3.333333), (4, "2025/Out", 53.333333)]
+    expected = [(0, "Proposta", 16), (1, "10/Set", 8), (2, "10/Set", 28)]
+    expected += [(3, "2025/Out", 3.333333), (4, "2025/Out", 53.333333)]
     assert run("postings_at_plan_in_force", JANUARY, "entry_id snapshot_label funded_amount") == expected
 
 
@@ -162,7 +169,8 @@ def test_the_journal_keeps_every_state(spark, tmp_path):
         return feed_id, change_type, 1, "2025-01-20", NORTH, "DESPESA", amount, datetime(2025, 2, day)
 
     booked = (1, datetime(2025, 1, 20), NORTH, "DESPESA", Decimal(80), None, datetime(2025, 1, 20))
-    feed = [change(5, "I", "9"), change(4, "D"), change(3, "D", day=5), change(2, "U", "70", day=4), change(1, "U", "80")]
+    feed = [change(5, "I", "9"), change(4, "D"), change(3, "D", day=5)]
+    feed += [change(2, "U", "70", day=4), change(1, "U", "80")]
     lines = JOBS["correction_journal"](spark, write_books(tmp_path, ledger_entries=[booked] * 2, ledger_feed=feed * 2))
     expected = [(2, "book", 70, False), (2, "reverse", -80, False), (3, "reverse", -70, True), (5, "book", 9, False)]
     assert sorted(lines.select("feed_id", "side", "amount", "after_close").collect()) == expected

@@ -133,7 +133,8 @@ def assert_is_the_february_report(report):
 
 
 def csv_amounts(out: Path) -> list[tuple[str, str]]:
-    rows = (row for file in files_in(out / "report_csv") for row in csv.DictReader(file.read_text("utf-8").splitlines()))
+    files = (file.read_text("utf-8").splitlines() for file in files_in(out / "report_csv"))
+    rows = (row for lines in files for row in csv.DictReader(lines))
     return sorted((row["action_name"], row["appropriated_ytd"]) for row in rows if row["appropriated_ytd"])
 
 

@@ -105,7 +105,7 @@ def test_required_inputs_are_proved_by_single_rows(spark, tmp_path):
         assert_as_defined(required_inputs(spark, books.data_dir), "required_inputs", books.data_dir)
     assert rows["read"] < 5000
 
-    facts = [(26, 202501, None, project, None, None, None, Decimal(amount)) for project, amount in [("A", 5), ("A", -5)]]
+    facts = [(26, 202501, None, "A", None, None, None, Decimal(amount)) for amount in (5, -5)]
     for extra, expected in [([], False), ([(*facts[0][:3], "B", *facts[0][4:])], True)]:
         folder = write_books(tmp_path / str(expected), budget_facts=facts + extra)
         assert dict(required_inputs(spark, folder).collect())["budgeted_revenue"] == expected
