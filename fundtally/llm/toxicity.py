@@ -135,8 +135,7 @@ def _naive_bayes(examples: DataFrame, ngrams: CharacterNgrams, n_clean: int, n_t
         ratios = _log_count_ratios(counts, np.array([[n_clean], [n_toxic]]))
         return pa.table({"feature": slices["first"][0].as_py() + np.flatnonzero(ratios), "ratio": ratios[ratios != 0]})
 
-    parallelism = examples.sparkSession.sparkContext.defaultParallelism
-    counted = examples.coalesce(parallelism).mapInArrow(count, "first bigint, counts binary")
+    counted = examples.mapInArrow(count, "first bigint, counts binary")
     return counted.groupBy("first").applyInArrow(compare, "feature bigint, ratio double").toArrow().sort_by("feature")
 
 
