@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtally.operators.sets import union_by_name
+from fundtally.session import warn_if_hot_keys_stay_hidden
 
 BROADCAST_LIMIT = "spark.fundtally.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 << 20
@@ -46,6 +47,7 @@ def lookup(
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. A null key matches nothing unless ``match_nulls``.
     ``also`` is a further condition that a match has to meet.
     """
+    warn_if_hot_keys_stay_hidden(rows.sparkSession)
     theirs = {key: f"_table_{key}" for key in keys}
     equal = F.equal_null if match_nulls else operator.eq
     conditions = [equal(F.col(key), F.col(theirs[key])) for key in keys]

@@ -74,7 +74,7 @@ def appropriation_backfill(
     books, schema = Books(spark, data_dir, period), StructType.fromDDL(_SCHEMA)
     table = output_path(spark, out_dir, f"report_history/entity_id={period.entity}")
     folders = {month: f"{table}/fiscal_year={period.year}/month_no={month}" for month in months if month in MONTHS}
-    spend_folder = f"{table}/_spend/{period.year}"
+    spend_folder = output_path(spark, out_dir, f"backfill_spend/entity_id={period.entity}/fiscal_year={period.year}")
 
     def retire_spend() -> None:
         if is_written(spark, spend_folder) and not _marker(spark, spend_folder).exists():

@@ -1,13 +1,14 @@
 """Intermediate results in the shared folder that ``spark.checkpoint.dir`` names.
 
-Every executor can reach that folder, so what is written there outlives the loss of any of them.
+Every executor can reach that folder, so what is written there outlives the loss of any of them. Only a local session
+may leave it unset, and then uses a temporary folder that goes when Python ends.
 """
 
-import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import wraps
+from functools import cache, wraps
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,14 +17,18 @@ from fundtally.storage import OwnFolder
 _made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
 
 
+@cache
+def _local_root() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="fundtally-", ignore_cleanup_errors=True)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fundtally-"))
-    return context.getCheckpointDir()
+    return f"file:{_local_root().name}"
 
 
 def scratch_dir(spark: SparkSession) -> str:

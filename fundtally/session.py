@@ -1,20 +1,25 @@
 """Starting a Spark session, and running independent actions side by side in it."""
 
+import logging
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
+_ACCURATE_BLOCKS = "spark.shuffle.accurateBlockSkewedFactor"
 SETTINGS = {
     # Joins count on adaptive execution to broadcast a side that turns out small and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark records only the average size of shuffle blocks, which would hide a hot key.
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    _ACCURATE_BLOCKS: "5",
     # A join whose partitions all prove this small is done by hashing, which saves sorting both sides.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A close generates more classes than the default cache holds, and would compile them again and again.
@@ -31,6 +36,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@cache
+def warn_if_hot_keys_stay_hidden(spark: SparkSession) -> None:
+    """Tell the owner of a session, once, if it lacks a setting without which a join's hot key is not split."""
+    if int(spark.conf.get("spark.sql.shuffle.partitions")) > 2000 and spark.conf.get(_ACCURATE_BLOCKS, None) is None:
+        log.warning("With over 2,000 shuffle partitions, hot keys are split only if %s is set", _ACCURATE_BLOCKS)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None) -> list[Any]:
     """Submit independent Spark actions, all or so many ``at_once``, and return their results in order.
 

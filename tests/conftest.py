@@ -16,6 +16,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(home / "warehouse"),
+        "spark.checkpoint.dir": str(home / "shared"),
         "spark.driver.memory": "3g",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving, so that any dependence on the session's time zone shows.

@@ -289,7 +289,7 @@ def test_daily_expense_files_are_in_order(spark, awkward_dir, configure, tmp_pat
 
 def test_a_stopped_backfill_finishes_only_the_missing_months(spark, awkward_dir, tmp_path, monkeypatch):
     def month_files(month):
-        return {file for file in files_in(tmp_path / "out") if file.parent.name == f"month_no={month}"}
+        return {file for file in files_in(tmp_path / "out/report_history") if file.parent.name == f"month_no={month}"}
 
     out, month_report = str(tmp_path / "out"), backfill._month_report
 

@@ -137,4 +137,4 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spar
         [inner] = run_together(spark, lambda: local(scratch.scratch_dir(spark)))
         assert inner.is_dir()
     assert outer.is_dir() and not inner.exists()
-    assert outer.parent == local(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+    assert outer.parent == local(spark.conf.get("spark.checkpoint.dir"))
