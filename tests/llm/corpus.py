@@ -6,7 +6,6 @@ from collections.abc import Iterable
 from pathlib import Path
 from random import Random
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fundtally.definitions import definition
 from fundtally.llm.documents import SCHEMAS
-from tests.compare import assert_same_rows
+from tests.compare import assert_as_defined
 
 # Names that the operators use for their own columns and results.
 CLASHING = "row text_key score node group component size pattern n_words n_dropped kept_text keep_bitmap parts".split()
@@ -74,7 +72,4 @@ def write_corpus(folder: Path, **tables: list[tuple]) -> str:
 
 
 def assert_meets_its_sql(spark: SparkSession, query, data_dir: str) -> None:
-    with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        assert_same_rows(query(spark, data_dir), database.sql(definition(query.__name__)).to_arrow_table())
+    assert_as_defined(query(spark, data_dir), query.__name__, data_dir)
