@@ -119,17 +119,19 @@ def _merged(buckets: DataFrame) -> DataFrame:
     """Groups that each hold whole buckets. Near copies share most of their keys, and need not meet under every one.
 
     Buckets are merged if the same member has the lowest hash in them, which is the likelier the more they overlap.
+    A node's ``centrality`` adds up the sizes of its buckets; an original is in the large buckets of all its copies.
     """
-    named = with_group_totals(buckets, ["key"], group=F.min(F.xxhash64("node")))
-    return named.select("group", "node").distinct()
+    named = with_group_totals(buckets, ["key"], group=F.min(F.xxhash64("node")), size=F.count("*"))
+    return named.groupBy("group", "node").agg(F.sum("size").alias("centrality"))
 
 
 def hamming_clusters(signatures: DataFrame, index: MultiIndex, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The connected components of all pairs within the radius, from a stored table of ``node`` and ``signature``.
 
-    A node that is near no other is left out.
+    Each ``node`` comes with its ``component`` and its ``centrality``. A node that is near no other is left out.
     """
     buckets = materialize(shared_buckets(signatures, index))
     members = materialize(_merged(buckets)).withColumn("n_bytes", F.lit(index.n_bytes))
     payloads = signatures.select("node", F.col("signature").alias("payload"))
-    return connect_within_groups(members, payloads, index.within_radius, block_rows)
+    centralities = members.groupBy("node").agg(F.sum("centrality").alias("centrality"))
+    return connect_within_groups(members, payloads, index.within_radius, block_rows).join(centralities, "node")

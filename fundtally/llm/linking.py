@@ -1,9 +1,10 @@
 """Connected components of a relation that holds only within known groups, without listing any group's pairs.
 
-A group is cut into blocks of bounded size, and a task finds the components of each block. A few members visit a second
-block, so a large group of things that are all alike becomes one component at a cost in proportion to its size. Only
-the strays, members outside a large group's main component, are then compared with all of their group, block by block.
-No pair is passed over unless it is already connected, and a task returns at most one link per row that it reads.
+A group is cut into blocks of bounded size, and a task finds the components of each block. The group's most central
+member visits all blocks and a few others a second one, so a large group of things that are like each other, or like one
+original, becomes one component at a cost in proportion to its size. Only the strays, members outside a large group's
+main component, are then compared with all of their group, block by block. No pair is passed over unless it is already
+connected, and a task returns at most one link per row that it reads.
 """
 
 import math
@@ -29,6 +30,7 @@ _BLOCK_BYTES = 8 << 20
 # The first pass only has to catch what is plainly alike, so its blocks are smaller, and spread over more tasks.
 _FIRST_BLOCK_BYTES = _BLOCK_BYTES // 8
 _ONE_VISITOR_IN = 8
+_VISITS_PER_ROW = 1024
 _LINKS_PER_TASK = 1 << 20
 _LINKS = "node bigint, component bigint"
 
@@ -50,10 +52,10 @@ def _search_tile(n_rows: int, related: Callable[[int, np.ndarray], np.ndarray])
             yield component
 
 
-def _links_in_tiles(tiles: DataFrame, payloads: DataFrame, relation: Relation) -> DataFrame:
+def _links_in_tiles(members: DataFrame, relation: Relation) -> DataFrame:
     """Links that span the components of each tile, between the components that its nodes are already known to be in.
 
-    ``tiles`` has each member's ``group``, ``node``, known ``component``, and the tiles that it ``visits``.
+    Each member comes with its ``group``, known ``component`` and ``payload``, and the tiles that it ``visits``.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,8 +72,7 @@ def _links_in_tiles(tiles: DataFrame, payloads: DataFrame, relation: Relation) -
         if links:
             yield _link_batch(*zip(*links))
 
-    loaded = lookup(tiles, payloads, ["node"], "inner")
-    rows = loaded.select("group", F.explode("visits").alias("tile"), "component", "payload")
+    rows = members.select("group", F.explode("visits").alias("tile"), "component", "payload")
     return rows.repartition("group", "tile").sortWithinPartitions("group", "tile").mapInArrow(search, _LINKS)
 
 
@@ -111,6 +112,23 @@ def _drawn(among: Column | str | int, seed: int = 0) -> Column:
     return F.pmod(F.xxhash64("group", "node", F.lit(seed)), among)
 
 
+def _first_tiles(members: DataFrame, payloads: DataFrame) -> DataFrame:
+    """A tile for each block, with the block's own members and its visitors."""
+    home = _drawn("n_blocks")
+    away = F.when(_drawn(_ONE_VISITOR_IN, seed=1) == 0, _drawn("n_blocks", seed=2)).otherwise(home)
+    loaded = lookup(members, payloads, ["node"], "inner").withColumn("component", F.col("node"))
+    # A hub's visits are first spread over many tasks, so that none of them has to make all its copies.
+    first, last = F.col("first"), F.col("n_blocks") - 1
+    firsts = F.when(F.col("is_hub"), F.sequence(F.lit(0), last, F.lit(_VISITS_PER_ROW)))
+    hubs = (
+        loaded.withColumn("first", F.explode(firsts))
+        .repartition("group", "first")
+        .withColumn("visits", F.sequence(first, F.least(first + _VISITS_PER_ROW - 1, last)))
+    )
+    visits = F.when(~F.col("is_hub"), F.array_distinct(F.array(home, away)))
+    return loaded.withColumn("visits", visits).unionByName(hubs.drop("first"))
+
+
 def _stray_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
     """Tiles in which each block of a group's strays meets every other block of the group, and so itself as well."""
     component = F.coalesce("component", "node").alias("component")
@@ -138,17 +156,18 @@ def connect_within_groups(
 ) -> DataFrame:
     """Each linked ``node`` with its ``component``, where two nodes are linked if they share a group and are related.
 
-    ``members`` has distinct pairs of ``group`` and ``node``, with the ``n_bytes`` of the node's payload. ``payloads``
-    has one binary ``payload`` per node. Both are stored tables. The relation must be symmetric.
+    ``members`` has distinct pairs of ``group`` and ``node``, with the ``n_bytes`` of the node's payload and its
+    ``centrality``, a guess at how many nodes it is related to that bears only on the cost. ``payloads`` has one binary
+    ``payload`` per node. Both are stored tables. The relation must be symmetric.
     """
-    weighed = members.select("group", "node", F.greatest("n_bytes", F.lit(_BLOCK_BYTES // block_rows)).alias("weight"))
-    sized = materialize(with_group_totals(weighed, ["group"], n_blocks=F.ceil(F.sum("weight") / _FIRST_BLOCK_BYTES)))
-    home = _drawn("n_blocks")
-    away = F.when(_drawn(_ONE_VISITOR_IN, seed=1) == 0, _drawn("n_blocks", seed=2)).otherwise(home)
-    blocks = sized.withColumns({"component": F.col("node"), "visits": F.array_distinct(F.array(home, away))})
-    components = _components(_links_in_tiles(blocks, payloads, relation))
-
-    divided = sized.where(F.col("n_blocks") > 1)
-    if divided.isEmpty():
+    weight = F.greatest("n_bytes", F.lit(_BLOCK_BYTES // block_rows)).alias("weight")
+    totals = {"n_blocks": F.ceil(F.sum("weight") / _FIRST_BLOCK_BYTES), "hub": F.max_by("node", "centrality")}
+    sized = with_group_totals(members.select("group", "node", "centrality", weight), ["group"], **totals)
+    is_divided = F.col("n_blocks") > 1
+    is_hub = is_divided & (F.col("node") == F.col("hub"))
+    sized = materialize(sized.select("group", "node", "weight", "n_blocks", is_hub.alias("is_hub")))
+    components = _components(_links_in_tiles(_first_tiles(sized, payloads), relation))
+    if sized.where(is_divided).isEmpty():
         return components
-    return _components(components.union(_links_in_tiles(_stray_tiles(divided, components), payloads, relation)))
+    meetings = lookup(_stray_tiles(sized.where(is_divided), components), payloads, ["node"], "inner")
+    return _components(components.union(_links_in_tiles(meetings, relation)))

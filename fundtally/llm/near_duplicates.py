@@ -119,9 +119,9 @@ def _confirmed(docs: DataFrame, clustered: DataFrame, resemblance: Resemblance,
             yield part.drop_columns("text").append_column("payload", pa.array(sets, pa.binary()))
 
     found = with_decisions(docs.select("doc_id", "text"), clustered, "inner")
-    texts = found.select(F.col("component").alias("group"), "node", utf8("row.text").alias("text"))
-    shingled = texts.mapInArrow(shingle, "group bigint, node bigint, payload binary").dropDuplicates(["node"])
-    sets = materialize(shingled.withColumn("n_bytes", F.octet_length("payload")))
+    texts = found.select(F.col("component").alias("group"), "node", "centrality", utf8("row.text").alias("text"))
+    shingled = texts.mapInArrow(shingle, "group bigint, node bigint, centrality bigint, payload binary")
+    sets = materialize(shingled.dropDuplicates(["node"]).withColumn("n_bytes", F.octet_length("payload")))
     return connect_within_groups(sets, sets.select("node", "payload"), resemblance.alike, block_rows)
 
 

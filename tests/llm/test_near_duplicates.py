@@ -53,7 +53,7 @@ def test_clusters_connect_exactly_the_pairs_within_the_radius(spark, monkeypatch
     symbols = np.random.default_rng(2).integers(0, 4, (300, index.n_symbols)).astype(np.uint8)
     signatures = table(spark, enumerate(row.tobytes() for row in symbols), "node bigint, signature binary")
     expected = components(len(symbols), lambda one, other: (symbols[one] != symbols[other]).sum() <= index.radius)
-    found = dict(hamming_clusters(signatures, index, block_rows=2).collect())
+    found = dict(hamming_clusters(signatures, index, block_rows=2).select("node", "component").collect())
     assert 20 < len(set(expected)) < 250
     assert [found.get(node, node) for node in range(len(symbols))] == expected
 
@@ -91,6 +91,21 @@ def test_groups_are_those_of_all_pairs_even_where_a_crowd_is_divided(spark):
     assert found.where("is_first").count() == len(ids)
 
 
+def test_copies_that_resemble_only_their_original_are_not_compared_with_each_other(spark, monkeypatch):
+    def counted(*tables):
+        tiles = stray_tiles(*tables)
+        n_compared.append(tiles.count())
+        return tiles
+
+    n_compared, stray_tiles, words = [], linking._stray_tiles, prose(Random(5), 100).split()
+    monkeypatch.setattr(linking, "_stray_tiles", counted)
+    monkeypatch.setattr(linking, "_VISITS_PER_ROW", 4)
+    copies = [" ".join(words + [f"copy{number}-{at}" for at in range(22)]) for number in range(3000)]
+    found = find_near_duplicates(table(spark, enumerate([*copies, " ".join(words)])))
+    assert found.groupBy("component_id").count().collect() == [(0, 3001)]
+    assert n_compared == [0, 0]
+
+
 def test_one_row_of_each_group_stays(spark):
     docs = table(spark, [*ODD_ROWS, (7, "Same words here"), (3, "same  words here")])
     kept = drop_near_duplicates(docs)
