@@ -26,8 +26,9 @@ class TableFiles:
         return f"{self.data_dir}/{self.name}.parquet"
 
     def listing(self) -> DataFrame:
-        """The files that are there now. None of them is opened."""
-        return self.spark.read.format("binaryFile").load(self._path).select("path", "length", "modificationTime")
+        """The files that are there now. None of them is opened, so a few tasks can name them all."""
+        files = self.spark.read.format("binaryFile").load(self._path).select("path", "length", "modificationTime")
+        return files.coalesce(self.spark.sparkContext.defaultParallelism)
 
     def saved_listing(self, path: str) -> DataFrame:
         """A listing that was written to a folder; empty if none was."""
