@@ -22,7 +22,7 @@ from fundtally.sources.cell_sets import CUBE_HEADERS, rename_columns
 from fundtally.sources.rule_files import read_rules_csv
 from fundtally.sources.tables import read_table
 from fundtally.streaming.totals import stream_daily_expense
-from tests.books import awkward_books
+from tests.books import awkward_books, write_books
 from tests.compare import assert_as_defined, assert_same_rows, executed_plan
 
 
@@ -51,6 +51,7 @@ def test_tables_divided_into_folders_are_pruned(spark, awkward_dir, configure, t
     ledger.write.partitionBy("posted_month").parquet(str(tmp_path / "ledger_entries.parquet"))
     facts = read_table(spark, awkward_dir, "budget_facts")
     facts.write.partitionBy("entity_id", "snapshot_label", "year_month").parquet(str(tmp_path / "budget_facts.parquet"))
+    write_books(tmp_path, **awkward_books())
     pruning = {
         spend_by_cost_center: "<= 202506",
         facts_in_scope: "<= 202512",
