@@ -36,7 +36,8 @@ class UnigramTokenizer:
 
     The rules are those of the public unigram tokenizers. Between paths with equal scores, the one whose last piece
     starts earliest wins. A character that is no piece is unknown. With ``byte_fallback`` it takes a token per UTF-8
-    byte; without, a run of unknown characters is one token. Scores add up in double precision.
+    byte; without, a run of unknown characters is one token. Scores add up in double precision, as in the
+    ``tokenizers`` library. SentencePiece itself can differ where its single precision rounds a difference away.
     """
 
     scores: Mapping[str, float]

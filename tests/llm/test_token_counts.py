@@ -1,6 +1,7 @@
 """Counts agree with two public unigram tokenizers."""
 
 import os
+import struct
 from pathlib import Path
 from random import Random
 
@@ -47,12 +48,15 @@ def test_a_tie_goes_to_the_longest_last_piece_and_not_to_the_fewest_pieces():
     assert UnigramTokenizer(scores).word_counter()("abcd") == len(["a", "b", "cd"])
 
 
-def test_counts_equal_sentencepiece_in_unigram_mode(model_path):
-    public = sentencepiece.SentencePieceProcessor(model_proto=Path(model_path).read_bytes() + AS_UNIGRAM)
-    tokenizer = UnigramTokenizer.from_sentencepiece(model_path)
-    count = tokenizer.word_counter()
-    for word in [*prose(Random(1), 500, 5).split(), "Straße", "x𠀀𠀀y", "a\nb", "<s>", "12345", "naïveté"]:
-        assert count(tokenizer.normalize(word)) == len(public.encode(word)), word
+def test_counts_equal_sentencepiece_in_unigram_mode(spark, sample_dir, model_path, tmp_path):
+    # SentencePiece adds in single precision, where this model's score of -1e9 for blanks would round the others away.
+    model = Path(model_path).read_bytes().replace(struct.pack("<f", -1e9), struct.pack("<f", -4e4)) + AS_UNIGRAM
+    (path := tmp_path / "unigram.model").write_bytes(model)
+    public = sentencepiece.SentencePieceProcessor(model_proto=model)
+    docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
+    rows = [*zip(docs["doc_id"], docs["text"]), *ODD_ROWS, (-1, " x𠀀𠀀y  <s> <0x41>   12345 ")]
+    found = count_tokens(table(spark, rows), UnigramTokenizer.from_sentencepiece(str(path)))
+    assert bag(found) == bag((doc_id, len(public.encode(text or ""))) for doc_id, text in rows)
 
 
 @pytest.mark.parametrize("further_pieces", [{}, {"a▁b": -1.0}])
