@@ -122,7 +122,8 @@ def _confirmed(docs: DataFrame, clustered: DataFrame, resemblance: Resemblance,
     texts = found.select(F.col("component").alias("group"), "node", "centrality", utf8("row.text").alias("text"))
     shingled = texts.mapInArrow(shingle, "group bigint, node bigint, centrality bigint, payload binary")
     sets = materialize(shingled.dropDuplicates(["node"]).withColumn("n_bytes", F.octet_length("payload")))
-    return connect_within_groups(sets, sets.select("node", "payload"), resemblance.alike, block_rows)
+    # Comparing sets takes longer than comparing signatures, so a task gets fewer of them.
+    return connect_within_groups(sets, sets.select("node", "payload"), resemblance.alike, max(block_rows // 2, 1))
 
 
 @materialized
