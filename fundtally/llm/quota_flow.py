@@ -26,36 +26,53 @@ def capped_shares(weights: Mapping[Source, float], caps: Mapping[Source, int], t
 class _Network:
     """Tokens flow from patterns to their sources. Only a pattern's supply has a capacity and a cost."""
 
-    def __init__(self, patterns: list[Pattern]):
-        self.spare: Counter[Pattern] = Counter()
-        self.flow: dict[Pattern, Counter[Source]] = {pattern: Counter() for pattern in patterns}
-        self._suppliers: dict[Source, list[Pattern]] = defaultdict(list)
-        for pattern in patterns:
+    def __init__(self, supplies: Mapping[Pattern, int]):
+        self.flow: dict[Pattern, Counter[Source]] = {pattern: Counter() for pattern in supplies}
+        self._supplies, self._spare = supplies, Counter()
+        # By source, the patterns that may have tokens to spare. The least shared are drawn on first.
+        self._stocked: dict[Source, list[Pattern]] = defaultdict(list)
+        # By source, the patterns through which it may take tokens over from each other source.
+        self._takeovers: dict[Source, dict[Source, list[Pattern]]] = defaultdict(lambda: defaultdict(list))
+
+    def open_next_use(self) -> None:
+        self._spare.update(self._supplies)
+        for pattern in sorted(self._supplies, key=len, reverse=True):
             for source in pattern:
-                self._suppliers[source].append(pattern)
+                self._stocked[source].append(pattern)
+
+    def _send(self, pattern: Pattern, source: Source, amount: int) -> None:
+        if not self.flow[pattern][source]:
+            for taker in pattern:
+                self._takeovers[taker][source].append(pattern)
+        self.flow[pattern][source] += amount
 
     def augment(self, needy: Source, needed: int) -> int:
         """Bring up to so many tokens along one shortest path, and tell how many came.
 
-        The path may take a pattern's tokens away from another source, which then draws on a further pattern.
+        The path may take a pattern's tokens away from another source, which then draws on a further pattern. Patterns
+        that have run dry are struck off as they are met, so a search costs only as much as there are sources.
         """
         paths: dict[Source, list[tuple[Pattern, Source, Source]]] = {needy: []}
         waiting = deque([needy])
         while waiting:
             source = waiting.popleft()
-            for pattern in self._suppliers[source]:
-                if self.spare[pattern]:
-                    handovers = paths[source]
-                    amount = min(needed, self.spare[pattern], *(self.flow[via][giver] for via, giver, _ in handovers))
-                    self.spare[pattern] -= amount
-                    self.flow[pattern][source] += amount
-                    for via, giver, taker in handovers:
-                        self.flow[via].update({giver: -amount, taker: amount})
-                    return amount
-                for giver, given in self.flow[pattern].items():
-                    if given and giver not in paths:
-                        paths[giver] = [*paths[source], (pattern, giver, source)]
-                        waiting.append(giver)
+            stocked, path = self._stocked[source], paths[source]
+            while stocked and not self._spare[stocked[-1]]:
+                stocked.pop()
+            if stocked:
+                amount = min(needed, self._spare[stocked[-1]], *(self.flow[via][giver] for via, giver, _ in path))
+                self._spare[stocked[-1]] -= amount
+                self._send(stocked[-1], source, amount)
+                for via, giver, taker in path:
+                    self.flow[via][giver] -= amount
+                    self._send(via, taker, amount)
+                return amount
+            for giver, shared in self._takeovers[source].items():
+                while shared and not self.flow[shared[-1]][giver]:
+                    shared.pop()
+                if shared and giver not in paths:
+                    paths[giver] = [*path, (shared[-1], giver, source)]
+                    waiting.append(giver)
         return 0
 
 
@@ -69,9 +86,9 @@ def route_tokens(
     reachable. So successive shortest paths open the uses one after the other, and the result is optimal for every
     convex cost of repetition. Quotas that cannot all be met are filled as far as the supplies allow.
     """
-    network, unmet = _Network(sorted(supplies, key=len)), dict(quotas)
+    network, unmet = _Network(supplies), dict(quotas)
     for _ in range(max_repeats):
-        network.spare.update(supplies)
+        network.open_next_use()
         for source in unmet:
             while unmet[source] and (brought := network.augment(source, unmet[source])):
                 unmet[source] -= brought

@@ -25,6 +25,7 @@ from fundtally.scratch import materialize, materialized
 # Lengths within a band differ by less than this factor, so that 64-bit scores leave room for some 230 bands.
 _BAND_RATIO = 1.1
 _BUCKET_ROWS = 1024
+_QUERIES_AT_ONCE = 2048
 _FOCUS_COORDINATES = 3
 # How many products of a matrix multiplication cost as much as one candidate that is picked out by itself.
 _PICKING_COST = 16
@@ -127,6 +128,12 @@ def _search_shard(asked: pa.Table, stored: pa.Table, k: int, exclude_self: bool)
     return pa.table({"query_id": queries.ids[best[0]], "vec_id": best[1], "score": best[2]})
 
 
+def _search_tile(asked: pa.Table, stored: pa.Table, k: int, exclude_self: bool) -> pa.Table:
+    """Large blocks save copies of the shards, while few queries at a time keep the matrix of products small."""
+    parts = (asked[start : start + _QUERIES_AT_ONCE] for start in range(0, max(len(asked), 1), _QUERIES_AT_ONCE))
+    return pa.concat_tables(_search_shard(part, stored, k, exclude_self) for part in parts)
+
+
 def _measured(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>")).dropna().distinct()
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
@@ -146,7 +153,7 @@ def top_inner_products(
     k: int = 10,
     exclude_self: bool = False,
     shard_rows: int = 32_768,
-    block_rows: int = 4096,
+    block_rows: int = 32_768,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products, or all if fewer: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -184,7 +191,7 @@ def top_inner_products(
         visited = shards.where(F.col("shard").between(first_shard, stop_shard - 1))
         copies = visited.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
         tiles = sent.groupBy("block", "shard").cogroup(copies.groupBy("block", "shard"))
-        return tiles.applyInArrow(lambda asked, stored: _search_shard(asked, stored, k, exclude_self), _HITS)
+        return tiles.applyInArrow(lambda asked, stored: _search_tile(asked, stored, k, exclude_self), _HITS)
 
     # The leading shards end with the first one of the band that brings them to a useful number of vectors.
     enough = [total >= min(shard_rows, _BUCKET_ROWS) for total in accumulate(counts)]

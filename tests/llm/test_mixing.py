@@ -40,6 +40,16 @@ def test_the_flow_is_the_cheapest_of_the_largest(seed):
     assert sum(map(Counter, flow.values()), Counter()) <= Counter(quotas)
 
 
+def test_many_overlapping_patterns_fill_their_quotas():
+    random = Random(1)
+    supplies = {tuple(sorted(random.sample(range(40), 4))): random.randint(1, 10**9) for _ in range(30_000)}
+    quotas = {source: sum(supplies.values()) // (5 if source < 3 else 60) for source in range(40)}
+    delivered = Counter()
+    for given in route_tokens(supplies, quotas, max_repeats=3).values():
+        delivered.update(given)
+    assert delivered == quotas
+
+
 def test_shared_documents_go_where_they_save_repetition(spark):
     tags = [["books"]] * 100 + [["web", "books", "web"]] * 200 + [["web"]] * 600 + [[], None, ["unweighted"]]
     rows = [(doc_id, "text", names, 10) for doc_id, names in enumerate(tags)]
