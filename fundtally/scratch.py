@@ -75,9 +75,10 @@ def materialized(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]
     """Make an operator store its result and then remove the scratch tables that led to it."""
 
     @wraps(operator)
-    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+    def run(*arguments, **options) -> DataFrame:
+        rows = next(value for value in (*arguments, *options.values()) if isinstance(value, DataFrame))
         folder = scratch_dir(rows.sparkSession)
         with scratch_scope():
-            return _store(operator(rows, *arguments, **options), folder)
+            return _store(operator(*arguments, **options), folder)
 
     return run
