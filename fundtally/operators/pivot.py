@@ -1,6 +1,6 @@
 """Budgeted revenue with one column per funding source."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from itertools import chain, count
 
 from pyspark.sql import DataFrame
