@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from fundtally.llm.arrays import scramble, starts_run
 from fundtally.llm.linking import BLOCK_ROWS, connect_within_groups
 from fundtally.operators.groups import with_group_totals
-from fundtally.scratch import materialize
+from fundtally.operators.joins import lookup
+from fundtally.scratch import materialize, materialized
 
 _KEYS_AT_ONCE = 1 << 20
 _PARCELS = "route bigint, keys array<bigint>, nodes array<bigint>"
@@ -125,13 +126,23 @@ def _merged(buckets: DataFrame) -> DataFrame:
     return named.groupBy("group", "node").agg(F.sum("size").alias("centrality"))
 
 
-def hamming_clusters(signatures: DataFrame, index: MultiIndex, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """The connected components of all pairs within the radius, from a stored table of ``node`` and ``signature``.
+@materialized
+def hamming_join(signatures: DataFrame, index: MultiIndex, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """All pairs within the radius, given as groups that hold them, from a stored table of ``node`` and ``signature``.
 
-    Each ``node`` comes with its ``component`` and its ``centrality``. A node that is near no other is left out.
+    Each such pair shares a ``group``. A row names one member ``node``, its ``centrality``, and the ``component`` that
+    those pairs connect it to; a node that is near no other has no row. A tight component is a single group. One that
+    sprawls, such as a long chain of revisions, stays divided by its buckets, which leaves fewer pairs within groups.
     """
     buckets = materialize(shared_buckets(signatures, index))
     members = materialize(_merged(buckets)).withColumn("n_bytes", F.lit(index.n_bytes))
     payloads = signatures.select("node", F.col("signature").alias("payload"))
-    centralities = members.groupBy("node").agg(F.sum("centrality").alias("centrality"))
-    return connect_within_groups(members, payloads, index.within_radius, block_rows).join(centralities, "node")
+    components = connect_within_groups(members, payloads, index.within_radius, block_rows)
+    linked = lookup(members, components, ["node"], "inner")
+
+    together = F.col("together")
+    parts = materialize(with_group_totals(linked, ["component", "group"], together=F.count("*")).where(together > 1))
+    sprawls = F.sum(together.cast("double")) < F.approx_count_distinct("node", 0.1) ** 2 / 2
+    group = F.when(F.col("sprawls"), F.xxhash64("component", "group")).otherwise(F.col("component")).alias("group")
+    regrouped = with_group_totals(parts, ["component"], sprawls=sprawls).groupBy(group, "node", "component")
+    return regrouped.agg(F.sum("centrality").alias("centrality"))

@@ -1,8 +1,8 @@
 """Grouping documents whose sets of word shingles are alike.
 
 Documents with equal sets are first reduced to one. Their b-bit MinHash signatures then go through a multi-index
-Hamming join, which connects every pair within its radius. Within the clusters that this gives, links are confirmed
-on the full shingle sets. These are made again from the texts, so only those of clustered documents are ever stored.
+Hamming join, which puts every pair within its radius into a common group. Within those groups, links are confirmed on
+the full shingle sets. These are made again from the texts, so only those of grouped documents are ever stored.
 
 With the default index, 160 symbols and a radius of 63, two sets with a similarity of exactly 0.75 lie outside the
 radius with a probability of 2 in 100,000. At 0.8 it is below 1 in 100,000,000.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fundtally.functions.columns import sort_key
 from fundtally.llm.arrays import distinct, offsets_of, owners_of, portions, scramble
 from fundtally.llm.documents import ROW_KEY, keyed_texts, utf8, with_decisions, without
-from fundtally.llm.hamming import MultiIndex, hamming_clusters
+from fundtally.llm.hamming import MultiIndex, hamming_join
 from fundtally.llm.linking import BLOCK_ROWS, connect_within_groups
 from fundtally.llm.texts import WHITE_SPACE, split_words, text_portions
 from fundtally.operators.joins import lookup
@@ -110,20 +110,26 @@ def _sketches(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     return materialize(sketched.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _confirmed(docs: DataFrame, clustered: DataFrame, resemblance: Resemblance, block_rows: int) -> DataFrame:
-    """Components by the exact similarity, within the clusters that ``clustered`` gives by row key and node."""
+def _full_sets(docs: DataFrame, wanted: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The set of each ``node`` that is ``wanted`` by its row key, stored as ``payload`` with its ``n_bytes``."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_portions(batches):
             sets = [shingles.tobytes() for shingles in resemblance.shingle_sets(part["text"].to_pylist())]
             yield part.drop_columns("text").append_column("payload", pa.array(sets, pa.binary()))
 
-    found = with_decisions(docs.select("doc_id", "text"), clustered, "inner")
-    texts = found.select(F.col("component").alias("group"), "node", "centrality", utf8("row.text").alias("text"))
-    shingled = texts.mapInArrow(shingle, "group bigint, node bigint, centrality bigint, payload binary")
-    sets = materialize(shingled.dropDuplicates(["node"]).withColumn("n_bytes", F.octet_length("payload")))
+    found = with_decisions(docs.select("doc_id", "text"), materialize(wanted), "inner")
+    sets = found.select("node", utf8("row.text").alias("text")).mapInArrow(shingle, "node bigint, payload binary")
+    return materialize(sets.dropDuplicates(["node"]).withColumn("n_bytes", F.octet_length("payload")))
+
+
+def _linked_sets(docs: DataFrame, sketches: DataFrame, resemblance: Resemblance, block_rows: int) -> DataFrame:
+    """Each linked ``node`` with its ``component`` by the exact similarity."""
+    groups = hamming_join(sketches, resemblance.index, block_rows)
+    sets = _full_sets(docs, sketches.select(*ROW_KEY, "node").join(groups, "node", "semi"), resemblance)
+    members = materialize(groups.join(sets.drop("payload"), "node"))
     # Comparing sets takes longer than comparing signatures, so a task gets fewer of them.
-    return connect_within_groups(sets, sets.select("node", "payload"), resemblance.alike, max(block_rows // 2, 1))
+    return connect_within_groups(members, sets.drop("n_bytes"), resemblance.alike, max(block_rows // 2, 1))
 
 
 @materialized
@@ -142,9 +148,7 @@ def find_near_duplicates(
     chosen = sketches.join(classes.select(F.col("class_node").alias("node")), "node", "semi")
     distinct_sets = materialize(chosen.drop("n_shingles"))
 
-    clusters = hamming_clusters(distinct_sets, resemblance.index, block_rows)
-    clustered = materialize(distinct_sets.select(*ROW_KEY, "node").join(clusters, "node"))
-    linked = distinct_sets.join(_confirmed(docs, clustered, resemblance, block_rows), "node", "left")
+    linked = distinct_sets.join(_linked_sets(docs, distinct_sets, resemblance, block_rows), "node", "left")
     groups = linked.select(*_SET_HASH, F.coalesce("component", "node").alias("group"))
 
     rows = lookup(sketches.drop("signature"), groups, _SET_HASH).withColumn("group", F.coalesce("group", "node"))

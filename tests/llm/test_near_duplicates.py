@@ -1,4 +1,4 @@
-"""Near-duplicate groups and Hamming clusters against comparisons of all pairs."""
+"""Near-duplicate groups and the Hamming join against comparisons of all pairs."""
 
 import re
 from itertools import combinations
@@ -6,9 +6,10 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fundtally.llm import linking
-from fundtally.llm.hamming import MultiIndex, hamming_clusters
+from fundtally.llm.hamming import MultiIndex, hamming_join
 from fundtally.llm.near_duplicates import Resemblance, drop_near_duplicates, find_near_duplicates
 from fundtally.llm.queries import document_duplicate_groups
 from tests.llm.corpus import ODD_ROWS, ascii_lower, assert_meets_its_sql, bag, prose, table
@@ -47,15 +48,25 @@ def test_signatures_within_the_radius_share_a_key_however_their_errors_are_sprea
         assert errors.sum() == index.radius and (index.keys(one) == index.keys(one + errors)).any()
 
 
-def test_clusters_connect_exactly_the_pairs_within_the_radius(spark, monkeypatch):
-    monkeypatch.setattr(linking, "_LINKS_PER_TASK", 64)
+def test_the_join_holds_and_connects_exactly_the_pairs_within_the_radius(spark, monkeypatch):
+    monkeypatch.setattr(linking, "_LINKS_PER_TASK", 256)
     index = MultiIndex(n_chunks=2, chunk_symbols=5, chunk_errors=1, bits=8)
-    symbols = np.random.default_rng(2).integers(0, 4, (300, index.n_symbols)).astype(np.uint8)
+    scattered = np.random.default_rng(2).integers(0, 4, (300, index.n_symbols))
+    chain = 10 + (3 * np.arange(100)[:, None] + np.arange(index.n_symbols)) // index.n_symbols
+    symbols = np.concatenate([scattered, chain]).astype(np.uint8)
     signatures = table(spark, enumerate(row.tobytes() for row in symbols), "node bigint, signature binary")
-    expected = components(len(symbols), lambda one, other: (symbols[one] != symbols[other]).sum() <= index.radius)
-    found = dict(hamming_clusters(signatures, index, block_rows=2).select("node", "component").collect())
+    near = (symbols[:, None] != symbols).sum(axis=2) <= index.radius
+    expected = components(len(symbols), near.item)
+    found = hamming_join(signatures, index, block_rows=2)
+    labels = dict(found.select("node", "component").collect())
     assert 20 < len(set(expected)) < 250
-    assert [found.get(node, node) for node in range(len(symbols))] == expected
+    assert [labels.get(node, node) for node in range(len(symbols))] == expected
+
+    together = np.eye(len(symbols), dtype=bool)
+    for _, nodes in found.groupBy("group").agg(F.collect_list("node")).collect():
+        together[np.ix_(nodes, nodes)] = True
+    assert together[near].all()
+    assert together.sum() < np.equal.outer(expected, expected).sum() / 2
 
 
 def test_pairs_at_the_threshold_lie_within_the_radius():
