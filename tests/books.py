@@ -143,9 +143,10 @@ def _rule_lines(random: Random) -> list[tuple]:
 
 
 def _cell_sets(random: Random) -> list[tuple]:
-    values = {"snapshot_label": SNAPSHOTS, "project": [*PROJECTS[:3], None], "revenue_budget": AMOUNT_TEXTS}
+    values = {"snapshot_label": SNAPSHOTS, "project": [*PROJECTS[:8], None], "action_name": [*ACTIONS, None]}
+    values |= dict.fromkeys(["revenue_budget", "revenue_actual", "expense_budget"], AMOUNT_TEXTS)
     rows = []
-    for row_id in range(200):
+    for row_id in range(600):
         names = random.sample([*CUBE_HEADERS, *values, "[Outra]", None], random.choice([0, 4, 9, 13]))
         cells = [random.choice(values.get(name, NATURES)) for name in names] + ["sobra"]
         headers = [CUBE_HEADERS.get(name, name) for name in names]
