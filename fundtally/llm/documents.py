@@ -19,6 +19,8 @@ SCHEMAS = {
 }
 ROW_KEY = ["doc_id", "text_key"]
 
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder. It has the columns that ``SCHEMAS`` lists, and may have more."""
@@ -34,8 +36,18 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def send_texts_in_small_batches(spark: SparkSession) -> None:
+    """Limit the batches that go to Python, unless the session has a limit of its own.
+
+    Spark's default suits narrow rows. With texts, every task would hold several copies of 64 MB outside the heap.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """``ROW_KEY`` and the ``text`` as bytes."""
+    """``ROW_KEY`` and the ``text`` as bytes, ready to be sent to Python."""
+    send_texts_in_small_batches(docs.sparkSession)
     return docs.select(*row_key(), utf8("text").alias("text"))
 
 

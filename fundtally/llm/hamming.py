@@ -23,7 +23,7 @@ from fundtally.operators.groups import with_group_totals
 from fundtally.operators.joins import lookup
 from fundtally.scratch import materialize, materialized
 
-_KEYS_AT_ONCE = 1 << 20
+_KEYS_AT_ONCE = 1 << 19
 _PARCELS = "route bigint, keys array<bigint>, nodes array<bigint>"
 
 

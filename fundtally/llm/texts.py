@@ -7,13 +7,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from fundtally.llm.arrays import offsets_of, portions
-from fundtally.llm.documents import utf8
+from fundtally.llm.documents import send_texts_in_small_batches, utf8
 
 # The two sets of word separators. Both are ASCII, so texts can be split without decoding them.
 WHITE_SPACE = string.whitespace.encode()
@@ -62,6 +62,7 @@ def text_portions(batches: Iterator[pa.RecordBatch], limit: int = _PORTION_BYTES
 
 def map_texts(text: Column | str, compute: Callable[[list[bytes]], Sequence], returns: str) -> Column:
     """A column of type ``returns``, which ``compute`` makes from portions of whole texts. A null text is empty."""
+    send_texts_in_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 

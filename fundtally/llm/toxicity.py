@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from fundtally.functions.columns import computed_once
 from fundtally.llm.arrays import decode_varints, distinct, encode_varints, owners_of, starts_run
-from fundtally.llm.documents import utf8
+from fundtally.llm.documents import keyed_texts
 from fundtally.llm.texts import NOT_ALPHANUMERIC, map_texts, text_portions
 from fundtally.operators.joins import broadcast_if_small, lookup
 from fundtally.scratch import materialize, scratch_scope
@@ -78,7 +78,9 @@ class ToxicityModel:
 
     @cached_property
     def _is_feature(self) -> np.ndarray:
-        return np.bincount(self.features, minlength=1 << self.ngrams.bits).astype(bool)
+        marks = np.zeros(1 << self.ngrams.bits, bool)
+        marks[self.features] = True
+        return marks
 
     def occurring(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of text and index into ``features``."""
@@ -102,8 +104,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     # Thinning out beforehand keeps the task that applies the limit from meeting a full sample of every partition.
     likely = known.where(draw < (1 << 52) * (2 * max_examples / max(known.count(), 1)))
     sample = materialize(likely.orderBy(draw, "doc_id").limit(max_examples))
-    texts = docs.select("doc_id", utf8("text").alias("text"))
-    return materialize(lookup(texts, broadcast_if_small(sample), ["doc_id"], "inner").select("text", "toxic"))
+    labelled = lookup(keyed_texts(docs), broadcast_if_small(sample), ["doc_id"], "inner")
+    return materialize(labelled.select("text", "toxic"))
 
 
 def _log_count_ratios(counts: np.ndarray, n_texts: np.ndarray) -> np.ndarray:
