@@ -119,14 +119,14 @@ def _first_tiles(members: DataFrame, payloads: DataFrame) -> DataFrame:
     loaded = lookup(members, payloads, ["node"], "inner").withColumn("component", F.col("node"))
     # A hub's visits are first spread over many tasks, so that none of them has to make all its copies.
     first, last = F.col("first"), F.col("n_blocks") - 1
-    firsts = F.when(F.col("is_hub"), F.sequence(F.lit(0), last, F.lit(_VISITS_PER_ROW)))
     hubs = (
-        loaded.withColumn("first", F.explode(firsts))
+        loaded.where("is_hub")
+        .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_VISITS_PER_ROW))))
         .repartition("group", "first")
         .withColumn("visits", F.sequence(first, F.least(first + _VISITS_PER_ROW - 1, last)))
     )
-    visits = F.when(~F.col("is_hub"), F.array_distinct(F.array(home, away)))
-    return loaded.withColumn("visits", visits).unionByName(hubs.drop("first"))
+    others = loaded.where(~F.col("is_hub")).withColumn("visits", F.array_distinct(F.array(home, away)))
+    return others.unionByName(hubs.drop("first"))
 
 
 def _stray_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
