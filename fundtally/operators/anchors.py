@@ -4,12 +4,13 @@ A project's anchor is its first row. An override instead names a unit, and then
 anchor: two such rows double the project's amount and none loses it.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtally.functions.columns import quoted, sort_key
+from fundtally.functions.money import total
 from fundtally.operators.joins import lookup
 
 ROW_ORDER = ("action_name", "rule_label", "cost_center", "unit_name")
@@ -20,34 +21,40 @@ def on_anchor_unit() -> Column:
     return F.coalesce(F.col("unit_name") == F.col("anchor_unit"), F.lit(False))
 
 
+def _fitness(is_preferred: Column) -> Column:
+    """A struct whose minimum holds the first preferred ``row``, or else the first of all."""
+    return F.struct((~is_preferred).alias("is_other"), sort_key(*ROW_ORDER).alias("row"))
+
+
 def best_anchor_row() -> Column:
     """An aggregate: the first row of the override's unit if the project has one, else its first row."""
-    return F.min(F.struct(~on_anchor_unit(), sort_key(*ROW_ORDER).alias("row")))["row"]
+    return F.min(_fitness(on_anchor_unit()))["row"]
 
 
-def find_anchors(
-    rows: DataFrame,
-    overrides: DataFrame,
-    keys: Sequence[str] = ("project",),
-    single_anchor: bool = False,
-    totals: Sequence[Column] = (),
-) -> DataFrame:
+def find_anchors(rows: DataFrame, overrides: DataFrame, single_anchor: bool = False, **totals: Column) -> DataFrame:
     """One row per project that says where its anchors are, with any ``totals`` gathered in the same pass.
 
-    With ``single_anchor`` every project gets exactly one anchor, its ``best_anchor_row``.
+    Each total is an aggregate over the rows of one action and rule label, and is added up over the project. With
+    ``single_anchor`` every project gets exactly one anchor, its ``best_anchor_row``.
     """
+    candidates = lookup(rows, overrides, ["project"]) if single_anchor else rows
+    best = F.min(_fitness(on_anchor_unit() if single_anchor else F.lit(True))).alias("best")
+    projects = (
+        candidates.groupBy("project", "action_name", "rule_label")
+        .agg(best, *(amount.alias(name) for name, amount in totals.items()))
+        .groupBy("project")
+        .agg(F.min("best")["row"].alias("anchor_row"), *(total(name).alias(name) for name in totals))
+    )
     if single_anchor:
-        projects = lookup(rows, overrides, ["project"]).groupBy(*keys)
-        return projects.agg(best_anchor_row().alias("anchor_row"), F.lit(None).alias("anchor_unit"), *totals)
-    projects = rows.groupBy(*keys).agg(F.min(sort_key(*ROW_ORDER)).alias("anchor_row"), *totals)
+        return projects.withColumn("anchor_unit", F.lit(None))
     return projects.join(overrides, "project", "left")
 
 
-def flag_anchor_rows(rows: DataFrame, anchors: DataFrame, keys: Sequence[str] = ("project",)) -> DataFrame:
+def flag_anchor_rows(rows: DataFrame, anchors: DataFrame) -> DataFrame:
     """Add ``is_anchor`` from the result of ``find_anchors``, along with that result's other columns."""
     is_first = sort_key(*ROW_ORDER) == F.col("anchor_row")
     is_anchor = F.when(F.isnull("anchor_unit"), is_first).otherwise(on_anchor_unit())
-    return lookup(rows, anchors, keys).withColumn("is_anchor", is_anchor).drop("anchor_unit", "anchor_row")
+    return lookup(rows, anchors, ["project"]).withColumn("is_anchor", is_anchor).drop("anchor_unit", "anchor_row")
 
 
 def mask_repeated_totals(rows: DataFrame, columns: Collection[str], flag: str = "is_anchor") -> DataFrame:

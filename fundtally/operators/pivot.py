@@ -38,29 +38,25 @@ def nature_columns(natures: Iterable[str], taken: Iterable[str] = ()) -> dict[st
     return columns
 
 
-def revenue_by_nature(revenue: DataFrame) -> DataFrame:
-    """Each project's ``revenue_budget`` per nature."""
-    cells = with_values(revenue, "project", "nature")
-    return cells.groupBy("project", "nature").agg(total("revenue_budget").alias("revenue_budget"))
-
-
-def spread_natures(amounts: DataFrame, sources: Mapping[str, str], row_total: str = "revenue_total") -> DataFrame:
-    """Turn ``revenue_by_nature`` into one row per project and one column per source, with gaps as 0.
-
-    The columns are read from a map of the natures that the project has, so their number does not weigh on the
-    aggregation. The row total covers all natures, also those without a column.
-    """
-    by_nature = F.map_from_entries(F.collect_list(F.struct("nature", "revenue_budget"))).alias("by_nature")
-    projects = amounts.groupBy("project").agg(by_nature, total("revenue_budget").alias(row_total))
-    columns = [or_zero(F.col("by_nature")[nature]).alias(name) for name, nature in sources.items()]
-    return projects.select("project", *columns, row_total)
-
-
 def pivot_revenue(
     revenue: DataFrame, sources: Mapping[str, str] | None = None, row_total: str = "revenue_total"
 ) -> DataFrame:
-    """One row per project and one column per source; by default every nature found, in sorted order."""
-    amounts = revenue_by_nature(revenue)
+    """From revenue cells, one row per project and one column per source; by default every nature, in sorted order.
+
+    The columns are read from a map of the natures that the project has, so their number does not weigh on the
+    aggregation. Gaps are 0. The row total covers all natures, also those without a column.
+    """
+    cells = with_values(revenue, "project", "nature")
     if sources is None:
-        sources = nature_columns(natures_in(amounts), taken=["project", row_total])
-    return spread_natures(amounts, sources, row_total)
+        sources = nature_columns(natures_in(cells), taken=["project", row_total])
+    by_nature = F.map_from_entries(F.collect_list(F.struct("nature", "amount"))).alias("by_nature")
+    columns = [or_zero(F.col("by_nature")[nature]).alias(name) for name, nature in sources.items()]
+    # A project has at most one cell per snapshot and nature code, so one shuffle can serve both aggregates.
+    return (
+        cells.repartition("project")
+        .groupBy("project", "nature")
+        .agg(total("revenue_budget").alias("amount"))
+        .groupBy("project")
+        .agg(by_nature, total("amount").alias(row_total))
+        .select("project", *columns, row_total)
+    )

@@ -18,7 +18,6 @@ from fundtally.operators import cube
 from fundtally.operators.anchors import find_anchors, flag_anchor_rows, mask_repeated_totals
 from fundtally.operators.filters import with_values
 from fundtally.operators.formatting import format_report_columns
-from fundtally.operators.groups import with_group_totals
 from fundtally.operators.joins import expand, lookup
 from fundtally.operators.pivot import MAIN_SOURCES, pivot_revenue
 from fundtally.operators.rules import AMOUNTS, DEFAULT_LABEL, Figures, RuleBook, classify_projects, count_listings
@@ -99,13 +98,8 @@ def with_spend(lines: DataFrame, spend: DataFrame) -> DataFrame:
 
 
 def report_lines(plan: DataFrame, centers: DataFrame, spend: DataFrame, rules: DataFrame) -> DataFrame:
-    """The report's rows with their budgets and spend, stored because the other project totals read them again.
-
-    An action's budget repeats on each of its cost centres, so ``project_budget`` is totalled before these are added.
-    """
-    actions = classify_actions(budget_by_action(plan), rules)
-    actions = with_group_totals(actions, ["project"], project_budget=total("expense_budget"))
-    return materialize(with_spend(with_cost_centers(actions, centers), spend))
+    """The report's rows with their own budget and spend, stored because the project totals read them again."""
+    return materialize(with_spend(with_cost_centers(classify_actions(budget_by_action(plan), rules), centers), spend))
 
 
 def with_project_totals(
@@ -116,12 +110,13 @@ def with_project_totals(
     sources: Mapping[str, str] = MAIN_SOURCES,
     single_anchor: bool = False,
 ) -> DataFrame:
-    """Add the project's revenue, spend and coefficient to each of the ``report_lines``, and ``is_anchor``.
+    """Add the project's budget, revenue, spend and coefficient to each of the ``report_lines``, and ``is_anchor``.
 
     All of it is gathered on one row per project first, so that the lines are joined only once.
     """
-    spent = [total(name).alias(f"project_{name}") for name in ("spent_month", "spent_ytd")]
-    anchors = find_anchors(lines, overrides, single_anchor=single_anchor, totals=spent)
+    spent = {f"project_{name}": total(name) for name in ("spent_month", "spent_ytd")}
+    # An action's budget repeats on each of its cost centres, but counts once.
+    anchors = find_anchors(lines, overrides, single_anchor, project_budget=F.max("expense_budget"), **spent)
     return (
         flag_anchor_rows(lines, anchors.join(project_revenues(revenue, rules, sources), "project", "left"))
         .withColumn("coefficient", safe_ratio("project_revenue", "project_budget"))
@@ -134,10 +129,14 @@ def mask_project_totals(rows: DataFrame) -> DataFrame:
     return mask_repeated_totals(rows, MASKED_COLUMNS)
 
 
-def calculate(unmasked: DataFrame, rules: RuleBook) -> DataFrame:
-    """Add ``ROUNDED_COEFFICIENT`` while every row still has its terms, mask the totals, and apply the rules."""
-    rows = unmasked.withColumn(ROUNDED_COEFFICIENT, rounded_ratio("project_revenue", "project_budget"))
-    return rules.apply(mask_project_totals(rows), REPORT_FIGURES)
+def calculate(unmasked: DataFrame, rules: RuleBook, to_format: bool = False) -> DataFrame:
+    """Mask the project totals and apply the rules.
+
+    Rows ``to_format`` first get ``ROUNDED_COEFFICIENT``, while each of them still has its terms.
+    """
+    if to_format:
+        unmasked = unmasked.withColumn(ROUNDED_COEFFICIENT, rounded_ratio("project_revenue", "project_budget"))
+    return rules.apply(mask_project_totals(unmasked), REPORT_FIGURES)
 
 
 def format_report(calculated: DataFrame, rules: RuleBook) -> DataFrame:

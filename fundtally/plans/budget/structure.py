@@ -10,7 +10,7 @@ from fundtally.operators.filters import filter_snapshot, with_values
 from fundtally.operators.graphs import ancestor_pairs
 from fundtally.operators.groups import percent_of_group
 from fundtally.operators.joins import lookup
-from fundtally.operators.pivot import MAIN_SOURCES, nature_columns, natures_in, revenue_by_nature, spread_natures
+from fundtally.operators.pivot import MAIN_SOURCES, nature_columns, natures_in, pivot_revenue
 from fundtally.period import DEFAULT_PERIOD, Period
 from fundtally.plans.books import Books
 from fundtally.scratch import materialize
@@ -28,9 +28,9 @@ def revenue_pivot(
 ) -> DataFrame:
     """Write each project's revenue for the month with a column per nature, and return it by main source."""
     books = Books(spark, data_dir, period)
-    amounts = materialize(revenue_by_nature(books.revenue))
-    columns = nature_columns(natures_in(amounts), taken=["project", "revenue_total"])
-    wide = write_dataset(spread_natures(amounts, columns), books.period_path(out_dir, "revenue_pivot"))
+    cells = materialize(books.revenue)
+    columns = nature_columns(natures_in(cells), taken=["project", "revenue_total"])
+    wide = write_dataset(pivot_revenue(cells, columns), books.period_path(out_dir, "revenue_pivot"))
     by_nature = {nature: quoted(name) for name, nature in columns.items()}
     n_natures = F.size(F.array_remove(F.array(F.lit(0), *by_nature.values()), 0))
     main = {name: by_nature.get(nature, F.lit(0)) for name, nature in MAIN_SOURCES.items()}

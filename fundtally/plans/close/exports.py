@@ -32,7 +32,7 @@ def formatted_report_export(
 ) -> DataFrame:
     """Export the month's report under the standard rules as CSV, in the money format, without closing the month."""
     books = Books(spark, data_dir, period)
-    rows = report.filter_reportable(report.calculate(books.unmasked_base(), STANDARD_RULES))
+    rows = report.filter_reportable(report.calculate(books.unmasked_base(), STANDARD_RULES, to_format=True))
     return export_csv(report.format_report(rows, STANDARD_RULES), books.period_path(out_dir, "draft_report_csv"))
 
 
