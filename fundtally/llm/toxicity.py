@@ -31,6 +31,7 @@ from fundtally.scratch import materialize, scratch_scope
 _SIGNIFICANT = 10.83
 # With many examples even the slight leaning of a common n-gram is significant, so rates must also differ threefold.
 _LEAST_RATIO = math.log(3)
+_CHARACTERS_AT_ONCE = 1 << 17
 _FEATURES_PER_SLICE = 1 << 14
 _VECTORS_PER_TASK = 25_000
 _PUNCTUATION_TO_SPACE = bytes.maketrans(NOT_ALPHANUMERIC, b" " * len(NOT_ALPHANUMERIC))
@@ -45,12 +46,23 @@ class CharacterNgrams:
     bits: int = 22
 
     def present(self, texts: list[bytes], among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted, distinct pairs of text and feature; only of the features that ``among`` marks, if given."""
+        """The sorted, distinct pairs of text and feature; only of the features that ``among`` marks, if given.
+
+        Texts are hashed in overlapping stretches, so that the n-grams of a long one are never all held at once.
+        """
         joined = b"".join(b" " + text.translate(_PUNCTUATION_TO_SPACE) + b" \0" for text in texts)
         characters = np.frombuffer(joined.decode(errors="replace").lower().encode("utf-32-le"), np.uint32)
         characters = characters[(characters != ord(" ")) | starts_run(characters)]
+        text_ends, found = np.flatnonzero(characters == 0), np.empty(0, np.int64)
+        for start in range(0, len(characters), _CHARACTERS_AT_ONCE):
+            pairs = self._pairs(characters[start : start + _CHARACTERS_AT_ONCE + self.longest - 1], among)
+            found = distinct(np.append(found, pairs + (np.searchsorted(text_ends, start) << self.bits)))
+        return found >> self.bits, found & ((1 << self.bits) - 1)
+
+    def _pairs(self, characters: np.ndarray, among: np.ndarray | None) -> np.ndarray:
+        """Each n-gram's feature, with the number of its text in the bits above. A 0 ends a text."""
         text_ends = np.flatnonzero(characters == 0)
-        owners = owners_of(np.diff(text_ends, prepend=-1)) << self.bits
+        owners = owners_of(np.diff(text_ends, prepend=0, append=len(characters))) << self.bits
         hashes, pairs = np.zeros(len(characters) + 1, np.uint32), []
         for n in range(1, self.longest + 1):
             hashes = (hashes[:-1] + characters[n - 1 :]) * np.uint32(0x9E3779B1)
@@ -60,8 +72,7 @@ class CharacterNgrams:
                 across_texts = (text_ends[:, None] - np.arange(n)).ravel()
                 wanted[across_texts[(across_texts >= 0) & (across_texts < len(wanted))]] = False
                 pairs.append(owners[: len(wanted)][wanted] | features[wanted])
-        found = distinct(np.concatenate(pairs))
-        return found >> self.bits, found & ((1 << self.bits) - 1)
+        return np.concatenate(pairs)
 
 
 DEFAULT_NGRAMS = CharacterNgrams()
@@ -125,7 +136,7 @@ def _naive_bayes(examples: DataFrame, ngrams: CharacterNgrams, n_clean: int, n_t
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 << ngrams.bits, np.int32)
-        for part in text_portions(batches, 1 << 18):
+        for part in text_portions(batches, _CHARACTERS_AT_ONCE):
             rows, features = ngrams.present(part["text"].to_pylist())
             np.add.at(counts, 2 * features + part["toxic"].to_numpy(zero_copy_only=False)[rows], np.int32(1))
         for first in range(0, 1 << ngrams.bits, _FEATURES_PER_SLICE):

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from fundtally.llm import toxicity
 from fundtally.llm.queries import document_toxicity
 from fundtally.llm.toxicity import CharacterNgrams, drop_toxic, score_toxicity, train_toxicity
 from tests.compare import assert_same_rows
@@ -32,6 +33,14 @@ def test_ngrams_are_of_characters_and_never_span_two_texts():
     assert alone[0] == alone[3] and not alone[1]
 
 
+@pytest.mark.parametrize("stretch", [1, 5, 64])
+def test_no_ngram_is_lost_between_two_stretches(monkeypatch, stretch):
+    texts = [(text or "").encode() for _, text, *_ in [*ODD_ROWS, *labelled_rows(8)]]
+    at_once = CharacterNgrams().present(texts)
+    monkeypatch.setattr(toxicity, "_CHARACTERS_AT_ONCE", stretch)
+    assert np.array_equal(CharacterNgrams().present(texts), at_once)
+
+
 def test_odd_rows_are_scored_and_an_insult_is_found_at_the_end_of_a_long_text(spark):
     rows = labelled_rows()
     labels = [(doc_id, toxic) for doc_id, _, toxic in rows] + [(0, 0), (1, None), (None, 1), (9001, 0), (9004, 0)]
