@@ -7,7 +7,6 @@ main component, are then compared with all of their group, block by block. No pa
 connected, and a task returns at most one link per row that it reads.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -102,10 +101,11 @@ def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _components(links: DataFrame) -> DataFrame:
-    """Tasks first contract what they can see of the graph, which leaves few passes to the distributed algorithm."""
+    """Tasks contract bounded shares of the graph. The distributed algorithm then only has to join those shares."""
     stored = materialize(links)
-    gathered = stored.coalesce(max(1, math.ceil(stored.count() / _LINKS_PER_TASK)))
-    return materialize(connected_components(gathered.mapInArrow(_as_stars, _LINKS), "node", "component"))
+    n_shares = stored.count() // _LINKS_PER_TASK + 1
+    stars = stored.coalesce(n_shares).mapInArrow(_as_stars, _LINKS)
+    return connected_components(stars, "node", "component") if n_shares > 1 else stars
 
 
 def _drawn(among: Column | str | int, seed: int = 0) -> Column:
@@ -129,8 +129,11 @@ def _first_tiles(members: DataFrame, payloads: DataFrame) -> DataFrame:
     return others.unionByName(hubs.drop("first"))
 
 
-def _stray_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Tiles in which each block of a group's strays meets every other block of the group, and so itself as well."""
+def _unsettled_blocks(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of groups that have strays, each in a ``block`` that has to meet the group's first ``n_met``.
+
+    The blocks of the strays come first and meet all blocks. Those of the main component meet only the strays.
+    """
     component = F.coalesce("component", "node").alias("component")
     placed = lookup(members, components, ["node"]).select("group", "node", "weight", component)
     parts = placed.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
@@ -140,14 +143,22 @@ def _stray_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
         F.ceil(main["weight"] / _BLOCK_BYTES).alias("n_main"),
         F.ceil((F.sum("weight") - main["weight"]) / _BLOCK_BYTES).alias("n_stray"),
     )
-    n_stray, is_stray, block = F.col("n_stray"), F.col("component") != F.col("main"), F.col("block")
-    unsettled = lookup(placed, groups.where(n_stray > 0), ["group"], "inner")
-    dealt = unsettled.withColumn("block", F.when(is_stray, _drawn(n_stray)).otherwise(n_stray + _drawn("n_main")))
-    met = F.sequence(F.lit(0), F.when(is_stray, n_stray + F.col("n_main")).otherwise(n_stray) - 1)
-    visits = F.transform(
-        F.array_remove(met, block), lambda other: F.shiftleft(F.least(block, other), 32) + F.greatest(block, other)
+    n_stray, is_stray = F.col("n_stray"), F.col("component") != F.col("main")
+    return lookup(placed, groups.where(n_stray > 0), ["group"], "inner").select(
+        "group",
+        "node",
+        "component",
+        F.when(is_stray, _drawn(n_stray)).otherwise(n_stray + _drawn("n_main")).alias("block"),
+        F.when(is_stray, n_stray + F.col("n_main")).otherwise(n_stray).alias("n_met"),
     )
-    return dealt.select("group", "node", "component", visits.alias("visits"))
+
+
+def _stray_tiles(blocks: DataFrame, payloads: DataFrame) -> DataFrame:
+    """A tile for every two blocks that have to meet. A block's members meet each other there as well."""
+    block = F.col("block")
+    others = F.array_remove(F.sequence(F.lit(0), F.col("n_met") - 1), block)
+    visits = F.transform(others, lambda other: F.shiftleft(F.least(block, other), 32) + F.greatest(block, other))
+    return lookup(blocks, payloads, ["node"], "inner").withColumn("visits", visits)
 
 
 @materialized
@@ -169,5 +180,9 @@ def connect_within_groups(
     components = _components(_links_in_tiles(_first_tiles(sized, payloads), relation))
     if sized.where(is_divided).isEmpty():
         return components
-    meetings = lookup(_stray_tiles(sized.where(is_divided), components), payloads, ["node"], "inner")
-    return _components(components.union(_links_in_tiles(meetings, relation)))
+    components = materialize(components)
+    # Stored, these have a known size. If they are few, the payloads are not shuffled a second time to meet them.
+    blocks = materialize(_unsettled_blocks(sized.where(is_divided), components))
+    if blocks.isEmpty():
+        return components
+    return _components(components.union(_links_in_tiles(_stray_tiles(blocks, payloads), relation)))

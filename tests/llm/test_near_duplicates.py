@@ -104,12 +104,12 @@ def test_groups_are_those_of_all_pairs_even_where_a_crowd_is_divided(spark):
 
 def test_copies_that_resemble_only_their_original_are_not_compared_with_each_other(spark, monkeypatch):
     def counted(*tables):
-        tiles = stray_tiles(*tables)
-        n_compared.append(tiles.count())
-        return tiles
+        blocks = unsettled_blocks(*tables)
+        n_compared.append(blocks.count())
+        return blocks
 
-    n_compared, stray_tiles, words = [], linking._stray_tiles, prose(Random(5), 100).split()
-    monkeypatch.setattr(linking, "_stray_tiles", counted)
+    n_compared, unsettled_blocks, words = [], linking._unsettled_blocks, prose(Random(5), 100).split()
+    monkeypatch.setattr(linking, "_unsettled_blocks", counted)
     monkeypatch.setattr(linking, "_VISITS_PER_ROW", 4)
     copies = [" ".join(words + [f"copy{number}-{at}" for at in range(22)]) for number in range(3000)]
     found = find_near_duplicates(table(spark, enumerate([*copies, " ".join(words)])))
