@@ -15,6 +15,11 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def month_column(name: str, month: int) -> str:
+    """The name of a month's figure in a table that has months side by side, as a pivot by month gives it."""
+    return f"{month}_{name}"
+
+
 def computed_once(**columns: Column) -> Column:
     """A generator that adds the named columns to each row, for expressions that are costly to evaluate.
 

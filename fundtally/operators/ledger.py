@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtally.functions.codes import code_suffix
+from fundtally.functions.columns import month_column
 from fundtally.functions.dates import moment, month_start
 from fundtally.functions.money import row_total, total, total_or_zero
 from fundtally.operators.filters import with_values
@@ -85,22 +86,30 @@ def spend_by_cost_center(ledger: DataFrame, year: int, month: int) -> DataFrame:
     return postings.groupBy("cost_center").agg(*month_and_ytd(F.col("amount"), month, "spent"))
 
 
-def spend_by_closing_month(ledger: DataFrame, year: int, months: Sequence[int]) -> DataFrame:
-    """``spend_by_cost_center`` for several months, told apart by ``month_no``, from one pass over the ledger."""
+def spend_by_closing_month(
+    ledger: DataFrame, year: int, months: Sequence[int], side_by_side: bool = False
+) -> DataFrame:
+    """``spend_by_cost_center`` for several months, told apart by ``month_no``, from one pass over the ledger.
+
+    With ``side_by_side`` a cost centre has just one row, with a ``month_column`` for each month and amount.
+    """
     in_month = {month: f"in_{month}" for month in range(1, max(months) + 1)}
-    closes = [
-        F.struct(
-            F.lit(month).alias("month_no"),
-            F.col(in_month[month]).alias("spent_month"),
-            row_total(in_month[earlier] for earlier in range(1, month + 1)).alias("spent_ytd"),
-        )
-        for month in months
-    ]
-    return (
+    centers = (
         with_values(expenses(ledger, year, max(months)), "account_code")
         .groupBy("cost_center", F.month("posted_at").alias("month_no"))
         .agg(total("amount").alias("amount"))
         .groupBy("cost_center")
         .agg(*(total_or_zero(F.when(F.col("month_no") == m, F.col("amount"))).alias(in_month[m]) for m in in_month))
-        .select("cost_center", F.inline(F.array(*closes)))
     )
+
+    def spent(month: int) -> list[Column]:
+        amounts = {
+            "spent_month": F.col(in_month[month]),
+            "spent_ytd": row_total(in_month[earlier] for earlier in range(1, month + 1)),
+        }
+        return [amount.alias(month_column(name, month) if side_by_side else name) for name, amount in amounts.items()]
+
+    if side_by_side:
+        return centers.select("cost_center", *(amount for month in months for amount in spent(month)))
+    closes = [F.struct(F.lit(month).alias("month_no"), *spent(month)) for month in months]
+    return centers.select("cost_center", F.inline(F.array(*closes)))

@@ -4,7 +4,8 @@ The report shows its sources as they are. A project that the rule list names twi
 counted twice, and a cost centre with two captions has its spend counted twice. ``projects`` gives the same
 amounts with everything counted once.
 
-``plan`` always means the facts of the closing month's snapshots.
+``plan`` always means the facts of the closing month's snapshots. Steps that are given ``months`` serve several closes
+at once: each figure then has a ``month_column`` per month, so that names are shuffled and joined only once.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtally.functions.columns import quoted
+from fundtally.functions.columns import month_column, quoted
 from fundtally.functions.money import TOTAL, or_zero, rounded_ratio, safe_ratio, total
 from fundtally.operators import cube
 from fundtally.operators.anchors import find_anchors, flag_anchor_rows, mask_repeated_totals
@@ -52,6 +53,11 @@ FORMATTED_COLUMNS = (
     *("spent_month", "spent_ytd", "project_spent_month", "project_spent_ytd", *AMOUNTS),
 )
 REPORT_FIGURES = Figures("project_spent_month", "project_spent_ytd", "project_revenue", "project_budget")
+_SPENT = ("spent_month", "spent_ytd")
+
+
+def _columns(figures: Sequence[str], months: Sequence[int]) -> list[str]:
+    return [month_column(name, month) for month in months for name in figures] if months else list(figures)
 
 
 def funding(plan: DataFrame) -> DataFrame:
@@ -59,13 +65,18 @@ def funding(plan: DataFrame) -> DataFrame:
     return cube.budgeted_revenue(with_values(plan, "project", "nature"))
 
 
-def budget_by_action(plan: DataFrame) -> DataFrame:
-    """Each action's ``expense_budget`` over all the snapshots given, and the smallest of their labels."""
-    return (
-        with_values(plan, "project", "action_name", "expense_budget")
-        .groupBy("project", "action_name")
-        .agg(total("expense_budget").alias("expense_budget"), F.min("snapshot_label").alias("snapshot_label"))
-    )
+def budget_by_action(plan: DataFrame, months: Sequence[int] = ()) -> DataFrame:
+    """Each action's ``expense_budget`` over all the snapshots given, and the smallest of their labels.
+
+    With ``months``, the plan is given as cube cells whose ``month_no`` says which close they belong to.
+    """
+    action = ("project", "action_name")
+    budgeted = with_values(plan, *action, "expense_budget")
+    figures = total("expense_budget").alias("expense_budget"), F.min("snapshot_label").alias("snapshot_label")
+    if not months:
+        return budgeted.groupBy(*action).agg(*figures)
+    # An action has few cells, and they are much narrower than the pivot's partial results would be.
+    return budgeted.repartition(*action).groupBy(*action).pivot("month_no", list(months)).agg(*figures)
 
 
 def _once_per_listing(rows: DataFrame, amounts: Sequence[str]) -> DataFrame:
@@ -74,9 +85,9 @@ def _once_per_listing(rows: DataFrame, amounts: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: (quoted(name) * times).cast(TOTAL) for name in amounts}).drop("listings")
 
 
-def classify_actions(actions: DataFrame, rules: DataFrame) -> DataFrame:
+def classify_actions(actions: DataFrame, rules: DataFrame, months: Sequence[int] = ()) -> DataFrame:
     """One row per action and rule label of its project, with the budget counted once per listing."""
-    return _once_per_listing(classify_projects(actions, count_listings(rules)), ["expense_budget"])
+    return _once_per_listing(classify_projects(actions, count_listings(rules)), _columns(["expense_budget"], months))
 
 
 def project_revenues(revenue: DataFrame, rules: DataFrame, sources: Mapping[str, str] = MAIN_SOURCES) -> DataFrame:
@@ -91,15 +102,29 @@ def with_cost_centers(actions: DataFrame, centers: DataFrame) -> DataFrame:
     return expand(actions, centers, ["project", "action_name"])
 
 
-def with_spend(lines: DataFrame, spend: DataFrame) -> DataFrame:
+def with_spend(lines: DataFrame, spend: DataFrame, months: Sequence[int] = ()) -> DataFrame:
     """Add the cost centre's ``spent_month`` and ``spent_ytd``, 0 without any."""
-    spent = lookup(lines, spend, ["cost_center"])
-    return spent.withColumns({name: or_zero(name) for name in ("spent_month", "spent_ytd")})
+    amounts = _columns(_SPENT, months)
+    spent = lookup(lines, spend.select("cost_center", *amounts), ["cost_center"])
+    return spent.withColumns({name: or_zero(name) for name in amounts})
 
 
-def report_lines(plan: DataFrame, centers: DataFrame, spend: DataFrame, rules: DataFrame) -> DataFrame:
+def report_lines(
+    plan: DataFrame, centers: DataFrame, spend: DataFrame, rules: DataFrame, months: Sequence[int] = ()
+) -> DataFrame:
     """The report's rows with their own budget and spend, stored because the project totals read them again."""
-    return materialize(with_spend(with_cost_centers(classify_actions(budget_by_action(plan), rules), centers), spend))
+    actions = classify_actions(budget_by_action(plan, months), rules, months)
+    lines = with_spend(with_cost_centers(actions, centers), spend, months)
+    if months:
+        # With a project's rows together, each month's totals shrink before their shuffle. A large project is split.
+        lines = lines.hint("rebalance", "project").sortWithinPartitions(*ROW_KEY)
+    return materialize(lines)
+
+
+def lines_of_month(lines: DataFrame, month: int) -> DataFrame:
+    """From the ``report_lines`` of several months, those of one: the actions budgeted in it, with its figures."""
+    figures = (F.col(month_column(name, month)).alias(name) for name in ("expense_budget", "snapshot_label", *_SPENT))
+    return with_values(lines.select(*ROW_KEY, "cost_center_l2", *figures), "expense_budget")
 
 
 def with_project_totals(

@@ -37,23 +37,28 @@ def _marker(spark: SparkSession, folder: str) -> Location:
 
 def _spend_of_all_months(books: Books, folder: str) -> DataFrame:
     """The result of one pass over the ledger: that of a stopped backfill if there is one, or else a new one."""
-    spend = spend_by_closing_month(books.ledger, books.period.year, MONTHS)
+    spend = spend_by_closing_month(books.ledger, books.period.year, MONTHS, side_by_side=True)
     if is_written(books.spark, folder) and not _marker(books.spark, folder).exists():
         return read_dataset(books.spark, folder, spend.schema)
-    return write_dataset(spend, folder, ["month_no"])
+    return write_dataset(spend, folder)
 
 
 def _plan_of_months(books: Books, months: Sequence[int]) -> DataFrame:
-    """The result of one pass over the facts."""
+    """The result of one pass over the facts: expense by action and revenue by nature, stored in order of month."""
+    needed_by = {"action_name": "expense_budget", "nature_code": "revenue_budget", "nature": "revenue_budget"}
+    facts = per_snapshot_month(books.plan, months).withColumns(
+        {member: F.when(F.isnotnull(measure), F.col(member)) for member, measure in needed_by.items()}
+    )
     grain = ["month_no", "action_name", *cube.REVENUE_GRAIN]
-    cells = cube.nonempty_cells(per_snapshot_month(books.plan, months), grain, ["revenue_budget", "expense_budget"])
-    return write_dataset(cells, output_path(books.spark, None, "plan"), ["month_no"])
+    cells = cube.nonempty_cells(facts, grain, ["revenue_budget", "expense_budget"])
+    return materialize(cells.sortWithinPartitions("month_no", "project"))
 
 
-def _month_report(books: Books, plan: DataFrame, centers: DataFrame, spend: DataFrame, month: int) -> DataFrame:
-    plan, spend = (rows.where(F.col("month_no") == month).drop("month_no") for rows in (plan, spend))
-    lines = report.report_lines(plan, centers, spend, books.rules)
-    base = report.with_project_totals(lines, report.funding(plan), books.rules, books.overrides, sources={})
+def _month_report(books: Books, plan: DataFrame, lines: DataFrame, month: int) -> DataFrame:
+    # Revenue is pivoted by project, and that one shuffle also serves the total of each cell.
+    revenue = report.funding(plan.where(F.col("month_no") == month).repartition("project"))
+    month_lines = report.lines_of_month(lines, month)
+    base = report.with_project_totals(month_lines, revenue, books.rules, books.overrides, sources={})
     return report.filter_reportable(STANDARD_RULES.apply(report.mask_project_totals(base), report.REPORT_FIGURES))
 
 
@@ -67,34 +72,31 @@ def appropriation_backfill(
 ) -> DataFrame:
     """Close all months of the year into one table per entity, divided by year and month, and return the year.
 
-    The ledger is read once, and then each month is computed, written and marked by itself. After a stop, the next run
-    finishes the missing months from that same reading. With ``rerun`` it reads the ledger anew and replaces finished
-    months too. Months outside ``months`` are not touched.
+    The ledger is read once, and plan, cost centres and spend are joined once. Then each month is computed, written and
+    marked by itself. After a stop, the next run finishes the missing months from that same reading of the ledger. With
+    ``rerun`` it reads the ledger anew and replaces finished months too. Months outside ``months`` are not touched.
     """
     books, schema = Books(spark, data_dir, period), StructType.fromDDL(_SCHEMA)
     table = output_path(spark, out_dir, f"report_history/entity_id={period.entity}")
     folders = {month: f"{table}/fiscal_year={period.year}/month_no={month}" for month in months if month in MONTHS}
-    spend_folder = output_path(spark, out_dir, f"backfill_spend/entity_id={period.entity}/fiscal_year={period.year}")
+    spend_folder = output_path(spark, out_dir, f"backfill_totals/entity_id={period.entity}/fiscal_year={period.year}")
 
     def retire_spend() -> None:
         if is_written(spark, spend_folder) and not _marker(spark, spend_folder).exists():
             _marker(spark, spend_folder).create_text("")
 
-    def close(inputs: Sequence[DataFrame], month: int) -> None:
-        with scratch_scope():
-            write_dataset(_month_report(books, *inputs, month).select(schema.names[len(_PARTITIONS) :]), folders[month])
+    def close(plan: DataFrame, lines: DataFrame, month: int) -> None:
+        write_dataset(_month_report(books, plan, lines, month).select(schema.names[len(_PARTITIONS) :]), folders[month])
         _marker(spark, folders[month]).create_text("")
 
     if rerun:
         retire_spend()
     if pending := [month for month in folders if rerun or not _marker(spark, folders[month]).exists()]:
         with scratch_scope():
-            inputs = run_together(
-                spark,
-                lambda: _plan_of_months(books, pending),
-                lambda: materialize(books.centers),
-                lambda: _spend_of_all_months(books, spend_folder),
+            plan, spend = run_together(
+                spark, lambda: _plan_of_months(books, pending), lambda: _spend_of_all_months(books, spend_folder)
             )
-            run_together(spark, *(partial(close, inputs, month) for month in pending), at_once=_MONTHS_AT_ONCE)
+            lines = report.report_lines(plan, books.centers, spend, books.rules, pending)
+            run_together(spark, *(partial(close, plan, lines, month) for month in pending), at_once=_MONTHS_AT_ONCE)
     retire_spend()
     return read_dataset(spark, table, schema).where(F.col("fiscal_year") == period.year).drop("fiscal_year")

@@ -1,4 +1,4 @@
-"""Counting the rows that Spark reads from and writes to files, by an event log that is kept just for a moment."""
+"""Counting the rows that Spark reads, shuffles and writes, by an event log that is kept just for a moment."""
 
 import json
 from collections import Counter
@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def metered(spark: SparkSession, parent: Path) -> Iterator[Counter]:
-    """After the block, the counter holds the rows that were ``read`` and ``written`` within it."""
+    """After the block, the counter holds the rows that were ``read``, ``shuffled`` and ``written`` within it."""
     context, jvm, folder = spark.sparkContext._jsc.sc(), spark._jvm, Path(mkdtemp(dir=parent))
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -31,4 +31,5 @@ def metered(spark: SparkSession, parent: Path) -> Iterator[Counter]:
     for line in (folder / "metered").read_text(encoding="utf-8").split("\n"):
         if line.startswith('{"Event":"SparkListenerTaskEnd"') and (metrics := json.loads(line).get("Task Metrics")):
             rows.update(read=metrics["Input Metrics"]["Records Read"])
+            rows.update(shuffled=metrics["Shuffle Write Metrics"]["Shuffle Records Written"])
             rows.update(written=metrics["Output Metrics"]["Records Written"])

@@ -8,8 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from fundtally.functions.dates import MONTH_LABELS
 from fundtally.jobs import all_jobs
 from fundtally.plans.budget.structure import revenue_pivot
+from fundtally.plans.close.backfill import appropriation_backfill
 from fundtally.plans.extracts.inspection import required_inputs
 from fundtally.plans.projects.amounts import project_appropriation
 from fundtally.plans.upkeep.expense import daily_expense_refresh
@@ -121,3 +123,27 @@ def test_the_facts_are_scanned_once(spark, configure, tmp_path):
         with metered(spark, tmp_path) as rows:
             (result := job(spark, books.data_dir)).collect()
         assert 30_000 < rows["read"] < 31_000, executed_plan(result)
+
+
+def test_a_backfill_does_not_move_the_cost_centres_once_per_month(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    codes = [f"{project:07}.0001.{unit:03}" for project in range(N_PROJECTS) for unit in range(200)]
+    parents = [(1, center(n)[:length], f"P{n}", "t") for n in range(N_PROJECTS) for length in (7, 12)]
+    # Each month budgets another project, so that all months together have fewer lines than there are cost centres.
+    facts = [
+        (26, 202501, f"28/{label}", f"P{month}", f"P{month}", None, "Own", Decimal(month), None, Decimal(500))
+        for month, label in MONTH_LABELS.items()
+    ]
+    folder = write_books(
+        tmp_path / "data",
+        budget_facts=facts,
+        cost_center_master=parents + [(1, code, "Unit", "t") for code in codes],
+        ledger_entries=[(i, NEW_YEAR, code, "DESPESA", Decimal(1), None, NEW_YEAR) for i, code in enumerate(codes)],
+        project_rules=[(f"P{n}", "100% CSN") for n in range(N_PROJECTS)],
+    )
+    with metered(spark, tmp_path) as rows:
+        result = appropriation_backfill(spark, folder)
+    assert_as_defined(result, "appropriation_backfill", folder)
+    assert result.count() == len(MONTH_LABELS)
+    assert len(codes) < rows["shuffled"] < 10 * len(codes)
+    assert rows["written"] < 2 * len(codes)
